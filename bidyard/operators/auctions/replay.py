@@ -44,7 +44,7 @@ def replay(tables: Tables, sweeps: Sweeps | None = None) -> Replay:
         _stored_rows(tables.auctions, sweeps),
         _listing_rows(requests, tables.products, sweeps),
         _bid_rows(requests, tables.customer_accounts),
-        requests.where(F.col("op").isin(terms.CANCEL, terms.SWEEP)).select(*CALL_COLUMNS),
+        _closing_rows(requests),
     )
     return Replay(_ledger(queue, calls), tables.auctions, sweeps)
 
@@ -226,3 +226,9 @@ def _listing_rows(requests: DataFrame, products: DataFrame, sweeps: Sweeps) -> D
 def _bid_rows(requests: DataFrame, customers: DataFrame) -> DataFrame:
     bids = check_bidders(requests.where(F.col("op") == terms.BID), customers)
     return bids.select(*CALL_COLUMNS, "error_code", "amount", "min_bid_increment")
+
+
+def _closing_rows(requests: DataFrame) -> DataFrame:
+    nameless = (F.col("op") == terms.CANCEL) & F.col("product_id").isNull()
+    closings = requests.where(F.col("op").isin(terms.CANCEL, terms.SWEEP))
+    return closings.select(*CALL_COLUMNS, F.when(nameless, terms.CANCEL_WITHOUT_PRODUCT).alias("error_code"))
