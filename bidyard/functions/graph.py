@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from bidyard.functions.joins import join_summary
 from bidyard.scratch import checkpoint
 
-# Arrow batches, of 10,000 edges by default, that a task contracts in memory at a time.
-BATCHES_PER_CONTRACTION = 50
+# Arrow batches, of 10,000 edges by default, that a task holds in memory at a time.
+BATCHES_AT_ONCE = 50
 
-# Executors get `_contract` with the task, so they do not need this package installed.
+# Executors get `_local_stars` with the task, so they do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("high", "low")
     while True:
-        edges = checkpoint(edges.mapInArrow(_contract, "high long, low long").distinct())
+        edges = checkpoint(edges.mapInArrow(_local_stars, "high long, low long").distinct())
         if _are_stars(edges):
             break
         edges = _small_star(_large_star(edges))
@@ -67,9 +67,9 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("first_end") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges that share a task by stars that connect the same nodes, which saves passes."""
-    while chunk := list(islice(batches, BATCHES_PER_CONTRACTION)):
+    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
         edges = pa.Table.from_batches(chunk)
         nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
         ends = ends.reshape(2, -1)

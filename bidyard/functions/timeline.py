@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from bidyard.functions.ordered import max_before, min_after, ordered_groups
 from bidyard.scratch import materialize
@@ -15,7 +14,7 @@ MAX_INLINE_ENTRIES = 64
 
 
 class Timeline:
-    """Entries in the order of their `order` columns, which are never null and never tie.
+    """Entries of times and numbers, ordered by `order` columns that are never null and never tie.
 
     A short timeline is written into the plan as literals, so a lookup costs neither a join nor
     a shuffle. One with more than `MAX_INLINE_ENTRIES` is sorted in among the rows instead.
@@ -24,13 +23,15 @@ class Timeline:
     def __init__(self, entries: DataFrame, order: Sequence[str]):
         self._entries = entries
         self._order = list(order)
-        self._types = {field.name: field.dataType for field in entries.schema}
-        head = entries.orderBy(*order).limit(MAX_INLINE_ENTRIES + 1)
-        self._head = head.select([F.col(name).cast("string") for name in entries.columns]).collect()
+        self._types = dict(entries.dtypes)
+        literals = [
+            f"format_string('CAST(%s AS {kind})', quote(string({name}))) AS {name}" for name, kind in entries.dtypes
+        ]
+        self._head = entries.orderBy(*order).limit(MAX_INLINE_ENTRIES + 1).selectExpr(*literals).collect()
 
     def first(self, column: str) -> Column:
         """A column of the first entry; null if the timeline is empty."""
-        return F.lit(self._head[0][column] if self._head else None).cast(self._types[column])
+        return F.expr(self._head[0][column] if self._head else f"CAST(NULL AS {self._types[column]})")
 
     def attach_latest(self, rows: DataFrame, *at: Column) -> DataFrame:
         """Add the columns of the last entry at or before `at`; nulls if there is none."""
@@ -45,20 +46,17 @@ class Timeline:
         look_up = self._sort_in if len(self._head) > MAX_INLINE_ENTRIES else self._inline
         return look_up(rows, position, looks_ahead)
 
-    def _position_of(self, entry: Row) -> Column:
-        return F.struct([F.lit(entry[name]).cast(self._types[name]).alias(name) for name in self._order])
-
     def _inline(self, rows: DataFrame, position: Column, looks_ahead: bool) -> DataFrame:
-        next_index = F.coalesce(
-            *[F.when(position < self._position_of(entry), index) for index, entry in enumerate(self._head)],
-            F.lit(len(self._head)),
-        )
-        columns = {
-            name: F.get(F.lit([entry[name] for entry in self._head]).cast(ArrayType(kind)), "_index")
+        # One SQL text per column is far cheaper to build than a Column object per entry.
+        positions = [", ".join(f"'{name}', {entry[name]}" for name in self._order) for entry in self._head]
+        branches = "".join(f"WHEN _at < named_struct({at}) THEN {index} " for index, at in enumerate(positions))
+        next_index = F.expr(f"CASE {branches} WHEN true THEN {len(positions)} END")
+        indexed = rows.withColumn("_at", position).withColumn("_index", next_index if looks_ahead else next_index - 1)
+        found = [
+            f"get(CAST(array({', '.join(entry[name] for entry in self._head)}) AS ARRAY<{kind}>), _index) AS {name}"
             for name, kind in self._types.items()
-        }
-        indexed = rows.withColumn("_index", next_index if looks_ahead else next_index - 1)
-        return indexed.withColumns(columns).drop("_index")
+        ]
+        return indexed.selectExpr("* EXCEPT (_at, _index)", *found)
 
     def _sort_in(self, rows: DataFrame, position: Column, looks_ahead: bool) -> DataFrame:
         others = [name for name in self._types if name not in self._order]

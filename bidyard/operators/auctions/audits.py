@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bidyard.errors import BrokenTableError
 from bidyard.functions.joins import flag_known, join_summary, stack
 from bidyard.functions.ordered import max_before, ordered_groups
 from bidyard.operators.auctions import terms
@@ -23,10 +24,6 @@ RACE_FAULTS = {
 }
 
 
-class BrokenTableError(Exception):
-    """A table has repeated ids or empty required columns, so its rows cannot even be named."""
-
-
 def require_sound_keys(auctions: DataFrame, bids: DataFrame) -> None:
     """Fail unless, in both tables, ids are unique and required columns are filled."""
     counts = stack(_key_faults("auctions", auctions, AUCTIONS), _key_faults("bids", bids, BIDS)).collect()
@@ -110,6 +107,6 @@ def _key_faults(name: str, table: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _breaches(name: str, table: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
-    broken = F.array([F.when(condition, rule) for rule, condition in rules.items()])
-    rows = table.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), F.explode(broken).alias("rule_name"))
+    broken = F.explode(F.array([F.when(condition, rule) for rule, condition in rules.items()]))
+    rows = table.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), broken.alias("rule_name"))
     return rows.where(F.col("rule_name").isNotNull())

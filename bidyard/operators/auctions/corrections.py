@@ -62,9 +62,10 @@ def correct(before: MergedTables, exports: Tables, earlier: DataFrame, batch: Da
     previous = before.auctions.select("auction_id", "changed_in_batch", F.struct(*TRACKED_COLUMNS).alias("previous"))
     changed_in = F.when(F.col("previous") == F.struct(*TRACKED_COLUMNS), F.col("changed_in_batch")).otherwise(batch_id)
     stamped = replayed.join(previous, "auction_id", "left").withColumn("changed_in_batch", changed_in).drop("previous")
+    replayed_bids = judged.bid_histories(bids).select(*BIDS.names, "product_id")
     return MergedTables(
         stack(stamped, without(before.auctions, reached, "product_id")),
-        stack(judged.bid_histories(bids).select(*BIDS.names, "product_id"), without(before.bids, reached, "product_id")),
+        stack(replayed_bids, without(before.bids, reached, "product_id")),
     )
 
 

@@ -11,18 +11,19 @@ more in the stored table. Money is in ten-thousandths here and time in microseco
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from bidyard.operators.auctions.terms import (
     ABOVE_CAP,
     ALREADY_LISTED,
     BID,
-    CANCEL,
     EXPIRED,
     LIST,
     NOT_HIGHER,
@@ -30,6 +31,7 @@ from bidyard.operators.auctions.terms import (
     NOTHING_TO_BID_ON,
     NOTHING_TO_CANCEL,
     STEP_TOO_SMALL,
+    SWEEP,
 )
 
 # Executors get this module with the task, so they do not need the package installed.
@@ -53,96 +55,110 @@ KEPT_COLUMNS = (
 )
 VERDICT_COLUMNS = "error_code int, auction_id bigint, price decimal(20,4)"
 
-Verdict = tuple[int | None, int | None, int | None]
-
+# Columns that the fold reads, as `Book._apply` takes them. `error_code` is that of the checks so far.
+READ_COLUMNS = ("op", "product_id", "called_at", "call_id", "error_code", "amount", "min_bid_increment")
 
-class Call(NamedTuple):
-    """The columns that the fold reads. `error_code` holds the result of the checks made so far."""
+# Columns of a listing or a stored auction that make an `OpenAuction`.
+OFFER_COLUMNS = ("call_id", "amount", "max_bid_price", "expire_date", "swept_at", "sweep_call_id")
 
-    op: str
-    product_id: int | None
-    called_at: int
-    call_id: int
-    error_code: int | None
-    amount: int | None
-    min_bid_increment: int | None
-    max_bid_price: int | None
-    expire_date: int | None
-    swept_at: int | None
-    sweep_call_id: int | None
+Verdict = tuple[int | None, int | None, int | None]
 
 
 class OpenAuction(NamedTuple):
-    """`sweep` is the time and id of the sweep that will close the auction unless a call does first."""
+    """The last two fields name the sweep, if any, that closes the auction unless a call does first."""
 
     auction_id: int
     price: int
     cap: int
     expiry: int
-    sweep: tuple[int, int] | None
+    swept_at: int | None
+    sweep_call_id: int | None
 
 
 class Book:
-    """The open auctions of one product after another, by ascending id. Calls go to the last."""
+    """The open auctions of one product after another. Calls go to the one with the highest id."""
+
+    __slots__ = ("product_id", "_older", "_auction", "_price", "_offers")
 
     def __init__(self, product_id: int | None = None, auctions: Iterable[OpenAuction] = ()):
         self.product_id = product_id
-        self.auctions = list(auctions)
-
-    def judge(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Apply calls that are sorted by product and call order, and yield them with their verdicts."""
-        for batch in batches:
-            yield self.judge_batch(batch)
-
-    def judge_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        calls = map(Call._make, zip(*(to_python(batch[name]) for name in Call._fields)))
-        error_codes, auction_ids, prices = zip(*map(self._apply, calls))
+        self._older = list(auctions)
+        self._turn_to_next()
+
+    @property
+    def auctions(self) -> tuple[OpenAuction, ...]:
+        """By ascending id."""
+        return (*self._older, self._auction._replace(price=self._price)) if self._auction else ()
+
+    def judge(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Apply the next calls, sorted by product and call order, and return them with their verdicts."""
+        offers = batch.filter(pc.is_in(batch["op"], pa.array([STORED, LIST])))
+        self._offers = map(OpenAuction, *(to_python(offers[name]) for name in OFFER_COLUMNS))
+        verdicts = list(chain.from_iterable(map(self._apply, *(to_python(batch[name]) for name in READ_COLUMNS))))
         return (
             batch.select(KEPT_COLUMNS)
-            .append_column("error_code", pa.array(error_codes, pa.int32()))
-            .append_column("auction_id", pa.array(auction_ids, pa.int64()))
-            .append_column("price", _to_money(prices))
+            .append_column("error_code", pa.array(verdicts[0::3], pa.int32()))
+            .append_column("auction_id", pa.array(verdicts[1::3], pa.int64()))
+            .append_column("price", _to_money(verdicts[2::3]))
         )
 
-    def _apply(self, call: Call) -> Verdict:
-        if call.product_id != self.product_id:
-            self.product_id, self.auctions = call.product_id, []
-        auctions = self.auctions
-        if call.op == STORED:
-            return self._open(call)
-        while auctions and auctions[-1].sweep and auctions[-1].sweep <= (call.called_at, call.call_id):
-            auctions.pop()
-
-        if call.op == LIST and auctions and call.error_code in (None, NOT_ON_SALE):
-            return ALREADY_LISTED, None, None
-        if call.error_code:
-            return call.error_code, None, None
-        if call.op == BID:
-            return self._bid(call) if auctions else (NOTHING_TO_BID_ON, None, None)
-        if call.op == CANCEL:
-            return (None, auctions.pop().auction_id, None) if auctions else (NOTHING_TO_CANCEL, None, None)
-        return self._open(call) if call.op == LIST else (None, None, None)
-
-    def _open(self, call: Call) -> Verdict:
-        sweep = None if call.swept_at is None else (call.swept_at, call.sweep_call_id)
-        self.auctions.append(OpenAuction(call.call_id, call.amount, call.max_bid_price, call.expire_date, sweep))
-        return None, call.call_id, call.amount
-
-    def _bid(self, call: Call) -> Verdict:
-        auction_id, price, cap, expiry, sweep = self.auctions[-1]
-        if call.called_at > expiry:
-            return EXPIRED, auction_id, None
-        full_step = price + call.min_bid_increment
-        value = full_step if call.amount is None else call.amount
+    def _apply(
+        self, op: str, product_id: int | None, time: int, call_id: int, error: int | None, amount: int | None, step: int
+    ) -> Verdict:
+        if product_id != self.product_id:
+            self.product_id, self._older, self._auction = product_id, [], None
+        if op == STORED:
+            return self._open(next(self._offers))
+        auction = self._auction
+        while auction and time > auction.expiry and _is_swept(auction, time, call_id):
+            auction = self._turn_to_next()
+
+        if op == LIST:
+            return self._list(next(self._offers), error)
+        if error or op == SWEEP:
+            return error, None, None
+        if not auction:
+            return (NOTHING_TO_BID_ON if op == BID else NOTHING_TO_CANCEL), None, None
+        if op == BID:
+            return self._bid(auction, time, amount, step)
+        self._turn_to_next()
+        return None, auction.auction_id, None
+
+    def _list(self, offer: OpenAuction, error: int | None) -> Verdict:
+        if self._auction and error in (None, NOT_ON_SALE):
+            error = ALREADY_LISTED
+        return (error, None, None) if error else self._open(offer)
+
+    def _bid(self, auction: OpenAuction, time: int, amount: int | None, step: int) -> Verdict:
+        if time > auction.expiry:
+            return EXPIRED, auction.auction_id, None
+        price, cap = self._price, auction.cap
+        value = price + step if amount is None else amount
         if not price < value <= cap:
-            return (ABOVE_CAP if value > cap else NOT_HIGHER), auction_id, value
+            return (ABOVE_CAP if value > cap else NOT_HIGHER), auction.auction_id, value
         if value == cap:
-            self.auctions.pop()
-        elif value >= full_step:
-            self.auctions[-1] = OpenAuction(auction_id, value, cap, expiry, sweep)
+            self._turn_to_next()
+        elif value >= price + step:
+            self._price = value
         else:
-            return STEP_TOO_SMALL, auction_id, value
-        return None, auction_id, value
+            return STEP_TOO_SMALL, auction.auction_id, value
+        return None, auction.auction_id, value
+
+    def _open(self, offer: OpenAuction) -> Verdict:
+        # Only stored auctions pile up, and they do so before any bid has changed a price.
+        if self._auction:
+            self._older.append(self._auction)
+        self._auction, self._price = offer, offer.price
+        return None, offer.auction_id, offer.price
+
+    def _turn_to_next(self) -> OpenAuction | None:
+        self._auction = self._older.pop() if self._older else None
+        self._price = self._auction and self._auction.price
+        return self._auction
+
+
+def _is_swept(auction: OpenAuction, time: int, call_id: int) -> bool:
+    return auction.swept_at is not None and (auction.swept_at, auction.sweep_call_id) <= (time, call_id)
 
 
 def to_python(column: pa.Array) -> list:

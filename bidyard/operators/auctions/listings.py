@@ -20,7 +20,7 @@ from bidyard.operators.auctions.rules import (
 
 def check_listings(calls: DataFrame, products: DataFrame, auctions: DataFrame) -> DataFrame:
     """Judge each listing call on its own, so that several for one product can all pass."""
-    requests = distinct_calls(calls, terms.LIST, "product_id")
+    requests = calls.where(F.col("op") == terms.LIST).select("call_id", "product_id").distinct()
     checked = join_summary(requests, _mark_listed(products, auctions), "product_id")
     return checked.select("call_id", "product_id", listing_error(F.col("listed")).alias("error_code"))
 

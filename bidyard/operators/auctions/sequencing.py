@@ -17,7 +17,8 @@ from __future__ import annotations
 import logging
 import pickle
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -34,6 +35,8 @@ from bidyard.operators.auctions.terms import BID, CALL_ORDER, LIST
 # Executors get this module with the task, so they do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 State = tuple[OpenAuction, ...]
 
 
@@ -57,7 +60,7 @@ def judge_in_order(queue: DataFrame, sized_by: DataFrame) -> DataFrame:
         # Calls without a product do not affect one another, so they are spread by their own id.
         products.whole.repartition(F.coalesce("product_id", "call_id"))
         .sortWithinPartitions("product_id", *CALL_ORDER)
-        .mapInArrow(lambda batches: Book().judge(batches), schema)
+        .mapInArrow(lambda batches: map(Book().judge, batches), schema)
     )
     if products.sliced is not None:
         judged = judged.unionByName(_judge_slices(products.sliced, schema))
@@ -65,25 +68,28 @@ def judge_in_order(queue: DataFrame, sized_by: DataFrame) -> DataFrame:
 
 
 def _judge_slices(sliced: DataFrame, schema: str) -> DataFrame:
-    entries = _find_entry_states(sliced)
+    entries = find_entry_states(partial(_try_slices, sliced))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, book, calls in _open_slices(batches, entries):
-            yield from book.judge(calls)
+            yield from map(book.judge, calls)
 
     return sliced.mapInArrow(judge, schema)
 
 
-def _find_entry_states(sliced: DataFrame) -> dict[int, State]:
-    """The true entry state of every slice. Only one note per slice and pass leaves the executors."""
-    trials = {number: {(): trial} for number, trial in _try_slices(sliced, {}).items()}
+def find_entry_states(run_pass: Callable[[Mapping[int, State]], Mapping[int, Trial]]) -> dict[int, State]:
+    """The true entry state of every slice.
+
+    `run_pass` tries the given slices from the given states or, given none, all from an empty book.
+    """
+    trials = {number: {(): trial} for number, trial in run_pass({}).items()}
     while True:
         entries = _guess_entry_states(trials)
         untried = {number: state for number, state in entries.items() if state not in trials[number]}
-        logging.getLogger(__name__).info("%d of %d slices need another pass", len(untried), len(entries))
+        log.info("%d of %d slices need another pass", len(untried), len(entries))
         if not untried:
             return entries
-        for number, trial in _try_slices(sliced.where(F.col(SLICE).isin(*untried)), untried).items():
+        for number, trial in run_pass(untried).items():
             trials[number][untried[number]] = trial
 
 
@@ -112,28 +118,30 @@ def _guess_exit_state(entry: State, trial: Trial) -> State:
 
 
 def _try_slices(sliced: DataFrame, entries: Mapping[int, State]) -> dict[int, Trial]:
+    """One pass. Only a note per slice leaves the executors."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, book, calls in _open_slices(batches, entries):
-            yield pa.record_batch({"number": [number], "trial": [cloudpickle.dumps(_try_slice(book, calls))]})
+            yield pa.record_batch({"number": [number], "trial": [cloudpickle.dumps(try_slice(book, calls))]})
 
-    notes = sliced.mapInArrow(run, "number bigint, trial binary").collect()
+    wanted = sliced.where(F.col(SLICE).isin(*entries)) if entries else sliced
+    notes = wanted.mapInArrow(run, "number bigint, trial binary").collect()
     return {note.number: pickle.loads(note.trial) for note in notes}
 
 
-def _try_slice(book: Book, calls: Iterator[pa.RecordBatch]) -> Trial:
+def try_slice(book: Book, calls: Iterable[pa.RecordBatch]) -> Trial:
+    """Run one slice from the state of `book`, which is open at the slice's first product."""
     first_product, opened = book.product_id, len(book.auctions)
     accepted_an_amount, default_bid_rise = False, 0
     for batch in calls:
-        accepted = batch.filter(book.judge_batch(batch)["error_code"].is_null())
+        accepted = batch.filter(book.judge(batch)["error_code"].is_null())
         bids = accepted.filter(pc.equal(accepted["op"], BID))
         default_bids = bids.filter(bids["amount"].is_null())
         opened += pc.is_in(accepted["op"], pa.array([STORED, LIST])).true_count
         accepted_an_amount |= len(bids) > len(default_bids)
         default_bid_rise += sum(to_python(default_bids["min_bid_increment"]))
     closed_any = opened > len(book.auctions)
-    return Trial(
-        first_product, book.product_id, tuple(book.auctions), closed_any, accepted_an_amount, default_bid_rise
-    )
+    return Trial(first_product, book.product_id, book.auctions, closed_any, accepted_an_amount, default_bid_rise)
 
 
 def _open_slices(

@@ -16,11 +16,14 @@ SHARES = [f"{name.lower()}_share" for name in SHOP_CATEGORIES]
 SEEDS = range(1, 11)
 
 
-def category_shares(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The share of each shop category in a city's order lines. `lines` have a `category_name`."""
+def category_shares(bought: DataFrame) -> DataFrame:
+    """The share of each shop category in a city's `purchases` of any of them, by number of lines."""
     category = F.col("category_name")
-    shares = [(F.count_if(category == name) / F.count("*")).alias(share) for name, share in zip(SHOP_CATEGORIES, SHARES)]
-    return lines.where(category.isin(*SHOP_CATEGORIES)).join(orders, "order_id").groupBy(*CITY).agg(*shares)
+    shares = [
+        (F.count_if(category == name) / F.count("*")).alias(share)
+        for name, share in zip(SHOP_CATEGORIES, SHARES, strict=True)
+    ]
+    return bought.where(category.isin(*SHOP_CATEGORIES)).groupBy(*CITY).agg(*shares)
 
 
 def segment_cities(shares: DataFrame, segments: int) -> DataFrame:

@@ -39,7 +39,8 @@ def predict_sale(auctions: DataFrame, products: DataFrame, subcategories: DataFr
     examples = listings.where(_before(cutoff) & is_finished() & winnable)
     model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-3)
     scored = _fit_and_score(model, examples, F.col("sold").cast("double"), listings.where(~_before(cutoff)))
-    return scored.select("auction_id", "sold", F.when(winnable, F.col("prediction")).otherwise(0.0).alias("sale_probability"))
+    probability = F.when(winnable, F.col("prediction")).otherwise(0.0)
+    return scored.select("auction_id", "sold", probability.alias("sale_probability"))
 
 
 def predict_closing_price(

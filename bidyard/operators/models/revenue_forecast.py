@@ -36,9 +36,8 @@ def forecast_city_revenue(orders: DataFrame, first_month: date, months: int) ->
     """
     start = F.lit(first_month.replace(day=1))
     month = F.months_between(F.trunc(F.col("order_date").cast("date"), "month"), start).cast("int")
-    monthly = materialize(
-        orders.groupBy(*CITY, month.alias("month")).agg(total("total_due").alias("revenue"), F.count("*").alias("orders"))
-    )
+    by_month = orders.groupBy(*CITY, month.alias("month"))
+    monthly = materialize(by_month.agg(total("total_due").alias("revenue"), F.count("*").alias("orders")))
     past = monthly.where(F.col("month") < 0)
     # One row per calendar month.
     history = dict(past.groupBy("month").agg(F.sum("revenue").cast("double")).collect())

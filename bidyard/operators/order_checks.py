@@ -9,7 +9,7 @@ from bidyard.functions.joins import flag_known
 
 
 def check_orders(orders: DataFrame, customers: DataFrame, addresses: DataFrame, states: DataFrame) -> DataFrame:
-    """The orders with their ship address's `city` and `postal_code`, and a `reject_reason` for the first broken link."""
+    """The orders with their `city` and `postal_code`, and a `reject_reason` for the first broken link."""
     places = flag_known(addresses, states, "state_id", "has_state").select(
         F.col("address_id").alias("ship_address_id"), "city", "postal_code", "has_state"
     )

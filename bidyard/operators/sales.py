@@ -56,15 +56,19 @@ def located_addresses(tables: Tables, country: str | None = None) -> DataFrame:
     return tables.addresses.join(states, "state_id").select("address_id", *CITY, "country_code", "postal_code")
 
 
-def individual_orders(tables: Tables, addresses: DataFrame) -> DataFrame:
-    """Individuals' orders that were shipped to one of `addresses`, with that address's columns."""
-    orders = tables.order_headers.join(individuals(tables.customer_accounts), "customer_id", "left_semi")
-    return orders.join(addresses.withColumnRenamed("address_id", "ship_address_id"), "ship_address_id")
-
-
 def consumer_orders(tables: Tables, country: str | None = None) -> DataFrame:
     """Individuals' orders with the city they were shipped to, in one country or in any."""
-    return individual_orders(tables, located_addresses(tables, country))
+    destinations = located_addresses(tables, country).withColumnRenamed("address_id", "ship_address_id")
+    return (
+        tables.order_headers.join(individuals(tables.customer_accounts), "customer_id", "left_semi")
+        .join(destinations, "ship_address_id")
+        .select("order_id", "customer_id", "order_date", "total_due", *CITY, "country_code")
+    )
+
+
+def purchases(tables: Tables, orders: DataFrame) -> DataFrame:
+    """The `categorized_lines` of `orders`, each with its order's columns."""
+    return categorized_lines(tables).join(orders, "order_id")
 
 
 def latest_ship_addresses(orders: DataFrame) -> DataFrame:

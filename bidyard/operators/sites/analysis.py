@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bidyard.operators.sales import consumer_orders
+from bidyard.operators.sales import CITY, consumer_orders, latest_order_year, purchases
 from bidyard.operators.sites import demand, resellers, selection, site_reports
 from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
-from bidyard.scratch import materialize
+from bidyard.scratch import materialize_all
 from bidyard.sources.tables import Tables
 
 
@@ -24,9 +25,9 @@ class SiteAnalysis:
         self.criteria = criteria
 
     def keep(self, *steps: str) -> SiteAnalysis:
-        """Compute the named steps now, in the order given, and have later steps read the results."""
-        for step in steps:
-            setattr(self, step, materialize(getattr(self, step)))
+        """Compute the named steps now, side by side, and have the steps not yet built read the results."""
+        kept = materialize_all(*[getattr(self, step) for step in steps])
+        vars(self).update(zip(steps, kept, strict=True))
         return self
 
     @cached_property
@@ -49,9 +50,17 @@ class SiteAnalysis:
     def excluded(self) -> DataFrame:
         return resellers.excluded_cities(self.top_resellers, self.premises)
 
+    @cached_property
+    def orders_anywhere(self) -> DataFrame:
+        return consumer_orders(self.tables)
+
     @cached_property
     def orders(self) -> DataFrame:
-        return consumer_orders(self.tables, self.criteria.country)
+        return self.orders_anywhere.where(F.col("country_code") == self.criteria.country)
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return purchases(self.tables, self.orders_anywhere)
 
     @cached_property
     def demand(self) -> DataFrame:
@@ -63,7 +72,7 @@ class SiteAnalysis:
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return demand.city_category_coverage(demand.categories_bought(self.tables))
+        return demand.city_category_coverage(self.purchases)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -81,10 +90,15 @@ class SiteAnalysis:
     def picks(self) -> DataFrame:
         return selection.pick_sites(self.eligible, self.criteria.site_count, self.criteria.min_zip_gap)
 
+    @cached_property
+    def site_orders(self) -> DataFrame:
+        return self.orders_anywhere.join(self.picks, list(CITY), "left_semi")
+
     @cached_property
     def category_breakdown(self) -> DataFrame:
-        return site_reports.category_breakdown(self.tables, self.picks)
+        return site_reports.category_breakdown(self.tables, self.site_orders)
 
     @cached_property
     def yearly_trend(self) -> DataFrame:
-        return site_reports.yearly_trend(self.tables, self.picks, self.criteria.trend_years)
+        last_year = latest_order_year(self.tables.order_headers)
+        return site_reports.yearly_trend(self.site_orders, last_year, self.criteria.trend_years)

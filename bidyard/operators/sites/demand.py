@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.money import average, total
-from bidyard.operators.sales import CITY, categorized_lines, consumer_orders, located_addresses
+from bidyard.operators.sales import CITY, located_addresses
 from bidyard.sources.tables import Tables
 
 # The first three digits of a US postal code name its sorting area.
@@ -52,12 +52,6 @@ def city_zip_prefix(tables: Tables) -> DataFrame:
     return polls.groupBy(*CITY).agg(winner.alias("zip_prefix"), F.max("votes").alias("votes"))
 
 
-def categories_bought(tables: Tables, country: str | None = None) -> DataFrame:
-    """Individuals' orders, once for each `category_name` among their known products, null included."""
-    order_categories = categorized_lines(tables).select("order_id", "category_name").distinct()
-    return order_categories.join(consumer_orders(tables, country), "order_id")
-
-
 def city_category_coverage(bought: DataFrame) -> DataFrame:
-    """The number of different categories per city in `categories_bought`."""
+    """The number of different categories per city among some `purchases`."""
     return bought.groupBy(*CITY).agg(F.count_distinct("category_name").alias("category_count"))

@@ -32,7 +32,9 @@ def approx_demand_rollup(orders: DataFrame) -> DataFrame:
     The orders are read once, into a sketch per city. Larger areas merge those sketches.
     """
     cities = orders.groupBy(*AREA).agg(
-        total("total_due").alias("revenue"), F.count("*").alias("orders"), distinct_sketch("customer_id").alias("sketch")
+        total("total_due").alias("revenue"),
+        F.count("*").alias("orders"),
+        distinct_sketch("customer_id").alias("sketch"),
     )
     areas = cities.rollup(*AREA).agg(
         F.get(F.lit(AREA_LEVELS), F.bit_count(F.grouping_id())).alias("area_level"),

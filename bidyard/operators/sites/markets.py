@@ -63,7 +63,7 @@ def customer_concentration(orders: DataFrame) -> DataFrame:
 
 
 def cross_selling(bought: DataFrame) -> DataFrame:
-    """How many of each city's bike buyers, in `categories_bought`, also bought accessories or clothing there."""
+    """How many of each city's bike buyers, among some `purchases`, also bought accessories or clothing there."""
     bikes, accessories, clothing = F.col(BIKES), F.col(ACCESSORIES), F.col(CLOTHING)
     baskets = bought.groupBy(*CITY, "customer_id").agg(
         *[F.bool_or(F.col("category_name") == name).alias(name) for name in (BIKES, ACCESSORIES, CLOTHING)]
@@ -83,12 +83,12 @@ def channel_category_sales(tables: Tables) -> DataFrame:
     per_order = (
         categorized_lines(tables, how="left")
         .fillna({"category_name": UNCATEGORIZED})
-        .groupBy("order_id", "category_name")
+        .join(tables.order_headers, "order_id")
+        .groupBy("order_id", "customer_id", "category_name")
         .agg(F.count("*").alias("lines"), F.sum("line_total").alias("revenue"))
     )
     per_customer = (
-        per_order.join(tables.order_headers.select("order_id", "customer_id"), "order_id")
-        .groupBy("customer_id", "category_name")
+        per_order.groupBy("customer_id", "category_name")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
         .join(customer_kinds(tables.customer_accounts), "customer_id")
         .withColumnRenamed("customer_kind", "channel")

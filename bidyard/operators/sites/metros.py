@@ -1,7 +1,7 @@
 """Metro areas, with the distance between postal prefixes standing in for geography.
 
 Cities are first reduced to their prefixes, of which there are a thousand. Neighbours are found
-among those, so cities are never paired with one another.
+among those, so cities are never paired with one another, and only rows per prefix are broadcast.
 """
 
 from __future__ import annotations
@@ -23,16 +23,19 @@ def spread_to_neighbours(by_prefix: DataFrame, gap: int) -> DataFrame:
     return placed.withColumn("zip_prefix", F.explode(nearby))
 
 
+def metro_hubs(cities: DataFrame, gap: int) -> DataFrame:
+    """The cities with a prefix that lie more than `gap` from every stronger hub, numbered by `pick_no`."""
+    return pick_sites(cities.where(F.col("zip_prefix").isNotNull()), PREFIX_COUNT, gap)
+
+
 def metro_areas(cities: DataFrame, gap: int) -> DataFrame:
     """Assign cities, with `total_revenue` and `zip_prefix`, to hubs.
 
     The strongest city that is still free becomes a hub and takes all free cities within `gap`.
     A city without a prefix is a hub on its own.
     """
-    hubs = pick_sites(cities.where(F.col("zip_prefix").isNotNull()), PREFIX_COUNT, gap)
-    first_claims = spread_to_neighbours(hubs, gap).groupBy("zip_prefix").agg(
-        F.min_by(F.struct(*CITY), "pick_no").alias("hub")
-    )
+    claims = spread_to_neighbours(metro_hubs(cities, gap), gap)
+    first_claims = claims.groupBy("zip_prefix").agg(F.min_by(F.struct(*CITY), "pick_no").alias("hub"))
     areas = (
         cities.groupBy("zip_prefix")
         .agg(total("total_revenue").alias("revenue"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.joins import stack
@@ -26,14 +26,14 @@ def new_customers(marked: DataFrame) -> DataFrame:
     return marked.where("is_new").select(CITY_CUSTOMER)
 
 
-def add_demand(stored: DataFrame | None, marked: DataFrame, load: Column) -> DataFrame:
+def add_demand(stored: DataFrame | None, marked: DataFrame, load: int) -> DataFrame:
     """The `stored` totals per city with a marked batch added. `last_load` is the highest `load` to touch a city."""
     added = marked.select(
         *CITY,
         F.col("spend").alias("total_revenue"),
         F.col("orders").alias("order_count"),
         F.col("is_new").cast("long").alias("customer_count"),
-        load.alias("last_load"),
+        F.lit(load).cast("int").alias("last_load"),
     )
     return stack(stored, added).groupBy(*CITY).agg(
         total("total_revenue").alias("total_revenue"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from bidyard.functions.money import total
 from bidyard.operators.sales import CITY
 from bidyard.operators.sites.analysis import SiteAnalysis
-from bidyard.operators.sites.demand import categories_bought
 from bidyard.operators.sites.resellers import store_revenue, top_resellers, weigh_by_addresses
 from bidyard.operators.sites.selection import pick_sites
 
@@ -64,7 +63,7 @@ def choice_by_year(analysis: SiteAnalysis) -> DataFrame:
         .distinct()
     )
 
-    first_sales = categories_bought(tables).groupBy(*CITY, "category_name").agg(F.min(order_year).alias("year"))
+    first_sales = analysis.purchases.groupBy(*CITY, "category_name").agg(F.min(order_year).alias("year"))
     coverage = at_each_cutoff(first_sales).groupBy(city_then).agg(F.count("category_name").alias("category_count"))
 
     is_past = F.col("year") <= cutoff

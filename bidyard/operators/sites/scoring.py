@@ -4,7 +4,7 @@ Two criteria are gates that every candidate has passed: no top reseller in town,
 product categories. The other five are scored from 0 to 1 and weighted:
 
 revenue    The city's revenue against the best candidate's.
-spread     How far it lies from any candidate with more revenue; 1 beyond the metro area.
+spread     1 if it leads its metro area, else how far it lies from the nearest stronger leader.
 customers  Its effective number of customers (the inverse Herfindahl index of their spending, which
            is low where a few people make the revenue) against the best candidate's.
 growth     The last year's share of its revenue in that year and two years before; 0.5 is flat.
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from bidyard.functions.money import clamp, ratio
 from bidyard.functions.ordered import ordered_groups, sum_before
-from bidyard.operators.sales import CITY, latest_order_year
+from bidyard.operators.sales import CITY, latest_order_year, purchases
 from bidyard.operators.sites.analysis import SiteAnalysis
-from bidyard.operators.sites.demand import categories_bought, customer_spend
+from bidyard.operators.sites.demand import customer_spend
 from bidyard.operators.sites.markets import city_growth, cross_selling
-from bidyard.operators.sites.metros import spread_to_neighbours
+from bidyard.operators.sites.metros import metro_hubs, spread_to_neighbours
 from bidyard.operators.sites.selection import is_eligible
 from bidyard.scratch import materialize
 
@@ -46,12 +46,12 @@ def score_sites(
     `cycling_basis` says whether a city's score is 'rated' or comes from 'bike_sales'.
     """
     gap = analysis.criteria.min_zip_gap
-    cities = materialize(_measure_cities(analysis))
+    cities = materialize(_measure_cities(analysis.keep("orders_anywhere")))
     candidates = cities.where(is_eligible(analysis.criteria.min_categories))
     best = candidates.agg(F.struct(F.max("total_revenue").alias("revenue"), F.max("breadth").alias("breadth")))
     measured = (
         candidates.withColumn("best", best.scalar())
-        .join(F.broadcast(_neighbours(candidates, gap)), "zip_prefix", "left")
+        .join(F.broadcast(_nearby_leaders(candidates, gap)), "zip_prefix", "left")
         .join(F.broadcast(_metro_bike_shares(cities, gap)), "zip_prefix", "left")
     )
     if cycling_ratings is None:
@@ -78,7 +78,7 @@ def score_sites(
 
 def _scores(gap: int) -> dict[str, Column]:
     """The raw scores. Null, as for the spread of a city without a prefix, counts as 0."""
-    stronger = F.filter("neighbours", lambda other: other["revenue"] > F.col("total_revenue"))
+    stronger = F.filter("leaders", lambda other: other["total_revenue"] > F.col("total_revenue"))
     distance = F.array_min(F.transform(stronger, lambda other: F.abs(other["home_prefix"] - F.col("zip_prefix"))))
     prior = F.col("avg_order_value") * GROWTH_PRIOR_ORDERS
     then, now = F.col("revenue_first") + prior, F.col("revenue_last") + prior
@@ -95,9 +95,10 @@ def _scores(gap: int) -> dict[str, Column]:
 def _measure_cities(analysis: SiteAnalysis) -> DataFrame:
     tables, city = analysis.tables, list(CITY)
     spend = F.greatest(F.col("spend").cast("double"), F.lit(0.0))
-    breadth = customer_spend(analysis.orders).groupBy(city).agg(ratio(F.sum(spend) ** 2, F.sum(spend**2)).alias("breadth"))
+    effective_customers = ratio(F.sum(spend) ** 2, F.sum(spend**2))
+    breadth = customer_spend(analysis.orders).groupBy(city).agg(effective_customers.alias("breadth"))
     growth = city_growth(analysis.orders, latest_order_year(tables.order_headers))
-    bike_buyers = cross_selling(categories_bought(tables, analysis.criteria.country))
+    bike_buyers = cross_selling(purchases(tables, analysis.orders))
     return (
         analysis.profiles.join(breadth, city)
         .join(growth.select(*CITY, "revenue_first", "revenue_last"), city)
@@ -106,11 +107,10 @@ def _measure_cities(analysis: SiteAnalysis) -> DataFrame:
     )
 
 
-def _neighbours(candidates: DataFrame, gap: int) -> DataFrame:
-    """For each of the thousand prefixes, the best revenue of every prefix within `gap`."""
-    best = candidates.groupBy("zip_prefix").agg(F.max("total_revenue").alias("revenue"))
-    around = spread_to_neighbours(best, gap).groupBy("zip_prefix")
-    return around.agg(F.collect_list(F.struct("home_prefix", "revenue")).alias("neighbours"))
+def _nearby_leaders(candidates: DataFrame, gap: int) -> DataFrame:
+    """For each of the thousand prefixes, the one or two metro leaders within `gap`."""
+    around = spread_to_neighbours(metro_hubs(candidates, gap), gap).groupBy("zip_prefix")
+    return around.agg(F.collect_list(F.struct("home_prefix", "total_revenue")).alias("leaders"))
 
 
 def _metro_bike_shares(cities: DataFrame, gap: int) -> DataFrame:

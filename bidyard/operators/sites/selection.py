@@ -89,9 +89,9 @@ def screen_cities(profiles: DataFrame, min_categories: int, min_zip_gap: int) ->
         .when(distance <= min_zip_gap, "too_close")
         .otherwise("outranked")
     )
-    surplus = F.col("total_revenue") - F.col("yardstick.total_revenue")
+    surplus = (F.col("total_revenue") - F.col("yardstick.total_revenue")).cast(MONEY_TOTAL)
     return (
         profiles.join(picks.select(*CITY, "pick_no"), list(CITY), "left")
         .withColumn("yardstick", yardstick)
-        .select(*CITY, "total_revenue", verdict.alias("verdict"), surplus.cast(MONEY_TOTAL).alias("revenue_over_pick_2"))
+        .select(*CITY, "total_revenue", verdict.alias("verdict"), surplus.alias("revenue_over_pick_2"))
     )

@@ -4,42 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.money import LINE_TOTAL, total
-from bidyard.operators.sales import (
-    CITY,
-    SHOP_CATEGORIES,
-    categorized_lines,
-    individual_orders,
-    latest_order_year,
-    located_addresses,
-)
+from bidyard.operators.sales import CITY, SHOP_CATEGORIES, categorized_lines
 from bidyard.sources.tables import Tables
 
 
-def category_breakdown(tables: Tables, sites: DataFrame, categories: Sequence[str] = SHOP_CATEGORIES) -> DataFrame:
-    """Individuals' line totals per site, in one column per category; 0 where nothing was bought."""
+def category_breakdown(tables: Tables, orders: DataFrame, categories: Sequence[str] = SHOP_CATEGORIES) -> DataFrame:
+    """The line totals of `orders` per city, in one column per category; 0 where nothing was bought."""
     columns = [
         total("line_total", where=F.col("category_name") == name, kind=LINE_TOTAL).alias(name.lower())
         for name in categories
     ]
-    orders = _orders_in(tables, sites).select("order_id", *CITY)
+    # A few cities have few of the lines, so those are found before their products are looked up.
     lines = tables.order_details.join(orders, "order_id")
     return categorized_lines(tables.replace(order_details=lines)).groupBy(*CITY).agg(*columns)
 
 
-def yearly_trend(tables: Tables, sites: DataFrame, years: int) -> DataFrame:
-    """Individuals' orders and revenue per site and year, over the last `years` years with any order."""
+def yearly_trend(orders: DataFrame, last_year: Column, years: int) -> DataFrame:
+    """Orders and revenue per city and year, over the `years` calendar years up to `last_year`."""
     return (
-        _orders_in(tables, sites)
-        .withColumn("order_year", F.year("order_date"))
-        .where(F.col("order_year") > latest_order_year(tables.order_headers) - years)
+        orders.withColumn("order_year", F.year("order_date"))
+        .where(F.col("order_year") > last_year - years)
         .groupBy(*CITY, "order_year")
         .agg(F.count("*").alias("order_count"), total("total_due").alias("yearly_revenue"))
     )
-
-
-def _orders_in(tables: Tables, sites: DataFrame) -> DataFrame:
-    return individual_orders(tables, located_addresses(tables).join(sites, list(CITY), "left_semi"))

@@ -76,7 +76,7 @@ def apply_order_load(
     with scratch_scope():
         counted = consumer_orders(tables.replace(order_headers=orders), country)
         marked = materialize(running_demand.mark_new_customers(counted, store.get("city_customers")))
-        demand = running_demand.add_demand(store.get("running_city_demand"), marked, F.lit(load_id))
+        demand = running_demand.add_demand(store.get("running_city_demand"), marked, load_id)
         store.publish(
             replace={"running_city_demand": demand},
             append={"city_customers": running_demand.new_customers(marked)},

@@ -119,7 +119,7 @@ def stream_city_ranking(
 
 def _run(job: StreamJob, tables: Tables, feed: Feed) -> None:
     if feed.inbox:
-        job.start(job.read(feed.inbox), feed.every).awaitTermination()
+        job.run(feed.inbox, feed.every)
     else:
         job.backfill(getattr(tables, job.source), feed.deliveries)
     if feed.last or not feed.inbox:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidyard.operators.sales import HOME_COUNTRY, consumer_orders, latest_order_year
+from bidyard.operators.sales import HOME_COUNTRY, consumer_orders, latest_order_year, purchases
 from bidyard.operators.sites import demand, estimates, markets
 from bidyard.sources.tables import Tables
 
@@ -22,7 +22,8 @@ def city_customer_concentration(spark: SparkSession, data_dir: str, country: str
 
 def city_cross_selling(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
     """Count each city's bike buyers who also buy accessories or clothing."""
-    return markets.cross_selling(demand.categories_bought(Tables(spark, data_dir), country))
+    tables = Tables(spark, data_dir)
+    return markets.cross_selling(purchases(tables, consumer_orders(tables, country)))
 
 
 def city_demand_ignoring_case(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bidyard.operators.models import city_segments, listing_outcomes, revenue_forecast
-from bidyard.operators.sales import HOME_COUNTRY, categorized_lines, consumer_orders
+from bidyard.operators.sales import HOME_COUNTRY, consumer_orders, purchases
 from bidyard.plans.calendar import FORECAST_MONTHS, FORECAST_START, MODEL_CUTOFF
 from bidyard.sources.tables import Tables
 
@@ -39,5 +39,5 @@ def forecast_city_revenue(
 def segment_cities(spark: SparkSession, data_dir: str, segments: int = 4, country: str = HOME_COUNTRY) -> DataFrame:
     """Cluster cities by what individuals buy there, to plan a shop's range."""
     tables = Tables(spark, data_dir)
-    shares = city_segments.category_shares(consumer_orders(tables, country), categorized_lines(tables))
+    shares = city_segments.category_shares(purchases(tables, consumer_orders(tables, country)))
     return city_segments.segment_cities(shares, segments)

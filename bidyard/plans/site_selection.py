@@ -30,7 +30,7 @@ def recommend_store_sites(
 
 def site_outputs(analysis: SiteAnalysis) -> dict[str, DataFrame]:
     """All tables of a recommendation by name, resting on one computation of candidates and picks."""
-    analysis.keep("eligible", "picks")
+    analysis.keep("orders_anywhere", "store_revenue", "premises", "zips").keep("eligible").keep("picks")
     return {
         "eligible_cities": analysis.eligible,
         "recommend_store_sites": analysis.picks,
@@ -147,7 +147,7 @@ def metro_areas(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEF
 
 def metro_catchment(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Measure the demand and the reseller conflicts in the metro area around each candidate city."""
-    analysis = _analysis(spark, data_dir, criteria).keep("zips", "excluded", "profiles")
+    analysis = _analysis(spark, data_dir, criteria).keep("zips", "excluded").keep("profiles")
     reseller_cities = analysis.excluded.join(analysis.zips, list(CITY))
     return metros.metro_catchment(analysis.eligible, analysis.profiles, reseller_cities, criteria.min_zip_gap)
 

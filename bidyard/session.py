@@ -19,10 +19,14 @@ FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streams and incremental jobs build the same plans for every batch. These three make a plan
+    # cheaper to build and let all batches share its compiled code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,14 @@ UNKNOWN_OP = "unknown_op"
 
 CORRUPT = "_corrupt"
 
+# Spark takes these as wildcards in a path unless they are escaped.
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Every line of the files as `raw_text`, with its `source_file`."""
-    return spark.read.text(list(files)).select(
+    """Every line of the files, given as URIs, as `raw_text` with its `source_file`."""
+    paths = [GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in files]
+    return spark.read.text(paths).select(
         F.col("value").alias("raw_text"), F.col("_metadata.file_path").alias("source_file")
     )
 

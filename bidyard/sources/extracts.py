@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructType
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     # Naming the line end keeps the parser from rewriting carriage returns inside values.

@@ -17,15 +17,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bidyard.errors import ConcurrentWriteError, MissingInputError
 from bidyard.filesystem import Location
 from bidyard.scratch import fresh_folder
 from bidyard.session import run_together
 
 
-class ConcurrentWriteError(Exception):
-    """Another job has published to the same folder since this one opened it."""
-
-
 class Release(NamedTuple):
     """The first arguments of `TableStore.publish`, for code that prepares a release for another to publish."""
 
@@ -57,7 +54,14 @@ class TableStore:
         releases = self._manifest["tables"][name]["releases"]
         return [self._folder(name, release) for release in releases]
 
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's folders that later releases have replaced, or that a failed job left behind."""
+        present = {f"{self.root}/{name}/{entry}" for entry in Location(self.spark, f"{self.root}/{name}").names()}
+        return sorted(present - set(self.folders(name)))
+
     def read(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingInputError(f"No table {name} in {self.root}, which has: {', '.join(self.table_names())}")
         schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*self.folders(name)).select(schema.names)
@@ -79,7 +83,8 @@ class TableStore:
     ) -> None:
         """Replace some tables, add rows to others and set marks, all in one release.
 
-        `partition_by` names, per table, a column by which to lay its files out in folders.
+        `partition_by` names, per table, a column by which to lay its files out in folders. A table
+        keeps its layout in later releases.
         """
         replace, append, partition_by = replace or {}, append or {}, partition_by or {}
         version = self._manifest["version"] + 1
@@ -87,7 +92,8 @@ class TableStore:
         changes = {**replace, **append}
         tables = dict(self._manifest["tables"])
         for name, rows in changes.items():
-            entry = {"schema": rows.schema.jsonValue(), "layout": partition_by.get(name), "releases": []}
+            layout = partition_by.get(name) or tables.get(name, {}).get("layout")
+            entry = {"schema": rows.schema.jsonValue(), "layout": layout, "releases": []}
             if name in append and name in self:
                 entry = tables[name]
                 _check_columns(name, StructType.fromJson(entry["schema"]), rows.schema)

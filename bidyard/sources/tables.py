@@ -9,15 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidyard.errors import MissingInputError
 from bidyard.filesystem import Location
 from bidyard.session import prepare
 from bidyard.sources.schemas import SCHEMAS
 
 
-class MissingInputError(Exception):
-    """An input table or one of its columns is absent."""
-
-
 def _table(name: str) -> cached_property[DataFrame]:
     return cached_property(lambda self: self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 

@@ -6,7 +6,7 @@ those totals after each batch:
 
 store_revenue    Each store's revenue.
 city_totals      Each city's revenue, orders and customers.
-city_customers   The pairs of city and customer counted so far.
+city_buyers      The pairs of city and customer counted so far.
 city_categories  The pairs of city and category bought so far.
 city_ranking     The result.
 """
@@ -14,16 +14,15 @@ city_ranking     The result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bidyard.functions.joins import stack
 from bidyard.functions.money import total
-from bidyard.operators.sales import CITY, consumer_orders
+from bidyard.operators.sales import CITY
 from bidyard.operators.sites import running_demand
 from bidyard.operators.sites.analysis import SiteAnalysis
 from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
-from bidyard.operators.sites.demand import average_order_value, categories_bought, city_category_coverage
-from bidyard.operators.sites.resellers import excluded_cities, store_revenue, top_resellers
+from bidyard.operators.sites.demand import average_order_value, city_category_coverage
+from bidyard.operators.sites.resellers import excluded_cities, top_resellers
 from bidyard.operators.sites.selection import eligible_cities, profile_cities, rank_cities
 from bidyard.scratch import materialize_all
 from bidyard.sources.store import Release, TableStore
@@ -45,14 +44,14 @@ class CityRanking(StreamJob):
         self._premises, self._zips = materialize_all(fixed.premises, fixed.zips)
 
     def release(self, batch: DataFrame) -> Release:
-        arrived, stored = self.tables.replace(order_headers=batch), self.store.get
-        revenue = stack(stored("store_revenue"), store_revenue(arrived))
+        arrived, stored = SiteAnalysis(self.tables.replace(order_headers=batch), self.criteria), self.store.get
+        revenue = stack(stored("store_revenue"), arrived.store_revenue)
         revenue, categories, marked = materialize_all(
             revenue.groupBy("store_id").agg(total("revenue").alias("revenue")),
-            stack(stored("city_categories"), categories_bought(arrived).select(*CITY, "category_name")).distinct(),
-            running_demand.mark_new_customers(consumer_orders(arrived, self.criteria.country), stored("city_customers")),
+            stack(stored("city_categories"), arrived.purchases.select(*CITY, "category_name")).distinct(),
+            running_demand.mark_new_customers(arrived.orders, stored("city_buyers")),
         )
-        totals = running_demand.add_demand(stored("city_totals"), marked, F.lit(self.store.mark("stream_batch", -1) + 1))
+        totals = running_demand.add_demand(stored("city_totals"), marked, self.last_batch + 1)
         return Release(
             replace={
                 "store_revenue": revenue,
@@ -60,7 +59,7 @@ class CityRanking(StreamJob):
                 "city_categories": categories,
                 "city_ranking": self._rank(revenue, totals, categories),
             },
-            append={"city_customers": running_demand.new_customers(marked)},
+            append={"city_buyers": running_demand.new_customers(marked)},
         )
 
     def _rank(self, revenue: DataFrame, totals: DataFrame, categories: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import datetime
 from typing import ClassVar
@@ -17,6 +18,10 @@ from bidyard.scratch import materialize, scratch_scope
 from bidyard.sources.schemas import SCHEMAS
 from bidyard.sources.store import Release, TableStore
 
+PROGRESS_CHECK_SECONDS = 60
+
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches each become one release of a `TableStore`.
@@ -33,6 +38,11 @@ class StreamJob(ABC):
     def __init__(self, store: TableStore):
         self.store = store
 
+    @property
+    def last_batch(self) -> int:
+        """The id of the last batch that was published; -1 before the first."""
+        return self.store.mark("stream_batch", -1)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming query, with its own state."""
         return stream
@@ -60,11 +70,22 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(self, inbox: str, every: str | None = None) -> None:
+        """Process the files in `inbox` as `start` does, and wait. Rows that a watermark drops are logged."""
+        query, reported, ended = self.start(self.read(inbox), every), -1, False
+        while not ended:
+            ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
+            for progress in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if dropped and progress.batchId > reported:
+                    reported = progress.batchId
+                    log.warning("Batch %d: %d rows came behind the watermark and were dropped", reported, dropped)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             # Even a repeated batch has to be computed, because that is what updates Spark's state.
             landed = materialize(batch, self.store.spark)
-            if batch_id > self.store.mark("stream_batch", -1):
+            if batch_id > self.last_batch and (batch_id == 0 or not landed.isEmpty()):
                 replace, append, marks = self.release(landed)
                 self.store.publish(replace, append, {**marks, "stream_batch": batch_id})
 
@@ -84,4 +105,4 @@ class StreamJob(ABC):
                 rows = archive.where(arrival >= moment(start))
                 (rows.where(arrival < moment(end)) if end else rows).write.parquet(draft.path)
                 draft.move_to(delivery)
-            self.start(self.read(inbox.path)).awaitTermination()
+            self.run(inbox.path)

@@ -30,7 +30,7 @@ from bidyard.scratch import scratch_scope
 from bidyard.sources.schemas import AUCTIONS
 from bidyard.sources.store import Release, TableStore
 from bidyard.sources.tables import Tables
-from bidyard.streaming.arrival import advance, is_late, stored_horizon
+from bidyard.streaming.arrival import MAX_DELAY, advance, is_late, stored_horizon
 from bidyard.streaming.job import StreamJob
 
 BIDDING_COLUMNS = ("new_bids", "leader_id", "last_bid_call_id")
@@ -46,16 +46,19 @@ class LiveAuctions(StreamJob):
 
     def release(self, batch: DataFrame) -> Release:
         horizon = stored_horizon(self.store)
-        last_logged, first_called = batch.agg(F.max("logged_at"), F.min("called_at")).first()
-        ops = [op for op in terms.WRITING_OPS if op != terms.SWEEP or self.schedule is None]
-        calls = batch.where(F.col("op").isin(*ops))
-
         # A punctual call behind the horizon is a repeat, or else the stream is out of order. In that
         # case it is reported as late rather than lost.
         missed = is_late() | (F.col("called_at") < moment(horizon))
+        # Copies share their `logged_at`, so a call logged after all earlier batches is no repeat.
+        may_repeat = missed & (F.col("logged_at") <= moment(horizon) + MAX_DELAY)
+        extremes = batch.agg(F.max("logged_at"), F.min(F.when(may_repeat, F.col("called_at"))))
+        last_logged, oldest_repeat = extremes.first()
+
+        ops = [op for op in terms.WRITING_OPS if op != terms.SWEEP or self.schedule is None]
+        calls = batch.where(F.col("op").isin(*ops))
         late = calls.where(missed).distinct()
-        if "outcomes" in self.store:
-            reported = self.store.read("outcomes").where(F.col("called_at") >= moment(first_called))
+        if oldest_repeat:
+            reported = self.store.read("outcomes").where(F.col("called_at") >= moment(oldest_repeat))
             late = without(late, reported, "call_id")
         waiting = stack(self.store.get("waiting_calls"), calls.where(~missed))
         return self._judge(waiting, late, advance(horizon, last_logged))
@@ -73,7 +76,8 @@ class LiveAuctions(StreamJob):
         is_due = F.col("called_at") < moment(horizon)
         auctions = self.store.get("board", self.tables.auctions).select(AUCTIONS.names)
         sweeps = self.schedule and self.schedule.between(stored_horizon(self.store), horizon)
-        judged = replay(self.tables.replace(auction_calls=waiting.where(is_due), auctions=auctions), sweeps).materialized()
+        due = self.tables.replace(auction_calls=waiting.where(is_due), auctions=auctions)
+        judged = replay(due, sweeps).materialized()
 
         lives = self._with_earlier_bidding(judged)
         outcomes = stack(

@@ -65,7 +65,9 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     cells, a few dozen a day however busy the customer is.
     """
     celled = pieces.withColumn("cell", floor_time(F.col("session_start"), SESSION_GAP))
-    cells = celled.groupBy("customer_id", "cell").agg(F.min("session_start").alias("start"), F.max("session_end").alias("end"))
+    cells = celled.groupBy("customer_id", "cell").agg(
+        F.min("session_start").alias("start"), F.max("session_end").alias("end")
+    )
     in_time = Window.partitionBy("customer_id").orderBy("cell")
     last_seen = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(last_seen.isNull() | (F.col("start") > last_seen + SESSION_GAP), F.col("start"))

@@ -1,16 +1,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from bidyard.functions.ordered import SLICE_ROWS_SETTING
 from bidyard.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import settings, write_tables
+from tests.support.tables import plan_of, settings, write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -52,9 +53,21 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every frame that the test writes or fetches, intermediate ones included."""
+    seen: list[str] = []
+
+    def recorded(action: Callable) -> Callable:
+        def record(frame: DataFrame) -> object:
+            seen.append(plan_of(frame))
+            return action(frame)
+
+        return record
+
+    monkeypatch.setattr(DataFrame, "write", property(recorded(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "toArrow", recorded(DataFrame.toArrow))
+    return seen
 
 
 @pytest.fixture

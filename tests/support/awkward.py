@@ -111,25 +111,28 @@ def _calls(random: Random) -> list[tuple]:
 
 
 def _sales(random: Random) -> dict[str, list]:
-    names = ["Alder", "alder", "Alder ", " Alder", "Zoë", "Zoë", "", 'Elm, "Old"\r\nTown', "Ａ", "\U0001f6b2"]
+    names = ["Alder", "alder", "Alder ", " Alder", "Zo\u00eb", "Zoe\u0308", "", 'Elm, "Old"\r\nTown']
+    # These two sort one way by code point and the other way in UTF-16.
+    names += ["\uff21", "\U0001f6b2"]
     names += [f"Town {number}" for number in range(12)]
     codes = ["00100", "01100", "02100", "02200", "04200-1", "500", "52000", "99900", "", "N/A", " 123", "12", "１２３４５"]
     states = [(1, "North", "US"), (2, "South", "US"), (3, "North", "CA"), (4, "south ", "US"), (5, "West", "us")]
 
     def address(number: int) -> tuple:
         line = random.choice([None, "", " 1 Made-up Lane\n", "back\\slash"])
-        city, state = ("Town 0", 1) if number % 8 == 0 else (random.choice(names), random.choice([1, 1, 2, 2, 3, 4, 5, 9]))
+        state_ids = [1, 1, 2, 2, 3, 4, 5, 9]
+        city, state = ("Town 0", 1) if number % 8 == 0 else (random.choice(names), random.choice(state_ids))
         return number, line, city, state, random.choice(codes)
 
     def order(number: int) -> tuple:
+        new_years = [datetime(year, 1, 1) for year in (2019, 2022, 2023, 2024)]
+        times = [new_year - timedelta(microseconds=early) for new_year in new_years for early in (0, 1)]
         # The last of these times does not exist in a zone with US daylight saving.
-        placed = random.choice(
-            [datetime(year, 1, 1) - timedelta(microseconds=early) for year in (2019, 2022, 2023, 2024) for early in (0, 1)]
-            + [datetime(2024, 3, 10, 2, 30)]
-        )
+        placed = random.choice([*times, datetime(2024, 3, 10, 2, 30)])
         due = Decimal(random.choice(["100"] * 8 + ["200"] * 4 + ["0", "-100", "-300.0001", "0.0001"]))
         customer = random.choice([*CUSTOMERS, *list(CUSTOMERS[:20]) * 4, 999])
-        return number, customer, random.randrange(1, 165), placed, due, placed + timedelta(days=random.choice([0, 1, 400]))
+        address_id, delay = random.randrange(1, 165), timedelta(days=random.choice([0, 1, 400]))
+        return number, customer, address_id, placed, due, placed + delay
 
     def line() -> tuple:
         amount = Decimal(random.choice(["0", "33.333333", "100", "-0.000001"]))

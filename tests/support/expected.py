@@ -37,7 +37,7 @@ def place_bids(folder: str) -> list[tuple]:
     house = AuctionHouse(folder)
     judged = house.run(calls_in_order(folder, ["bid"]))
     statuses = {bid.bid_id: bid.bid_status for auction in house.auctions.values() for bid in auction.placed}
-    return [(call.call_id, out.auction_id, out.price, out.error_code, statuses.get(call.call_id)) for call, out in judged]
+    return [(call.call_id, key, value, code, statuses.get(call.call_id)) for call, (code, key, value) in judged]
 
 
 def bid_history_at_call_time(folder: str) -> list[tuple]:

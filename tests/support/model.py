@@ -73,8 +73,8 @@ class AuctionHouse:
             auction = self.auctions.get(bid.auction_id)
             if auction and call.start_time <= bid.bid_date <= call.end_time:
                 if call.active_only is False or auction.auction_status == "Active":
-                    shown = (bid.bid_id, bid.auction_id, auction.product_id, bid.bid_value, bid.bid_status, bid.bid_date)
-                    rows.append((call.call_id, len(rows) + 1, None, *shown, auction.auction_status))
+                    shown = (bid.bid_id, bid.auction_id, auction.product_id, bid.bid_value, bid.bid_status)
+                    rows.append((call.call_id, len(rows) + 1, None, *shown, bid.bid_date, auction.auction_status))
         return rows
 
     def active(self, product_id: int | None = None) -> list[Record]:
