@@ -32,6 +32,7 @@ from bidyard.plans import (
 )
 from bidyard.session import build_session
 from bidyard.sources.store import TableStore
+from bidyard.sources.tables import Folders
 
 Job = Callable[..., DataFrame]
 
@@ -117,6 +118,8 @@ def _add_option(command: ArgumentParser, name: str, kind: Any, default: Any) ->
     if is_dataclass(default):
         for field, field_kind in get_type_hints(kind).items():
             _add_option(command, field, field_kind, getattr(default, field))
+    elif kind == Folders:
+        command.add_argument(flag, nargs="+", required=True, help="input folders; the first with a table provides it")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:

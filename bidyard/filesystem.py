@@ -51,9 +51,6 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target.path)
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("high", "low")
     while True:
-        edges = checkpoint(edges.mapInArrow(_local_stars, "high long, low long").distinct())
+        # Sorted, so that a task which is run again after a failure builds the very same stars.
+        stars = edges.sortWithinPartitions("low", "high").mapInArrow(_local_stars, "high long, low long")
+        edges = checkpoint(stars.distinct())
         if _are_stars(edges):
             break
         edges = _small_star(_large_star(edges))

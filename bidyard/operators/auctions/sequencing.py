@@ -20,6 +20,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import chain, groupby
+from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,6 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
+# For this many passes, every slice with a new guess is tried.
+FULL_PASSES = 8
+
 State = tuple[OpenAuction, ...]
 
 
@@ -83,14 +87,18 @@ def find_entry_states(run_pass: Callable[[Mapping[int, State]], Mapping[int, Tri
     `run_pass` tries the given slices from the given states or, given none, all from an empty book.
     """
     trials = {number: {(): trial} for number, trial in run_pass({}).items()}
+    passes = 1
     while True:
         entries = _guess_entry_states(trials)
-        untried = {number: state for number, state in entries.items() if state not in trials[number]}
-        log.info("%d of %d slices need another pass", len(untried), len(entries))
+        untried = [number for number, state in entries.items() if state not in trials[number]]
+        log.info("After pass %d, %d of %d slices need another", passes, len(untried), len(entries))
         if not untried:
             return entries
-        for number, trial in run_pass(untried).items():
-            trials[number][untried[number]] = trial
+        # Where guesses keep failing, look less and less far ahead, so that the work stays near linear.
+        reach = ceil(len(entries) * FULL_PASSES / passes)
+        for number, trial in run_pass({number: entries[number] for number in untried[:reach]}).items():
+            trials[number][entries[number]] = trial
+        passes += 1
 
 
 def _guess_entry_states(trials: Mapping[int, Mapping[State, Trial]]) -> dict[int, State]:

@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.clock import moment
-from bidyard.functions.joins import flag_known, join_summary, stack, without
+from bidyard.functions.joins import flag_known, join_summary, stack, upsert, without
 from bidyard.operators.auctions import terms
 from bidyard.operators.auctions.rules import is_active
+from bidyard.scratch import materialize
+
+# The only columns of an auction that ever change.
+AUCTION_STATE = ("auction_status", "last_bid_price")
 
 
 def mark_outbid(auctions: DataFrame, bids: DataFrame) -> DataFrame:
@@ -44,6 +48,31 @@ def close_at_cap(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     ).select(*bids.columns, "auction_status")
 
 
+def catch_up(auctions: DataFrame, bids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both whole tables after `mark_outbid` and then `close_at_cap`."""
+    outbid = materialize(mark_outbid(auctions, bids))
+    decided = materialize(close_at_cap(auctions, outbid))
+    states = decided.select("auction_id", *AUCTION_STATE).distinct()
+    updated = auctions.drop(*AUCTION_STATE).join(states, "auction_id").select(auctions.columns)
+    return upsert(auctions, updated, "auction_id"), upsert(bids, decided.select(bids.columns), "bid_id")
+
+
+def differences(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The auctions whose state or bids' statuses differ between two versions of the auctions and bids."""
+    (old_auctions, old_bids), (auctions, bids) = before, after
+    previous = old_auctions.select("auction_id", *[F.col(name).alias(f"previous_{name}") for name in AUCTION_STATE])
+    changed_bids = without(bids, old_bids, ["bid_id", "bid_status"])
+    restated = changed_bids.groupBy("auction_id").agg(F.count("*").alias("bids_changed"))
+    same_state = F.least(*[F.col(name).eqNullSafe(F.col(f"previous_{name}")) for name in AUCTION_STATE])
+    return (
+        auctions.select("auction_id", "product_id", *AUCTION_STATE)
+        .join(previous, "auction_id")
+        .join(restated, "auction_id", "left")
+        .fillna({"bids_changed": 0})
+        .where(~same_state | (F.col("bids_changed") > 0))
+    )
+
+
 def expire_auctions(auctions: DataFrame, as_of: datetime) -> DataFrame:
     """The auctions table after a sweep. An auction that expires at `as_of` itself stays active."""
     overdue = is_active() & (F.col("expire_date") < moment(as_of))

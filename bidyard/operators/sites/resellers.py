@@ -57,5 +57,18 @@ def excluded_cities(resellers: DataFrame, premises: DataFrame) -> DataFrame:
     return premises.join(resellers, "store_id", "left_semi").select(*CITY).distinct()
 
 
+def exclusion_costs(resellers: DataFrame, premises: DataFrame, demand: DataFrame) -> DataFrame:
+    """For each city that `resellers` close: who closes it, what they buy, and what its individuals buy."""
+    tenants = premises.join(resellers, "store_id").select(*CITY, "store_id", "store_rank", "revenue").distinct()
+    closed = tenants.groupBy(*CITY).agg(
+        F.count("*").alias("top_resellers"),
+        F.min("store_rank").alias("best_store_rank"),
+        F.min_by("store_id", "store_rank").alias("best_store_id"),
+        total("revenue").alias("reseller_revenue"),
+    )
+    forgone = F.coalesce(F.col("total_revenue"), F.lit(0)).alias("individual_revenue")
+    return closed.join(demand, list(CITY), "left").select(*closed.columns, forgone)
+
+
 def _once_per_address() -> Column:
     return (F.col("revenue") * F.col("address_count")).cast(MONEY_TOTAL)

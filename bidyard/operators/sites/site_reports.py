@@ -20,7 +20,7 @@ def category_breakdown(tables: Tables, orders: DataFrame, categories: Sequence[s
     ]
     # A few cities have few of the lines, so those are found before their products are looked up.
     lines = tables.order_details.join(orders, "order_id")
-    return categorized_lines(tables.replace(order_details=lines)).groupBy(*CITY).agg(*columns)
+    return categorized_lines(tables.replace(order_details=lines)).groupBy(*CITY).agg(*columns).orderBy(*CITY)
 
 
 def yearly_trend(orders: DataFrame, last_year: Column, years: int) -> DataFrame:
@@ -30,4 +30,5 @@ def yearly_trend(orders: DataFrame, last_year: Column, years: int) -> DataFrame:
         .where(F.col("order_year") > last_year - years)
         .groupBy(*CITY, "order_year")
         .agg(F.count("*").alias("order_count"), total("total_due").alias("yearly_revenue"))
+        .orderBy(*CITY, "order_year")
     )

@@ -10,74 +10,74 @@ from bidyard.operators.auctions import audits, bidders, clearance
 from bidyard.operators.sales import HOME_COUNTRY
 from bidyard.plans.calendar import CAMPAIGN_START, FIRST_DISPATCH
 from bidyard.sources.schemas import PRODUCT_LAUNCHES
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 
 
-def audit_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_integrity(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the stored rows that break a constraint. Repeated ids or empty required columns fail the job."""
     tables = Tables(spark, data_dir)
     audits.require_sound_keys(tables.auctions, tables.bids)
     return audits.audit_integrity(tables.auctions, tables.bids, tables.products, tables.customer_accounts)
 
 
-def audit_bid_races(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_bid_races(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find stored bids that only got in because concurrent calls raced past the checks."""
     tables = Tables(spark, data_dir)
     return audits.audit_bid_races(tables.bids, tables.auctions, tables.auction_config)
 
 
-def audit_auction_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_auction_results(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find stored auctions whose last price, leader or winner disagrees with their bids."""
     tables = Tables(spark, data_dir)
     return audits.audit_auction_results(tables.auctions, tables.bids)
 
 
-def dispatch_list(spark: SparkSession, data_dir: str, as_of: datetime = FIRST_DISPATCH) -> DataFrame:
+def dispatch_list(spark: SparkSession, data_dir: Folders, as_of: datetime = FIRST_DISPATCH) -> DataFrame:
     """List every winning bid after a sweep at `as_of`, with its product, price and delivery address."""
     tables = Tables(spark, data_dir)
     return bidders.dispatch_list(tables.auctions, tables.bids, tables.order_headers, as_of)
 
 
-def lead_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_intervals(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show who led each auction, for how long, and who outbid them."""
     return bidders.lead_intervals(Tables(spark, data_dir).bids)
 
 
-def bidder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def bidder_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Summarise each customer's bidding: auctions entered and won, money owed and at stake."""
     tables = Tables(spark, data_dir)
     return bidders.bidder_summary(tables.bids, tables.customer_accounts)
 
 
-def rival_bidder_groups(spark: SparkSession, data_dir: str, min_auctions: int = 2) -> DataFrame:
+def rival_bidder_groups(spark: SparkSession, data_dir: Folders, min_auctions: int = 2) -> DataFrame:
     """Find groups of customers who keep bidding against each other."""
     return bidders.rival_groups(Tables(spark, data_dir).bids, min_auctions)
 
 
-def auction_demand_by_city(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def auction_demand_by_city(spark: SparkSession, data_dir: Folders, country: str = HOME_COUNTRY) -> DataFrame:
     """Show in which cities the individuals who bid and win live."""
     return bidders.demand_by_city(Tables(spark, data_dir), country)
 
 
-def approx_daily_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_bidders(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate the campaign's reach: distinct bidders per day, over the past week and so far."""
     return bidders.approx_daily_bidders(Tables(spark, data_dir).auction_calls)
 
 
-def clearance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def clearance_by_category(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Measure how well the auctions cleared stock, per year and category."""
     tables = Tables(spark, data_dir)
     return clearance.clearance_by_category(tables.auctions, tables.products, tables.subcategories)
 
 
-def relisting_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def relisting_candidates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find products that may be listed again and whose latest auctions ended without a sale."""
     tables = Tables(spark, data_dir)
     return clearance.relisting_candidates(tables.auctions, tables.products)
 
 
 def select_clearance_products(
-    spark: SparkSession, data_dir: str, as_of: datetime = CAMPAIGN_START, launches_path: str | None = None
+    spark: SparkSession, data_dir: Folders, as_of: datetime = CAMPAIGN_START, launches_path: str | None = None
 ) -> DataFrame:
     """Choose the products to auction: those for which a new model is expected within two weeks.
 

@@ -9,17 +9,17 @@ from bidyard.operators.auctions import campaign, history
 from bidyard.operators.auctions.replay import replay
 from bidyard.operators.auctions.rules import rejections
 from bidyard.sources.store import TableStore
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 
 
-def replay_call_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replay_call_outcomes(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Judge all listings, bids, cancellations and sweeps in order, and store the outcome of each."""
     store = TableStore(spark, output_dir)
     store.publish(replace={"call_outcomes": replay(Tables(spark, data_dir)).outcomes.drop("called_at")})
     return store.read("call_outcomes")
 
 
-def replay_auctions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replay_auctions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Merge the auctions as they stand after the call log into the stored auctions table."""
     store = TableStore(spark, output_dir)
     judged = replay(Tables(spark, data_dir)).materialized()
@@ -27,7 +27,7 @@ def replay_auctions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read("auctions")
 
 
-def replay_bids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replay_bids(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Merge the bids as they stand after the call log into the stored bids, together with their auctions."""
     store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
     judged = replay(tables).materialized()
@@ -40,7 +40,7 @@ def replay_bids(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return store.read("bids")
 
 
-def rejected_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_calls(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Store every refused call of the log with its error code and message."""
     store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
     requests = history.check_history_requests(tables.auction_calls, tables.customer_accounts)
@@ -48,31 +48,31 @@ def rejected_calls(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read("rejected_calls")
 
 
-def bid_history_at_call_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def bid_history_at_call_time(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give each history call the answer it would have got at the moment it was made."""
     tables = Tables(spark, data_dir)
     judged = replay(tables).materialized()
     return history.bid_history_at_call_time(tables.auction_calls, judged, tables.bids, tables.customer_accounts)
 
 
-def auction_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def auction_daily_snapshots(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Reconstruct the active auctions and their prices at the end of each campaign day."""
     tables = Tables(spark, data_dir)
     return campaign.daily_snapshots(replay(tables).materialized(), tables.auction_calls)
 
 
-def sweep_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_delay(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show how long expired auctions waited for a sweep, and the bids and listings refused meanwhile."""
     return campaign.sweep_delay(replay(Tables(spark, data_dir)).materialized())
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_change_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare the outcomes of the call log with those it would have had under the default settings."""
     tables = Tables(spark, data_dir)
     unconfigured = tables.replace(auction_config=tables.auction_config.limit(0))
     return campaign.rule_change_impact(replay(tables), replay(unconfigured))
 
 
-def hourly_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_call_outcomes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Profile the campaign's load and refusals hour by hour."""
     return campaign.hourly_outcomes(replay(Tables(spark, data_dir)))

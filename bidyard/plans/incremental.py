@@ -15,11 +15,17 @@ from bidyard.operators.sites import running_demand
 from bidyard.scratch import materialize, scratch_scope
 from bidyard.sources.schemas import AUCTION_CALLS, ORDER_HEADERS
 from bidyard.sources.store import TableStore
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 
 
-def merge_call_batch(spark: SparkSession, data_dir: str, output_dir: str, batch_path: str, batch_id: int) -> DataFrame:
-    """Merge a Parquet batch of calls into the stored auctions and bids, and return the auctions."""
+def merge_call_batch(
+    spark: SparkSession, data_dir: Folders, output_dir: str, batch_path: str, batch_id: int
+) -> DataFrame:
+    """Merge a Parquet batch of calls into the stored auctions and bids, and return the auctions.
+
+    The two tables are derived from the exports and the batches alone, so no other job may write
+    them in this output folder.
+    """
     store = TableStore(spark, output_dir)
     apply_call_batch(store, Tables(spark, data_dir), spark.read.schema(AUCTION_CALLS).parquet(batch_path), batch_id)
     return merged_auctions(store)
@@ -38,12 +44,12 @@ def apply_call_batch(store: TableStore, exports: Tables, batch: DataFrame, batch
     earlier = store.get("received_calls", batch.limit(0))
     with scratch_scope():
         if applied:
-            before = corrections.MergedTables(store.read("merged_auctions"), store.read("merged_bids"))
+            before = corrections.MergedTables(store.read("auctions"), store.read("bids"))
         else:
             before = corrections.MergedTables.of_exports(exports)
         after = corrections.correct(before, exports, earlier, batch, batch_id)
         store.publish(
-            replace={"merged_auctions": after.auctions, "merged_bids": after.bids},
+            replace={"auctions": after.auctions, "bids": after.bids},
             append={"received_calls": batch},
             marks={"call_batches": [*applied, batch_id]},
         )
@@ -51,13 +57,13 @@ def apply_call_batch(store: TableStore, exports: Tables, batch: DataFrame, batch
 
 def merged_auctions(store: TableStore) -> DataFrame:
     """The state of each merged auction, and the last batch that changed it; 0 if none did."""
-    return store.read("merged_auctions").select(
+    return store.read("auctions").select(
         "auction_id", "product_id", *corrections.TRACKED_COLUMNS, "changed_in_batch"
     )
 
 
 def add_order_load(
-    spark: SparkSession, data_dir: str, output_dir: str, batch_path: str, load_id: int, country: str = HOME_COUNTRY
+    spark: SparkSession, data_dir: Folders, output_dir: str, batch_path: str, load_id: int, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """Add a Parquet batch of new orders to the stored city demand table, and return the table."""
     store = TableStore(spark, output_dir)

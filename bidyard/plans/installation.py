@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidyard.functions.clock import moment
-from bidyard.functions.joins import stack, upsert, without
+from bidyard.functions.joins import stack, without
 from bidyard.operators.auctions.rules import DEFAULT_SETTINGS, latest_settings
 from bidyard.operators.sites.analysis import SiteAnalysis
 from bidyard.plans.site_selection import site_outputs
 from bidyard.sources.schemas import AUCTION_CONFIG
 from bidyard.sources.store import TableStore
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 
 AUCTION_EXPORTS = ("auction_config", "auctions", "bids")
 SALES_TABLES = (
@@ -45,7 +45,7 @@ DELIVERED_TABLES = (
 )
 
 
-def install_auction_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def install_auction_tables(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Create the stored settings, auctions and bids where absent, and add the exported rows they lack.
 
     Nothing that is already stored is overwritten. Returns the row counts and the settings.
@@ -76,15 +76,15 @@ def change_settings(
         for name, value in zip(DEFAULT_SETTINGS, given, strict=True)
         if value is not None
     }
-    store = TableStore(spark, output_dir)
-    settings = store.read("settings").withColumns({**changes, "valid_from": moment(valid_from or datetime.now())})
-    versions = upsert(store.get("settings_changes"), settings, "valid_from")
-    store.publish(replace={"settings": settings, "settings_changes": versions})
+    store, start = TableStore(spark, output_dir), moment(valid_from or datetime.now())
+    settings = store.read("settings").withColumns({**changes, "valid_from": start})
+    earlier = store.read("auction_config").where(F.col("valid_from") < start)
+    store.publish(replace={"settings": settings, "auction_config": stack(earlier, settings)})
     return store.read("settings")
 
 
 def run_setup_and_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, stop_after: str | None = None
 ) -> DataFrame:
     """Set up the auction tables, then write the site recommendation and its reports. Returns their row counts.
 
@@ -114,7 +114,8 @@ def _set_up(tables: Tables, store: TableStore, marks: dict) -> None:
         "bids": without(tables.bids, store.get("bids"), "bid_id"),
     }
     if "settings" not in store:
-        missing["settings"] = latest_settings(tables.auction_config)
+        # The earlier versions are kept too, since a call is judged by the settings of its own time.
+        missing |= {"settings": latest_settings(tables.auction_config), "auction_config": tables.auction_config}
     store.publish(append=missing, marks=marks)
 
 

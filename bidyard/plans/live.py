@@ -19,7 +19,7 @@ from bidyard.operators.auctions.sweeps import SweepSchedule
 from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
 from bidyard.plans.calendar import CAMPAIGN_END, CAMPAIGN_START
 from bidyard.sources.store import TableStore
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 from bidyard.streaming.city_ranking import CityRanking
 from bidyard.streaming.job import StreamJob
 from bidyard.streaming.live_auctions import LiveAuctions
@@ -41,7 +41,7 @@ ARCHIVE = Feed()
 
 
 def stream_call_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Judge listings, bids, cancellations and sweeps live and in call order, and set late calls aside."""
     store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
@@ -50,7 +50,7 @@ def stream_call_outcomes(
 
 
 def stream_auction_board(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Keep a live table of the active auctions with price and leader, dropping auctions as they close."""
     store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
@@ -63,7 +63,7 @@ def stream_auction_board(
 
 def stream_scheduled_settlement(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     output_dir: str | None = None,
     feed: Feed = ARCHIVE,
     first_sweep: datetime = CAMPAIGN_START,
@@ -78,7 +78,7 @@ def stream_scheduled_settlement(
 
 
 def stream_call_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Monitor the call load per operation in five-minute windows, with late and repeated deliveries."""
     store = TableStore(spark, output_dir)
@@ -87,7 +87,7 @@ def stream_call_load(
 
 
 def stream_hot_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Spot the products that draw the most bidding in each sliding hour."""
     store = TableStore(spark, output_dir)
@@ -96,7 +96,7 @@ def stream_hot_products(
 
 
 def stream_bidder_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = ARCHIVE
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, feed: Feed = ARCHIVE
 ) -> DataFrame:
     """Group each customer's live bids and history requests into visits."""
     job = BidderSessions(TableStore(spark, output_dir))
@@ -106,7 +106,7 @@ def stream_bidder_sessions(
 
 def stream_city_ranking(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     output_dir: str | None = None,
     feed: Feed = ARCHIVE,
     criteria: SiteCriteria = DEFAULT_CRITERIA,

@@ -22,23 +22,23 @@ LOOKUP_EXTRACTS = ("customer_accounts", "addresses", "state_provinces")
 def ingest_call_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the JSON call files in a folder that have not been loaded yet, and list all calls received.
 
-    Each call is stored once in `calls`, in folders by date. Lines that are unreadable, lack a
-    required field or name an unknown operation go to `quarantine` with their text and the reason.
+    Each call is stored once in `auction_calls`, in folders by date. Lines that are unreadable, lack
+    a required field or name an unknown operation go to `quarantine` with their text and the reason.
     """
     store = TableStore(prepare(spark), output_dir)
     files = _new_files(store, data_dir)
-    if files or "calls" not in store:
+    if files or "auction_calls" not in store:
         lines = materialize(call_files.sort_out_lines(call_files.read_lines(spark, files), KNOWN_OPS))
         good = lines.where(F.col("reason").isNull())
-        new_calls = without(good.select(AUCTION_CALLS.names), store.get("calls"), "call_id")
+        new_calls = without(good.select(AUCTION_CALLS.names), store.get("auction_calls"), "call_id")
         store.publish(
             append={
-                "calls": new_calls.withColumn("call_date", F.col("called_at").cast("date")),
+                "auction_calls": new_calls.withColumn("call_date", F.col("called_at").cast("date")),
                 "deliveries": good.select("call_id", "copies"),
                 "quarantine": lines.select("source_file", "raw_text", "reason", "copies").dropna(subset="reason"),
                 "loaded_files": _file_table(spark, files),
             },
-            partition_by={"calls": "call_date"},
+            partition_by={"auction_calls": "call_date"},
         )
     return _received_calls(store)
 
@@ -58,13 +58,13 @@ def load_sales_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
     is_good = F.col("reject_reason").isNull()
     store.publish(
         replace={
-            "orders": checked.where(is_good).drop("reject_reason"),
+            "order_headers": checked.where(is_good).drop("reject_reason"),
             "rejected_orders": checked.where(~is_good),
             **dict(zip(LOOKUP_EXTRACTS, lookups, strict=True)),
         },
-        partition_by={"orders": "order_year"},
+        partition_by={"order_headers": "order_year"},
     )
-    loaded = stack(store.read("orders"), store.read("rejected_orders"))
+    loaded = stack(store.read("order_headers"), store.read("rejected_orders"))
     return loaded.select("order_id", "order_date", "order_year", "total_due", "city", "postal_code", "reject_reason")
 
 
@@ -84,7 +84,7 @@ def _file_table(spark: SparkSession, files: list[str]) -> DataFrame:
 def _received_calls(store: TableStore) -> DataFrame:
     """Every readable call once, with its number of `copies` and whether it was stored or quarantined."""
     copies = F.sum("copies").alias("copies")
-    stored = store.read("calls").join(store.read("deliveries").groupBy("call_id").agg(copies), "call_id")
+    stored = store.read("auction_calls").join(store.read("deliveries").groupBy("call_id").agg(copies), "call_id")
     set_aside = (
         store.read("quarantine")
         .where(F.col("reason") == call_files.UNKNOWN_OP)

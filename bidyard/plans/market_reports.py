@@ -6,47 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidyard.operators.sales import HOME_COUNTRY, consumer_orders, latest_order_year, purchases
 from bidyard.operators.sites import demand, estimates, markets
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 
 
-def city_growth(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def city_growth(spark: SparkSession, data_dir: Folders, country: str = HOME_COUNTRY) -> DataFrame:
     """Check whether each city's revenue has been rising over the last three calendar years."""
     tables = Tables(spark, data_dir)
     return markets.city_growth(consumer_orders(tables, country), latest_order_year(tables.order_headers))
 
 
-def city_customer_concentration(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def city_customer_concentration(spark: SparkSession, data_dir: Folders, country: str = HOME_COUNTRY) -> DataFrame:
     """Check how much of each city's revenue rests on a few customers."""
     return markets.customer_concentration(consumer_orders(Tables(spark, data_dir), country))
 
 
-def city_cross_selling(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def city_cross_selling(spark: SparkSession, data_dir: Folders, country: str = HOME_COUNTRY) -> DataFrame:
     """Count each city's bike buyers who also buy accessories or clothing."""
     tables = Tables(spark, data_dir)
     return markets.cross_selling(purchases(tables, consumer_orders(tables, country)))
 
 
-def city_demand_ignoring_case(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def city_demand_ignoring_case(spark: SparkSession, data_dir: Folders, country: str = HOME_COUNTRY) -> DataFrame:
     """Measure city demand with case and trailing blanks ignored, and show which cities spelling splits."""
     return demand.city_demand_ignoring_case(consumer_orders(Tables(spark, data_dir), country))
 
 
-def channel_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_category_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Split all sales by kind of customer and category, to test whether only resellers buy components."""
     return markets.channel_category_sales(Tables(spark, data_dir))
 
 
-def reconcile_city_revenue(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def reconcile_city_revenue(spark: SparkSession, data_dir: Folders, country: str = HOME_COUNTRY) -> DataFrame:
     """Reconcile the two revenue measures that the site reports use: order totals and line totals."""
     tables = Tables(spark, data_dir)
     return markets.reconcile_revenue(consumer_orders(tables, country), tables.order_details)
 
 
-def approx_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_demand_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate distinct individuals, with exact revenue and orders, per city, state, country and overall."""
     return estimates.approx_demand_rollup(consumer_orders(Tables(spark, data_dir)))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, data_dir: Folders, country: str = HOME_COUNTRY) -> DataFrame:
     """Estimate typical and high order values per city, since a few bikes dominate the average."""
     return estimates.approx_order_value_quantiles(Tables(spark, data_dir), country)

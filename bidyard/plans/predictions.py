@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from bidyard.operators.models import city_segments, listing_outcomes, revenue_forecast
 from bidyard.operators.sales import HOME_COUNTRY, consumer_orders, purchases
 from bidyard.plans.calendar import FORECAST_MONTHS, FORECAST_START, MODEL_CUTOFF
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 
 
-def predict_auction_sale(spark: SparkSession, data_dir: str, cutoff: datetime = MODEL_CUTOFF) -> DataFrame:
+def predict_auction_sale(spark: SparkSession, data_dir: Folders, cutoff: datetime = MODEL_CUTOFF) -> DataFrame:
     """Learn from auctions before `cutoff` how likely a listing is to sell, and score the later ones."""
     tables = Tables(spark, data_dir)
     return listing_outcomes.predict_sale(tables.auctions, tables.products, tables.subcategories, cutoff)
 
 
-def predict_closing_price(spark: SparkSession, data_dir: str, cutoff: datetime = MODEL_CUTOFF) -> DataFrame:
+def predict_closing_price(spark: SparkSession, data_dir: Folders, cutoff: datetime = MODEL_CUTOFF) -> DataFrame:
     """Learn from auctions before `cutoff` what price a listing reaches if it sells, and score the later ones."""
     tables = Tables(spark, data_dir)
     return listing_outcomes.predict_closing_price(tables.auctions, tables.products, tables.subcategories, cutoff)
@@ -26,7 +26,7 @@ def predict_closing_price(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def forecast_city_revenue(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     first_month: date = FORECAST_START,
     months: int = FORECAST_MONTHS,
     country: str = HOME_COUNTRY,
@@ -36,7 +36,7 @@ def forecast_city_revenue(
     return revenue_forecast.forecast_city_revenue(orders, first_month, months)
 
 
-def segment_cities(spark: SparkSession, data_dir: str, segments: int = 4, country: str = HOME_COUNTRY) -> DataFrame:
+def segment_cities(spark: SparkSession, data_dir: Folders, segments: int = 4, country: str = HOME_COUNTRY) -> DataFrame:
     """Cluster cities by what individuals buy there, to plan a shop's range."""
     tables = Tables(spark, data_dir)
     shares = city_segments.category_shares(purchases(tables, consumer_orders(tables, country)))

@@ -12,29 +12,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidyard.functions.joins import upsert, without
+from bidyard.errors import JobError
+from bidyard.functions.clock import moment
+from bidyard.functions.joins import without
 from bidyard.operators.auctions import bidding, cancellation, history, listings, replay, rules, settlement, terms
 from bidyard.plans.calendar import FIRST_DISPATCH
 from bidyard.scratch import materialize
 from bidyard.sources.schemas import BIDS
 from bidyard.sources.store import TableStore
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 
 
-def add_products_to_auction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def add_products_to_auction(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Open auctions for the listing calls, at most one per product, and return each call's outcome."""
     store = TableStore(spark, output_dir)
-    tables = _pending(Tables(spark, data_dir), store, terms.LIST)
+    tables = _pending(store, data_dir, terms.LIST)
     opened = materialize(
         listings.open_auctions(tables.auction_calls, tables.products, tables.auctions, tables.auction_config)
     )
     return _record(store, terms.LIST, opened, auctions=listings.append_auctions(tables.auctions, opened))
 
 
-def place_bids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def place_bids(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Apply the bid calls in order, and return each call's outcome with the status its bid has now."""
     store = TableStore(spark, output_dir)
-    tables = _pending(Tables(spark, data_dir), store, terms.BID)
+    tables = _pending(store, data_dir, terms.BID)
     judged = replay.place_bids(tables).materialized()
     verdicts = judged.ledger.select("call_id", "auction_id", F.col("price").alias("bid_value"), "error_code")
     outcomes = _record(store, terms.BID, verdicts, auctions=judged.auctions, bids=judged.bids(tables.bids))
@@ -42,10 +44,10 @@ def place_bids(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return outcomes.join(statuses, "call_id", "left")
 
 
-def cancel_auctions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cancel_auctions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Cancel auctions and all their bids for the cancel calls, and return each call's outcome."""
     store = TableStore(spark, output_dir)
-    tables = _pending(Tables(spark, data_dir), store, terms.CANCEL)
+    tables = _pending(store, data_dir, terms.CANCEL)
     judged = materialize(cancellation.cancel_auctions(tables.auction_calls, tables.auctions, tables.bids))
     return _record(
         store,
@@ -57,90 +59,112 @@ def cancel_auctions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def update_auction_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = FIRST_DISPATCH
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, as_of: datetime = FIRST_DISPATCH
 ) -> DataFrame:
     """Finish the auctions that expired before `as_of`, settle their bids, and return all auctions with their bids."""
     store = TableStore(spark, output_dir)
-    tables = _current(Tables(spark, data_dir), store)
+    tables = Tables(spark, data_dir, first=store)
     swept = settlement.expire_auctions(tables.auctions, as_of)
     store.publish(replace={"auctions": swept, "bids": settlement.settle_bids(swept, tables.bids).select(BIDS.names)})
     return settlement.auctions_with_bids(store.read("auctions"), store.read("bids"))
 
 
-def bid_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def bid_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Answer the history calls from the stored auctions and bids, newest bid first."""
     tables = Tables(spark, data_dir)
     return history.bid_history(tables.auction_calls, tables.bids, tables.auctions, tables.customer_accounts)
 
 
-def attach_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_bid_history(
+    spark: SparkSession,
+    data_dir: Folders,
+    customer_id: int,
+    start_time: datetime,
+    end_time: datetime,
+    include_closed: bool = False,
+) -> DataFrame:
+    """Look up one customer's bids within a time range, newest first, by default in active auctions only."""
+    tables, is_customer = Tables(spark, data_dir), F.col("customer_id") == customer_id
+    if tables.customer_accounts.where(is_customer).isEmpty():
+        raise JobError(f"{terms.UNKNOWN_CUSTOMER}: {terms.ERROR_MESSAGES[terms.UNKNOWN_CUSTOMER]}")
+    bids = tables.bids.where(is_customer & F.col("bid_date").between(moment(start_time), moment(end_time)))
+    auctions = tables.auctions if include_closed else tables.auctions.where(rules.is_active())
+    return bids.join(auctions, "auction_id").select(*history.SHOWN_COLUMNS).orderBy(*map(F.desc, terms.BID_ORDER))
+
+
+def repair_open_auctions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
+    """Store the results of `mark_outbid` and then `close_at_cap`, and list the auctions that this changed.
+
+    Racing or interrupted bids can leave an active auction behind its own bids. Run this after an
+    import, since new bids are judged against the stored last price.
+    """
+    store = TableStore(spark, output_dir)
+    tables = Tables(spark, data_dir, first=store)
+    auctions, bids = settlement.catch_up(tables.auctions, tables.bids)
+    store.publish(replace={"auctions": auctions, "bids": bids})
+    return settlement.differences((tables.auctions, tables.bids), (store.read("auctions"), store.read("bids")))
+
+
+def attach_rules(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give every call the settings that were in force when it was made."""
     tables = Tables(spark, data_dir)
     calls = tables.auction_calls.select("call_id", "called_at").distinct()
     return rules.attach_rules(calls, tables.auction_config).drop("called_at")
 
 
-def check_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_listings(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Dry run: say of each listing call on its own whether its product may be auctioned."""
     tables = Tables(spark, data_dir)
     return listings.check_listings(tables.auction_calls, tables.products, tables.auctions)
 
 
-def price_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_listings(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Work out the opening price, cap and expiry of every listing call, filling in the defaults."""
     tables = Tables(spark, data_dir)
     return listings.price_listings(tables.auction_calls, tables.products, tables.auction_config)
 
 
-def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_prices(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show each active auction's price, default next bid, cap and expiry."""
     tables = Tables(spark, data_dir)
     return bidding.current_prices(tables.auctions, tables.auction_config)
 
 
-def check_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_bids(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Dry run: judge each bid call on its own against the stored auctions."""
     tables = Tables(spark, data_dir)
     return bidding.check_bids(tables.auction_calls, tables.auctions, tables.customer_accounts, tables.auction_config)
 
 
-def mark_outbid(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_outbid(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the bids of active auctions with beaten bids demoted and the last price brought up to date."""
     tables = Tables(spark, data_dir)
     updated = settlement.mark_outbid(tables.auctions, tables.bids)
     return updated.select("bid_id", "auction_id", "bid_value", "bid_status", "last_bid_price")
 
 
-def close_at_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_at_cap(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the bids of active auctions once those auctions with a bid at the cap are finished."""
     tables = Tables(spark, data_dir)
     updated = settlement.close_at_cap(tables.auctions, tables.bids)
     return updated.select("bid_id", "auction_id", "bid_value", "bid_status", "auction_status")
 
 
-def expire_auctions(spark: SparkSession, data_dir: str, as_of: datetime = FIRST_DISPATCH) -> DataFrame:
+def expire_auctions(spark: SparkSession, data_dir: Folders, as_of: datetime = FIRST_DISPATCH) -> DataFrame:
     """Dry run: the auctions table as a sweep at `as_of` would leave it."""
     return settlement.expire_auctions(Tables(spark, data_dir).auctions, as_of)
 
 
-def settle_bids(spark: SparkSession, data_dir: str, as_of: datetime = FIRST_DISPATCH) -> DataFrame:
+def settle_bids(spark: SparkSession, data_dir: Folders, as_of: datetime = FIRST_DISPATCH) -> DataFrame:
     """Dry run: the bids table as a sweep at `as_of` would leave it, with each bid's previous status."""
     tables = Tables(spark, data_dir)
     return settlement.settle_bids(settlement.expire_auctions(tables.auctions, as_of), tables.bids)
 
 
-def _current(exports: Tables, store: TableStore) -> Tables:
-    """The input tables, with whatever earlier jobs and the administrator have stored in their place."""
-    stored = {name: store.read(name) for name in ("auctions", "bids") if name in store}
-    if "settings_changes" in store:
-        stored["auction_config"] = upsert(exports.auction_config, store.read("settings_changes"), "valid_from")
-    return exports.replace(**stored)
-
-
-def _pending(exports: Tables, store: TableStore, op: str) -> Tables:
+def _pending(store: TableStore, data_dir: Folders, op: str) -> Tables:
     """The current tables, without the calls of `op` that have an outcome already."""
-    calls = without(exports.auction_calls, store.get(f"{op}_outcomes"), "call_id")
-    return _current(exports, store).replace(auction_calls=calls)
+    tables = Tables(store.spark, data_dir, first=store)
+    return tables.replace(auction_calls=without(tables.auction_calls, store.get(f"{op}_outcomes"), "call_id"))
 
 
 def _record(store: TableStore, op: str, outcomes: DataFrame, **tables: DataFrame) -> DataFrame:

@@ -170,3 +170,22 @@ UPDATE_AUCTION_STATUS_SQL = f"""
     SELECT auction_id, bid_id, auction_status, last_bid_price, bid_value, bid_status
     FROM ({EXPIRE_AUCTIONS_SQL}) LEFT JOIN ({SETTLE_BIDS_SQL}) USING (auction_id)
 """
+
+# After `mark_outbid`, an auction's active bids are all at its last price.
+REPAIR_OPEN_AUCTIONS_SQL = f"""
+    WITH outbid AS (
+        SELECT m.*, product_id, a.last_bid_price AS old_price, b.bid_status AS old_status,
+               m.bid_value = max_bid_price AS at_cap,
+               bool_or(m.bid_status = 'Active' AND at_cap) OVER (PARTITION BY m.auction_id) AS closes
+        FROM ({MARK_OUTBID_SQL}) m JOIN auctions a USING (auction_id) JOIN bids b USING (bid_id)
+    )
+    SELECT auction_id, product_id, if(closes, 'FINISHED by PRICE', 'Active') AS auction_status, last_bid_price,
+           'Active' AS previous_auction_status, old_price AS previous_last_bid_price,
+           count(*) FILTER (
+               bid_status <> old_status
+               OR closes AND (old_status IN ('Active', 'Inactive') OR at_cap AND old_status <> 'Winner')
+           ) AS bids_changed
+    FROM outbid
+    GROUP BY auction_id, product_id, closes, last_bid_price, old_price
+    HAVING bids_changed > 0 OR last_bid_price IS DISTINCT FROM old_price
+"""

@@ -14,13 +14,13 @@ from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
 from bidyard.scratch import materialize
 from bidyard.sources.schemas import CYCLING_RATINGS
 from bidyard.sources.store import TableStore
-from bidyard.sources.tables import Tables
+from bidyard.sources.tables import Folders, Tables
 
 ROLLOUT_CRITERIA = replace(DEFAULT_CRITERIA, site_count=10)
 
 
 def recommend_store_sites(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, criteria: SiteCriteria = DEFAULT_CRITERIA
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, criteria: SiteCriteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """Pick two cities that lie apart for new shops, and store the picks, the candidates and five reports."""
     store = TableStore(spark, output_dir)
@@ -37,76 +37,84 @@ def site_outputs(analysis: SiteAnalysis) -> dict[str, DataFrame]:
         "reseller_report": analysis.reseller_report,
         "excluded_cities": analysis.excluded.orderBy(*CITY),
         "rank_cities": analysis.ranking,
-        "site_category_breakdown": analysis.category_breakdown.orderBy(*CITY),
-        "site_yearly_trend": analysis.yearly_trend.orderBy(*CITY, "order_year"),
+        "site_category_breakdown": analysis.category_breakdown,
+        "site_yearly_trend": analysis.yearly_trend,
     }
 
 
-def top_resellers(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def top_resellers(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Rank the best resellers as the site analysis does, with revenue counted once per domestic address."""
     ranked = _analysis(spark, data_dir, criteria).top_resellers
     return ranked.select("store_id", "store_rank", F.col("address_count").alias("us_addresses"), "ranked_revenue")
 
 
 def top_resellers_counted_once(
-    spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA
+    spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """Rank the best resellers by true revenue, and show which of them the weighted ranking misses."""
     analysis = _analysis(spark, data_dir, criteria)
     return resellers.compare_rankings(analysis.store_revenue, analysis.premises, criteria.reseller_count)
 
 
-def reseller_report(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def reseller_report(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Report the highest-selling pairs of reseller and city."""
     return _analysis(spark, data_dir, criteria).reseller_report
 
 
-def excluded_cities(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def excluded_cities(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """List the cities that are closed to a shop because a top reseller is registered there."""
-    return _analysis(spark, data_dir, criteria).excluded
+    return _analysis(spark, data_dir, criteria).excluded.orderBy(*CITY)
 
 
-def city_demand(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def exclusion_costs(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+    """Weigh, for each excluded city, the wholesale revenue protected against the retail demand given up."""
+    analysis = _analysis(spark, data_dir, criteria)
+    return resellers.exclusion_costs(analysis.top_resellers, analysis.premises, analysis.demand)
+
+
+def city_demand(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Measure individuals' revenue, customers, orders and average order value in every city."""
     return _analysis(spark, data_dir, criteria).demand
 
 
-def city_zip_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_zip_prefix(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find each city's most frequent three-digit postal prefix, the stand-in for its location."""
     return _analysis(spark, data_dir).zips
 
 
-def city_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_category_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the product categories that individuals have bought in each city."""
     return _analysis(spark, data_dir).coverage
 
 
-def eligible_cities(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def eligible_cities(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """List the candidates: cities without a top reseller whose individuals buy enough categories."""
     return _analysis(spark, data_dir, criteria).eligible
 
 
-def rank_cities(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def rank_cities(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Report the best candidate cities by individuals' revenue."""
     return _analysis(spark, data_dir, criteria).ranking
 
 
-def site_category_breakdown(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def site_category_breakdown(
+    spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA
+) -> DataFrame:
     """Report individuals' spending on bikes, clothing and accessories in the recommended cities."""
     return _analysis(spark, data_dir, criteria).keep("picks").category_breakdown
 
 
-def site_yearly_trend(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def site_yearly_trend(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Report orders and revenue in the recommended cities over the data's last calendar years."""
     return _analysis(spark, data_dir, criteria).keep("picks").yearly_trend
 
 
-def pick_spaced_sites(spark: SparkSession, data_dir: str, criteria: SiteCriteria = ROLLOUT_CRITERIA) -> DataFrame:
+def pick_spaced_sites(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = ROLLOUT_CRITERIA) -> DataFrame:
     """Extend the choice to a rollout of ten shops, each in a different metro area."""
     return _analysis(spark, data_dir, criteria).picks.select("pick_no", *CITY, "zip_prefix", "total_revenue")
 
 
-def city_screening(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def city_screening(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Explain for every city why it was picked or passed over, and what passing it over costs."""
     profiles = _analysis(spark, data_dir, criteria).keep("profiles").profiles
     return selection.screen_cities(profiles, criteria.min_categories, criteria.min_zip_gap)
@@ -114,7 +122,7 @@ def city_screening(spark: SparkSession, data_dir: str, criteria: SiteCriteria =
 
 def site_choice_sensitivity(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     reseller_counts: tuple[int, ...] = (10, 30, 100),
     min_categories: tuple[int, ...] = (2, 3, 4),
     min_zip_gaps: tuple[int, ...] = (10, 20, 50),
@@ -123,13 +131,13 @@ def site_choice_sensitivity(
     return scenarios.choice_sensitivity(_analysis(spark, data_dir), reseller_counts, min_categories, min_zip_gaps)
 
 
-def site_choice_by_year(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def site_choice_by_year(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Backtest the choice: the picks at each year's end, and what they brought in the year after."""
     return scenarios.choice_by_year(_analysis(spark, data_dir, criteria))
 
 
 def score_sites_all_criteria(
-    spark: SparkSession, data_dir: str, ratings_path: str | None = None, criteria: SiteCriteria = DEFAULT_CRITERIA
+    spark: SparkSession, data_dir: Folders, ratings_path: str | None = None, criteria: SiteCriteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """Rank the candidate cities on revenue, spread, customer base, growth and cycling together.
 
@@ -139,18 +147,18 @@ def score_sites_all_criteria(
     return scoring.score_sites(_analysis(spark, data_dir, criteria), ratings)
 
 
-def metro_areas(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def metro_areas(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Group all cities with demand into metro areas around their strongest cities."""
     analysis = _analysis(spark, data_dir, criteria)
     return metros.metro_areas(materialize(analysis.demand.join(analysis.zips, list(CITY))), criteria.min_zip_gap)
 
 
-def metro_catchment(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
+def metro_catchment(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Measure the demand and the reseller conflicts in the metro area around each candidate city."""
     analysis = _analysis(spark, data_dir, criteria).keep("zips", "excluded").keep("profiles")
     reseller_cities = analysis.excluded.join(analysis.zips, list(CITY))
     return metros.metro_catchment(analysis.eligible, analysis.profiles, reseller_cities, criteria.min_zip_gap)
 
 
-def _analysis(spark: SparkSession, data_dir: str, criteria: SiteCriteria = DEFAULT_CRITERIA) -> SiteAnalysis:
+def _analysis(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> SiteAnalysis:
     return SiteAnalysis(Tables(spark, data_dir), criteria)

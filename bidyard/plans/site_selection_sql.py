@@ -48,6 +48,17 @@ CITY_DEMAND_SQL = f"""
     GROUP BY city, state_name
 """
 
+EXCLUSION_COSTS_SQL = f"""
+    SELECT city, state_name, count(*) AS top_resellers, min(weighted_rank) AS best_store_rank,
+           first(store_id ORDER BY weighted_rank) AS best_store_id, sum(revenue) AS reseller_revenue,
+           coalesce(any_value(total_revenue), 0) AS individual_revenue
+    FROM (SELECT DISTINCT store_id, city, state_name FROM {_US_PREMISES})
+    JOIN {_RANKED_STORES} USING (store_id)
+    LEFT JOIN ({CITY_DEMAND_SQL}) USING (city, state_name)
+    WHERE weighted_rank <= 30
+    GROUP BY city, state_name
+"""
+
 CITY_ZIP_PREFIX_SQL = f"""
     SELECT city, state_name, zip_prefix, count(zip_prefix) AS votes
     FROM (SELECT *, try_cast(regexp_extract(postal_code, '^[0-9]{{3}}') AS INT) AS zip_prefix FROM {PLACES})

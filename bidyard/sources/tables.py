@@ -1,8 +1,8 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The input tables of a job."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from copy import copy
 from functools import cached_property
 
@@ -11,16 +11,23 @@ from pyspark.sql import functions as F
 
 from bidyard.errors import MissingInputError
 from bidyard.filesystem import Location
-from bidyard.session import prepare
+from bidyard.session import prepare, run_together
 from bidyard.sources.schemas import SCHEMAS
+from bidyard.sources.store import TableStore
+
+# One folder, or several of which the first that has a table provides it.
+Folders = str | Sequence[str]
 
 
 def _table(name: str) -> cached_property[DataFrame]:
-    return cached_property(lambda self: self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+    return cached_property(lambda self: self._open(name))
 
 
 class Tables:
-    """The tables in one folder. Each is opened with its declared schema when it is first used."""
+    """The input tables, each opened with its declared schema when it is first used.
+
+    A folder either holds exports, named `<table>.parquet`, or is the output folder of earlier jobs.
+    """
 
     auction_calls = _table("auction_calls")
     auction_config = _table("auction_config")
@@ -35,12 +42,11 @@ class Tables:
     order_headers = _table("order_headers")
     order_details = _table("order_details")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folders: Folders, first: TableStore | None = None):
+        """`first` is an open store to look in before `folders`."""
         self.spark = prepare(spark)
-        self.folder = str(folder).rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        listed = folders if isinstance(folders, list | tuple) else [folders]
+        self._places = [*([first] if first else []), *(TableStore(spark, folder) for folder in listed)]
 
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables with some swapped for other DataFrames, such as one batch of orders."""
@@ -56,19 +62,43 @@ class Tables:
 
         A declared schema alone would read an absent column as nulls without a word.
         """
-        missing = []
-        for name in names:
-            if not Location(self.spark, self.path(name)).exists():
-                missing.append(f"table {name}")
-                continue
-            found = self.spark.read.parquet(self.path(name)).columns
-            missing += [f"column {name}.{column}" for column in SCHEMAS[name].names if column not in found]
+        missing = [part for parts in run_together(self.spark, self._missing_from, names) for part in parts]
         if missing:
-            raise MissingInputError(f"Missing in {self.folder}: {', '.join(missing)}")
+            raise self._complaint(missing)
 
     def fingerprint(self, names: Iterable[str]) -> int | None:
         """A hash of the named tables' file names, sizes and change times. No file is opened."""
-        files = self.spark.read.load(
-            [self.path(name) for name in names], format="binaryFile", recursiveFileLookup=True
-        )
+        paths = []
+        for name in names:
+            place = self._place_of(name)
+            paths += place.folders(name) if name in place else [_export(place, name)]
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+    def _place_of(self, name: str) -> TableStore:
+        for place in self._places:
+            if name in place or Location(self.spark, _export(place, name)).exists():
+                return place
+        raise self._complaint([f"table {name}"])
+
+    def _open(self, name: str) -> DataFrame:
+        place, schema = self._place_of(name), SCHEMAS[name]
+        if name in place:
+            return place.read(name).select(schema.names)
+        return self.spark.read.schema(schema).parquet(_export(place, name))
+
+    def _missing_from(self, name: str) -> list[str]:
+        try:
+            place = self._place_of(name)
+        except MissingInputError:
+            return [f"table {name}"]
+        found = place.read(name) if name in place else self.spark.read.parquet(_export(place, name))
+        return [f"column {name}.{column}" for column in SCHEMAS[name].names if column not in found.columns]
+
+    def _complaint(self, missing: list[str]) -> MissingInputError:
+        folders = " and ".join(place.root for place in self._places)
+        return MissingInputError(f"Missing in {folders}: {', '.join(missing)}")
+
+
+def _export(place: TableStore, name: str) -> str:
+    return f"{place.root}/{name}.parquet"

@@ -12,12 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bidyard.errors import JobError
 from bidyard.filesystem import Location
-from bidyard.functions.clock import moment
+from bidyard.functions.clock import moment, seconds_between
 from bidyard.scratch import materialize, scratch_scope
+from bidyard.session import preferring
 from bidyard.sources.schemas import SCHEMAS
 from bidyard.sources.store import Release, TableStore
 
+STREAM_SETTINGS = {
+    # State grows with the traffic, so it is kept off the heap and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output here waits for a watermark, so a batch without rows would have nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 PROGRESS_CHECK_SECONDS = 60
 
 log = logging.getLogger(__name__)
@@ -36,7 +48,12 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, store: TableStore):
+        owner = store.mark("stream_job", type(self).__name__)
+        if owner != type(self).__name__:
+            raise JobError(f"{store.root} belongs to the stream {owner}. Give each stream its own output folder.")
         self.store = store
+        # When the last row arrives, if that is known beforehand.
+        self.last_arrival: datetime | None = None
 
     @property
     def last_batch(self) -> int:
@@ -61,14 +78,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process `stream` `every` so often, say '1 minute', or else only what has arrived by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_stream")
-            .foreachBatch(self.apply_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.transform(stream).writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
+        with preferring(stream.sparkSession, STREAM_SETTINGS):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.store.root}/_stream")
 
     def run(self, inbox: str, every: str | None = None) -> None:
         """Process the files in `inbox` as `start` does, and wait. Rows that a watermark drops are logged."""
@@ -87,22 +99,26 @@ class StreamJob(ABC):
             landed = materialize(batch, self.store.spark)
             if batch_id > self.last_batch and (batch_id == 0 or not landed.isEmpty()):
                 replace, append, marks = self.release(landed)
-                self.store.publish(replace, append, {**marks, "stream_batch": batch_id})
+                progress = {"stream_job": type(self).__name__, "stream_batch": batch_id}
+                self.store.publish(replace, append, {**marks, **progress})
 
     def backfill(self, archive: DataFrame, deliveries: int) -> None:
         """Stream an archived table through the job, in arrival order, cut into equal spans of time.
 
         The job is restarted for each delivery. A backfill that is run again carries on where it stopped.
         """
-        spark, arrival = self.store.spark, F.col(self.arrival_column)
-        first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
-        starts = [first + (last - first) * number / deliveries for number in range(1, deliveries)] if first else []
-        inbox = Location(spark, f"{self.store.root}/_backfill/inbox")
-        for number, (start, end) in enumerate(zip([datetime.min, *starts], [*starts, None], strict=True)):
-            delivery = inbox / f"{number:05d}"
+        arrival = F.col(self.arrival_column)
+        first, self.last_arrival = archive.agg(F.min(arrival), F.max(arrival)).first()
+        elapsed, span = (seconds_between(moment(first), end) for end in (arrival, moment(self.last_arrival)))
+        folder = Location(self.store.spark, f"{self.store.root}/_backfill")
+        inbox, staged = folder / "inbox", folder / uuid4().hex
+        numbered = archive.withColumn("delivery", F.floor(elapsed * deliveries / (span + 1)))
+        numbered.write.parquet(staged.path, partitionBy="delivery")
+        for number in range(deliveries):
+            delivery, delivered = staged / f"delivery={number}", inbox / str(number)
             if not delivery.exists():
-                draft = Location(spark, f"{self.store.root}/_backfill/{uuid4().hex}")
-                rows = archive.where(arrival >= moment(start))
-                (rows.where(arrival < moment(end)) if end else rows).write.parquet(draft.path)
-                draft.move_to(delivery)
+                archive.limit(0).write.parquet(delivery.path)
+            if not delivered.exists():
+                delivery.move_to(delivered)
             self.run(inbox.path)
+        staged.remove()

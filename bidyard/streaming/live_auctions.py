@@ -61,12 +61,11 @@ class LiveAuctions(StreamJob):
             reported = self.store.read("outcomes").where(F.col("called_at") >= moment(oldest_repeat))
             late = without(late, reported, "call_id")
         waiting = stack(self.store.get("waiting_calls"), calls.where(~missed))
-        return self._judge(waiting, late, advance(horizon, last_logged))
+        is_last = last_logged is not None and last_logged == self.last_arrival
+        return self._judge(waiting, late, datetime.max if is_last else advance(horizon, last_logged))
 
     def finish(self) -> None:
         """End the stream: judge the calls that still wait, and run what is left of the schedule."""
-        if self.schedule and self.schedule.end == datetime.max:
-            raise ValueError("A schedule without an end cannot be finished.")
         if "waiting_calls" in self.store and stored_horizon(self.store) < datetime.max:
             with scratch_scope():
                 waiting = self.store.read("waiting_calls")

@@ -31,8 +31,8 @@ def merge_and_check(spark, folder: str, ends: list[datetime], scratch: Path) ->
         merged = incremental.merge_call_batch(spark, folder, output_dir, batch, number)
         house = expected.replayed(folder, [call for call in calls_in_order(folder) if call.logged_at < end])
         store = TableStore(spark, output_dir)
-        assert_same_rows(store.read("merged_auctions").select(AUCTIONS.names), house.auction_rows())
-        assert_same_rows(store.read("merged_bids").select(BIDS.names), house.bid_rows())
+        assert_same_rows(store.read("auctions").select(AUCTIONS.names), house.auction_rows())
+        assert_same_rows(store.read("bids").select(BIDS.names), house.bid_rows())
         assert_same_rows(merged, expected.merged_auctions(folder, ends[:number]))
 
 

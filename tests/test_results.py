@@ -27,6 +27,7 @@ SQL_OF = {
     procedures.cancel_auctions: procedures_sql.CANCEL_AUCTIONS_SQL,
     procedures.bid_history: procedures_sql.BID_HISTORY_SQL,
     procedures.update_auction_status: procedures_sql.UPDATE_AUCTION_STATUS_SQL,
+    procedures.repair_open_auctions: procedures_sql.REPAIR_OPEN_AUCTIONS_SQL,
     procedures.attach_rules: procedures_sql.ATTACH_RULES_SQL,
     procedures.check_listings: procedures_sql.CHECK_LISTINGS_SQL,
     procedures.price_listings: procedures_sql.PRICE_LISTINGS_SQL,
@@ -51,6 +52,7 @@ SQL_OF = {
     site_selection.top_resellers_counted_once: site_selection_sql.TOP_RESELLERS_COUNTED_ONCE_SQL,
     site_selection.reseller_report: site_selection_sql.RESELLER_REPORT_SQL,
     site_selection.excluded_cities: site_selection_sql.EXCLUDED_CITIES_SQL,
+    site_selection.exclusion_costs: site_selection_sql.EXCLUSION_COSTS_SQL,
     site_selection.city_demand: site_selection_sql.CITY_DEMAND_SQL,
     site_selection.city_zip_prefix: site_selection_sql.CITY_ZIP_PREFIX_SQL,
     site_selection.city_category_coverage: site_selection_sql.CITY_CATEGORY_COVERAGE_SQL,

@@ -10,11 +10,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from bidyard.errors import MissingInputError
+from bidyard.errors import JobError, MissingInputError
 from bidyard.plans import call_log, installation, procedures
 from bidyard.sources.store import TableStore
 from tests.support import expected
-from tests.support.model import AuctionHouse, Record, calls_in_order
+from tests.support.model import AuctionHouse, Record, calls_in_order, price_of
 from tests.support.tables import assert_same_rows, query, tuples, write_tables
 
 
@@ -44,6 +44,26 @@ def test_the_procedures_build_on_one_another_and_reruns_change_nothing(spark, aw
     store = TableStore(spark, output_dir)
     assert_stored_like(house, store)
     assert_same_rows(store.read("refused_calls").drop("error_message"), refusals)
+    board = procedures.current_prices(spark, [output_dir, awkward]).select("auction_id", "current_price")
+    assert_same_rows(board, [(auction.auction_id, price_of(auction)) for auction in house.active()])
+
+
+def test_a_repair_keeps_every_row_and_leaves_nothing_to_repair(spark, awkward, output_dir):
+    assert not procedures.repair_open_auctions(spark, awkward, output_dir).isEmpty()
+    assert procedures.repair_open_auctions(spark, awkward, output_dir).isEmpty()
+    store = TableStore(spark, output_dir)
+    assert_same_rows(store.read("bids").drop("bid_status"), query(awkward, "SELECT * EXCLUDE (bid_status) FROM bids"))
+    assert store.read("auctions").count() == 120
+
+
+@pytest.mark.parametrize("include_closed", [False, True])
+def test_one_customers_history_can_be_looked_up(spark, awkward, include_closed):
+    asked = {"customer_id": 100, "start_time": datetime(2024, 11, 22, 13), "end_time": datetime(2024, 11, 22, 15)}
+    answer = AuctionHouse(awkward).history(Record(call_id=0, active_only=not include_closed, **asked))
+    found = procedures.customer_bid_history(spark, awkward, **asked, include_closed=include_closed)
+    assert answer and tuples(found) == [row[3:] for row in answer]
+    with pytest.raises(JobError, match="50031"):
+        procedures.customer_bid_history(spark, awkward, **asked | {"customer_id": 999})
 
 
 def test_a_replay_merges_into_the_installed_tables(spark, awkward, output_dir):

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bidyard.errors import JobError
 from bidyard.plans import live, live_sql
 from bidyard.plans.live import Feed
 from bidyard.plans.site_selection_sql import RANK_CITIES_SQL
@@ -112,6 +113,14 @@ def test_the_load_is_the_same_in_any_order_of_arrival(spark, awkward, inbox, out
     assert_matches_sql(load, awkward, live_sql.STREAM_CALL_LOAD_SQL)
 
 
+def test_a_backfill_can_be_run_again_but_its_folder_serves_no_other_stream(spark, awkward, output_dir):
+    for _ in range(2):
+        load = live.stream_call_load(spark, awkward, output_dir, Feed(deliveries=2))
+    assert_matches_sql(load, awkward, live_sql.STREAM_CALL_LOAD_SQL)
+    with pytest.raises(JobError, match="belongs to the stream CallLoad"):
+        live.stream_hot_products(spark, awkward, output_dir)
+
+
 def test_the_city_ranking_is_right_after_every_batch(spark, awkward, inbox, output_dir):
     for start, end in [(0, 250), (250, 600)]:
         feed = deliver(inbox, query(awkward, f"FROM order_headers WHERE order_id > {start} AND order_id <= {end}"))
