@@ -60,7 +60,7 @@ def range_join(
     """Pair each range with the points of its key that lie in it, ends included.
 
     `between` names the ends of a range, and no two rows of `ranges` are equal. `order` names the
-    place of a point and a unique tie-break. The result has the keys, a `range` and a `point` struct
+    place of a point and a unique number. The result has the keys, a `range` and a `point` struct
     of the other columns, and `points_after`, the number of later points in the same range.
     `sized_by` is as in `ordered_groups`.
 
@@ -73,8 +73,9 @@ def range_join(
         F.struct(F.col(low).alias("_at"), F.lit(RANGE_START).alias("_kind")),
         F.struct(F.col(high).alias("_at"), F.lit(RANGE_END).alias("_kind")),
     )
+    whole_range = F.struct(ranges.drop(*keys).columns)
     range_marks = ranges.where(F.col(low) <= F.col(high)).select(
-        *keys, F.inline(ends), F.struct(ranges.drop(*keys).columns).alias("range")
+        *keys, F.inline(ends), F.xxhash64(whole_range).alias("_tie"), whole_range.alias("range")
     )
     point_marks = points.select(
         *keys,

@@ -61,7 +61,7 @@ def min_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and ordered by `order`, which must not tie within a group.
+    """Rows grouped by `keys` and ordered by `order`. Rows that tie come in any order and share a slice.
 
     `whole` holds the groups that fit one task. `sliced` holds the others, if there are any: one
     sorted partition per slice, numbered in order by the `SLICE` column. A slice may end one

@@ -65,10 +65,10 @@ class Timeline:
             F.lit(False).alias("_asks"),
             F.struct(*self._order, *others).alias("_entry"),
         )
-        askers = rows.withColumns({"_at": position, "_asks": F.lit(True)})
+        # The order of rows that ask at the same position is moot. A hash lets a cut fall among them.
+        askers = rows.withColumns({"_at": position, "_asks": F.lit(True), "_tie": F.xxhash64(*rows.columns)})
         mixed = materialize(askers.unionByName(entries, allowMissingColumns=True))
-        # Rows that ask at the same position tie, but they carry no entry, so their order is moot.
         nearest = (min_after if looks_ahead else max_before)(F.col("_entry"))
-        answered = ordered_groups(mixed, [], ["_at", "_asks"]).running(_nearest=nearest).rows
+        answered = ordered_groups(mixed, [], ["_at", "_asks", "_tie"]).running(_nearest=nearest).rows
         found = [F.col("_nearest")[name].alias(name) for name in self._types]
         return answered.where("_asks").select(*rows.columns, *found)

@@ -17,7 +17,6 @@ from bidyard.operators.auctions import terms
 from bidyard.operators.auctions.replay import replay
 from bidyard.operators.auctions.rules import is_active
 from bidyard.operators.auctions.settlement import has_timed_out
-from bidyard.operators.auctions.sweeps import LoggedSweeps
 from bidyard.scratch import materialize
 from bidyard.sources.schemas import AUCTIONS, BIDS
 from bidyard.sources.tables import Tables
@@ -45,14 +44,13 @@ class MergedTables(NamedTuple):
         )
 
 
-def correct(before: MergedTables, exports: Tables, earlier: DataFrame, batch: DataFrame, batch_id: int) -> MergedTables:
+def correct(
+    before: MergedTables, exports: Tables, earlier: DataFrame | None, batch: DataFrame, batch_id: int
+) -> MergedTables:
     """The tables after the `earlier` calls and the `batch`, given the tables after the `earlier` calls."""
     reached = materialize(_reached_products(before.auctions, batch))
-    calls = stack(earlier, batch)
-    auctions = exports.auctions.join(reached, "product_id", "left_semi")
-    bids = exports.bids.join(auctions, "auction_id", "left_semi")
-    part = exports.replace(auction_calls=calls.join(reached, "product_id", "left_semi"), auctions=auctions)
-    judged = replay(part, LoggedSweeps(calls)).materialized()
+    judged = replay(exports.replace(auction_calls=stack(earlier, batch)), only=reached).materialized()
+    bids = exports.bids.join(judged.stored_auctions, "auction_id", "left_semi")
 
     replayed = _with_exported_bid_counts(judged.auction_histories, exports).select(
         *AUCTIONS.names,

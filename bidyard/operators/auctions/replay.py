@@ -35,18 +35,24 @@ from bidyard.sources.tables import Tables
 CALL_COLUMNS = ("call_id", "called_at", "op", "product_id", "customer_id")
 
 
-def replay(tables: Tables, sweeps: Sweeps | None = None) -> Replay:
-    """Judge the whole call log in order. `sweeps`, such as a schedule, replace those in the log."""
+def replay(tables: Tables, sweeps: Sweeps | None = None, only: DataFrame | None = None) -> Replay:
+    """Judge the whole call log in order.
+
+    `sweeps`, such as a schedule, replace those in the log. `only` limits the calls and auctions to
+    some values of `product_id`; products do not affect one another, so their results stay the same.
+    """
     calls = tables.auction_calls.where(F.col("op").isin(*terms.WRITING_OPS))
     sweeps = sweeps or LoggedSweeps(calls)
-    requests = _with_rules(calls, tables.auction_config)
+    requests, auctions = _with_rules(calls, tables.auction_config), tables.auctions
+    if only is not None:
+        requests, auctions = (rows.join(only, "product_id", "left_semi") for rows in (requests, auctions))
     queue = stack(
-        _stored_rows(tables.auctions, sweeps),
+        _stored_rows(auctions, sweeps),
         _listing_rows(requests, tables.products, sweeps),
         _bid_rows(requests, tables.customer_accounts),
         _closing_rows(requests),
     )
-    return Replay(_ledger(queue, calls), tables.auctions, sweeps)
+    return Replay(_ledger(queue, calls), auctions, sweeps)
 
 
 def place_bids(tables: Tables) -> Replay:

@@ -14,8 +14,8 @@ an amount overwrites the price, and a closing overwrites everything.
 
 from __future__ import annotations
 
+import json
 import logging
-import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
@@ -54,6 +54,11 @@ class Trial(NamedTuple):
     accepted_an_amount: bool
     default_bid_rise: int
 
+    @classmethod
+    def from_json(cls, text: str) -> Trial:
+        trial = cls(*json.loads(text))
+        return trial._replace(exit_state=tuple(map(OpenAuction._make, trial.exit_state)))
+
 
 def judge_in_order(queue: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Give every call in `queue` its verdict. `sized_by` has about one row per call, by `product_id`."""
@@ -130,11 +135,11 @@ def _try_slices(sliced: DataFrame, entries: Mapping[int, State]) -> dict[int, Tr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, book, calls in _open_slices(batches, entries):
-            yield pa.record_batch({"number": [number], "trial": [cloudpickle.dumps(try_slice(book, calls))]})
+            yield pa.record_batch({"number": [number], "trial": [json.dumps(try_slice(book, calls))]})
 
     wanted = sliced.where(F.col(SLICE).isin(*entries)) if entries else sliced
-    notes = wanted.mapInArrow(run, "number bigint, trial binary").collect()
-    return {note.number: pickle.loads(note.trial) for note in notes}
+    notes = wanted.mapInArrow(run, "number bigint, trial string").collect()
+    return {note.number: Trial.from_json(note.trial) for note in notes}
 
 
 def try_slice(book: Book, calls: Iterable[pa.RecordBatch]) -> Trial:

@@ -69,6 +69,8 @@ class SweepSchedule:
 
     def between(self, after: datetime, until: datetime) -> SweepSchedule:
         """The part of the schedule that is later than `after` and not later than `until`."""
+        if after >= self.end:
+            return NO_SWEEPS
         passed = max(0, (after - self.start) // self.every + 1)
         return replace(self, start=self.start + passed * self.every, end=min(self.end, until))
 

@@ -41,13 +41,12 @@ def apply_call_batch(store: TableStore, exports: Tables, batch: DataFrame, batch
     if batch_id in applied:
         return
     batch = batch.where(F.col("op").isin(*terms.WRITING_OPS))
-    earlier = store.get("received_calls", batch.limit(0))
     with scratch_scope():
         if applied:
             before = corrections.MergedTables(store.read("auctions"), store.read("bids"))
         else:
             before = corrections.MergedTables.of_exports(exports)
-        after = corrections.correct(before, exports, earlier, batch, batch_id)
+        after = corrections.correct(before, exports, store.get("received_calls"), batch, batch_id)
         store.publish(
             replace={"auctions": after.auctions, "bids": after.bids},
             append={"received_calls": batch},

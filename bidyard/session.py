@@ -39,6 +39,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return prepare(builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Have `spark` split skewed joins, unless its owner has decided the matter already."""
     if spark.conf.get(FORCE_SKEW_SPLIT, None) is None:

@@ -8,7 +8,7 @@ from datetime import datetime
 from typing import ClassVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from bidyard.errors import JobError
 from bidyard.filesystem import Location
 from bidyard.functions.clock import moment, seconds_between
 from bidyard.scratch import materialize, scratch_scope
-from bidyard.session import preferring
+from bidyard.session import is_local, preferring
 from bidyard.sources.schemas import SCHEMAS
 from bidyard.sources.store import Release, TableStore
 
@@ -26,6 +26,7 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No output here waits for a watermark, so a batch without rows would have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -79,7 +80,7 @@ class StreamJob(ABC):
         """Process `stream` `every` so often, say '1 minute', or else only what has arrived by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
-        with preferring(stream.sparkSession, STREAM_SETTINGS):
+        with preferring(stream.sparkSession, _settings_for(stream.sparkSession)):
             return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.store.root}/_stream")
 
     def run(self, inbox: str, every: str | None = None) -> None:
@@ -122,3 +123,10 @@ class StreamJob(ABC):
                 delivery.move_to(delivered)
             self.run(inbox.path)
         staged.remove()
+
+
+def _settings_for(spark: SparkSession) -> dict[str, str]:
+    """A stream opens a state store per shuffle partition, and Spark's 200 are too many for one machine."""
+    if is_local(spark):
+        return {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STREAM_SETTINGS

@@ -58,13 +58,17 @@ class HotProducts(StreamJob):
         return counts.withColumn("window_start", from_event_time(F.col("window.start"))).drop("window")
 
     def release(self, batch: DataFrame) -> Release:
-        # Counts only grow, so a window's new best are among its old best and the counts that changed.
+        # Counts only grow, so a window's new best are among its old best and the best that changed.
         contenders = (
-            stack(self.store.get("hot_products"), batch)
+            stack(self.store.get("hot_products"), _best_per_window(batch))
             .groupBy("window_start", "product_id")
             .agg(F.max("bid_calls").alias("bid_calls"), F.max("top_amount").alias("top_amount"))
         )
-        # Spark applies the filter on the rank within each task first, so a busy window is not gathered.
-        rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("bid_calls"), "product_id"))
-        ranked = contenders.select("window_start", "product_id", rank.alias("product_rank"), "bid_calls", "top_amount")
-        return Release({"hot_products": ranked.where(F.col("product_rank") <= HOT_PRODUCT_COUNT)})
+        return Release({"hot_products": _best_per_window(contenders)})
+
+
+def _best_per_window(counts: DataFrame) -> DataFrame:
+    # Spark applies the filter on the rank within each task first, so a busy window is not gathered.
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("bid_calls"), "product_id"))
+    ranked = counts.select("window_start", "product_id", rank.alias("product_rank"), "bid_calls", "top_amount")
+    return ranked.where(F.col("product_rank") <= HOT_PRODUCT_COUNT)

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 from types import SimpleNamespace as Record
 from typing import NamedTuple
 
@@ -32,7 +33,12 @@ class Outcome(NamedTuple):
 
 
 def calls_in_order(folder: str, ops: Iterable[str] | None = ("list", "bid", "cancel", "sweep")) -> list[Record]:
-    distinct = {call.call_id: call for call in read_rows(folder, "auction_calls") if ops is None or call.op in ops}
+    return [call for call in _whole_log(folder) if ops is None or call.op in ops]
+
+
+@cache
+def _whole_log(folder: str) -> list[Record]:
+    distinct = {call.call_id: call for call in read_rows(folder, "auction_calls")}
     return sorted(distinct.values(), key=lambda call: (call.called_at, call.call_id))
 
 
@@ -49,6 +55,7 @@ class AuctionHouse:
         self.auctions_of_product = defaultdict(list)
         self.bids_of_auction = defaultdict(list)
         self.bids_of_customer = defaultdict(list)
+        self.live_bids = defaultdict(list)
         for auction in read_rows(folder, "auctions"):
             self._add_auction(auction)
         for bid in read_rows(folder, "bids"):
@@ -97,6 +104,8 @@ class AuctionHouse:
     def _add_bid(self, bid: Record) -> None:
         self.bids_of_auction[bid.auction_id].append(bid)
         self.bids_of_customer[bid.customer_id].append(bid)
+        if bid.bid_status == "Active":
+            self.live_bids[bid.auction_id].append(bid)
 
     def _settings(self, call: Record) -> Record:
         return max((v for v in self.versions if v.valid_from <= call.called_at), key=lambda v: v.valid_from)
@@ -142,9 +151,11 @@ class AuctionHouse:
         self._add_bid(auction.placed[-1])
         auction.last_bid_price = value
         bids = self.bids_of_auction[auction.auction_id]
-        for bid in bids:
-            if bid.bid_status == "Active" and bid.bid_value < value:
+        live = self.live_bids[auction.auction_id]
+        for bid in live:
+            if bid.bid_value < value:
                 bid.bid_status = "Inactive"
+        live[:] = [bid for bid in live if bid.bid_status == "Active"]
         if value == cap:
             auction.auction_status = "FINISHED by PRICE"
             _declare(bids, winners=[bid for bid in bids if bid.bid_value == cap])

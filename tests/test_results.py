@@ -134,3 +134,8 @@ def test_job_copes_with_empty_tables(spark, job, empty):
 @pytest.mark.parametrize("job", JOBS_THAT_SLICE)
 def test_slicing_hot_groups_changes_nothing(spark, job, awkward, small_slices):
     check(spark, job, awkward)
+
+
+def test_a_replay_needs_no_bound_on_sweeps_or_versions_of_the_settings(spark, awkward, monkeypatch):
+    monkeypatch.setattr("bidyard.functions.timeline.MAX_INLINE_ENTRIES", 2)
+    check(spark, call_log.replay_bids, awkward)

@@ -92,6 +92,9 @@ def test_an_idle_auction_closes_on_schedule_while_the_stream_runs(spark, tmp_pat
     assert tuples(TableStore(spark, output_dir).read("board").select("auction_id")) == [(2,)]
     closed = live.stream_scheduled_settlement(spark, folder, output_dir, Feed(str(inbox), last=True))
     assert_same_rows(closed.select("auction_id", "closed_at"), [(1, at(3)), (2, at(4))])
+    straggler = deliver(inbox, [(10, at(9), at(9), "cancel", 2)])
+    assert_same_rows(live.stream_scheduled_settlement(spark, folder, output_dir, straggler), closed)
+    assert tuples(TableStore(spark, output_dir).read("late_calls").select("call_id")) == [(10,)]
 
 
 def test_a_visit_is_written_once_it_cannot_grow(spark, empty, inbox, output_dir, caplog):
