@@ -30,10 +30,9 @@ def ingest_call_files(spark: SparkSession, data_dir: str, output_dir: str | None
     if files or "auction_calls" not in store:
         lines = materialize(call_files.sort_out_lines(call_files.read_lines(spark, files), KNOWN_OPS))
         good = lines.where(F.col("reason").isNull())
-        new_calls = without(good.select(AUCTION_CALLS.names), store.get("auction_calls"), "call_id")
         store.publish(
             append={
-                "auction_calls": new_calls.withColumn("call_date", F.col("called_at").cast("date")),
+                "auction_calls": _not_yet_stored(store, good),
                 "deliveries": good.select("call_id", "copies"),
                 "quarantine": lines.select("source_file", "raw_text", "reason", "copies").dropna(subset="reason"),
                 "loaded_files": _file_table(spark, files),
@@ -77,6 +76,15 @@ def _new_files(store: TableStore, folder: str) -> list[str]:
     return [row.source_file for row in unseen.collect()]
 
 
+def _not_yet_stored(store: TableStore, lines: DataFrame) -> DataFrame:
+    """A call's copies share its date, so only the stored folders of the new lines' dates are searched."""
+    calls = lines.select(*AUCTION_CALLS.names, F.col("called_at").cast("date").alias("call_date"))
+    if "auction_calls" not in store:
+        return calls
+    dates = [row.call_date for row in calls.select("call_date").distinct().collect()]
+    return without(calls, store.read("auction_calls").where(F.col("call_date").isin(dates)), "call_id")
+
+
 def _file_table(spark: SparkSession, files: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"source_file": pa.array(files, pa.string())}))
 
