@@ -15,13 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bidyard.scratch import checkpoint, materialize
+from bidyard.scratch import checkpoint
 
 SLICE = "_slice"
 
-# A group with more rows than this setting is cut into slices of about that size.
+# A group with more rows than this setting is cut into slices of about that size. One task gets
+# through a smaller group in seconds, sooner than it could be sliced.
 SLICE_ROWS_SETTING = "spark.bidyard.sliceRows"
-DEFAULT_SLICE_ROWS = 500_000
+DEFAULT_SLICE_ROWS = 1_000_000
 
 # Slices grow rather than outnumber this, which bounds every list of slices or hot groups.
 MAX_SLICES = 20_000
@@ -121,8 +122,6 @@ def ordered_groups(
     if not hot_row_count:
         return OrderedGroups(keys, order, rows)
 
-    if sized_by is not None:
-        rows = materialize(rows)
     whole, hot = rows.limit(0), rows
     if keys:
         # Each hot group holds over 1 / MAX_SLICES of the rows, so there are fewer than MAX_SLICES.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from bidyard.operators.sales import consumer_orders
 from bidyard.plans import predictions
 from bidyard.plans.market_reports_sql import KNOWN_LINES, US_ORDERS
 from bidyard.sources.tables import Tables
-from tests.support.tables import assert_same_rows, query, tuples
+from tests.support.tables import assert_same_rows, query, tuples, write_tables
 
 SOLD = "auction_status IN ('FINISHED by TIME', 'FINISHED by PRICE') AND last_bid_price IS NOT NULL"
 HAS_ROOM = "0 <= initial_bid_price AND initial_bid_price < max_bid_price"
@@ -105,6 +106,24 @@ def test_every_listing_gets_a_prediction_in_range_even_with_nothing_to_learn_fro
     assert prices.predicted_price.between(prices.initial_bid_price, prices.max_bid_price).all()
 
 
+def test_listings_all_alike_teach_the_base_rate_even_for_an_unseen_category(spark, tmp_path):
+    def auction(key: int, product_id: int, year: int, price: Decimal | None) -> tuple:
+        dates = datetime(year, 11, 1), datetime(year, 11, 8)
+        return key, product_id, Decimal(50), price, *dates, "FINISHED by TIME", Decimal(100)
+
+    past = [auction(key, 1, 2022, [None, Decimal(60), Decimal(70), Decimal(80)][key % 4]) for key in range(40)]
+    folder = write_tables(
+        tmp_path,
+        auctions=[*past, auction(40, 1, 2023, None), auction(41, 2, 2023, None)],
+        products=[{"product_id": 1, "list_price": Decimal(100), "subcategory_id": 1}],
+        subcategories=[(1, None, 1, "Bikes")],
+    )
+    chances = [row.sale_probability for row in predictions.predict_auction_sale(spark, folder).collect()]
+    assert chances == pytest.approx([0.75, 0.75], abs=0.01)
+    prices = [float(row.predicted_price) for row in predictions.predict_closing_price(spark, folder).collect()]
+    assert prices == pytest.approx([70, 70], abs=0.5)
+
+
 def test_every_city_gets_a_finite_forecast_beside_its_real_revenue(spark, awkward):
     sql = f"""
         SELECT city, state_name, month_start, sum(if(date_trunc('month', order_date) = month_start, total_due, 0))
