@@ -23,8 +23,6 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark() -> SparkSession:
     local = {
         "spark.driver.memory": "4g",
-        # The queries are too short for the JVM's optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # This zone has a change to daylight saving, which must affect no result.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
