@@ -44,6 +44,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.distinct()
 
 
+def spanning_stars(edges: np.ndarray) -> np.ndarray:
+    """Reduce a task's edges, given as two rows of ends, to one from each node to the lowest that it reaches."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    leaves = root != np.arange(len(nodes))
+    return np.stack([nodes[leaves], nodes[root[leaves]]])
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -73,13 +87,5 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges that share a task by stars that connect the same nodes, which saves passes."""
     while chunk := list(islice(batches, BATCHES_AT_ONCE)):
         edges = pa.Table.from_batches(chunk)
-        nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        leaves = root != np.arange(len(nodes))
-        yield pa.record_batch({"high": nodes[leaves], "low": nodes[root[leaves]]})
+        high, low = spanning_stars(np.stack([edges["high"].to_numpy(), edges["low"].to_numpy()]))
+        yield pa.record_batch({"high": high, "low": low})
