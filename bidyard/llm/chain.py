@@ -42,11 +42,11 @@ def forward_backward(scores: np.ndarray, continues: np.ndarray, bond: float) ->
 
 
 def train(
-    features: np.ndarray, tags: np.ndarray, continues: np.ndarray, size: int, ridge: float, steps: int
+    features: list[np.ndarray], tags: np.ndarray, continues: np.ndarray, size: int, ridge: float, steps: int
 ) -> tuple[np.ndarray, float]:
     """The `size` feature weights and the bond that maximise the likelihood of `tags`, less a ridge penalty.
 
-    Each row of `features` gives one feature's number for every token. A token's score is `BASE_SCORE`
+    Each array in `features` gives one feature's number for every token. A token's score is `BASE_SCORE`
     plus the weights of its features.
     """
     tagged_pairs = np.count_nonzero(tags & np.roll(tags, -1) & continues)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -22,21 +23,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bidyard.llm import chain
-from bidyard.llm.batches import BATCH_BYTES, Words, bounded, running_total, split_words
+from bidyard.llm.batches import BATCH_BYTES, Words, bounded, running_total, segment_sums, split_words
 from bidyard.llm.corpus import texts
 from bidyard.scratch import materialize
 
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 
-# A token's features: a form of a word (see `_forms`), and how far that word lies ahead of the token.
-TEMPLATES = (("any", 0), ("word", 0), ("stem", 0), ("word", -1), ("word", 1))
-STEM_LENGTH = 7
+# The forms of a word: the whole of it (None) and its beginnings of these lengths, which stand for its inflections.
+STEMS = (None, 5, 6, 7)
+
+# A token's features: a form of a word, and how far that word lies ahead of the token. The empty form is the bias.
+TEMPLATES = ((0, 0), *((stem, 0) for stem in STEMS), (None, -1), (None, 1))
 
 # A document's score comes from this many of its likeliest tokens, so that length alone cannot raise it.
 DECIDING_TOKENS = 3
 
-# In labelling tokens, every word counts as seen in this many more clean documents.
-CLEAN_PRIOR, LABELLING_STEPS = 1.0, 30
+# Features that weigh less are left out of the tagger.
+MIN_WEIGHT = 0.02
+
+# The share of documents that are labelled clean despite a toxic word, or toxic without one.
+LABEL_NOISE = 0.05
 
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()}))
 SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "spans": SPANS})
@@ -61,9 +67,9 @@ class Tagger(NamedTuple):
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each token is toxic."""
-        forms, scores = _forms(words.vocabulary), np.full(len(words.ids), chain.BASE_SCORE)
-        for (form, ahead), known, weights in zip(TEMPLATES, self.forms, self.weights):
-            numbers = pc.index_in(forms[form], known).fill_null(len(known)).to_numpy()
+        bare, scores = _bare(words.vocabulary), np.full(len(words.ids), chain.BASE_SCORE)
+        for (stem, ahead), known, weights in zip(TEMPLATES, self.forms, self.weights):
+            numbers = pc.index_in(_form(bare, stem), known).fill_null(len(known)).to_numpy()
             scores += _at_tokens(np.append(weights, 0)[numbers], words, ahead, 0)
         return chain.forward_backward(scores, _continues(words), self.bond).tokens
 
@@ -95,38 +101,56 @@ def score_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
 
 def fit_tagger(words: Words, toxic: np.ndarray, training: Training = Training()) -> Tagger:
     """Fit the field to tokens of which `toxic` says whether each is."""
-    forms = {name: values.dictionary_encode() for name, values in _forms(words.vocabulary).items()}
-    known = [forms[form].dictionary for form, _ in TEMPLATES]
+    bare = _bare(words.vocabulary)
+    forms = [_form(bare, stem).dictionary_encode() for stem, _ in TEMPLATES]
     # Each template has a range of feature numbers, and one more number stands for a word beyond the text.
-    firsts = running_total([len(values) for values in known])
+    firsts = running_total([len(form.dictionary) for form in forms])
     features = [
-        _at_tokens(first + forms[form].indices.to_numpy(), words, ahead, firsts[-1])
-        for (form, ahead), first in zip(TEMPLATES, firsts)
+        _at_tokens(first + form.indices.to_numpy(), words, ahead, firsts[-1])
+        for (_, ahead), form, first in zip(TEMPLATES, forms, firsts)
     ]
-    weights, bond = chain.train(
-        np.array(features), toxic, _continues(words), firsts[-1] + 1, training.ridge, training.steps
-    )
-    return Tagger(known, [weights[first:end] for first, end in pairwise(firsts)], bond)
+    weights, bond = chain.train(features, toxic, _continues(words), firsts[-1] + 1, training.ridge, training.steps)
+    weights = [weights[first:end] for first, end in pairwise(firsts)]
+    matter = [np.abs(own) >= MIN_WEIGHT for own in weights]
+    known = [form.dictionary.filter(mask) for form, mask in zip(forms, matter)]
+    return Tagger(known, [own[mask] for own, mask in zip(weights, matter)], bond)
 
 
 def label_tokens(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Which tokens are toxic, given which documents are.
 
-    Each occurrence of a word makes its document toxic with the word's own probability. Expectation-
-    maximisation fits these, so a word that merely keeps company with insults is explained away by them.
+    A word or stem is toxic if the labels of the documents that hold it are far likelier that way than by
+    chance. The documents that it explains are then set aside, which makes a toxic label rarer among the
+    rest and lets rarer words stand out, until no more do.
     """
-    distinct = _forms(words.vocabulary)["word"].dictionary_encode()
-    word = distinct.indices.to_numpy()[words.ids]
+    forms = [_form(_bare(words.vocabulary), stem).dictionary_encode() for stem in STEMS]
+    firsts = running_total([len(form.dictionary) for form in forms])
+    cues = np.array([first + form.indices.to_numpy()[words.ids] for first, form in zip(firsts, forms)])
     document = np.repeat(np.arange(len(toxic)), words.counts)
-    suspects = np.flatnonzero(toxic[document])
-    seen = np.bincount(word, minlength=len(distinct.dictionary)) + CLEAN_PRIOR
-    word, document, blame = word[suspects], document[suspects], np.ones(len(suspects))
-    for _ in range(LABELLING_STEPS):
-        chance = (np.bincount(word, blame, len(seen)) / seen)[word]
-        blame = chance / -np.expm1(np.bincount(document, np.log1p(-chance)))[document]
-    tags = np.zeros(len(words.ids), bool)
-    tags[suspects] = blame > 0.5
-    return tags
+    holder, cue = np.divmod(np.unique(document * firsts[-1] + cues), max(firsts[-1], 1))
+
+    is_toxic, unexplained = np.zeros(firsts[-1], bool), ~_near_copies(words, document)
+    while True:
+        among_toxic, among_clean = (
+            np.bincount(cue[(unexplained & side)[holder]], minlength=firsts[-1]) for side in (toxic, ~toxic)
+        )
+        chance = max((among_toxic.sum() + 1) / (among_toxic.sum() + among_clean.sum() + 2), LABEL_NOISE)
+        evidence = among_toxic * log((1 - LABEL_NOISE) / chance) + among_clean * log(LABEL_NOISE / (1 - chance))
+        # The more cues are tried, the stronger the evidence that one of them reaches by luck.
+        found = (evidence > log(2 + np.count_nonzero(among_toxic > 1))) & (among_toxic > among_clean + 1)
+        if not found.any():
+            return is_toxic[cues].any(axis=0) & toxic[document]
+        is_toxic |= found
+        unexplained[holder[found[cue] & toxic[holder]]] = False
+
+
+def _near_copies(words: Words, document: np.ndarray) -> np.ndarray:
+    """Which documents take most of their runs of three words from earlier ones, and so are no new evidence."""
+    run = words.ids.astype(np.int64)
+    for ahead in (1, 2):
+        pairs = run * len(words.vocabulary) + np.roll(words.ids, -ahead)
+        _, first, run = np.unique(pairs, return_index=True, return_inverse=True)
+    return 2 * segment_sums(document[first[run]] < document, words.offsets) > words.counts
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
@@ -147,9 +171,13 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.T
     return sample.toArrow().sort_by("text")
 
 
-def _forms(vocabulary: pa.Array) -> dict[str, pa.Array]:
-    word = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"^[^\pL\pN]+|[^\pL\pN\pM]+$", "")
-    return {"any": pc.utf8_slice_codeunits(word, 0, 0), "word": word, "stem": pc.utf8_slice_codeunits(word, 0, STEM_LENGTH)}
+def _bare(vocabulary: pa.Array) -> pa.Array:
+    """Words in lower case, without the punctuation around them."""
+    return pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"^[^\pL\pN]+|[^\pL\pN\pM]+$", "")
+
+
+def _form(bare: pa.Array, stem: int | None) -> pa.Array:
+    return pc.utf8_slice_codeunits(bare, 0, stem)
 
 
 def _at_tokens(per_word: np.ndarray, words: Words, ahead: int, outside: float) -> np.ndarray:
