@@ -41,7 +41,7 @@ CONTEXTS = re.compile(
 )
 
 # A value that is filled in elsewhere: a variable, a template slot or a call.
-REFERENCE = re.compile(r"\$[{(].*|\$[A-Z_]+|[<{%].*[>}%]|[\w.]+[(\[].*")
+REFERENCE = re.compile(r"\$[A-Z_]+|%\w+%|(?:[<{]|[$%][{(]|[A-Za-z_.]+[(\[]).*")
 
 # Every match of the patterns above contains a match of this one, which Arrow finds far faster.
 SUSPECT = f"(?i:{_NAME}|bearer )|://|AKIA|[0-9a-f]{{32}}"

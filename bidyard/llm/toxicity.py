@@ -44,6 +44,9 @@ MIN_WEIGHT = 0.02
 # The share of documents that are labelled clean despite a toxic word, or toxic without one.
 LABEL_NOISE = 0.05
 
+# A word waits while its evidence is below this share of the strongest, which may yet explain it away.
+LEADING_SHARE = 1 / 3
+
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()}))
 SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "spans": SPANS})
 
@@ -81,7 +84,7 @@ def train_tagger(documents: DataFrame, labels: DataFrame, training: Training = T
     takes whole texts in the order of their hashes, as far as the bounds of `training` allow. Without toxic
     examples the tagger finds nothing.
     """
-    sample = _sample(documents, labels, training)
+    sample = labelled_sample(documents, labels, training)
     words = split_words(sample["text"].combine_chunks())
     return fit_tagger(words, label_tokens(words, sample["toxic"].to_numpy()), training)
 
@@ -137,7 +140,8 @@ def label_tokens(words: Words, toxic: np.ndarray) -> np.ndarray:
         chance = max((among_toxic.sum() + 1) / (among_toxic.sum() + among_clean.sum() + 2), LABEL_NOISE)
         evidence = among_toxic * log((1 - LABEL_NOISE) / chance) + among_clean * log(LABEL_NOISE / (1 - chance))
         # The more cues are tried, the stronger the evidence that one of them reaches by luck.
-        found = (evidence > log(2 + np.count_nonzero(among_toxic > 1))) & (among_toxic > among_clean + 1)
+        needed = max(log(2 + np.count_nonzero(among_toxic > 1)), LEADING_SHARE * evidence.max(initial=0))
+        found = (evidence > needed) & (among_toxic > among_clean + 1)
         if not found.any():
             return is_toxic[cues].any(axis=0) & toxic[document]
         is_toxic |= found
@@ -153,7 +157,7 @@ def _near_copies(words: Words, document: np.ndarray) -> np.ndarray:
     return 2 * segment_sums(document[first[run]] < document, words.offsets) > words.counts
 
 
-def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """`text` and `toxic` of the sample. It is chosen by hashes and lengths, so no text is shuffled."""
     rows = texts(documents)
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
