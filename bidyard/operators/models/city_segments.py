@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidyard.errors import JobError
 from bidyard.operators.sales import CITY, SHOP_CATEGORIES
 from bidyard.scratch import materialize
 
@@ -47,5 +48,5 @@ def _cluster(mixes: DataFrame, segments: int) -> KMeansModel:
     for seed in SEEDS:
         model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-6).fit(mixes)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise JobError(f"K-means left one of {segments} segments empty from every start. Ask for fewer segments.")

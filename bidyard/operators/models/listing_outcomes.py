@@ -22,9 +22,6 @@ from bidyard.scratch import materialize
 
 SECONDS_PER_DAY = 86_400
 
-# With fewer examples than this, every listing gets their mean.
-MIN_EXAMPLES = 20
-
 RIDGE_PENALTY = 0.001
 
 
@@ -83,11 +80,14 @@ def _describe(auctions: DataFrame, products: DataFrame, subcategories: DataFrame
 
 
 def _fit_and_score(model: Estimator, examples: DataFrame, label: Column, listings: DataFrame) -> DataFrame:
-    """Add to `listings` the `prediction` of a label between 0 and 1."""
+    """Add to `listings` the `prediction` of a label between 0 and 1.
+
+    Without two different labels there is nothing to fit, and every listing gets their smoothed mean.
+    """
     measures = list(_measures())
     examples = materialize(examples.select(*measures, "category_name", label.alias("label")))
     count, label_sum, varies = examples.agg(F.count("*"), F.sum("label"), F.min("label") < F.max("label")).first()
-    if count < MIN_EXAMPLES or not varies:
+    if not varies:
         return listings.withColumn("prediction", F.lit(((label_sum or 0) + 0.5) / (count + 1)))
     stages = [
         StringIndexer(inputCol="category_name", outputCol="category_index", handleInvalid="keep"),

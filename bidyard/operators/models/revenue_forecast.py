@@ -28,6 +28,14 @@ VALUE_PRIOR_ORDERS = 50
 DRIFT_SPREAD = 0.15
 MAX_DRIFT = 1.0
 
+# A calendar month's seasonal factor is judged as if the month had also been seen this often right on the trend.
+SEASON_PRIOR_MONTHS = 0.25
+
+# The trend is damped as if months with this sum of squared distances in years had shown none.
+TREND_PRIOR = 0.25
+
+FITTING_STEPS = 50
+
 
 def forecast_city_revenue(orders: DataFrame, first_month: date, months: int) -> DataFrame:
     """Forecast `months` months from `first_month`, for every city with an earlier order.
@@ -41,7 +49,7 @@ def forecast_city_revenue(orders: DataFrame, first_month: date, months: int) ->
     past = monthly.where(F.col("month") < 0)
     # One row per calendar month.
     history = dict(past.groupBy("month").agg(F.sum("revenue").cast("double")).collect())
-    country = F.lit(_forecast_country(history, months)).cast("array<double>")
+    country = F.lit(forecast_country(history, months)).cast("array<double>")
     return (
         _city_shares(past, years_ahead=months / 24)
         .select(*CITY, "share", F.posexplode(country).alias("month", "country_revenue"))
@@ -55,18 +63,27 @@ def forecast_city_revenue(orders: DataFrame, first_month: date, months: int) ->
     )
 
 
-def _forecast_country(history: dict[int, float], months: int) -> list[float]:
-    """Extend revenue by month, with month -1 the last known, by a linear trend and a seasonal pattern."""
-    series = np.array([max(history.get(month, 0.0), 0.0) for month in range(min(history, default=-1), 0)])
-    years = series[len(series) % 12 :].reshape(-1, 12)
-    if len(years) < 2 or not years[-2:].any():
-        return [float(series[-12:].mean())] * months
-    ages = np.arange(-len(years), 0)
-    weights = 2 ** (ages / HALF_LIFE_YEARS)
-    trend = np.polyfit(ages, years.sum(axis=1), 1, w=np.sqrt(weights))
-    season = weights @ years / (weights @ years).sum()
+def forecast_country(history: dict[int, float], months: int) -> list[float]:
+    """Extend revenue by month, with month -1 the last known, by a linear trend times a seasonal factor.
+
+    Trend and factors are fitted by turns, to every month of the history. The shorter that is, the
+    more both are pulled towards a flat line.
+    """
+    past = np.arange(min(history, default=-1), 0)
+    revenue = np.array([max(history.get(month, 0.0), 0.0) for month in past])
+    weights = 2 ** (past / 12 / HALF_LIFE_YEARS)
+    prior = SEASON_PRIOR_MONTHS * (np.average(revenue, weights=weights) or 1.0)
+    middle = np.average(past, weights=weights)
+    years, season = (past - middle) / 12, np.ones(12)
+    for _ in range(FITTING_STEPS):
+        adjusted = revenue / season[past % 12]
+        level = np.average(adjusted, weights=weights)
+        slope = weights @ (years * adjusted) / (weights @ years**2 + TREND_PRIOR)
+        trend = (level + slope * years).clip(min=0)
+        seen, expected = (np.bincount(past % 12, weights * values, 12) + prior for values in (revenue, trend))
+        season = seen / expected
     ahead = np.arange(months)
-    return (np.polyval(trend, ahead // 12).clip(min=0) * season[ahead % 12]).tolist()
+    return ((level + slope * (ahead - middle) / 12).clip(min=0) * season[ahead % 12]).tolist()
 
 
 def _city_shares(past: DataFrame, years_ahead: float) -> DataFrame:

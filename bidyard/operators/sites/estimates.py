@@ -1,4 +1,4 @@
-"""Demand figures from sketches, which stay small however many orders an area has."""
+"""Distinct customers and percentiles per area, without gathering any area's orders in one task."""
 
 from __future__ import annotations
 
@@ -19,12 +19,6 @@ AREA_LEVELS = ["city", "state", "country", "all"]
 
 PERCENTILES = (50, 90, 99)
 
-# An estimated percentile is off by at most the number of orders divided by this, in rank.
-RANK_ACCURACY = 1000
-
-# Spark's percentile sketch holds doubles, which keep all four decimals only below this amount.
-EXACT_IN_SKETCH = 10**11
-
 
 def approx_demand_rollup(orders: DataFrame) -> DataFrame:
     """Exact revenue and orders with estimated distinct customers, per city, state and country and overall.
@@ -48,23 +42,15 @@ def approx_demand_rollup(orders: DataFrame) -> DataFrame:
 def approx_order_value_quantiles(tables: Tables, country: str) -> DataFrame:
     """Each city's median, 90th and 99th percentile of order totals. Each is the total of a real order.
 
-    Should any total be too long for the sketch to return intact, the orders are ranked instead.
+    The percentiles come from running totals over the number of orders with each total. That makes them
+    exact even for amounts that Spark's percentile sketch, which holds doubles, would not return intact.
     """
-    orders = consumer_orders(tables, country).select(*CITY, "total_due", "order_id")
-    if not tables.order_headers.where(~F.col("total_due").between(-EXACT_IN_SKETCH, EXACT_IN_SKETCH)).isEmpty():
-        return _exact_quantiles(orders)
-    estimates = F.percentile_approx("total_due", [percent / 100 for percent in PERCENTILES], RANK_ACCURACY)
-    columns = [estimates[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)]
-    return orders.groupBy(*CITY).agg(F.count("*").alias("order_count"), *columns)
-
-
-def _exact_quantiles(orders: DataFrame) -> DataFrame:
-    ranked = ordered_groups(materialize(orders), CITY, ["total_due", "order_id"]).running(
-        below=sum_before(F.lit(1)), above=sum_after(F.lit(1))
-    )
-    rank = F.col("below") + 1
+    counts = materialize(consumer_orders(tables, country).groupBy(*CITY, "total_due").count())
+    orders = F.col("count")
+    ranked = ordered_groups(counts, CITY, ["total_due"]).running(below=sum_before(orders), above=sum_after(orders))
+    rank = F.col("below") + orders
     columns = [
         F.min(F.when(rank * 100 >= (rank + F.col("above")) * percent, F.col("total_due"))).alias(f"p{percent}")
         for percent in PERCENTILES
     ]
-    return ranked.rows.groupBy(*CITY).agg(F.count("*").alias("order_count"), *columns)
+    return ranked.rows.groupBy(*CITY).agg(F.sum(orders).alias("order_count"), *columns)

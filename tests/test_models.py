@@ -159,3 +159,34 @@ def test_fewer_mixes_than_segments_get_one_segment_each(spark):
 )
 def test_empty_tables_give_no_rows(spark, job, empty):
     assert job(spark, empty).collect() == []
+
+
+@pytest.mark.parametrize("examples", [2, 19, 20])
+def test_even_a_few_examples_are_fitted(spark, tmp_path, examples):
+    def auction(key: int, year: int) -> tuple:
+        opening, price = [(Decimal(10), Decimal(20 + key)), (Decimal(90), None)][key % 2]
+        dates = datetime(year, 11, 1), datetime(year, 11, 8)
+        return key, 1, opening, price, *dates, "FINISHED by TIME", Decimal(100)
+
+    past = [auction(key, 2022) for key in range(examples)]
+    folder = write_tables(tmp_path, auctions=[*past, auction(40, 2023), auction(41, 2023)])
+    chances = [row.sale_probability for row in sorted(predictions.predict_auction_sale(spark, folder).collect())]
+    assert chances == pytest.approx([1, 0], abs=0.05)
+
+
+@pytest.mark.parametrize("length", [1, 11, 23, 24, 35])
+def test_every_month_of_the_history_moves_the_forecast(length):
+    history = dict.fromkeys(range(-length, 0), 100.0)
+    assert revenue_forecast.forecast_country(history, 12) == pytest.approx([100] * 12)
+    for month in history:
+        assert revenue_forecast.forecast_country({**history, month: 200.0}, 12) != pytest.approx([100] * 12, abs=1)
+
+
+def test_a_season_shows_more_the_more_often_it_has_been_seen():
+    def june_over_may(length: int) -> float:
+        history = {month: 200.0 if month % 12 == 5 else 100.0 for month in range(-length, 0)}
+        may, june = revenue_forecast.forecast_country(history, 6)[-2:]
+        return june / may
+
+    assert 1.5 < june_over_may(12) < june_over_may(23) < june_over_may(48) < 2
+    assert june_over_may(23) == pytest.approx(june_over_may(24), rel=0.01)
