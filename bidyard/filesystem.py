@@ -27,6 +27,14 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def changed_at(self) -> int:
+        """When the file, or the folder's list of entries, last changed, in milliseconds."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The folder's entries in name order; none if the folder is absent."""
         if not self.exists():

@@ -90,4 +90,6 @@ def bid_error(value: Column, time: Column, price: Column) -> Column:
 
 
 def _or_default(name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(DEFAULT_SETTINGS[name]).cast(AUCTION_CONFIG[name].dataType))
+    """A default stands in for a missing version, never for a value that a stored version lacks."""
+    default = F.lit(DEFAULT_SETTINGS[name]).cast(AUCTION_CONFIG[name].dataType)
+    return F.when(F.col("valid_from").isNull(), default).otherwise(F.col(name))

@@ -69,7 +69,10 @@ def change_settings(
     make_flag1_multiplier: Decimal | None = None,
     valid_from: datetime | None = None,
 ) -> DataFrame:
-    """Change the given stored settings for calls from `valid_from` on, by default from now."""
+    """Change the given stored settings for calls from `valid_from` on, by default from now.
+
+    The others keep the values that they have at that time. Versions that begin later stay as they are.
+    """
     given = (min_bid_increment, max_bid_multiplier, make_flag0_multiplier, make_flag1_multiplier)
     changes = {
         name: F.lit(value).cast(AUCTION_CONFIG[name].dataType)
@@ -77,9 +80,10 @@ def change_settings(
         if value is not None
     }
     store, start = TableStore(spark, output_dir), moment(valid_from or datetime.now())
-    settings = store.read("settings").withColumns({**changes, "valid_from": start})
-    earlier = store.read("auction_config").where(F.col("valid_from") < start)
-    store.publish(replace={"settings": settings, "auction_config": stack(earlier, settings)})
+    versions = store.read("auction_config")
+    added = latest_settings(versions.where(F.col("valid_from") <= start)).withColumns({**changes, "valid_from": start})
+    versions = stack(versions.where(F.col("valid_from") != start), added)
+    store.publish(replace={"settings": latest_settings(versions), "auction_config": versions})
     return store.read("settings")
 
 

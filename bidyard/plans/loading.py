@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidyard.errors import JobError
 from bidyard.functions.joins import stack, without
 from bidyard.operators.auctions.terms import KNOWN_OPS
 from bidyard.operators.order_checks import check_orders
@@ -24,9 +24,11 @@ def ingest_call_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Each call is stored once in `auction_calls`, in folders by date. Lines that are unreadable, lack
     a required field or name an unknown operation go to `quarantine` with their text and the reason.
+    The job fails if a file has changed since it was loaded, as its new lines would else be lost.
     """
     store = TableStore(prepare(spark), output_dir)
-    files = _new_files(store, data_dir)
+    arrived = materialize(_new_files(store, data_dir))
+    files = [row.source_file for row in arrived.collect()]
     if files or "auction_calls" not in store:
         lines = materialize(call_files.sort_out_lines(call_files.read_lines(spark, files), KNOWN_OPS))
         good = lines.where(F.col("reason").isNull())
@@ -35,7 +37,7 @@ def ingest_call_files(spark: SparkSession, data_dir: str, output_dir: str | None
                 "auction_calls": _not_yet_stored(store, good),
                 "deliveries": good.select("call_id", "copies"),
                 "quarantine": lines.select("source_file", "raw_text", "reason", "copies").dropna(subset="reason"),
-                "loaded_files": _file_table(spark, files),
+                "loaded_files": arrived,
             },
             partition_by={"auction_calls": "call_date"},
         )
@@ -67,13 +69,17 @@ def load_sales_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
     return loaded.select("order_id", "order_date", "order_year", "total_due", "city", "postal_code", "reject_reason")
 
 
-def _new_files(store: TableStore, folder: str) -> list[str]:
-    """Spark lists the folder in this process anyway, so the loaded names among them fit here too."""
-    present = store.spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+def _new_files(store: TableStore, folder: str) -> DataFrame:
+    present = call_files.list_files(store.spark, folder)
     if "loaded_files" not in store:
         return present
-    unseen = without(_file_table(store.spark, present), store.read("loaded_files"), "source_file")
-    return [row.source_file for row in unseen.collect()]
+    unseen = without(present, store.read("loaded_files"), present.columns)
+    if changed := unseen.join(store.read("loaded_files"), "source_file", "left_semi").first():
+        raise JobError(
+            f"{changed.source_file} has changed since it was loaded."
+            " Take it out of the folder and deliver its new lines in a new file."
+        )
+    return unseen
 
 
 def _not_yet_stored(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -85,10 +91,6 @@ def _not_yet_stored(store: TableStore, lines: DataFrame) -> DataFrame:
     return without(calls, store.read("auction_calls").where(F.col("call_date").isin(dates)), "call_id")
 
 
-def _file_table(spark: SparkSession, files: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"source_file": pa.array(files, pa.string())}))
-
-
 def _received_calls(store: TableStore) -> DataFrame:
     """Every readable call once, with its number of `copies` and whether it was stored or quarantined."""
     copies = F.sum("copies").alias("copies")

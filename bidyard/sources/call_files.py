@@ -22,6 +22,15 @@ CORRUPT = "_corrupt"
 GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The URI `source_file`, the `size` and the time `changed_at` of each file below `folder` that is not empty."""
+    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("changed_at"),
+    )
+
+
 def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Every line of the files, given as URIs, as `raw_text` with its `source_file`."""
     paths = [GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in files]

@@ -1,7 +1,8 @@
 """CSV extracts that lose nothing.
 
-The format is RFC 4180 with a header. An empty field is a null and `""` is an empty string.
-Blanks are never trimmed, and times have microseconds.
+The format is RFC 4180 with a header, and with lines that end in LF or CRLF. An empty field is a null
+and `""` is an empty string. Blanks are never trimmed, and times have microseconds. A file with text
+columns is read by one task, so a large extract should be a folder of parts.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ CSV_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # Naming the line end keeps the parser from rewriting carriage returns inside values.
-    "lineSep": "\n",
 }
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -26,13 +25,16 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def write_extract(table: DataFrame, path: str) -> None:
     """Write a table as a new folder of CSV files."""
-    table.write.options(**CSV_OPTIONS, timestampNTZFormat=TIME_FORMAT).csv(path)
+    table.write.options(**CSV_OPTIONS, lineSep="\n", timestampNTZFormat=TIME_FORMAT).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a declared schema. A header or value that does not fit it fails the job."""
+    header = spark.read.text(path, lineSep="\n").first()
     return spark.read.options(**CSV_OPTIONS).csv(
         path,
+        # Naming the line end keeps the parser from rewriting carriage returns inside values.
+        lineSep="\r\n" if header and header.value.endswith("\r") else "\n",
         schema=schema,
         mode="FAILFAST",
         enforceSchema=False,

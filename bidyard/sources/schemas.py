@@ -4,7 +4,6 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -144,10 +143,10 @@ ORDER_DETAILS = StructType(
     ]
 )
 
-# Optional inputs, which the jobs that can use them take by path.
-PRODUCT_LAUNCHES = StructType([_required("product_id", ID), _required("launch_date", TIME)])
+PRODUCT_LAUNCHES = StructType([_required("product_id", ID), _optional("launch_date", TIME)])
+
 CYCLING_RATINGS = StructType(
-    [_required("city", TEXT), _required("state_name", TEXT), _required("cycling_rating", DoubleType())]
+    [_required("city", TEXT), _required("state_name", TEXT), _optional("cycling_rating", DecimalType(5, 2))]
 )
 
 SCHEMAS = {
@@ -163,6 +162,8 @@ SCHEMAS = {
     "state_provinces": STATE_PROVINCES,
     "order_headers": ORDER_HEADERS,
     "order_details": ORDER_DETAILS,
+    "product_launches": PRODUCT_LAUNCHES,
+    "cycling_ratings": CYCLING_RATINGS,
 }
 
 

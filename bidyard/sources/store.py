@@ -59,10 +59,13 @@ class TableStore:
         present = {f"{self.root}/{name}/{entry}" for entry in Location(self.spark, f"{self.root}/{name}").names()}
         return sorted(present - set(self.folders(name)))
 
-    def read(self, name: str) -> DataFrame:
+    def schema(self, name: str) -> StructType:
         if name not in self:
             raise MissingInputError(f"No table {name} in {self.root}, which has: {', '.join(self.table_names())}")
-        schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
+        return StructType.fromJson(self._manifest["tables"][name]["schema"])
+
+    def read(self, name: str) -> DataFrame:
+        schema = self.schema(name)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*self.folders(name)).select(schema.names)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from copy import copy
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ class Tables:
     """The input tables, each opened with its declared schema when it is first used.
 
     A folder either holds exports, named `<table>.parquet`, or is the output folder of earlier jobs.
+    Opening a table fails if it lacks a declared column, which Spark would read as nulls without a word.
     """
 
     auction_calls = _table("auction_calls")
@@ -41,6 +42,8 @@ class Tables:
     state_provinces = _table("state_provinces")
     order_headers = _table("order_headers")
     order_details = _table("order_details")
+    product_launches = _table("product_launches")
+    cycling_ratings = _table("cycling_ratings")
 
     def __init__(self, spark: SparkSession, folders: Folders, first: TableStore | None = None):
         """`first` is an open store to look in before `folders`."""
@@ -48,6 +51,13 @@ class Tables:
         listed = folders if isinstance(folders, list | tuple) else [folders]
         self._places = [*([first] if first else []), *(TableStore(spark, folder) for folder in listed)]
 
+    def __contains__(self, name: str) -> bool:
+        return any(_provides(place, name) for place in self._places)
+
+    def reopened(self) -> Tables:
+        """The tables of the same folders as they are now."""
+        return Tables(self.spark, [place.root for place in self._places])
+
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables with some swapped for other DataFrames, such as one batch of orders."""
         unknown = sorted(frames.keys() - SCHEMAS.keys())
@@ -58,10 +68,7 @@ class Tables:
         return changed
 
     def require(self, names: Iterable[str]) -> None:
-        """Fail unless the named tables exist with all their columns.
-
-        A declared schema alone would read an absent column as nulls without a word.
-        """
+        """Fail, before any work is done, unless the named tables exist with all their columns."""
         missing = [part for parts in run_together(self.spark, self._missing_from, names) for part in parts]
         if missing:
             raise self._complaint(missing)
@@ -77,11 +84,13 @@ class Tables:
 
     def _place_of(self, name: str) -> TableStore:
         for place in self._places:
-            if name in place or Location(self.spark, _export(place, name)).exists():
+            if _provides(place, name):
                 return place
         raise self._complaint([f"table {name}"])
 
     def _open(self, name: str) -> DataFrame:
+        if missing := self._missing_from(name):
+            raise self._complaint(missing)
         place, schema = self._place_of(name), SCHEMAS[name]
         if name in place:
             return place.read(name).select(schema.names)
@@ -92,8 +101,12 @@ class Tables:
             place = self._place_of(name)
         except MissingInputError:
             return [f"table {name}"]
-        found = place.read(name) if name in place else self.spark.read.parquet(_export(place, name))
-        return [f"column {name}.{column}" for column in SCHEMAS[name].names if column not in found.columns]
+        if name in place:
+            found = place.schema(name).names
+        else:
+            export = Location(self.spark, _export(place, name))
+            found = _exported_columns(self.spark, export.path, export.changed_at())
+        return [f"column {name}.{column}" for column in SCHEMAS[name].names if column not in found]
 
     def _complaint(self, missing: list[str]) -> MissingInputError:
         folders = " and ".join(place.root for place in self._places)
@@ -102,3 +115,13 @@ class Tables:
 
 def _export(place: TableStore, name: str) -> str:
     return f"{place.root}/{name}.parquet"
+
+
+def _provides(place: TableStore, name: str) -> bool:
+    return name in place or Location(place.spark, _export(place, name)).exists()
+
+
+@lru_cache
+def _exported_columns(spark: SparkSession, path: str, changed_at: int) -> list[str]:
+    """Looking costs a Spark job, so the answer is kept for as long as `changed_at` stays the same."""
+    return [name.lower() for name in spark.read.parquet(path).columns]
