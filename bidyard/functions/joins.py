@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.ordered import ordered_groups, sum_before
@@ -14,6 +15,9 @@ from bidyard.scratch import materialize
 # `range_join` matches a range with blocks of 2 ** BLOCK_BITS consecutive points.
 BLOCK_BITS = 7
 
+# `near` describes a batch's keys by at most this many ranges.
+KEY_RANGES = 32
+
 # What a mark on the line stands for, in the order that makes both ends of a range inclusive.
 RANGE_START, POINT, RANGE_END = range(3)
 
@@ -39,9 +43,29 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the boolean column `flag`: whether `key` occurs in `table`, where it is unique."""
-    known = table.select(key, F.lit(True).alias(flag))
-    return rows.join(known, key, "left").withColumn(flag, F.col(flag).isNotNull())
+    """Add the boolean column `flag`: whether `key` occurs in `table`, where it is unique (see `look_up`)."""
+    known = table.select(key, table.colRegex("`known_(from|until)`"), F.lit(True).alias(flag))
+    return look_up(rows, known, key).withColumn(flag, F.col(flag).isNotNull())
+
+
+def look_up(calls: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join `calls` to the row of `table` with their `key`.
+
+    A table that changes has several rows per key, each with the span from `known_from` until before
+    `known_until` in which it holds. A call then gets the row of its `called_at`.
+    """
+    if "known_from" not in table.columns:
+        return calls.join(table, key, "left")
+    holds = (F.col("known_from") <= F.col("called_at")) & (F.col("called_at") < F.col("known_until"))
+    joined = calls.join(table.withColumnRenamed(key, "_key"), (F.col(key) == F.col("_key")) & holds, "left")
+    return joined.drop("_key", "known_from", "known_until")
+
+
+def near(batch: DataFrame, key: str) -> Column:
+    """A filter that every `key` of `batch` passes, and by which a scan of files sorted by that key skips the rest."""
+    parts = batch.select(key).repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())
+    ranges = [F.col(key).between(low, high) for _, low, high in parts.agg(F.min(key), F.max(key)).collect()]
+    return reduce(or_, ranges, F.lit(False))
 
 
 def upsert(stored: DataFrame | None, changes: DataFrame, keys: str | list[str]) -> DataFrame:

@@ -42,15 +42,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into Parquet, so that each later use reads only what it needs.
 
     The result belongs to `spark`, by default the session of `rows`. Its files last until the
-    enclosing `scratch_scope` ends or, outside one, until the application does.
+    enclosing `scratch_scope` ends or, outside one, until the application does. `partition_by` names a
+    column by which to lay them out in folders.
     """
     spark = spark or rows.sparkSession
     folder = Location(spark, fresh_folder(spark, "scratch"))
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
     scope = _scope.get()
     if scope is None:
         folder.remove_at_exit()

@@ -149,8 +149,19 @@ CYCLING_RATINGS = StructType(
     [_required("city", TEXT), _required("state_name", TEXT), _optional("cycling_rating", DecimalType(5, 2))]
 )
 
+# A call log that also carries changes to the lookup tables. A change has `logged_at` and one of the three structs.
+CALLS_AND_CHANGES = StructType(
+    [
+        *AUCTION_CALLS.toNullable(),
+        _optional("customer", CUSTOMER_ACCOUNTS.toNullable()),
+        _optional("product", PRODUCTS.toNullable()),
+        _optional("settings", AUCTION_CONFIG.toNullable()),
+    ]
+)
+
 SCHEMAS = {
     "auction_calls": AUCTION_CALLS,
+    "calls_and_changes": CALLS_AND_CHANGES,
     "auction_config": AUCTION_CONFIG,
     "auctions": AUCTIONS,
     "bids": BIDS,

@@ -5,6 +5,8 @@
 
 A release first writes its new folders and then adds one manifest. Readers follow the newest
 manifest, so they never see half a release, and a job that dies leaves the last one in force.
+
+A release that changes a few rows of a large table writes just those, as a patch that readers lay over it.
 """
 
 from __future__ import annotations
@@ -15,13 +17,21 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidyard.errors import ConcurrentWriteError, MissingInputError
 from bidyard.filesystem import Location
+from bidyard.functions.joins import stack, upsert, without
 from bidyard.scratch import fresh_folder
 from bidyard.session import run_together
 
+# The column in which an update marks the rows to take out.
+REMOVED = "_removed"
+
+# This many patches are merged into one, or into their table if they have outgrown it.
+MAX_PATCHES = 16
+
 
 class Release(NamedTuple):
     """The first arguments of `TableStore.publish`, for code that prepares a release for another to publish."""
@@ -29,6 +39,7 @@ class Release(NamedTuple):
     replace: Mapping[str, DataFrame]
     append: Mapping[str, DataFrame] = {}
     marks: Mapping[str, Any] = {}
+    update: Mapping[str, DataFrame] = {}
 
 
 class TableStore:
@@ -51,8 +62,7 @@ class TableStore:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table now."""
-        releases = self._manifest["tables"][name]["releases"]
-        return [self._folder(name, release) for release in releases]
+        return [*self._folders_of(name, "releases"), *self._folders_of(name, "patches")]
 
     def unused_folders(self, name: str) -> list[str]:
         """A table's folders that later releases have replaced, or that a failed job left behind."""
@@ -66,8 +76,8 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         schema = self.schema(name)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*self.folders(name)).select(schema.names)
+        rows = self._scan(name, "releases", schema).select(schema.names)
+        return _patched(rows, self._patches(name)) if self._folders_of(name, "patches") else rows
 
     def get(self, name: str, fallback: DataFrame | None = None) -> DataFrame | None:
         """The stored table, or `fallback` until its first release."""
@@ -82,18 +92,28 @@ class TableStore:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         marks: Mapping[str, Any] | None = None,
+        update: Mapping[str, DataFrame] | None = None,
         partition_by: Mapping[str, str] | None = None,
     ) -> None:
-        """Replace some tables, add rows to others and set marks, all in one release.
+        """Replace some tables, add rows to or update others and set marks, all in one release.
+
+        The rows of an `update` take the place of those with the same value in the table's first column,
+        which is its key, or are added. Where they have a true `REMOVED` column, that key is taken out.
 
         `partition_by` names, per table, a column by which to lay its files out in folders. A table
         keeps its layout in later releases.
         """
-        replace, append, partition_by = replace or {}, append or {}, partition_by or {}
+        replace, append, partition_by = dict(replace or {}), append or {}, partition_by or {}
         version = self._manifest["version"] + 1
         release = f"v{version}-{uuid4().hex[:12]}"
+        tables, patches = dict(self._manifest["tables"]), {}
+        for name, rows in (update or {}).items():
+            patch, earlier = self._plan_update(name, rows)
+            if earlier is None:
+                replace[name] = _patched(self.get(name), patch)
+            else:
+                patches[name], tables[name] = patch, {**tables[name], "patches": [*earlier, release]}
         changes = {**replace, **append}
-        tables = dict(self._manifest["tables"])
         for name, rows in changes.items():
             layout = partition_by.get(name) or tables.get(name, {}).get("layout")
             entry = {"schema": rows.schema.jsonValue(), "layout": layout, "releases": []}
@@ -101,6 +121,7 @@ class TableStore:
                 entry = tables[name]
                 _check_columns(name, StructType.fromJson(entry["schema"]), rows.schema)
             tables[name] = {**entry, "releases": [*entry["releases"], release]}
+        changes |= patches
 
         def write(name: str) -> None:
             rows, layout = changes[name], tables[name]["layout"]
@@ -118,10 +139,44 @@ class TableStore:
             raise ConcurrentWriteError(f"{self.root} changed meanwhile; run the job again.") from error
         self._manifest = manifest
 
+    def _plan_update(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
+        """The patch to write and the patches to keep beneath it, or None if the table is to be written anew."""
+        columns = self.schema(name).names if name in self else rows.drop(REMOVED).columns
+        removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
+        patch = rows.select(*columns, removed.alias(REMOVED))
+        if name not in self:
+            return patch, None
+        earlier = self._manifest["tables"][name].get("patches", [])
+        if len(earlier) < MAX_PATCHES:
+            return patch, earlier
+        table_size, patch_size = (
+            sum(Location(self.spark, folder).size() for folder in self._folders_of(name, kind))
+            for kind in ("releases", "patches")
+        )
+        return (patch, None) if patch_size > table_size else (upsert(self._patches(name), patch, columns[0]), [])
+
+    def _patches(self, name: str) -> DataFrame:
+        """The newest row of each key in a table's patches."""
+        schema = self.schema(name).add(REMOVED, "boolean")
+        newest = F.max_by(F.struct(schema.names), F.regexp_extract("release", "^v([0-9]+)", 1).cast("long"))
+        return self._scan(name, "patches", schema).groupBy(schema.names[0]).agg(newest.alias("row")).select("row.*")
+
+    def _scan(self, name: str, kind: str, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*self._folders_of(name, kind))
+
+    def _folders_of(self, name: str, kind: str) -> list[str]:
+        return [self._folder(name, release) for release in self._manifest["tables"][name].get(kind, [])]
+
     def _folder(self, name: str, release: str) -> str:
         return f"{self.root}/{name}/release={release}"
 
 
+def _patched(rows: DataFrame | None, patch: DataFrame) -> DataFrame:
+    untouched = None if rows is None else without(rows, patch, patch.columns[0])
+    return stack(untouched, patch.where(~F.col(REMOVED)).drop(REMOVED))
+
+
 def _check_columns(name: str, stored: StructType, added: StructType) -> None:
     if {field.simpleString() for field in stored} != {field.simpleString() for field in added}:
         raise ValueError(f"Cannot append {added.simpleString()} to {name}: {stored.simpleString()}")

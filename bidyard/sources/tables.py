@@ -31,6 +31,7 @@ class Tables:
     """
 
     auction_calls = _table("auction_calls")
+    calls_and_changes = _table("calls_and_changes")
     auction_config = _table("auction_config")
     auctions = _table("auctions")
     bids = _table("bids")
@@ -50,13 +51,14 @@ class Tables:
         self.spark = prepare(spark)
         listed = folders if isinstance(folders, list | tuple) else [folders]
         self._places = [*([first] if first else []), *(TableStore(spark, folder) for folder in listed)]
+        self._swapped: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return any(_provides(place, name) for place in self._places)
 
     def reopened(self) -> Tables:
-        """The tables of the same folders as they are now."""
-        return Tables(self.spark, [place.root for place in self._places])
+        """The tables of the same folders as they are now. Those swapped by `replace` stay swapped."""
+        return Tables(self.spark, [place.root for place in self._places]).replace(**self._swapped)
 
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables with some swapped for other DataFrames, such as one batch of orders."""
@@ -64,7 +66,7 @@ class Tables:
         if unknown:
             raise ValueError(f"Not input tables: {', '.join(unknown)}")
         changed = copy(self)
-        vars(changed).update(frames)
+        vars(changed).update(frames, _swapped=self._swapped | frames)
         return changed
 
     def require(self, names: Iterable[str]) -> None:

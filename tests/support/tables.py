@@ -8,6 +8,7 @@ from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from math import isclose
 from pathlib import Path
+from threading import Lock
 from types import SimpleNamespace
 
 import duckdb
@@ -20,6 +21,9 @@ from bidyard.sources.schemas import SCHEMAS
 
 Rows = Sequence[Mapping | tuple]
 
+# Jobs write several tables at once, and standard output can be redirected for only one of them at a time.
+_PRINTING = Lock()
+
 
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows are tuples in column order or mappings. Columns that a row leaves out are null."""
@@ -71,7 +75,7 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
+    with _PRINTING, redirect_stdout(StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
 
