@@ -15,3 +15,7 @@ class BrokenTableError(JobError):
 
 class ConcurrentWriteError(JobError):
     """Another job has published to the same folder since this one opened it."""
+
+
+class MergeConflictError(JobError):
+    """Two jobs have changed the same stored rows in different ways."""

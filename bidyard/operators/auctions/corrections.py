@@ -1,24 +1,27 @@
 """Corrects replayed auctions and bids for further calls, which may belong anywhere in the past.
 
-Products do not affect one another. So the products that the new calls can reach are replayed from
-the exports, with all their calls, and their rows take the place of the old ones.
+Products do not affect one another, and no call affects what came before it. So the products that the
+new calls can reach are wound back to the moment of the earliest, and only the calls since are replayed.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.clock import moment
-from bidyard.functions.joins import stack, without
+from bidyard.functions.joins import join_summary, stack, without
+from bidyard.functions.merge import changed_rows
 from bidyard.operators.auctions import terms
 from bidyard.operators.auctions.replay import replay
 from bidyard.operators.auctions.rules import is_active
-from bidyard.operators.auctions.settlement import has_timed_out
-from bidyard.scratch import materialize
-from bidyard.sources.schemas import AUCTIONS, BIDS
+from bidyard.operators.auctions.settlement import has_timed_out, status_when_outbid
+from bidyard.operators.auctions.sweeps import LoggedSweeps
+from bidyard.scratch import materialize, materialize_all
+from bidyard.sources.schemas import AUCTIONS
+from bidyard.sources.store import REMOVED
 from bidyard.sources.tables import Tables
 
 # An auction counts as changed if any of these differs.
@@ -26,10 +29,11 @@ TRACKED_COLUMNS = ("auction_status", "last_bid_price", "bid_count")
 
 
 class MergedTables(NamedTuple):
-    """The two tables between batches.
+    """The two tables between batches, with what it takes to wind them back.
 
-    An auction also has its `bid_count`, the batch that last changed it and `settled_at`, the time
-    at which its bids got their final status. A bid also has its auction's `product_id`.
+    An auction also has its `bid_count`, the batch that last changed it, the `exported_price` that was its
+    last price before any call, and the times of the calls, if any, by which it was listed, closed and
+    settled. A bid also has the time of the call that placed it and its `original_status`.
     """
 
     auctions: DataFrame
@@ -37,48 +41,79 @@ class MergedTables(NamedTuple):
 
     @classmethod
     def of_exports(cls, exports: Tables) -> MergedTables:
-        auctions = _with_exported_bid_counts(exports.auctions, exports)
+        counts = exports.bids.groupBy("auction_id").agg(F.count("*").alias("bid_count"))
+        auctions = exports.auctions.join(counts, "auction_id", "left").fillna({"bid_count": 0})
+        no_calls = dict.fromkeys(("listed_at", "closed_at", "settled_at"), moment(None))
         return cls(
-            auctions.withColumns({"changed_in_batch": F.lit(0), "settled_at": moment(None)}),
-            exports.bids.join(exports.auctions.select("auction_id", "product_id"), "auction_id", "left"),
+            auctions.withColumns({"changed_in_batch": F.lit(0), "exported_price": F.col("last_bid_price"), **no_calls}),
+            exports.bids.withColumns({"placed_at": moment(None), "original_status": F.col("bid_status")}),
         )
 
 
 def correct(
     before: MergedTables, exports: Tables, earlier: DataFrame | None, batch: DataFrame, batch_id: int
 ) -> MergedTables:
-    """The tables after the `earlier` calls and the `batch`, given the tables after the `earlier` calls."""
+    """The rows that `batch` adds to, changes in or has `REMOVED` from the tables after the `earlier` calls."""
+    since = moment(batch.agg(F.min("called_at")).first()[0])
     reached = materialize(_reached_products(before.auctions, batch))
-    judged = replay(exports.replace(auction_calls=stack(earlier, batch)), only=reached).materialized()
-    bids = exports.bids.join(judged.stored_auctions, "auction_id", "left_semi")
-
-    replayed = _with_exported_bid_counts(judged.auction_histories, exports).select(
-        *AUCTIONS.names,
-        (F.col("bid_count") + F.coalesce(F.col("new_bids"), F.lit(0))).alias("bid_count"),
-        F.col("settling.called_at").alias("settled_at"),
-    )
-    previous = before.auctions.select("auction_id", "changed_in_batch", F.struct(*TRACKED_COLUMNS).alias("previous"))
+    outdated, start = _wind_back(before, reached, since)
+
+    recent = stack(earlier, batch).where(F.col("called_at") >= since)
+    tables = exports.replace(auction_calls=recent.join(reached, "product_id", "left_semi"), auctions=start.auctions)
+    judged = replay(tables, LoggedSweeps(recent)).materialized().keep_histories()
+
+    history = {
+        "bid_count": F.coalesce("bid_count", F.lit(0)) + F.coalesce("new_bids", F.lit(0)),
+        "listed_at": F.coalesce("listed_at", "listing.called_at"),
+        "closed_at": F.col("closing.called_at"),
+        "settled_at": F.col("settling.called_at"),
+    }
+    previous = outdated.auctions.select("auction_id", "changed_in_batch", F.struct(*TRACKED_COLUMNS).alias("previous"))
     changed_in = F.when(F.col("previous") == F.struct(*TRACKED_COLUMNS), F.col("changed_in_batch")).otherwise(batch_id)
-    stamped = replayed.join(previous, "auction_id", "left").withColumn("changed_in_batch", changed_in).drop("previous")
-    replayed_bids = judged.bid_histories(bids).select(*BIDS.names, "product_id")
-    return MergedTables(
-        stack(stamped, without(before.auctions, reached, "product_id")),
-        stack(replayed_bids, without(before.bids, reached, "product_id")),
-    )
+    auctions = judged.auction_histories.withColumns(history).join(previous, "auction_id", "left")
+    auctions = auctions.withColumn("changed_in_batch", changed_in)
+    bids = judged.bid_histories(start.bids).fillna({"original_status": terms.ACTIVE})
+    bids = bids.withColumn("placed_at", F.coalesce("placed_at", "placing.called_at"))
+    after = materialize_all(auctions.select(before.auctions.columns), bids.select(before.bids.columns))
+    return MergedTables(*map(_difference, outdated, after))
 
 
 def _reached_products(auctions: DataFrame, batch: DataFrame) -> DataFrame:
-    """The products that the batch names, and those with an auction that one of its sweeps may close or settle."""
+    """The products that the batch names or that one of its sweeps may close or settle."""
     first_sweep, last_sweep = (
         batch.where(F.col("op") == terms.SWEEP).agg(F.min("called_at"), F.max("called_at")).first()
     )
-    settled_at = F.col("settled_at")
-    unsettled = (settled_at.isNull() & (is_active() | has_timed_out())) | (settled_at >= moment(first_sweep))
     due = has_timed_out() | (F.col("expire_date") < moment(last_sweep))
-    swept = auctions.where(unsettled & due).select("product_id") if first_sweep else None
+    swept = auctions.where(_is_unsettled(moment(first_sweep)) & due).select("product_id") if first_sweep else None
     return stack(batch.select("product_id").dropna(), swept).distinct()
 
 
-def _with_exported_bid_counts(auctions: DataFrame, exports: Tables) -> DataFrame:
-    counts = exports.bids.groupBy("auction_id").agg(F.count("*").alias("bid_count"))
-    return auctions.join(counts, "auction_id", "left").fillna({"bid_count": 0})
+def _is_unsettled(since: Column) -> Column:
+    """Whether a call at `since` or later could still change an auction or its bids."""
+    return F.coalesce(F.col("settled_at") >= since, is_active() | has_timed_out())
+
+
+def _wind_back(merged: MergedTables, reached: DataFrame, since: Column) -> tuple[MergedTables, MergedTables]:
+    """The rows that calls from `since` on can affect: as they are, and as they were before those calls."""
+    auctions = materialize(merged.auctions.where(_is_unsettled(since)).join(reached, "product_id", "left_semi"))
+    bids = materialize(merged.bids.join(auctions, "auction_id", "left_semi"))
+
+    existed = bids.where(F.col("placed_at").isNull() | (F.col("placed_at") < since))
+    top = F.max(F.when(F.col("placed_at").isNotNull(), F.col("bid_value")))
+    bidding = existed.groupBy("auction_id").agg(top.alias("top"), F.count("*").alias("bid_count"))
+    then = {
+        "auction_status": F.when(F.col("closed_at").isNotNull(), terms.ACTIVE).otherwise(F.col("auction_status")),
+        "last_bid_price": F.coalesce("top", "exported_price"),
+    }
+    listed = auctions.where(F.col("listed_at").isNull() | (F.col("listed_at") < since)).drop("bid_count")
+    listed = listed.join(bidding, "auction_id", "left").withColumns(then)
+    placed = join_summary(existed, bidding, "auction_id").withColumn("bid_status", F.col("original_status"))
+    return MergedTables(auctions, bids), MergedTables(
+        materialize(listed.select(*AUCTIONS.names, "bid_count", "exported_price", "listed_at")),
+        placed.withColumn("bid_status", status_when_outbid(F.col("top"))).select(merged.bids.columns),
+    )
+
+
+def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    gone = without(before.select(after.columns), after, after.columns[0])
+    return stack(changed_rows(after, before), gone.withColumn(REMOVED, F.lit(True)))

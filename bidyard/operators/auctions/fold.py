@@ -31,7 +31,6 @@ from bidyard.operators.auctions.terms import (
     NOTHING_TO_BID_ON,
     NOTHING_TO_CANCEL,
     STEP_TOO_SMALL,
-    SWEEP,
 )
 
 # Executors get this module with the task, so they do not need the package installed.
@@ -55,7 +54,7 @@ KEPT_COLUMNS = (
 )
 VERDICT_COLUMNS = "error_code int, auction_id bigint, price decimal(20,4)"
 
-# Columns that the fold reads, as `Book._apply` takes them. `error_code` is that of the checks so far.
+# Columns that the fold reads, as `Book._apply` takes them. Only a listing can have an `error_code` yet.
 READ_COLUMNS = ("op", "product_id", "called_at", "call_id", "error_code", "amount", "min_bid_increment")
 
 # Columns of a listing or a stored auction that make an `OpenAuction`.
@@ -103,7 +102,7 @@ class Book:
         )
 
     def _apply(
-        self, op: str, product_id: int | None, time: int, call_id: int, error: int | None, amount: int | None, step: int
+        self, op: str, product_id: int, time: int, call_id: int, error: int | None, amount: int | None, step: int
     ) -> Verdict:
         if product_id != self.product_id:
             self.product_id, self._older, self._auction = product_id, [], None
@@ -115,8 +114,6 @@ class Book:
 
         if op == LIST:
             return self._list(next(self._offers), error)
-        if error or op == SWEEP:
-            return error, None, None
         if not auction:
             return (NOTHING_TO_BID_ON if op == BID else NOTHING_TO_CANCEL), None, None
         if op == BID:

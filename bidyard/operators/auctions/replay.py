@@ -12,13 +12,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidyard.functions.joins import join_summary, stack
+from bidyard.functions.joins import join_summary, look_up, stack
 from bidyard.functions.money import MONEY
 from bidyard.operators.auctions import terms
 from bidyard.operators.auctions.bidding import check_bidders
 from bidyard.operators.auctions.fold import STORED
 from bidyard.operators.auctions.listings import listing_error, listing_terms
-from bidyard.operators.auctions.rules import attach_rules, current_price, is_accepted, is_active
+from bidyard.operators.auctions.rules import DEFAULT_SETTINGS, attach_rules, current_price, is_accepted, is_active
 from bidyard.operators.auctions.sequencing import judge_in_order
 from bidyard.operators.auctions.settlement import (
     has_timed_out,
@@ -35,17 +35,11 @@ from bidyard.sources.tables import Tables
 CALL_COLUMNS = ("call_id", "called_at", "op", "product_id", "customer_id")
 
 
-def replay(tables: Tables, sweeps: Sweeps | None = None, only: DataFrame | None = None) -> Replay:
-    """Judge the whole call log in order.
-
-    `sweeps`, such as a schedule, replace those in the log. `only` limits the calls and auctions to
-    some values of `product_id`; products do not affect one another, so their results stay the same.
-    """
+def replay(tables: Tables, sweeps: Sweeps | None = None) -> Replay:
+    """Judge the whole call log in order. `sweeps`, such as a schedule, replace those in the log."""
     calls = tables.auction_calls.where(F.col("op").isin(*terms.WRITING_OPS))
     sweeps = sweeps or LoggedSweeps(calls)
     requests, auctions = _with_rules(calls, tables.auction_config), tables.auctions
-    if only is not None:
-        requests, auctions = (rows.join(only, "product_id", "left_semi") for rows in (requests, auctions))
     queue = stack(
         _stored_rows(auctions, sweeps),
         _listing_rows(requests, tables.products, sweeps),
@@ -79,6 +73,11 @@ class Replay:
         """The same replay, judged once. Use it before reading anything but `outcomes`."""
         return replace(self, ledger=materialize(self.ledger))
 
+    def keep_histories(self) -> Replay:
+        """Compute `auction_histories` now. Use it where both the auctions and the bids will be read."""
+        vars(self)["auction_histories"] = materialize(self.auction_histories)
+        return self
+
     def accepted(self, *ops: str) -> DataFrame:
         return self.ledger.where(is_accepted() & F.col("op").isin(*ops))
 
@@ -86,7 +85,7 @@ class Replay:
     def outcomes(self) -> DataFrame:
         """What each caller is told: an error code, or else the auction and the price."""
         granted = [F.when(is_accepted(), F.col(name)).alias(name) for name in ("auction_id", "price")]
-        return self.ledger.select("call_id", "called_at", "op", "error_code", *granted)
+        return self.ledger.select(*CALL_COLUMNS, "error_code", *granted)
 
     @cached_property
     def lives(self) -> DataFrame:
@@ -201,7 +200,10 @@ def _ledger(queue: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def _with_rules(calls: DataFrame, config: DataFrame) -> DataFrame:
-    return attach_rules(calls.select(*CALL_COLUMNS, "amount", "expire_date").distinct(), config)
+    requests = attach_rules(calls.select(*CALL_COLUMNS, "amount", "expire_date").distinct(), config)
+    return requests.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"A version of the settings lacks {name}.")) for name in DEFAULT_SETTINGS}
+    )
 
 
 def _stored_rows(auctions: DataFrame, sweeps: Sweeps) -> DataFrame:
@@ -218,7 +220,7 @@ def _stored_rows(auctions: DataFrame, sweeps: Sweeps) -> DataFrame:
 
 
 def _listing_rows(requests: DataFrame, products: DataFrame, sweeps: Sweeps) -> DataFrame:
-    listings = requests.where(F.col("op") == terms.LIST).join(products, "product_id", "left")
+    listings = look_up(requests.where(F.col("op") == terms.LIST), products, "product_id")
     rows = listings.withColumns(listing_terms()).select(
         *CALL_COLUMNS,
         listing_error(taken=F.lit(False)).alias("error_code"),

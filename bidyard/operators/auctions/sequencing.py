@@ -9,7 +9,9 @@ each slice needs the state in which the one before it ends. So that state is gue
 
 Guesses affect only the number of passes, never the result. Each pass settles at least one more
 slice. Usually a few passes settle them all, because an auction soon forgets its past: a bid with
-an amount overwrites the price, and a closing overwrites everything.
+an amount overwrites the price, and a closing overwrites everything. Where it does not, the guessing
+soon stops, and a slice waits until its entry state is proven. So each slice is read and run only a few
+times, however many passes there are.
 """
 
 from __future__ import annotations
@@ -18,9 +20,8 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
+from functools import cache
 from itertools import chain, groupby
-from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,17 +30,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidyard.functions.joins import stack
 from bidyard.functions.ordered import SLICE, ordered_groups
 from bidyard.operators.auctions.fold import KEPT_COLUMNS, STORED, VERDICT_COLUMNS, Book, OpenAuction, to_python
-from bidyard.operators.auctions.terms import BID, CALL_ORDER, LIST
+from bidyard.operators.auctions.terms import BID, CALL_ORDER, LIST, NOT_ON_SALE, SWEEP
+from bidyard.scratch import materialize
 
 # Executors get this module with the task, so they do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
-# For this many passes, every slice with a new guess is tried.
-FULL_PASSES = 8
+# After the first pass, this many more guesses per slice may be tried in all.
+GUESSES_PER_SLICE = 3
 
 State = tuple[OpenAuction, ...]
 
@@ -61,23 +64,30 @@ class Trial(NamedTuple):
 
 
 def judge_in_order(queue: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """Give every call in `queue` its verdict. `sized_by` has about one row per call, by `product_id`."""
+    """Give every call in `queue` its verdict. `sized_by` has about one row per call, by `product_id`.
+
+    Sweeps, and calls that are refused in any state of their product, are neither sorted nor folded.
+    """
     schema = f"{queue.select(*KEPT_COLUMNS).schema.toDDL()}, {VERDICT_COLUMNS}"
-    has_product = F.col("product_id").isNotNull()
-    products = ordered_groups(queue, ["product_id"], CALL_ORDER, sized_by.where(has_product))
-    judged = (
-        # Calls without a product do not affect one another, so they are spread by their own id.
-        products.whole.repartition(F.coalesce("product_id", "call_id"))
+    # A product that is off sale may also be listed already, and that refusal comes first.
+    is_open = (F.col("op") != SWEEP) & (F.coalesce("error_code", F.lit(NOT_ON_SALE)) == NOT_ON_SALE)
+    products = ordered_groups(queue.where(is_open), ["product_id"], CALL_ORDER, sized_by.dropna(subset="product_id"))
+    whole = (
+        products.whole.repartition("product_id")
         .sortWithinPartitions("product_id", *CALL_ORDER)
         .mapInArrow(lambda batches: map(Book().judge, batches), schema)
     )
-    if products.sliced is not None:
-        judged = judged.unionByName(_judge_slices(products.sliced, schema))
-    return judged.where(F.col("op") != STORED)
+    sliced = None if products.sliced is None else _judge_slices(products.sliced, schema)
+    return stack(whole, sliced, queue.where(~is_open).select(*KEPT_COLUMNS, "error_code")).where(F.col("op") != STORED)
 
 
 def _judge_slices(sliced: DataFrame, schema: str) -> DataFrame:
-    entries = find_entry_states(partial(_try_slices, sliced))
+    in_folders = cache(lambda: materialize(sliced, partition_by=SLICE))
+
+    def run_pass(guesses: Mapping[int, State]) -> dict[int, Trial]:
+        return _try_slices(_read_slices(in_folders(), list(guesses)) if guesses else sliced, guesses)
+
+    entries = find_entry_states(run_pass)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, book, calls in _open_slices(batches, entries):
@@ -92,30 +102,38 @@ def find_entry_states(run_pass: Callable[[Mapping[int, State]], Mapping[int, Tri
     `run_pass` tries the given slices from the given states or, given none, all from an empty book.
     """
     trials = {number: {(): trial} for number, trial in run_pass({}).items()}
-    passes = 1
+    allowance = GUESSES_PER_SLICE * len(trials)
     while True:
-        entries = _guess_entry_states(trials)
-        untried = [number for number, state in entries.items() if state not in trials[number]]
-        log.info("After pass %d, %d of %d slices need another", passes, len(untried), len(entries))
-        if not untried:
+        entries, certain, doubtful = _guess_entry_states(trials)
+        wanted = certain + doubtful[:allowance]
+        allowance = max(allowance - len(doubtful), 0)
+        if not wanted:
             return entries
-        # Where guesses keep failing, look less and less far ahead, so that the work stays near linear.
-        reach = ceil(len(entries) * FULL_PASSES / passes)
-        for number, trial in run_pass({number: entries[number] for number in untried[:reach]}).items():
+        log.info("Trying %d of %d slices again", len(wanted), len(entries))
+        for number, trial in run_pass({number: entries[number] for number in wanted}).items():
             trials[number][entries[number]] = trial
-        passes += 1
 
 
-def _guess_entry_states(trials: Mapping[int, Mapping[State, Trial]]) -> dict[int, State]:
+def _guess_entry_states(trials: Mapping[int, Mapping[State, Trial]]) -> tuple[dict[int, State], list[int], list[int]]:
+    """The likeliest entry state of every slice, and the slices not yet tried from it: if it is proven, and if not."""
     entries: dict[int, State] = {}
-    product_id, state = None, ()
+    certain, doubtful = [], []
+    product_id, state, proven = None, (), True
     for number in sorted(trials):
         tried = trials[number]
         latest = next(reversed(tried.values()))
-        entry = entries[number] = state if product_id == latest.first_product else ()
-        state = tried[entry].exit_state if entry in tried else _guess_exit_state(entry, latest)
+        if product_id != latest.first_product:
+            state, proven = (), True
+        entry = entries[number] = state
+        if entry in tried:
+            state = tried[entry].exit_state
+        else:
+            (certain if proven else doubtful).append(number)
+            state, proven = _guess_exit_state(entry, latest), False
+        # A product that begins within the slice owes nothing to the slice's entry state.
+        proven |= latest.first_product != latest.last_product
         product_id = latest.last_product
-    return entries
+    return entries, certain, doubtful
 
 
 def _guess_exit_state(entry: State, trial: Trial) -> State:
@@ -130,6 +148,13 @@ def _guess_exit_state(entry: State, trial: Trial) -> State:
     return (*older, auction._replace(price=price)) if price < auction.cap else entry
 
 
+def _read_slices(in_folders: DataFrame, numbers: list[int]) -> DataFrame:
+    """Only these slices, each sorted in a partition of its own."""
+    partition = (F.array_position(F.lit(numbers), F.col(SLICE)) - 1).cast("int")
+    wanted = in_folders.where(F.col(SLICE).isin(numbers))
+    return wanted.repartitionById(len(numbers), partition).sortWithinPartitions("product_id", *CALL_ORDER)
+
+
 def _try_slices(sliced: DataFrame, entries: Mapping[int, State]) -> dict[int, Trial]:
     """One pass. Only a note per slice leaves the executors."""
 
@@ -137,8 +162,7 @@ def _try_slices(sliced: DataFrame, entries: Mapping[int, State]) -> dict[int, Tr
         for number, book, calls in _open_slices(batches, entries):
             yield pa.record_batch({"number": [number], "trial": [json.dumps(try_slice(book, calls))]})
 
-    wanted = sliced.where(F.col(SLICE).isin(*entries)) if entries else sliced
-    notes = wanted.mapInArrow(run, "number bigint, trial string").collect()
+    notes = sliced.mapInArrow(run, "number bigint, trial string").collect()
     return {note.number: Trial.from_json(note.trial) for note in notes}
 
 

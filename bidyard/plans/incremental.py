@@ -35,20 +35,19 @@ def apply_call_batch(store: TableStore, exports: Tables, batch: DataFrame, batch
     """Make the stored auctions and bids equal a replay of all calls received, this batch included.
 
     A late call takes its place by `called_at` and may undo what earlier batches did. Only the
-    products that the batch can affect are replayed.
+    products that the batch can affect are replayed, from its earliest call, and only changed rows are written.
     """
     applied = store.mark("call_batches", [])
     if batch_id in applied:
         return
     batch = batch.where(F.col("op").isin(*terms.WRITING_OPS))
     with scratch_scope():
-        if applied:
-            before = corrections.MergedTables(store.read("auctions"), store.read("bids"))
-        else:
-            before = corrections.MergedTables.of_exports(exports)
-        after = corrections.correct(before, exports, store.get("received_calls"), batch, batch_id)
+        if not applied:
+            store.publish(replace=corrections.MergedTables.of_exports(exports)._asdict())
+        before = corrections.MergedTables(store.read("auctions"), store.read("bids"))
+        changes = corrections.correct(before, exports, store.get("received_calls"), batch, batch_id)
         store.publish(
-            replace={"auctions": after.auctions, "bids": after.bids},
+            update=changes._asdict(),
             append={"received_calls": batch},
             marks={"call_batches": [*applied, batch_id]},
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bidyard.errors import JobError
 from bidyard.functions.clock import moment
-from bidyard.functions.joins import without
+from bidyard.functions.joins import stack, without
 from bidyard.operators.auctions import bidding, cancellation, history, listings, replay, rules, settlement, terms
 from bidyard.plans.calendar import FIRST_DISPATCH
 from bidyard.scratch import materialize
@@ -37,11 +37,12 @@ def place_bids(spark: SparkSession, data_dir: Folders, output_dir: str | None =
     """Apply the bid calls in order, and return each call's outcome with the status its bid has now."""
     store = TableStore(spark, output_dir)
     tables = _pending(store, data_dir, terms.BID)
-    judged = replay.place_bids(tables).materialized()
+    judged = replay.place_bids(tables).materialized().keep_histories()
     verdicts = judged.ledger.select("call_id", "auction_id", F.col("price").alias("bid_value"), "error_code")
     outcomes = _record(store, terms.BID, verdicts, auctions=judged.auctions, bids=judged.bids(tables.bids))
     statuses = store.read("bids").select(F.col("bid_id").alias("call_id"), "bid_status")
-    return outcomes.join(statuses, "call_id", "left")
+    accepted = outcomes.where(rules.is_accepted()).join(statuses, "call_id", "left")
+    return stack(accepted, outcomes.where(~rules.is_accepted()))
 
 
 def cancel_auctions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:

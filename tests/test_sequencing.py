@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
-from itertools import pairwise
+from itertools import chain, pairwise
 from random import Random
 
 import pyarrow as pa
@@ -48,8 +49,8 @@ def queue_of(*products: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, QUEUE)
 
 
-def judge_in_slices(queue: pa.RecordBatch, size: int) -> tuple[pa.Table, int]:
-    """The verdicts, and the number of passes that it took to find the entry states."""
+def judge_in_slices(queue: pa.RecordBatch, size: int) -> tuple[pa.Table, list[dict]]:
+    """The verdicts, and the slices that each pass tried in finding the entry states."""
     slices = dict(enumerate(queue.slice(start, size) for start in range(0, len(queue), size)))
     passes = []
 
@@ -57,11 +58,11 @@ def judge_in_slices(queue: pa.RecordBatch, size: int) -> tuple[pa.Table, int]:
         return Book(slices[number]["product_id"][0].as_py(), entries.get(number, ()))
 
     def run_pass(entries: dict) -> dict:
-        passes.append(entries)
+        passes.append(entries or slices)
         return {number: try_slice(book(number, entries), [slices[number]]) for number in entries or slices}
 
     found = find_entry_states(run_pass)
-    return pa.Table.from_batches([book(number, found).judge(calls) for number, calls in slices.items()]), len(passes)
+    return pa.Table.from_batches([book(number, found).judge(calls) for number, calls in slices.items()]), passes
 
 
 amounts = st.integers(0, 12)
@@ -114,4 +115,13 @@ def test_a_hundred_slices_settle_in_a_few_passes(shape):
     queue = queue_of(HOT_PRODUCTS[shape])
     verdicts, passes = judge_in_slices(queue, 100)
     assert verdicts.equals(pa.Table.from_batches([Book().judge(queue)]))
-    assert passes <= 6
+    assert len(passes) <= 6
+
+
+@pytest.mark.parametrize("slices", [24, 100])
+def test_a_slice_is_run_only_a_few_times_even_if_every_guess_fails(slices):
+    queue = queue_of([listing(185, 370), bid(None, step=5)] * 50 * slices)
+    verdicts, passes = judge_in_slices(queue, 100)
+    assert verdicts.equals(pa.Table.from_batches([Book().judge(queue)]))
+    runs = Counter(chain(*passes))
+    assert len(passes) > 10 and runs.total() <= 5 * slices and max(runs.values()) <= 6
