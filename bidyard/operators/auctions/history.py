@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidyard.functions.clock import moment
 from bidyard.functions.joins import flag_known, range_join, stack
-from bidyard.functions.ordered import min_after, ordered_groups, sum_after
+from bidyard.functions.ordered import min_after, ordered_groups, sum_after, sum_before
 from bidyard.operators.auctions import terms
 from bidyard.operators.auctions.replay import Replay
 from bidyard.operators.auctions.rules import distinct_calls, is_accepted, is_active
@@ -15,6 +18,9 @@ from bidyard.scratch import materialize
 
 SHOWN_COLUMNS = ("bid_id", "auction_id", "product_id", "bid_value", "bid_status", "bid_date", "auction_status")
 
+# The list that holds all of a customer's bids, for requests that are not limited to active auctions.
+ALL_BIDS = -1
+
 
 def check_history_requests(calls: DataFrame, customers: DataFrame) -> DataFrame:
     """The history calls with their `error_code`. A missing `active_only` flag means true."""
@@ -36,7 +42,12 @@ def bid_history(calls: DataFrame, bids: DataFrame, auctions: DataFrame, customer
     """
     requests = check_history_requests(calls, customers)
     shown = bids.join(auctions, "auction_id").select("customer_id", *SHOWN_COLUMNS)
-    matches = _match(requests, shown, is_active(), _customer_rows(calls, bids))
+    # Active-only requests search a list of their own.
+    keys, both = ["customer_id", "active_only"], F.lit([False, True])
+    ranges = requests.where(is_accepted()).select(*keys, "call_id", "start_time", "end_time")
+    points = shown.withColumn("active_only", F.explode(F.when(is_active(), both).otherwise(F.lit([False]))))
+    sized_by = _customer_rows(calls, bids).withColumn("active_only", F.explode(both))
+    matches = range_join(ranges, points, keys, ("start_time", "end_time"), terms.BID_ORDER, sized_by)
     answers = matches.select("range.call_id", (F.col("points_after") + 1).alias("row_no"), "point.*")
     return _with_refusals(answers, requests)
 
@@ -55,8 +66,7 @@ def bid_history_at_call_time(
         .where(F.col("auction_status").isNotNull())
         .select("customer_id", *SHOWN_COLUMNS, "first_status", "placing", "closing", "settling")
     )
-    ever_active = is_active() | F.col("closing").isNotNull()
-    matches = _match(requests, _with_outbidding(histories), ever_active, _customer_rows(calls, histories))
+    matches = visible_bids(requests.where(is_accepted()), _with_outbidding(histories))
 
     def happened(event: str) -> Column:
         return F.col(event) < position(*terms.CALL_ORDER)
@@ -67,25 +77,67 @@ def bid_history_at_call_time(
         .when(happened("outbidding") & (F.col("first_status") == terms.ACTIVE), terms.INACTIVE)
         .otherwise(F.col("first_status")),
     }
-    visible = materialize(
-        matches.select("active_only", "range.*", "point.*")
-        .where(F.col("placing").isNull() | happened("placing"))
-        .withColumns(statuses_then)
-        .where(is_active() | ~F.col("active_only"))
-        .select("call_id", *SHOWN_COLUMNS)
-    )
+    visible = matches.select("range.*", "point.*").withColumns(statuses_then)
+    visible = materialize(visible.select("call_id", *SHOWN_COLUMNS))
     numbered = ordered_groups(visible, ["call_id"], terms.BID_ORDER).running(newer=sum_after(F.lit(1))).rows
     return _with_refusals(numbered.withColumn("row_no", F.col("newer") + 1), requests)
 
 
-def _match(requests: DataFrame, bids: DataFrame, counts_as_active: Column, sized_by: DataFrame) -> DataFrame:
-    """Pair requests with their customer's bids in range. Active-only requests search a list of their own."""
-    keys = ["customer_id", "active_only"]
-    ranges = requests.where(is_accepted()).select(*keys, *terms.CALL_ORDER, "start_time", "end_time")
-    lists = F.when(counts_as_active, F.lit([False, True])).otherwise(F.lit([False]))
-    points = bids.withColumn("active_only", F.explode(lists))
-    sized_by = sized_by.withColumn("active_only", F.explode(F.lit([False, True])))
-    return range_join(ranges, points, keys, ("start_time", "end_time"), terms.BID_ORDER, sized_by)
+def visible_bids(requests: DataFrame, histories: DataFrame) -> DataFrame:
+    """Pair each request, as `range`, with just the bids that it shows, as `point`. No pair has to be dropped.
+
+    Stored bids and placed ones are searched apart, since among the latter a range ends at the request itself.
+    """
+    asked = position(*terms.CALL_ORDER)
+    still_open = F.when(is_active(), position(moment(datetime.max), F.lit(terms.AFTER_ALL_CALLS)))
+    bids = histories.select(
+        "customer_id",
+        F.coalesce("closing", still_open).alias("active_at"),
+        F.col("bid_id").alias("id"),
+        F.struct(histories.drop("customer_id").columns).alias("bid"),
+    )
+    calls = requests.select(
+        "customer_id",
+        F.when(F.col("active_only"), asked).alias("active_at"),
+        F.col("call_id").alias("id"),
+        F.struct(*terms.CALL_ORDER, "start_time", "end_time").alias("request"),
+    )
+    listed = _with_lists(materialize(stack(bids, calls))).withColumn("list", F.explode("lists"))
+
+    first = position("start_time", F.lit(terms.BEFORE_ALL_CALLS))
+    last = position("end_time", F.lit(terms.AFTER_ALL_CALLS))
+    ranges = (
+        listed.where(F.col("request").isNotNull())
+        .select("customer_id", "list", "request.*", F.explode(F.lit([False, True])).alias("placed"))
+        .withColumns({"first": first, "last": F.least(last, F.when(F.col("placed"), asked))})
+    )
+    points = (
+        listed.where(F.col("bid").isNotNull())
+        .select("customer_id", "list", "bid.*")
+        .withColumns({"placed": F.col("placing").isNotNull(), "at": position(*terms.BID_ORDER)})
+    )
+    return range_join(ranges, points, ["customer_id", "list", "placed"], ("first", "last"), ("at", "bid_id"))
+
+
+def _with_lists(rows: DataFrame) -> DataFrame:
+    """Give requests and bids `lists`, of which they share one if the request's filter lets the bid through.
+
+    `active_at` is the moment of an active-only request, and the last moment of a bid's active auction.
+    Count the customer's active-only requests before it: a request sees the bids with a higher count than
+    its own. Two counts first differ in one bit, so a list stands for a bit and the bits above it. Bids are
+    in the lists of their ones and requests in those of their zeros, which are logarithmically many.
+    """
+    asks, timed = F.col("request").isNotNull(), F.col("active_at").isNotNull()
+    counts = (asks & timed).cast("long")
+    in_time = ordered_groups(rows, ["customer_id"], ["active_at", "id"])
+    counted = in_time.running(before=sum_before(counts), after=sum_after(counts)).rows
+
+    before = F.col("before")
+    bits = F.sequence(F.lit(0), F.length(F.bin(before + counts + F.col("after"))) - 1)
+    own_bits = F.filter(bits, lambda bit: timed & ((F.bit_get(before, bit) == 0) == asks))
+    lists = F.transform(own_bits, lambda bit: F.call_function("shiftright", before, bit + 1) * 64 + bit)
+    lists = F.when(asks & timed, lists).otherwise(F.array_append(lists, F.lit(ALL_BIDS).cast("long")))
+    return materialize(counted.select("customer_id", "request", "bid", lists.alias("lists")))
 
 
 def _customer_rows(calls: DataFrame, bids: DataFrame) -> DataFrame:
