@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidyard.errors import BrokenTableError
+from bidyard.functions.clock import moment
 from bidyard.functions.joins import flag_known, join_summary, stack
-from bidyard.functions.ordered import max_before, ordered_groups
+from bidyard.functions.ordered import max_before, min_after, ordered_groups, sum_before
 from bidyard.operators.auctions import terms
-from bidyard.operators.auctions.rules import attach_rules, bid_error, is_active, is_finished
+from bidyard.operators.auctions.rules import DEFAULT_SETTINGS, attach_rules, bid_error, is_active, is_finished
 from bidyard.sources.schemas import AUCTIONS, BIDS, required_columns
 
 # What a stored bid did wrong, by the code with which it should have been refused.
@@ -36,6 +37,38 @@ def require_sound_keys(auctions: DataFrame, bids: DataFrame) -> None:
         raise BrokenTableError("; ".join(faults))
 
 
+def audit_settings(config: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each version of the settings with its first `fault` and the listing and bid calls that it governed.
+
+    Version 0 stands for the defaults. Fails unless every version has a `valid_from` of its own.
+    """
+    rows, starts = config.agg(F.count("*"), F.count_distinct("valid_from")).first()
+    if rows != starts:
+        raise BrokenTableError(f"auction_config: {rows - starts} versions with an empty or repeated valid_from")
+    widest_share = F.greatest("make_flag0_multiplier", "make_flag1_multiplier")
+    fault = (
+        F.when(F.greatest(*[F.col(name).isNull() for name in DEFAULT_SETTINGS]), "missing_value")
+        .when(F.col("min_bid_increment") <= 0, "no_increment")
+        .when(widest_share >= F.col("max_bid_multiplier"), "opens_at_cap")
+    )
+    op, start = F.col("op"), F.col("valid_from")
+    requests = calls.where(op.isin(terms.LIST, terms.BID)).select("call_id", "called_at", "op").distinct()
+    mentions = stack(
+        config.select(start, fault.alias("fault")),
+        config.sparkSession.range(1).select(moment(None).alias("valid_from")),
+        attach_rules(requests, config).select(start, op),
+    )
+    versions = mentions.groupBy(start).agg(
+        F.max("fault").alias("fault"),
+        F.count_if(op == terms.LIST).alias("listing_calls"),
+        F.count_if(op == terms.BID).alias("bid_calls"),
+    )
+    in_order = ordered_groups(versions, [], ["valid_from"], sized_by=config)
+    return in_order.running(version_no=sum_before(F.lit(1)), valid_until=min_after(start)).rows.select(
+        F.col("version_no").cast("int"), start, "valid_until", "fault", "listing_calls", "bid_calls"
+    )
+
+
 def audit_integrity(auctions: DataFrame, bids: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per stored row and rule that it breaks: unknown ids, bad statuses, several active auctions."""
     active_counts = auctions.where(is_active()).groupBy("product_id").count().where(F.col("count") > 1)

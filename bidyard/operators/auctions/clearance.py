@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from bidyard.functions.clock import moment
 from bidyard.functions.joins import join_summary
 from bidyard.functions.money import ratio, total
 from bidyard.operators.auctions import terms
+from bidyard.operators.auctions.listings import listing_error, mark_listed
 from bidyard.operators.auctions.rules import is_active, is_finished, is_on_sale, is_sold
 from bidyard.operators.auctions.settlement import has_timed_out
 from bidyard.operators.sales import UNCATEGORIZED, with_categories
@@ -18,48 +20,32 @@ from bidyard.operators.sales import UNCATEGORIZED, with_categories
 # How long before a new model arrives the old stock goes to auction.
 CLEARANCE_NOTICE = timedelta(weeks=2)
 
-# The number that ends a product's name and tells the models of one line apart.
-MODEL_NUMBER = r"\s+\d+$"
+
+def due_launches(launches: DataFrame, moments: Sequence[datetime], notice: timedelta = CLEARANCE_NOTICE) -> DataFrame:
+    """For each of the `moments`, as `as_of`, each product's earliest launch from then until `notice` later."""
+    as_of = F.col("as_of")
+    relevant = launches.where(F.col("launch_date").between(moment(min(moments)), moment(max(moments) + notice)))
+    return (
+        relevant.withColumn("as_of", F.explode(F.array(*map(moment, moments))))
+        .where(F.col("launch_date").between(as_of, as_of + notice))
+        .groupBy("product_id", "as_of")
+        .agg(F.min("launch_date").alias("launch_date"))
+    )
 
 
 def select_clearance_products(
-    products: DataFrame,
-    subcategories: DataFrame,
-    as_of: datetime,
-    launches: DataFrame | None = None,
-    notice: timedelta = CLEARANCE_NOTICE,
+    launches: DataFrame, products: DataFrame, subcategories: DataFrame, auctions: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The products for which a new model is expected within `notice` of `as_of`.
-
-    `launches` (`product_id`, `launch_date`) says when a product's successor arrives. Without it,
-    the scheduled end of a product's sale is taken as that date. Either way the new model outdates
-    the whole line: all products of that subcategory whose names differ only in the model number.
-    `reason` is 'replaced' for the product itself and 'line_renewed' for the rest of its line.
-
-    Products whose sale has already ended are left out. One with an end date ahead is reported as
-    not `listable`, because a listing is refused until that date is cleared.
-    """
-    sale_end = F.least("sell_end_date", "discontinued_date")
-    if launches is None:
-        launches = products.select("product_id", sale_end.alias("launch_date"))
-    upcoming = (
-        launches.where(F.col("launch_date").between(moment(as_of), moment(as_of + notice)))
-        .groupBy("product_id")
-        .agg(F.min("launch_date").alias("own_date"))
-    )
-    stem = F.nullif(F.lower(F.regexp_replace(F.trim("product_name"), MODEL_NUMBER, "")), F.lit(""))
-    line = F.struct("subcategory_id", stem.alias("stem"), F.when(stem.isNull(), F.col("product_id")).alias("alone"))
-    catalogue = with_categories(products, subcategories).withColumn("line", line).join(upcoming, "product_id", "left")
-    renewed = catalogue.where(F.col("own_date").isNotNull()).groupBy("line").agg(F.min("own_date").alias("line_date"))
-    still_sold = catalogue.where(sale_end.isNull() | (sale_end >= moment(as_of)))
-    return join_summary(still_sold, renewed, "line", "inner").select(
+    """The known products whose successor is due at `as_of`, with the `error_code` that listing them would give."""
+    catalogue = with_categories(mark_listed(products, auctions), subcategories)
+    error = listing_error(F.col("listed"))
+    return catalogue.join(due_launches(launches, [as_of]), "product_id").select(
         "product_id",
-        "product_name",
+        "launch_date",
         F.coalesce(F.col("category_name"), F.lit(UNCATEGORIZED)).alias("category_name"),
         "list_price",
-        F.coalesce("own_date", "line_date").alias("new_model_date"),
-        F.when(F.col("own_date").isNull(), "line_renewed").otherwise("replaced").alias("reason"),
-        is_on_sale().alias("listable"),
+        error.alias("error_code"),
+        error.isNull().alias("listable"),
     )
 
 

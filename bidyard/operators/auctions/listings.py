@@ -21,7 +21,7 @@ from bidyard.operators.auctions.rules import (
 def check_listings(calls: DataFrame, products: DataFrame, auctions: DataFrame) -> DataFrame:
     """Judge each listing call on its own, so that several for one product can all pass."""
     requests = calls.where(F.col("op") == terms.LIST).select("call_id", "product_id").distinct()
-    checked = join_summary(requests, _mark_listed(products, auctions), "product_id")
+    checked = join_summary(requests, mark_listed(products, auctions), "product_id")
     return checked.select("call_id", "product_id", listing_error(F.col("listed")).alias("error_code"))
 
 
@@ -43,7 +43,7 @@ def open_auctions(calls: DataFrame, products: DataFrame, auctions: DataFrame, co
         .groupBy("product_id")
         .agg(F.min(F.struct(*terms.CALL_ORDER))["call_id"].alias("first_call_id"))
     )
-    requested = _mark_listed(products, auctions).join(first_calls, "product_id")
+    requested = mark_listed(products, auctions).join(first_calls, "product_id")
     taken = F.col("listed") | (is_on_sale() & (F.col("call_id") != F.col("first_call_id")))
     judged = join_summary(requests, requested, "product_id").withColumn("error_code", listing_error(taken))
     auction = {"auction_id": F.col("call_id"), "start_date": F.col("called_at"), **listing_terms()}
@@ -84,6 +84,7 @@ def listing_terms() -> dict[str, Column]:
     }
 
 
-def _mark_listed(products: DataFrame, auctions: DataFrame) -> DataFrame:
+def mark_listed(products: DataFrame, auctions: DataFrame) -> DataFrame:
+    """Add `listed`: whether a product has an active auction."""
     listed = auctions.where(is_active()).select("product_id", F.lit(True).alias("listed")).distinct()
     return products.join(listed, "product_id", "left").fillna({"listed": False})

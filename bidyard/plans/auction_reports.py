@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bidyard.operators.auctions import audits, bidders, clearance
 from bidyard.operators.sales import HOME_COUNTRY
 from bidyard.plans.calendar import CAMPAIGN_START, FIRST_DISPATCH
-from bidyard.sources.schemas import PRODUCT_LAUNCHES
 from bidyard.sources.tables import Folders, Tables
 
 
@@ -20,6 +19,12 @@ def audit_integrity(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return audits.audit_integrity(tables.auctions, tables.bids, tables.products, tables.customer_accounts)
 
 
+def audit_settings(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Check every version of the administrator's settings, and count the listings and bids that each governed."""
+    tables = Tables(spark, data_dir)
+    return audits.audit_settings(tables.auction_config, tables.auction_calls)
+
+
 def audit_bid_races(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find stored bids that only got in because concurrent calls raced past the checks."""
     tables = Tables(spark, data_dir)
@@ -76,14 +81,9 @@ def relisting_candidates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return clearance.relisting_candidates(tables.auctions, tables.products)
 
 
-def select_clearance_products(
-    spark: SparkSession, data_dir: Folders, as_of: datetime = CAMPAIGN_START, launches_path: str | None = None
-) -> DataFrame:
-    """Choose the products to auction: those for which a new model is expected within two weeks.
-
-    `launches_path` is a Parquet table of `product_id` and the `launch_date` of its successor.
-    Without one, scheduled ends of sale stand in for launch dates.
-    """
+def select_clearance_products(spark: SparkSession, data_dir: Folders, as_of: datetime = CAMPAIGN_START) -> DataFrame:
+    """Choose the products to auction: those for which a new model is expected within two weeks."""
     tables = Tables(spark, data_dir)
-    launches = spark.read.schema(PRODUCT_LAUNCHES).parquet(launches_path) if launches_path else None
-    return clearance.select_clearance_products(tables.products, tables.subcategories, as_of, launches)
+    return clearance.select_clearance_products(
+        tables.product_launches, tables.products, tables.subcategories, tables.auctions, as_of
+    )

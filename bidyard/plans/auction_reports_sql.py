@@ -156,3 +156,37 @@ RELISTING_CANDIDATES_SQL = """
     WHERE coalesce(sell_end_date, discontinued_date) IS NULL
     GROUP BY product_id
 """
+
+AUDIT_SETTINGS_SQL = """
+WITH versions AS (
+    SELECT (row_number() OVER in_order - 1)::INT AS version_no, valid_from,
+           lead(valid_from) OVER in_order AS valid_until, fault
+    FROM (
+        SELECT valid_from, CASE
+            WHEN min_bid_increment + max_bid_multiplier + make_flag0_multiplier + make_flag1_multiplier IS NULL
+                THEN 'missing_value'
+            WHEN min_bid_increment <= 0 THEN 'no_increment'
+            WHEN make_flag0_multiplier >= max_bid_multiplier OR make_flag1_multiplier >= max_bid_multiplier
+                THEN 'opens_at_cap'
+        END AS fault
+        FROM auction_config UNION ALL SELECT NULL, NULL
+    )
+    WINDOW in_order AS (ORDER BY valid_from NULLS FIRST)
+)
+SELECT versions.*, count(DISTINCT call_id) FILTER (op = 'list') AS listing_calls,
+       count(DISTINCT call_id) FILTER (op = 'bid') AS bid_calls
+FROM versions LEFT JOIN auction_calls
+    ON coalesce(called_at >= valid_from, true) AND coalesce(called_at < valid_until, true)
+GROUP BY ALL
+"""
+
+SELECT_CLEARANCE_PRODUCTS_SQL = """
+SELECT product_id, launch_date, coalesce(category_name, 'Uncategorized') AS category_name, list_price,
+       CASE WHEN listed THEN 50002 WHEN sell_end_date NOTNULL OR discontinued_date NOTNULL THEN 50003 END AS error_code,
+       error_code IS NULL AS listable
+FROM (
+    SELECT product_id, min(launch_date) AS launch_date FROM product_launches
+    WHERE launch_date BETWEEN TIMESTAMP '2024-11-18' AND TIMESTAMP '2024-12-02' GROUP BY product_id
+) JOIN products USING (product_id) LEFT JOIN subcategories USING (subcategory_id)
+LEFT JOIN (SELECT DISTINCT product_id, true AS listed FROM auctions WHERE auction_status = 'Active') USING (product_id)
+"""

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 CAMPAIGN_START = datetime(2024, 11, 18)
 FIRST_DISPATCH = datetime(2024, 11, 23)
+CAMPAIGN_LAST_DAY = date(2024, 12, 1)
 CAMPAIGN_END = datetime(2024, 12, 2)
 
 # The auction models learn from campaigns before this moment and are judged on later ones.

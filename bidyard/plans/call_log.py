@@ -2,44 +2,71 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidyard.functions.joins import stack, upsert
-from bidyard.operators.auctions import campaign, history
+from bidyard.functions.merge import changed_rows, three_way_merge
+from bidyard.operators.auctions import campaign, clearance_campaign, history
 from bidyard.operators.auctions.replay import replay
 from bidyard.operators.auctions.rules import rejections
+from bidyard.plans.calendar import CAMPAIGN_LAST_DAY, CAMPAIGN_START
+from bidyard.scratch import materialize_all
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Folders, Tables
 
+OUTCOME_COLUMNS = ["call_id", "op", "error_code", "auction_id", "price"]
+
+# The rows of a table that are only valid together: a product's auctions, and an auction's bids.
+MERGE_UNITS = {"auctions": "product_id", "bids": "auction_id"}
+
 
 def replay_call_outcomes(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Judge all listings, bids, cancellations and sweeps in order, and store the outcome of each."""
     store = TableStore(spark, output_dir)
-    store.publish(replace={"call_outcomes": replay(Tables(spark, data_dir)).outcomes.drop("called_at")})
+    store.publish(replace={"call_outcomes": replay(Tables(spark, data_dir)).outcomes.select(OUTCOME_COLUMNS)})
     return store.read("call_outcomes")
 
 
 def replay_auctions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Merge the auctions as they stand after the call log into the stored auctions table."""
-    store = TableStore(spark, output_dir)
-    judged = replay(Tables(spark, data_dir)).materialized()
-    store.publish(replace={"auctions": upsert(store.get("auctions"), judged.auctions, "auction_id")})
+    """Merge what the call log changes in the exported auctions into the stored auctions table.
+
+    Auctions that no call touches keep what other jobs have made of them. After the log has grown, a rerun
+    withdraws the listings that are now refused. The job fails if another has changed the same product.
+    """
+    store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
+    store.publish(replace=_merged(store, tables, auctions=replay(tables).materialized().auctions))
     return store.read("auctions")
 
 
 def replay_bids(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Merge the bids as they stand after the call log into the stored bids, together with their auctions."""
+    """Merge what the call log changes into the stored bids and auctions together, as `replay_auctions` does."""
     store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
-    judged = replay(tables).materialized()
-    store.publish(
-        replace={
-            "auctions": upsert(store.get("auctions"), judged.auctions, "auction_id"),
-            "bids": upsert(store.get("bids"), judged.bids(tables.bids), "bid_id"),
-        }
-    )
+    judged = replay(tables).materialized().keep_histories()
+    store.publish(replace=_merged(store, tables, auctions=judged.auctions, bids=judged.bids(tables.bids)))
     return store.read("bids")
 
 
+def run_clearance_campaign(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    first_day: date = CAMPAIGN_START.date(),
+    last_day: date = CAMPAIGN_LAST_DAY,
+) -> DataFrame:
+    """Run a campaign from the launch plan: list due products daily, take bids, settle and name the winners.
+
+    The auctions and bids are merged into the stored tables as by `replay_bids`, and the refused bids and
+    cancellations go to `campaign_refusals`. Returns the auctions that the campaign opened.
+    """
+    store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
+    run = clearance_campaign.run_campaign(tables, first_day, last_day)
+    merged = _merged(store, tables, auctions=run.judged.auctions, bids=run.judged.bids(tables.bids))
+    store.publish(replace={**merged, "campaign_refusals": run.refusals, "campaign_results": run.results})
+    return store.read("campaign_results").drop("auction_id")
+
+
 def rejected_calls(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Store every refused call of the log with its error code and message."""
     store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
@@ -76,3 +103,17 @@ def rule_change_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def hourly_call_outcomes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Profile the campaign's load and refusals hour by hour."""
     return campaign.hourly_outcomes(replay(Tables(spark, data_dir)))
+
+
+def _merged(store: TableStore, exports: Tables, **results: DataFrame) -> dict[str, DataFrame]:
+    """The stored tables with a replay's `results` merged in, and what these changed in the exports.
+
+    The latter, `replayed_<table>`, lets the next replay tell its predecessor's changes from other jobs'.
+    """
+    tables = {}
+    for name, rows in zip(results, materialize_all(*results.values()), strict=True):
+        exported, earlier = getattr(exports, name), store.get(f"replayed_{name}")
+        base = exported if earlier is None else upsert(exported, earlier, rows.columns[0])
+        tables[name] = three_way_merge(base, rows, store.read(name), MERGE_UNITS[name]) if name in store else rows
+        tables[f"replayed_{name}"] = changed_rows(rows, exported)
+    return tables

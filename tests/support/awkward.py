@@ -20,7 +20,8 @@ CUSTOMERS = range(100, 160)
 
 def awkward_tables(seed: int) -> dict[str, list]:
     random = Random(seed)
-    return {**_catalogue(random), **_auctions(random), "auction_calls": _calls(random), **_sales(random)}
+    tables = {**_catalogue(random), **_auctions(random), "auction_calls": _calls(random), **_sales(random)}
+    return {**tables, "product_launches": _launches(random)}
 
 
 def _time(random: Random, spread: int = 96) -> datetime:
@@ -110,6 +111,14 @@ def _calls(random: Random) -> list[tuple]:
     return calls
 
 
+def _launches(random: Random) -> list[tuple]:
+    def launch() -> tuple:
+        delay = timedelta(days=random.randrange(32), microseconds=random.choice([0, 0, 1, -1]))
+        return random.choice([*PRODUCTS[:12], 99]), random.choice([datetime(2024, 11, 16) + delay] * 9 + [None])
+
+    return [launch() for _ in range(30)] * 2
+
+
 def _sales(random: Random) -> dict[str, list]:
     names = ["Alder", "alder", "Alder ", " Alder", "Zo\u00eb", "Zoe\u0308", "", 'Elm, "Old"\r\nTown']
     # These two sort one way by code point and the other way in UTF-16.

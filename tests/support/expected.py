@@ -12,6 +12,7 @@ from itertools import groupby
 
 from bidyard.operators.auctions.terms import ERROR_MESSAGES, KNOWN_OPS, WRITING_OPS
 from tests.support.model import DEFAULTS, AuctionHouse, Record, calls_in_order, is_late, price_of
+from tests.support.tables import read_rows
 
 
 def replayed(folder: str, calls: Sequence[Record] | None = None) -> AuctionHouse:
@@ -125,23 +126,53 @@ def merged_auctions(folder: str, batch_ends: Sequence[datetime]) -> list[tuple]:
 
 def stream_call_outcomes(folder: str) -> list[tuple]:
     rows = [(call.call_id, call.op, "late", None, None, None) for call in calls_in_order(folder) if is_late(call)]
-    for call, outcome in AuctionHouse(folder).run(_punctual(folder)):
+    for call, outcome in AuctionHouse(folder).run(punctual(folder)):
         rows.append((call.call_id, call.op, "refused" if outcome.error_code else "accepted", *outcome.as_told()))
     return rows
 
 
 def stream_auction_board(folder: str) -> list[tuple]:
     rows = []
-    for auction in replayed(folder, _punctual(folder)).active():
+    for auction in replayed(folder, punctual(folder)).active():
         terms = (price_of(auction), auction.max_bid_price, auction.expire_date)
         leader = auction.placed[-1].customer_id if auction.placed else None
         rows.append((auction.auction_id, auction.product_id, *terms, len(auction.placed), leader))
     return rows
 
 
+def stream_bid_ledger(folder: str) -> list[tuple]:
+    house, rows = replayed(folder, punctual(folder)), []
+    for bid_id, auction_id, *rest in house.bid_rows():
+        auction = house.auctions.get(auction_id, Record(product_id=None, auction_status=None))
+        rows.append((bid_id, auction_id, auction.product_id, *rest, auction.auction_status))
+    return rows
+
+
+def run_clearance_campaign(folder: str) -> list[tuple]:
+    house, launches, opened = AuctionHouse(folder), read_rows(folder, "product_launches"), []
+    midnights = [datetime(2024, 11, 18) + timedelta(days=number) for number in range(15)]
+    sweeps = [Record(op="sweep", called_at=midnight) for midnight in midnights]
+    for call in sorted(sweeps + calls_in_order(folder, ["bid", "cancel"]), key=lambda call: call.called_at):
+        house.apply(call)
+        if call.op == "sweep" and (now := call.called_at) < midnights[-1]:
+            due = [row for row in launches if row.launch_date and now <= row.launch_date <= now + timedelta(days=14)]
+            for row in sorted(due, key=lambda row: row.launch_date):
+                terms = {"product_id": row.product_id, "amount": None, "expire_date": None}
+                outcome = house.apply(Record(op="list", call_id=10**15 + len(opened), called_at=now, **terms))
+                if not outcome.error_code:
+                    opened.append((house.auctions[outcome.auction_id], row.launch_date))
+    rows = []
+    for auction, launch_date in opened:
+        winner = next((bid.customer_id for bid in auction.placed if bid.bid_status == "Winner"), None)
+        listing = (auction.product_id, auction.start_date, launch_date, auction.initial_bid_price)
+        ending = (auction.auction_status, auction.last_bid_price, len(auction.placed), winner)
+        rows.append((*listing, auction.max_bid_price, *ending))
+    return rows
+
+
 def stream_scheduled_settlement(folder: str) -> list[tuple]:
     hours = (datetime(2024, 11, 18) + timedelta(hours=number) for number in range(14 * 24 + 1))
-    calls = [Record(op="sweep", called_at=hour) for hour in hours] + [c for c in _punctual(folder) if c.op != "sweep"]
+    calls = [Record(op="sweep", called_at=hour) for hour in hours] + [c for c in punctual(folder) if c.op != "sweep"]
     rows = []
     for key, auction in replayed(folder, sorted(calls, key=lambda call: call.called_at)).auctions.items():
         if auction.swept_by:
@@ -150,5 +181,5 @@ def stream_scheduled_settlement(folder: str) -> list[tuple]:
     return rows
 
 
-def _punctual(folder: str) -> list[Record]:
+def punctual(folder: str) -> list[Record]:
     return [call for call in calls_in_order(folder) if not is_late(call)]

@@ -1,51 +1,66 @@
+"""Choosing products by the launch plan and running their campaign, on cases worked out by hand."""
+
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-import pytest
-
 from bidyard.plans.auction_reports import select_clearance_products
-from tests.support.tables import assert_same_rows, write_tables
-
-AS_OF = datetime(2024, 11, 1)
-LAST_DAY = datetime(2024, 11, 15)
+from bidyard.plans.call_log import run_clearance_campaign
+from bidyard.sources.store import TableStore
+from tests.support.tables import assert_same_rows, tuples, write_tables
 
-# id, name, subcategory, end of sale
-CATALOGUE = [
-    (1, "Comet Racer 10", 1, LAST_DAY),
-    (2, "comet racer 11", 1, None),
-    (3, "Comet Racer 9", 1, datetime(2024, 10, 31)),
-    (4, "Comet Racer 12", 2, None),
-    (5, "Lark Tandem 3", 1, datetime(2024, 11, 15, 0, 0, 1)),
-    (6, None, None, AS_OF),
-    (7, None, None, None),
-]
+TICK, FIVE, SIX, TEN = timedelta.resolution, Decimal(5), Decimal(6), Decimal(10)
 
 
-@pytest.fixture
-def catalogue(tmp_path):
-    products = [(key, name, Decimal(10), True, end, None, subcategory) for key, name, subcategory, end in CATALOGUE]
-    return write_tables(tmp_path, products=products, subcategories=[(1, None, 1, "Bikes"), (2, None, 1, "Bikes")])
+def day(number: float) -> datetime:
+    return datetime(2024, 10, 31) + timedelta(days=number)
 
 
-def test_an_end_of_sale_within_two_weeks_selects_the_product_and_its_line(spark, catalogue):
-    chosen = select_clearance_products(spark, catalogue, AS_OF).drop("product_name", "list_price")
+def test_a_launch_is_due_for_exactly_two_weeks(spark, tmp_path):
+    launches = {1: [day(1)], 2: [day(0), day(15), day(15)], 3: [day(9), day(5)], 9: [day(5)]}
+    launches[4] = [day(1) - TICK, day(15) + TICK, None]
+    folder = write_tables(
+        tmp_path,
+        product_launches=[(key, time) for key, times in launches.items() for time in times],
+        products=[(key, None, TEN, True, day(99) if key in (2, 3) else None, None, key) for key in (1, 2, 3, 4)],
+        subcategories=[(1, None, 1, "Bikes")],
+        auctions=[(key, key, FIVE, None, day(-9), day(-2), ["active", "Active"][key - 1], TEN) for key in (1, 2)],
+    )
     assert_same_rows(
-        chosen,
+        select_clearance_products(spark, folder, day(1)),
         [
-            (1, "Bikes", LAST_DAY, "replaced", False),
-            (2, "Bikes", LAST_DAY, "line_renewed", True),
-            (6, "Uncategorized", AS_OF, "replaced", False),
+            (1, day(1), "Bikes", TEN, None, True),
+            (2, day(15), "Uncategorized", TEN, 50002, False),
+            (3, day(5), "Uncategorized", TEN, 50003, False),
         ],
     )
 
 
-def test_a_launch_calendar_takes_the_place_of_the_ends_of_sale(spark, catalogue, tmp_path):
-    launches = tmp_path / "launches.parquet"
-    calendar = {"product_id": [4, 4, 7], "launch_date": [LAST_DAY, AS_OF, datetime(2025, 1, 1)]}
-    pq.write_table(pa.table(calendar), launches)
-    chosen = select_clearance_products(spark, catalogue, AS_OF, str(launches)).drop("product_name", "list_price")
-    assert_same_rows(chosen, [(4, "Bikes", AS_OF, "replaced", True)])
+def test_a_campaign_relists_at_the_next_midnight_and_can_be_run_again(spark, tmp_path, output_dir):
+    calls = [(-5, day(1), "bid", TEN), (2, day(1.5), "bid", SIX), (3, day(2), "cancel", None), (4, day(10), "bid", SIX)]
+    folder = write_tables(
+        tmp_path,
+        product_launches=[(1, day(2)), (1, day(16))],
+        products=[(1, None, TEN, True)],
+        customer_accounts=[(7,)],
+        auction_calls=[(key, time, time, op, 1, 7, amount) for key, time, op, amount in calls],
+        bids=[(1, 10**9, 7, SIX, "Active", day(0))],
+    )
+    stored = []
+    for _ in range(2):
+        assert_same_rows(
+            run_clearance_campaign(spark, folder, output_dir, date(2024, 11, 1), date(2024, 11, 11)),
+            [
+                (1, day(1), day(2), FIVE, TEN, "FINISHED by PRICE", TEN, 1, 7),
+                (1, day(2), day(2), FIVE, TEN, "Cancelled", None, 0, None),
+                (1, day(3), day(16), FIVE, TEN, "FINISHED by TIME", SIX, 1, 7),
+                (1, day(11), day(16), FIVE, TEN, "Active", None, 0, None),
+            ],
+        )
+        store = TableStore(spark, output_dir)
+        stored.append([sorted(tuples(store.read(name))) for name in ("auctions", "bids", "campaign_refusals")])
+    auctions, bids, refusals = stored[0]
+    assert stored[1] == stored[0] and len({row[0] for row in auctions if row[0] > 10**9}) == 4
+    assert [(row[0], row[4]) for row in bids] == [(-5, "Winner"), (1, "Active"), (4, "Winner")]
+    assert [row[:3] for row in refusals] == [(2, "bid", 50012)]
