@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidyard.operators.sales import CITY, consumer_orders, latest_order_year, purchases
+from bidyard.operators.sales import CITY, consumer_orders, purchases
 from bidyard.operators.sites import demand, resellers, selection, site_reports
 from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
 from bidyard.scratch import materialize_all
@@ -100,5 +100,4 @@ class SiteAnalysis:
 
     @cached_property
     def yearly_trend(self) -> DataFrame:
-        last_year = latest_order_year(self.tables.order_headers)
-        return site_reports.yearly_trend(self.site_orders, last_year, self.criteria.trend_years)
+        return site_reports.yearly_trend(self.site_orders, self.tables.order_headers, self.criteria.trend_years)

@@ -42,7 +42,7 @@ def score_sites(
 ) -> DataFrame:
     """Every candidate with its five scores, their weighted mean `total_score` and its `site_rank`.
 
-    `cycling_ratings` has one row per city: `city`, `state_name` and a `cycling_rating` from 0 to 1.
+    `cycling_ratings` has `city`, `state_name` and a `cycling_rating`, as `rate_cities` takes them.
     `cycling_basis` says whether a city's score is 'rated' or comes from 'bike_sales'.
     """
     gap = analysis.criteria.min_zip_gap
@@ -57,7 +57,7 @@ def score_sites(
     if cycling_ratings is None:
         measured = measured.withColumn("cycling_rating", F.lit(None).cast("double"))
     else:
-        measured = measured.join(cycling_ratings.select(*CITY, "cycling_rating"), list(CITY), "left")
+        measured = rate_cities(measured, cycling_ratings)
 
     scores = {name: clamp(score, 0.0, 1.0) for name, score in _scores(gap).items()}
     total_score = sum(scores[name] * weight for name, weight in weights.items()) / sum(weights.values())
@@ -76,6 +76,19 @@ def score_sites(
     return ranked.select((F.col("better") + 1).cast("int").alias("site_rank"), *scored.columns)
 
 
+def rate_cities(cities: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add `cycling_rating`, the mean of a city's ratings from 0 to 1; null if it has none.
+
+    A rating above 1 is taken as per cent, and one that is still out of range is left out. The ratings
+    come from elsewhere, so names match whatever their case and outer blanks.
+    """
+    given, rating = F.col("cycling_rating").cast("double"), F.col("cycling_rating")
+    place = F.struct(*[F.lower(F.trim(name)).alias(name) for name in CITY]).alias("place")
+    usable = ratings.select(place, F.when(given > 1, given / 100).otherwise(given).alias("cycling_rating"))
+    means = usable.where(rating.between(0, 1)).groupBy("place").agg(F.avg(rating).alias("cycling_rating"))
+    return cities.select("*", place).join(means, "place", "left").drop("place")
+
+
 def _scores(gap: int) -> dict[str, Column]:
     """The raw scores. Null, as for the spread of a city without a prefix, counts as 0."""
     stronger = F.filter("leaders", lambda other: other["total_revenue"] > F.col("total_revenue"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.money import LINE_TOTAL, total
@@ -23,11 +23,13 @@ def category_breakdown(tables: Tables, orders: DataFrame, categories: Sequence[s
     return categorized_lines(tables.replace(order_details=lines)).groupBy(*CITY).agg(*columns).orderBy(*CITY)
 
 
-def yearly_trend(orders: DataFrame, last_year: Column, years: int) -> DataFrame:
-    """Orders and revenue per city and year, over the `years` calendar years up to `last_year`."""
+def yearly_trend(orders: DataFrame, all_orders: DataFrame, years: int) -> DataFrame:
+    """`orders` and their revenue per city and year, over the last `years` calendar years of `all_orders`."""
+    # The whole bound lies within the subquery, since only then does it reach the scan of the orders.
+    new_year = F.make_date(F.year(F.max("order_date")) - years + 1, F.lit(1), F.lit(1)).cast("timestamp_ntz")
     return (
-        orders.withColumn("order_year", F.year("order_date"))
-        .where(F.col("order_year") > last_year - years)
+        orders.where(F.col("order_date") >= all_orders.agg(new_year).scalar())
+        .withColumn("order_year", F.year("order_date"))
         .groupBy(*CITY, "order_year")
         .agg(F.count("*").alias("order_count"), total("total_due").alias("yearly_revenue"))
         .orderBy(*CITY, "order_year")

@@ -12,7 +12,6 @@ from bidyard.operators.sites import metros, resellers, scenarios, scoring, selec
 from bidyard.operators.sites.analysis import SiteAnalysis
 from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
 from bidyard.scratch import materialize
-from bidyard.sources.schemas import CYCLING_RATINGS
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Folders, Tables
 
@@ -137,14 +136,15 @@ def site_choice_by_year(spark: SparkSession, data_dir: Folders, criteria: SiteCr
 
 
 def score_sites_all_criteria(
-    spark: SparkSession, data_dir: Folders, ratings_path: str | None = None, criteria: SiteCriteria = DEFAULT_CRITERIA
+    spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """Rank the candidate cities on revenue, spread, customer base, growth and cycling together.
 
-    `ratings_path` is a Parquet table of `city`, `state_name` and a `cycling_rating` from 0 to 1.
+    Cycling is judged by the table `cycling_ratings` and, where that or a city's rating is absent, by bike sales.
     """
-    ratings = spark.read.schema(CYCLING_RATINGS).parquet(ratings_path) if ratings_path else None
-    return scoring.score_sites(_analysis(spark, data_dir, criteria), ratings)
+    tables = Tables(spark, data_dir)
+    ratings = tables.cycling_ratings if "cycling_ratings" in tables else None
+    return scoring.score_sites(SiteAnalysis(tables, criteria), ratings)
 
 
 def metro_areas(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import os
+import re
 import subprocess
 import sys
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import bidyard
-from bidyard.functions.joins import join_summary
-from bidyard.plans import procedures, site_selection
+from bidyard.functions.joins import join_summary, near, range_join
+from bidyard.functions.ordered import ordered_groups
+from bidyard.operators.auctions import history, sequencing
+from bidyard.operators.auctions.replay import replay
+from bidyard.plans import call_log, procedures, site_selection
+from bidyard.sources.tables import Tables
 from tests.support import expected
-from tests.support.tables import plan_of, settings
+from tests.support.tables import assert_same_rows, plan_of, settings, tuples, write_tables
+
+START = datetime(2024, 11, 20)
 
 CLUSTER_IN_MINIATURE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -54,6 +64,59 @@ def test_rankings_are_cut_within_each_task_first(spark, sample):
     assert "row_number(), 30, Partial" in plan_of(site_selection.site_choice_by_year(spark, sample))
 
 
+def test_the_year_bound_of_the_trend_reaches_the_files(spark, sample):
+    trend = site_selection.site_yearly_trend(spark, sample)
+    trend.toArrow()
+    assert "GreaterThanOrEqual(order_date" in plan_of(trend)
+
+
+def test_only_calls_that_depend_on_earlier_ones_are_folded(spark, awkward, monkeypatch):
+    folded = []
+    monkeypatch.setattr(sequencing, "ordered_groups", lambda *given: folded.append(given[0]) or ordered_groups(*given))
+    replay(Tables(spark, awkward))
+    kinds = set(tuples(folded[0].select("op", "error_code")))
+    assert kinds == {("stored", None), ("list", None), ("list", 50003), ("bid", None), ("cancel", None)}
+
+
+def test_a_pass_over_a_hot_product_reads_only_its_own_slices(spark, tmp_path, small_slices, monkeypatch):
+    def call(number: int) -> tuple:
+        time = START + timedelta(seconds=number)
+        return number, time, time, ["list", "bid"][number % 2], 1, 7
+
+    def recorded(rows, entries):
+        passes.append((len(entries), plan_of(rows), rows.rdd.getNumPartitions()))
+        return try_slices(rows, entries)
+
+    calls, products = list(map(call, range(200))), [(1, None, Decimal("3.70"), True)]
+    folder = write_tables(tmp_path, auction_calls=calls, products=products, customer_accounts=[(7,)])
+    passes, try_slices = [], sequencing._try_slices
+    monkeypatch.setattr(sequencing, "_try_slices", recorded)
+    assert_same_rows(call_log.replay_call_outcomes(spark, folder), expected.replay_call_outcomes(folder))
+    assert len(passes) > 4 and sum(tried for tried, _, _ in passes) <= 4 * 8
+    assert all(re.search(r"PartitionFilters: .*_slice", plan) and tasks == tried for tried, plan, tasks in passes[1:])
+
+
+@pytest.mark.parametrize("asked_first, active_only", [(True, False), (False, True)])
+def test_history_pairs_no_request_with_later_bids_or_closed_auctions(
+    spark, tmp_path, monkeypatch, asked_first, active_only
+):
+    def call(number: int, op: str) -> tuple:
+        return number, START, START, op, 1, 7, None, None, START, START + timedelta(days=1), active_only
+
+    bidding, requests = ["list", *["bid"] * 300, "cancel"], ["history"] * 300
+    calls = [call(*numbered) for numbered in enumerate(requests + bidding if asked_first else bidding + requests)]
+    folder = write_tables(tmp_path, auction_calls=calls, products=[(1, None, Decimal(999))], customer_accounts=[(7,)])
+    joined = []
+    monkeypatch.setattr(history, "range_join", lambda *given: joined.append(range_join(*given)) or joined[-1])
+    assert call_log.bid_history_at_call_time(spark, folder).isEmpty() and joined[0].isEmpty()
+
+
+def test_a_batch_describes_its_keys_by_a_filter_that_reaches_the_files(spark, sample):
+    batch = spark.createDataFrame([(3,), (10**9,)], "order_id long")
+    assert tuples(spark.range(10).toDF("order_id").where(near(batch, "order_id"))) == [(3,)]
+    assert "LessThanOrEqual(order_id,3)" in plan_of(Tables(spark, sample).order_details.where(near(batch, "order_id")))
+
+
 def test_executors_do_not_need_the_package_installed(awkward, tmp_path):
     script = f"""
 import sys

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from bidyard.plans import site_selection
 from bidyard.plans.site_selection_sql import ELIGIBLE_CITIES_SQL
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Tables
-from tests.support.tables import assert_same_rows, query, tuples, write_tables
+from tests.support.tables import arrow_table, assert_same_rows, query, tuples, write_tables
 
 ONE_RESELLER = SiteCriteria(reseller_count=1)
 
@@ -130,9 +129,9 @@ def test_thresholds_must_not_be_negative():
 
 
 def test_scores_reward_distance_breadth_and_ratings(spark, sales, tmp_path):
-    ratings = tmp_path / "ratings.parquet"
-    pq.write_table(pa.table({"city": ["Gamma"], "state_name": ["South"], "cycling_rating": [0.25]}), ratings)
-    scored = site_selection.score_sites_all_criteria(spark, sales, str(ratings), ONE_RESELLER)
+    ratings = [("Gamma", "South", Decimal("0.2")), (" GAMMA", "south", Decimal(30)), ("Beta", "South", Decimal(-1))]
+    pq.write_table(arrow_table("cycling_ratings", ratings), tmp_path / "cycling_ratings.parquet")
+    scored = site_selection.score_sites_all_criteria(spark, [str(tmp_path), sales], ONE_RESELLER)
     assert_same_rows(
         scored.select("city", "revenue_score", "spread_score", "customers_score", "cycling_score", "cycling_basis"),
         [
