@@ -2,7 +2,7 @@
 
 Given an `inbox`, a job processes the Parquet files that have arrived there since its last run with
 the same output folder. With `every`, such as '1 minute', it keeps doing so until it is stopped.
-Without an inbox it streams the archived table in the input folder, in `deliveries` parts.
+Without an inbox it catches up with the archived table in the input folder.
 """
 
 from __future__ import annotations
@@ -20,24 +20,34 @@ from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
 from bidyard.plans.calendar import CAMPAIGN_END, CAMPAIGN_START
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Folders, Tables
+from bidyard.streaming.bid_ledger import BidLedger
+from bidyard.streaming.changing_lookups import ChangingAuctions
 from bidyard.streaming.city_ranking import CityRanking
 from bidyard.streaming.job import StreamJob
 from bidyard.streaming.live_auctions import LiveAuctions
 from bidyard.streaming.monitors import CallLoad, HotProducts
 from bidyard.streaming.sessions import BidderSessions
 
+OUTCOME_COLUMNS = ["call_id", "op", "outcome", "error_code", "auction_id", "price"]
+LEDGER_COLUMNS = "bid_id auction_id product_id customer_id bid_value bid_status bid_date auction_status".split()
+
 
 @dataclass(frozen=True)
 class Feed:
-    """Where a stream's rows come from. `last` says that nothing more will arrive in the inbox."""
+    """Where a stream's rows come from.
+
+    `last` says that nothing more is expected, so that no row is held back for stragglers. An archive is
+    streamed in at least `deliveries` parts, each of about `delivery_rows` rows at most.
+    """
 
     inbox: str | None = None
     every: str | None = None
     last: bool = False
     deliveries: int = 3
+    delivery_rows: int = 200_000_000
 
 
-ARCHIVE = Feed()
+ARCHIVE = Feed(last=True)
 
 
 def stream_call_outcomes(
@@ -46,7 +56,7 @@ def stream_call_outcomes(
     """Judge listings, bids, cancellations and sweeps live and in call order, and set late calls aside."""
     store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
     _run(LiveAuctions(store, tables), tables, feed)
-    return store.read("outcomes").select("call_id", "op", "outcome", "error_code", "auction_id", "price")
+    return store.read("outcomes").select(OUTCOME_COLUMNS)
 
 
 def stream_auction_board(
@@ -61,6 +71,30 @@ def stream_auction_board(
     )
 
 
+def stream_bid_ledger(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, feed: Feed = ARCHIVE
+) -> DataFrame:
+    """Keep all auctions and bids current while the auctions run live, lost bids included.
+
+    With the output folder as its first input, `customer_bid_history` answers from these live tables.
+    """
+    store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
+    _run(BidLedger(store, tables), tables, feed)
+    return store.read("bids").join(store.read("auctions"), "auction_id", "left").select(LEDGER_COLUMNS)
+
+
+def stream_with_changing_lookups(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, feed: Feed = ARCHIVE
+) -> DataFrame:
+    """Judge live calls while customers sign up, products go off sale and settings change.
+
+    The stream has the columns of `calls_and_changes`, and the input tables give the state before it.
+    """
+    store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
+    _run(ChangingAuctions(store, tables), tables, feed)
+    return store.read("outcomes").select(OUTCOME_COLUMNS)
+
+
 def stream_scheduled_settlement(
     spark: SparkSession,
     data_dir: Folders,
@@ -121,6 +155,6 @@ def _run(job: StreamJob, tables: Tables, feed: Feed) -> None:
     if feed.inbox:
         job.run(feed.inbox, feed.every)
     else:
-        job.backfill(getattr(tables, job.source), feed.deliveries)
-    if feed.last or not feed.inbox:
+        job.backfill(getattr(tables, job.source), feed.deliveries, feed.delivery_rows, feed.last)
+    if feed.last:
         job.finish()

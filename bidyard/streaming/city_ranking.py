@@ -9,15 +9,18 @@ city_totals      Each city's revenue, orders and customers.
 city_buyers      The pairs of city and customer counted so far.
 city_categories  The pairs of city and category bought so far.
 city_ranking     The result.
+
+The order lines are read once, into `order_categories`. That table is sorted by order and
+`city_buyers` by customer, so a batch reads only the parts of them that lie near its own keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bidyard.functions.joins import stack
+from bidyard.functions.joins import near, stack
 from bidyard.functions.money import total
-from bidyard.operators.sales import CITY
+from bidyard.operators.sales import CITY, categorized_lines
 from bidyard.operators.sites import running_demand
 from bidyard.operators.sites.analysis import SiteAnalysis
 from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
@@ -45,11 +48,18 @@ class CityRanking(StreamJob):
 
     def release(self, batch: DataFrame) -> Release:
         arrived, stored = SiteAnalysis(self.tables.replace(order_headers=batch), self.criteria), self.store.get
+        if "order_categories" not in self.store:
+            bought = categorized_lines(self.tables).select("order_id", "category_name").distinct()
+            self.store.publish({"order_categories": bought.orderBy("order_id")})
+        lines, buyers = stored("order_categories").where(near(batch, "order_id")), stored("city_buyers")
+        if buyers is not None:
+            buyers = buyers.where(near(batch, "customer_id"))
         revenue = stack(stored("store_revenue"), arrived.store_revenue)
+        purchases = lines.join(arrived.orders_anywhere, "order_id").select(*CITY, "category_name")
         revenue, categories, marked = materialize_all(
             revenue.groupBy("store_id").agg(total("revenue").alias("revenue")),
-            stack(stored("city_categories"), arrived.purchases.select(*CITY, "category_name")).distinct(),
-            running_demand.mark_new_customers(arrived.orders, stored("city_buyers")),
+            stack(stored("city_categories"), purchases).distinct(),
+            running_demand.mark_new_customers(arrived.orders, buyers),
         )
         totals = running_demand.add_demand(stored("city_totals"), marked, self.last_batch + 1)
         return Release(
@@ -59,7 +69,7 @@ class CityRanking(StreamJob):
                 "city_categories": categories,
                 "city_ranking": self._rank(revenue, totals, categories),
             },
-            append={"city_buyers": running_demand.new_customers(marked)},
+            append={"city_buyers": running_demand.new_customers(marked).orderBy("customer_id")},
         )
 
     def _rank(self, revenue: DataFrame, totals: DataFrame, categories: DataFrame) -> DataFrame:

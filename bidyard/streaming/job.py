@@ -6,19 +6,17 @@ import logging
 from abc import ABC, abstractmethod
 from datetime import datetime
 from typing import ClassVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidyard.errors import JobError
 from bidyard.filesystem import Location
-from bidyard.functions.clock import moment, seconds_between
 from bidyard.scratch import materialize, scratch_scope
 from bidyard.session import is_local, preferring
 from bidyard.sources.schemas import SCHEMAS
 from bidyard.sources.store import Release, TableStore
+from bidyard.streaming.backfill import Backfill
 
 STREAM_SETTINGS = {
     # State grows with the traffic, so it is kept off the heap and only its changes are uploaded.
@@ -99,30 +97,23 @@ class StreamJob(ABC):
             # Even a repeated batch has to be computed, because that is what updates Spark's state.
             landed = materialize(batch, self.store.spark)
             if batch_id > self.last_batch and (batch_id == 0 or not landed.isEmpty()):
-                replace, append, marks = self.release(landed)
+                release = self.release(landed)
                 progress = {"stream_job": type(self).__name__, "stream_batch": batch_id}
-                self.store.publish(replace, append, {**marks, **progress})
+                self.store.publish(*release._replace(marks={**release.marks, **progress}))
 
-    def backfill(self, archive: DataFrame, deliveries: int) -> None:
-        """Stream an archived table through the job, in arrival order, cut into equal spans of time.
+    def backfill(self, archive: DataFrame, deliveries: int, delivery_rows: int, last: bool) -> None:
+        """Stream those rows of an archived table that earlier runs have not, in the order of arrival.
 
-        The job is restarted for each delivery. A backfill that is run again carries on where it stopped.
+        They come in at least `deliveries` parts of about `delivery_rows` at most, and the job is restarted
+        for each. `last` says that nothing will follow them.
         """
-        arrival = F.col(self.arrival_column)
-        first, self.last_arrival = archive.agg(F.min(arrival), F.max(arrival)).first()
-        elapsed, span = (seconds_between(moment(first), end) for end in (arrival, moment(self.last_arrival)))
-        folder = Location(self.store.spark, f"{self.store.root}/_backfill")
-        inbox, staged = folder / "inbox", folder / uuid4().hex
-        numbered = archive.withColumn("delivery", F.floor(elapsed * deliveries / (span + 1)))
-        numbered.write.parquet(staged.path, partitionBy="delivery")
-        for number in range(deliveries):
-            delivery, delivered = staged / f"delivery={number}", inbox / str(number)
-            if not delivery.exists():
-                archive.limit(0).write.parquet(delivery.path)
-            if not delivered.exists():
-                delivery.move_to(delivered)
-            self.run(inbox.path)
-        staged.remove()
+        backfill = Backfill(Location(self.store.spark, f"{self.store.root}/_backfill"), archive, self.arrival_column)
+        self.last_arrival = backfill.last_arrival if last else None
+        if backfill.inbox.exists():
+            # An earlier run may have stopped between delivering a part and processing it.
+            self.run(backfill.inbox.path)
+        for _ in backfill.deliver(deliveries, delivery_rows):
+            self.run(backfill.inbox.path)
 
 
 def _settings_for(spark: SparkSession) -> dict[str, str]:

@@ -4,6 +4,9 @@ Calls wait in a stored table until they lie behind the horizon, and are then jud
 by the same replay that serves the batch jobs. Spark's keyed state is not used: a sweep has no key
 yet concerns every product, and a hot product's calls would all have to meet in one task.
 
+A batch replays only the products that it has a call for or whose auction it sweeps, and writes only
+their auctions. Customers, products and settings are read anew for every batch.
+
 The store holds:
 
 board          The active auctions, with the number of bids from the stream and the last of them.
@@ -15,20 +18,20 @@ waiting_calls  The calls that are not behind the horizon yet.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.clock import moment
-from bidyard.functions.joins import stack, without
+from bidyard.functions.joins import flag_known, stack, without
 from bidyard.operators.auctions import terms
-from bidyard.operators.auctions.replay import Replay, replay
+from bidyard.operators.auctions.replay import CALL_COLUMNS, Replay, replay
 from bidyard.operators.auctions.rules import is_accepted, is_active
-from bidyard.operators.auctions.sweeps import SweepSchedule
-from bidyard.scratch import scratch_scope
+from bidyard.operators.auctions.sweeps import LoggedSweeps, Sweeps, SweepSchedule, overdue_after
+from bidyard.scratch import materialize, scratch_scope
 from bidyard.sources.schemas import AUCTIONS
-from bidyard.sources.store import Release, TableStore
+from bidyard.sources.store import REMOVED, Release, TableStore
 from bidyard.sources.tables import Tables
 from bidyard.streaming.arrival import MAX_DELAY, advance, is_late, stored_horizon
 from bidyard.streaming.job import StreamJob
@@ -61,43 +64,83 @@ class LiveAuctions(StreamJob):
             reported = self.store.read("outcomes").where(F.col("called_at") >= moment(oldest_repeat))
             late = without(late, reported, "call_id")
         waiting = stack(self.store.get("waiting_calls"), calls.where(~missed))
-        is_last = last_logged is not None and last_logged == self.last_arrival
-        return self._judge(waiting, late, datetime.max if is_last else advance(horizon, last_logged))
+        horizon = advance(horizon, last_logged)
+        if last_logged is not None and last_logged == self.last_arrival:
+            horizon = self._past_all(waiting, horizon)
+        return self._judge(waiting, late, horizon)
 
     def finish(self) -> None:
-        """End the stream: judge the calls that still wait, and run what is left of the schedule."""
-        if "waiting_calls" in self.store and stored_horizon(self.store) < datetime.max:
+        """Judge the calls that still wait, and run what is left of the schedule.
+
+        Should calls arrive after all, only those that were made before something already judged are late.
+        """
+        if "waiting_calls" not in self.store:
+            return
+        waiting, before = self.store.read("waiting_calls"), stored_horizon(self.store)
+        if (horizon := self._past_all(waiting, before)) > before:
             with scratch_scope():
-                waiting = self.store.read("waiting_calls")
-                self.store.publish(*self._judge(waiting, waiting.limit(0), datetime.max))
+                self.store.publish(*self._judge(waiting, waiting.limit(0), horizon))
+
+    def lookups(self) -> Tables:
+        """The customers, products and settings by which to judge the next calls."""
+        return self.tables.reopened()
+
+    def extend(self, release: Release, judged: Replay) -> Release:
+        """The place for a job to add tables of its own to a release."""
+        return release
+
+    def _past_all(self, waiting: DataFrame, horizon: datetime) -> datetime:
+        """The earliest horizon, from `horizon` on, that leaves no call waiting and no sweep to come."""
+        last_call = waiting.agg(F.max("called_at")).first()[0]
+        ends = [horizon, last_call and last_call + timedelta.resolution, self.schedule and self.schedule.end]
+        return max(filter(None, ends))
 
     def _judge(self, waiting: DataFrame, late: DataFrame, horizon: datetime) -> Release:
         is_due = F.col("called_at") < moment(horizon)
-        auctions = self.store.get("board", self.tables.auctions).select(AUCTIONS.names)
-        sweeps = self.schedule and self.schedule.between(stored_horizon(self.store), horizon)
-        due = self.tables.replace(auction_calls=waiting.where(is_due), auctions=auctions)
-        judged = replay(due, sweeps).materialized()
-
-        lives = self._with_earlier_bidding(judged)
+        due = waiting.where(is_due)
+        sweeps = self.schedule.between(stored_horizon(self.store), horizon) if self.schedule else LoggedSweeps(due)
+        board = self.store.read("board") if "board" in self.store else _first_board(self.tables.auctions)
+        reached = materialize(_reached(board, due, sweeps))
+        tables = self.lookups().replace(auction_calls=due, auctions=reached.select(AUCTIONS.names))
+        judged = replay(tables, sweeps).materialized()
+
+        lives = _with_earlier_bidding(judged, reached)
+        changed = lives.drop("closed_at").withColumn(REMOVED, ~is_active())
+        if "board" not in self.store:
+            changed = stack(changed, without(board, reached, "auction_id"))
         outcomes = stack(
             judged.outcomes.withColumn("outcome", F.when(is_accepted(), "accepted").otherwise("refused")),
-            late.select("call_id", "called_at", "op", F.lit("late").alias("outcome")),
+            late.select(*CALL_COLUMNS, F.lit("late").alias("outcome")),
         )
-        return Release(
-            replace={"board": lives.where(is_active()).drop("closed_at"), "waiting_calls": waiting.where(~is_due)},
+        release = Release(
+            replace={"waiting_calls": waiting.where(~is_due)},
             append={"outcomes": outcomes, "late_calls": late, "closings": lives.where(~is_active())},
             marks={"horizon": str(horizon)},
+            update={"board": changed},
         )
+        return self.extend(release, judged)
 
-    def _with_earlier_bidding(self, judged: Replay) -> DataFrame:
-        """The auctions of this batch, with their bidding counted from the start of the stream."""
-        lives = judged.lives.select(*AUCTIONS.names, *BIDDING_COLUMNS, F.col("closing.called_at").alias("closed_at"))
-        if "board" not in self.store:
-            return lives
-        earlier = self.store.read("board").select("auction_id", F.struct(*BIDDING_COLUMNS).alias("earlier"))
-        carried = {
-            "new_bids": F.col("new_bids") + F.coalesce(F.col("earlier.new_bids"), F.lit(0)),
-            "leader_id": F.coalesce("leader_id", "earlier.leader_id"),
-            "last_bid_call_id": F.coalesce("last_bid_call_id", "earlier.last_bid_call_id"),
-        }
-        return lives.join(earlier, "auction_id", "left").withColumns(carried).drop("earlier")
+
+def _first_board(exported: DataFrame) -> DataFrame:
+    nobody = F.lit(None).cast("long")
+    bidding = {"new_bids": F.lit(0).cast("long"), "leader_id": nobody, "last_bid_call_id": nobody}
+    return exported.where(is_active()).withColumns(bidding)
+
+
+def _reached(board: DataFrame, calls: DataFrame, sweeps: Sweeps) -> DataFrame:
+    """The auctions of the products that `calls` name, and those that one of the `sweeps` closes."""
+    named = flag_known(board, calls.select("product_id").distinct(), "product_id", "named")
+    placed = sweeps.attach_next(named, overdue_after(F.lit(None)))
+    return placed.where(F.col("named") | F.col("swept_at").isNotNull()).select(board.columns)
+
+
+def _with_earlier_bidding(judged: Replay, before: DataFrame) -> DataFrame:
+    """The auctions of this batch, with their bidding counted from the start of the stream."""
+    lives = judged.lives.select(*AUCTIONS.names, *BIDDING_COLUMNS, F.col("closing.called_at").alias("closed_at"))
+    earlier = before.select("auction_id", F.struct(*BIDDING_COLUMNS).alias("earlier"))
+    carried = {
+        "new_bids": F.col("new_bids") + F.coalesce(F.col("earlier.new_bids"), F.lit(0)),
+        "leader_id": F.coalesce("leader_id", "earlier.leader_id"),
+        "last_bid_call_id": F.coalesce("last_bid_call_id", "earlier.last_bid_call_id"),
+    }
+    return lives.join(earlier, "auction_id", "left").withColumns(carried).drop("earlier")

@@ -19,7 +19,7 @@ from bidyard.functions.joins import stack
 from bidyard.operators.auctions import terms
 from bidyard.scratch import materialize
 from bidyard.sources.store import Release
-from bidyard.streaming.arrival import advance, punctual_calls, stored_horizon
+from bidyard.streaming.arrival import advance, is_late, punctual_calls, stored_horizon
 from bidyard.streaming.job import StreamJob
 
 # A longer pause than this starts a new visit.
@@ -33,7 +33,7 @@ class BidderSessions(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         wanted = F.col("op").isin(terms.BID, terms.HISTORY) & F.col("customer_id").isNotNull()
         is_bid = F.col("op") == terms.BID
-        return punctual_calls(stream.where(wanted)).select(
+        pieces = punctual_calls(stream.where(wanted)).select(
             "customer_id",
             F.col("called_at").alias("session_start"),
             F.col("called_at").alias("session_end"),
@@ -42,10 +42,13 @@ class BidderSessions(StreamJob):
             (~is_bid).cast("long").alias("history_calls"),
             "logged_at",
         )
+        # Every other row still tells how far the log has got.
+        return stack(pieces, stream.where(~wanted | is_late()).select("logged_at"))
 
     def release(self, batch: DataFrame) -> Release:
         horizon = advance(stored_horizon(self.store), batch.agg(F.max("logged_at")).first()[0])
-        pieces = materialize(join_pieces(stack(self.store.get("open_sessions"), batch.drop("logged_at"))))
+        arrived = batch.dropna(subset="customer_id").drop("logged_at")
+        pieces = materialize(join_pieces(stack(self.store.get("open_sessions"), arrived)))
         is_over = F.col("session_end") + SESSION_GAP < moment(horizon)
         return Release(
             replace={"open_sessions": pieces.where(~is_over)},
@@ -53,6 +56,12 @@ class BidderSessions(StreamJob):
             marks={"horizon": str(horizon)},
         )
 
+    def finish(self) -> None:
+        """End the visits that are still open."""
+        pieces = self.store.get("open_sessions")
+        if pieces is not None and not pieces.isEmpty():
+            self.store.publish({"open_sessions": pieces.limit(0)}, {"sessions": summarize(pieces)})
+
     def all_sessions(self) -> DataFrame:
         """The finished visits and, as far as they have got, the open ones."""
         return stack(self.store.read("sessions"), summarize(self.store.read("open_sessions")))

@@ -38,6 +38,7 @@ SQL_OF = {
     procedures.expire_auctions: procedures_sql.EXPIRE_AUCTIONS_SQL,
     procedures.settle_bids: procedures_sql.SETTLE_BIDS_SQL,
     auction_reports.audit_integrity: auction_reports_sql.AUDIT_INTEGRITY_SQL,
+    auction_reports.audit_settings: auction_reports_sql.AUDIT_SETTINGS_SQL,
     auction_reports.audit_bid_races: auction_reports_sql.AUDIT_BID_RACES_SQL,
     auction_reports.audit_auction_results: auction_reports_sql.AUDIT_AUCTION_RESULTS_SQL,
     auction_reports.dispatch_list: auction_reports_sql.DISPATCH_LIST_SQL,
@@ -47,6 +48,7 @@ SQL_OF = {
     auction_reports.auction_demand_by_city: auction_reports_sql.AUCTION_DEMAND_BY_CITY_SQL,
     auction_reports.clearance_by_category: auction_reports_sql.CLEARANCE_BY_CATEGORY_SQL,
     auction_reports.relisting_candidates: auction_reports_sql.RELISTING_CANDIDATES_SQL,
+    auction_reports.select_clearance_products: auction_reports_sql.SELECT_CLEARANCE_PRODUCTS_SQL,
     site_selection.recommend_store_sites: site_selection_sql.RECOMMEND_STORE_SITES_SQL,
     site_selection.top_resellers: site_selection_sql.TOP_RESELLERS_SQL,
     site_selection.top_resellers_counted_once: site_selection_sql.TOP_RESELLERS_COUNTED_ONCE_SQL,
@@ -83,6 +85,7 @@ MODELLED_JOBS = [
     call_log.replay_call_outcomes,
     call_log.replay_auctions,
     call_log.replay_bids,
+    call_log.run_clearance_campaign,
     call_log.rejected_calls,
     call_log.bid_history_at_call_time,
     call_log.auction_daily_snapshots,
@@ -91,6 +94,7 @@ MODELLED_JOBS = [
     call_log.hourly_call_outcomes,
     live.stream_call_outcomes,
     live.stream_auction_board,
+    live.stream_bid_ledger,
     live.stream_scheduled_settlement,
 ]
 

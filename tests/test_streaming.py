@@ -12,12 +12,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidyard.errors import JobError
-from bidyard.plans import live, live_sql
+from bidyard.operators.auctions.replay import replay
+from bidyard.plans import live, live_sql, procedures
 from bidyard.plans.live import Feed
 from bidyard.plans.site_selection_sql import RANK_CITIES_SQL
+from bidyard.sources.schemas import AUCTION_CONFIG
 from bidyard.sources.store import TableStore
+from bidyard.sources.tables import Tables
+from bidyard.streaming import live_auctions
+from bidyard.streaming.job import StreamJob
 from tests.support import expected
-from tests.support.model import calls_in_order, is_late
+from tests.support.model import Record, calls_in_order, is_late
 from tests.support.tables import arrow_table, assert_matches_sql, assert_same_rows, query, tuples, write_tables
 
 
@@ -129,3 +134,120 @@ def test_the_city_ranking_is_right_after_every_batch(spark, awkward, inbox, outp
         feed = deliver(inbox, query(awkward, f"FROM order_headers WHERE order_id > {start} AND order_id <= {end}"))
         so_far = f"WITH order_headers AS (FROM main.order_headers WHERE order_id <= {end}) FROM ({RANK_CITIES_SQL})"
         assert_matches_sql(live.stream_city_ranking(spark, awkward, output_dir, feed), awkward, so_far)
+
+
+@pytest.mark.parametrize("processed", [True, False])
+def test_a_stopped_backfill_resumes_with_other_cuts(spark, awkward, output_dir, processed):
+    run = StreamJob.run
+
+    def run_and_stop(*arguments):
+        if processed:
+            run(*arguments)
+        raise RuntimeError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(StreamJob, "run", run_and_stop)
+        live.stream_call_load(spark, awkward, output_dir, Feed(deliveries=5))
+    load = live.stream_call_load(spark, awkward, output_dir, Feed(deliveries=1, delivery_rows=700))
+    assert_matches_sql(load, awkward, live_sql.STREAM_CALL_LOAD_SQL)
+    assert len(list(Path(output_dir, "_backfill/inbox").iterdir())) == 3
+
+
+def test_a_backfill_takes_what_its_archive_has_gained_and_refuses_a_changed_past(spark, tmp_path, output_dir):
+    def counted(*hours: int) -> int:
+        folder = write_tables(tmp_path, auction_calls=[(hour, at(hour), at(hour), "bid") for hour in hours])
+        return sum(row.call_count for row in live.stream_call_load(spark, folder, output_dir).collect())
+
+    assert [counted(), counted(1, 2, 3), counted(1, 2, 3, 4, 5, 6)] == [0, 3, 6]
+    with pytest.raises(JobError, match="archive has changed"):
+        counted(0, 2, 3, 4, 5, 6)
+
+
+@pytest.mark.parametrize("last", [False, True])
+def test_an_inbox_can_follow_an_archive(spark, tmp_path, inbox, output_dir, last):
+    tables = {"products": [(1, None, Decimal(10))], "customer_accounts": [(7,)]}
+    folder = write_tables(tmp_path, auction_calls=[(1, at(0), at(0), "list", 1)], **tables)
+    assert live.stream_call_outcomes(spark, folder, output_dir, Feed(last=last)).count() == last
+    deliver(inbox, [(2, at(0.1), at(0.1), "bid", 1, 7)])
+    outcomes = live.stream_call_outcomes(spark, folder, output_dir, Feed(str(inbox), last=True))
+    assert_same_rows(outcomes.select("call_id", "outcome"), [(1, "accepted"), (2, "accepted")])
+
+
+def test_any_call_ends_a_quiet_visit_and_the_end_of_the_log_ends_all(spark, empty, inbox, output_dir):
+    calls = [(1, at(0), at(0), "bid", 5, 7), (2, at(9.9), at(0), "bid", 5, 8), (3, at(10), at(10), "sweep")]
+    for feed, customers in [(deliver(inbox, calls), [(7,)]), (Feed(str(inbox), last=True), [(7,), (8,)])]:
+        assert live.stream_bidder_sessions(spark, empty, output_dir, feed).count() == 2
+        assert_same_rows(TableStore(spark, output_dir).read("sessions").select("customer_id"), customers)
+
+
+def test_a_batch_folds_and_writes_only_the_auctions_that_it_reaches(spark, tmp_path, inbox, output_dir, monkeypatch):
+    auctions = [(key, key, Decimal(1), None, at(0), at(key), "Active", Decimal(9)) for key in range(1, 101)]
+    folder = write_tables(tmp_path, auctions=auctions, customer_accounts=[(7,)])
+    live.stream_auction_board(spark, folder, output_dir, deliver(inbox, []))
+    folded = []
+    monkeypatch.setattr(
+        live_auctions, "replay", lambda *given: folded.append(tuples(given[0].auctions)) or replay(*given)
+    )
+    calls = [(201, at(2), at(2), "bid", 50, 7), (202, at(2), at(2), "sweep"), (203, at(4), at(4), "history")]
+    board = live.stream_auction_board(spark, folder, output_dir, deliver(inbox, calls))
+    assert board.count() == 99 and tuples(board.dropna().select("auction_id", "leader_id")) == [(50, 7)]
+    written = pq.read_table(TableStore(spark, output_dir).folders("board")[-1])["auction_id"].to_pylist()
+    assert sorted(written) == sorted(row[0] for row in folded[0]) == [1, 50]
+
+
+def test_one_more_order_does_not_read_the_order_lines_again(spark, awkward, inbox, output_dir, plans):
+    for condition in ("order_id > 1", "order_id = 1"):
+        plans.clear()
+        feed = deliver(inbox, query(awkward, f"FROM order_headers WHERE {condition}"))
+        assert_matches_sql(live.stream_city_ranking(spark, awkward, output_dir, feed), awkward, RANK_CITIES_SQL)
+    assert "order_details" not in "".join(plans) and "LessThanOrEqual(order_id,1)" in "".join(plans)
+
+
+def test_the_live_tables_answer_history_requests_despite_a_crash(spark, awkward, inbox, output_dir):
+    ledger = run_with_a_crash(spark, live.stream_bid_ledger, awkward, inbox, output_dir)
+    assert_same_rows(ledger, expected.stream_bid_ledger(awkward))
+    asked = {"customer_id": 100, "start_time": at(0), "end_time": at(999)}
+    house = expected.replayed(awkward, expected.punctual(awkward))
+    answer = house.history(Record(call_id=0, active_only=False, **asked))
+    found = procedures.customer_bid_history(spark, [output_dir, awkward], include_closed=True, **asked)
+    assert tuples(found) == [row[3:] for row in answer]
+
+
+def test_a_running_stream_sees_a_customer_and_a_setting_added_between_batches(spark, tmp_path, inbox, output_dir):
+    folder = write_tables(tmp_path / "tables", products=[(1, None, Decimal(10))])
+    job = live_auctions.LiveAuctions(TableStore(spark, output_dir), Tables(spark, folder))
+    deliver(inbox, [(1, at(0), at(0), "list", 1), (2, at(0), at(0), "bid", 1, 7), (3, at(2), at(2), "bid", 1, 7)])
+    running = job.start(job.read(str(inbox)), "1 second")
+    try:
+        running.processAllAvailable()
+        added = {"customer_accounts": [(7,)], "auction_config": [(at(1), *[Decimal(2)] * 4)]}
+        for name, rows in added.items():
+            pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table("auction_calls", [(4, at(4), at(4), "history")]), tmp_path / "draft")
+        (tmp_path / "draft").rename(inbox / "next.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    outcomes = job.store.read("outcomes").select("call_id", "customer_id", "error_code", "price")
+    assert_same_rows(outcomes, [(1, None, None, Decimal(5)), (2, 7, 50011, None), (3, 7, None, Decimal(7))])
+
+
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_a_call_is_judged_by_the_lookups_of_its_own_moment(spark, tmp_path, deliveries):
+    product = {"product_id": 1, "list_price": Decimal(10)}
+    settings = dict(zip(AUCTION_CONFIG.names, (at(5), *[Decimal(2)] * 4)))
+    log = [
+        (1, at(0), at(0), "list", 1),
+        (2, at(2.5), at(3.5), "bid", 1, 7),
+        {"logged_at": at(3), "customer": {"customer_id": 7}},
+        (3, at(3), at(3), "bid", 1, 7),
+        *[{"logged_at": at(4), "product": {**product, "sell_end_date": at(4)}}] * 2,
+        {"logged_at": at(5), "settings": settings},
+        (4, at(5), at(5), "bid", 1, 7),
+        (5, at(8), at(8), "cancel", 1),
+        (6, at(9), at(9), "list", 1),
+    ]
+    folder = write_tables(tmp_path, calls_and_changes=log, products=[product])
+    outcomes = live.stream_with_changing_lookups(spark, folder, feed=Feed(last=True, deliveries=deliveries))
+    verdicts = [(None, 5), (50011, None), (None, Decimal("5.05")), (None, Decimal("7.05")), (None, None), (50003, None)]
+    assert tuples(outcomes.orderBy("call_id").select("error_code", "price")) == verdicts
