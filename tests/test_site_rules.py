@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bidyard.operators.sites.analysis import SiteAnalysis
 from bidyard.operators.sites.criteria import SiteCriteria
 from bidyard.operators.sites.scoring import DEFAULT_WEIGHTS
-from bidyard.plans import site_selection
+from bidyard.plans import market_reports, site_selection
 from bidyard.plans.site_selection_sql import ELIGIBLE_CITIES_SQL
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Tables
@@ -153,3 +153,65 @@ def test_every_candidate_is_ranked_by_its_weighted_score(spark, awkward, small_s
         scores = {name: row[f"{name}_score"] for name in DEFAULT_WEIGHTS}
         assert all(0 <= score <= 1 for score in scores.values())
         assert row.total_score == pytest.approx(sum(DEFAULT_WEIGHTS[name] * scores[name] for name in scores), abs=1e-6)
+
+
+ALPHA, BETA, GAMMA, THIN, NO_ZIP = ((city, "South") for city in ("Alpha", "Beta", "Gamma", "Thin", "NoZip"))
+NORTH_ALPHA = ("Alpha", "North")
+
+AROUND_THE_CHOICE = {
+    site_selection.exclusion_costs: [("Delta", "North", 1, 1, 100, 600, 0), (*NORTH_ALPHA, 1, 1, 100, 600, 2000)],
+    site_selection.city_screening: [
+        (*THIN, 3000, "too_few_categories", 2300),
+        (*NORTH_ALPHA, 2000, "reseller_city", 1300),
+        (*ALPHA, 900, "pick_1", 200),
+        (*BETA, 800, "too_close", 100),
+        (*NO_ZIP, 750, "no_prefix", 50),
+        (*GAMMA, 700, "pick_2", 0),
+    ],
+    site_selection.site_choice_by_year: [
+        (2012, 1, *GAMMA, 700, 0),
+        (2013, 1, *NORTH_ALPHA, 2000, 0),
+        (2013, 2, *ALPHA, 900, 0),
+        (2014, 1, *ALPHA, 900, None),
+        (2014, 2, *GAMMA, 700, None),
+    ],
+    site_selection.metro_areas: [
+        (*THIN, 960, *THIN, 3000),
+        (*NORTH_ALPHA, 981, *NORTH_ALPHA, 2000),
+        (*ALPHA, 900, *ALPHA, 1700),
+        (*BETA, 920, *ALPHA, 1700),
+        (*NO_ZIP, None, *NO_ZIP, 750),
+        (*GAMMA, 921, *GAMMA, 700),
+    ],
+    site_selection.metro_catchment: [
+        (*ALPHA, 900, 2, 1700, 3, 0),
+        (*BETA, 920, 3, 2400, 4, 0),
+        (*GAMMA, 921, 2, 1500, 2, 0),
+    ],
+}
+
+
+@pytest.mark.parametrize("job", AROUND_THE_CHOICE)
+def test_reports_around_the_choice(spark, sales, job):
+    assert_same_rows(job(spark, sales, ONE_RESELLER), AROUND_THE_CHOICE[job])
+
+
+def test_a_city_that_was_passed_over_blocks_no_later_pick(spark, sales):
+    criteria = SiteCriteria(reseller_count=1, min_categories=2, site_count=9)
+    picks = site_selection.pick_spaced_sites(spark, sales, criteria)
+    assert_same_rows(picks, [(1, *THIN, 960, 3000), (2, *ALPHA, 900, 900), (3, *GAMMA, 921, 700)])
+
+
+def test_cross_selling_needs_the_same_customer(spark, sales):
+    rows = market_reports.city_cross_selling(spark, sales).where("state_name = 'South' AND city < 'C'")
+    assert_same_rows(rows, [(*ALPHA, 1, 0, 1, 0, 0.0), (*BETA, 1, 1, 1, 1, 1.0)])
+
+
+def test_channels_show_every_category_even_without_sales(spark, sales):
+    rows = tuples(market_reports.channel_category_sales(spark, sales))
+    assert len(rows) == 10 and set(rows) >= {
+        ("reseller", "Bikes", 3, 3, 3, 5900),
+        ("reseller", "Components", 0, 0, 0, 0),
+        ("individual", "Components", 1, 1, 1, 90),
+        ("individual", "Uncategorized", 2, 2, 1, 15),
+    }
