@@ -11,7 +11,7 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +53,11 @@ JOB_MODULES = (
 PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -66,14 +66,15 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="bidyard", description="Auction processing and retail site selection on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> ArgumentParser:
+    parser = ArgumentParser(prog="bidyard", description="Runs one of the following jobs on Spark.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, formatter_class=RawDescriptionHelpFormatter
         )
+        command.set_defaults(job=job)
         parameters, kinds = _parameters(job), get_type_hints(job)
         for parameter, default in parameters.items():
             _add_option(command, parameter, kinds[parameter], default)
@@ -84,8 +85,8 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    options = build_parser(modules).parse_args(arguments)
     try:
         result = _run(build_session(options.master), options)
     except JobError as error:
@@ -97,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
-    job = jobs()[options.name]
+    job = options.job
     values = {name: _value(options, name, default) for name, default in _parameters(job).items()}
     result = job(spark, **values)
     if "output_dir" in values or not options.output_dir:
