@@ -88,7 +88,7 @@ def train_span_classifier(documents: DataFrame) -> SpanClassifier:
     model = model._replace(shares=model.shares.clip(*SHARE_RANGE))
     prior = np.concatenate([log_odds(model.accuracies), np.zeros(len(shapes)), log_odds(model.shares)])
     features = np.hstack([evidence, np.eye(len(KINDS))[kinds]])
-    weights = _logistic_regression(features, model.posterior(votes, kinds), counts, prior).tolist()
+    weights = _fit_logistic(features, model.posterior(votes, kinds), counts, prior).tolist()
     return SpanClassifier(
         reliabilities=dict(zip(labelers, model.accuracies.tolist())),
         weights=weights[: -len(KINDS)],
@@ -114,7 +114,7 @@ def _evidence(kind: str, span: Column) -> Column:
     return F.array(*labeler_votes(kind, span).values(), *shapes)
 
 
-def _logistic_regression(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def _fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Newton's method for soft `targets`, with a ridge penalty on the distance from `prior`."""
     weights = prior
     for _ in range(NEWTON_STEPS):

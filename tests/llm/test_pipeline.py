@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import ODD_DOCUMENTS, frame_of, prose, table_of, words_in
+from bidyard.cli import main
+from bidyard.llm import queries
+from bidyard.sources.store import TableStore
+from tests.llm.support import ODD_DOCUMENTS, documents_in, frame_of, prose, table_of, words_in
 
 FOOTER = "Subscribe to the newsletter for more of the same."
 ITEM = prose(99, 25)
@@ -51,3 +54,9 @@ def test_a_stage_takes_odd_rows(spark, folder, number, kept):
 def test_no_documents_give_no_pieces(spark, folder):
     pq.write_table(table_of([]), f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, sample, output_dir, monkeypatch):
+    monkeypatch.setattr("bidyard.cli.build_session", lambda master: spark)
+    assert main(["quality_verdicts", "--data-dir", sample, "--output-dir", output_dir, "--show", "0"], [queries]) == 0
+    assert TableStore(spark, output_dir).read("quality_verdicts").count() == len(documents_in(sample))
