@@ -10,28 +10,27 @@ from pyspark.sql import functions as F
 from bidyard.functions.ordered import max_before, min_after, ordered_groups
 from bidyard.scratch import materialize
 
-MAX_INLINE_ENTRIES = 64
+# Enough for half a year of hourly sweeps.
+MAX_INLINE_ENTRIES = 4095
 
 
 class Timeline:
     """Entries of times and numbers, ordered by `order` columns that are never null and never tie.
 
-    A short timeline is written into the plan as literals, so a lookup costs neither a join nor
-    a shuffle. One with more than `MAX_INLINE_ENTRIES` is sorted in among the rows instead.
+    A timeline travels with the plan as sorted arrays, so a lookup is a binary search and costs neither
+    a join nor a shuffle. One with more than `MAX_INLINE_ENTRIES` is sorted in among the rows instead.
     """
 
     def __init__(self, entries: DataFrame, order: Sequence[str]):
         self._entries = entries
         self._order = list(order)
         self._types = dict(entries.dtypes)
-        literals = [
-            f"format_string('CAST(%s AS {kind})', quote(string({name}))) AS {name}" for name, kind in entries.dtypes
-        ]
-        self._head = entries.orderBy(*order).limit(MAX_INLINE_ENTRIES + 1).selectExpr(*literals).collect()
+        as_text = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in entries.columns]
+        self._head = entries.orderBy(*order).limit(MAX_INLINE_ENTRIES + 1).select(*as_text).collect()
 
     def first(self, column: str) -> Column:
         """A column of the first entry; null if the timeline is empty."""
-        return F.expr(self._head[0][column] if self._head else f"CAST(NULL AS {self._types[column]})")
+        return F.expr(self._value(column, "0"))
 
     def attach_latest(self, rows: DataFrame, *at: Column) -> DataFrame:
         """Add the columns of the last entry at or before `at`; nulls if there is none."""
@@ -47,16 +46,21 @@ class Timeline:
         return look_up(rows, position, looks_ahead)
 
     def _inline(self, rows: DataFrame, position: Column, looks_ahead: bool) -> DataFrame:
-        # One SQL text per column is far cheaper to build than a Column object per entry.
-        positions = [", ".join(f"'{name}', {entry[name]}" for name in self._order) for entry in self._head]
-        branches = "".join(f"WHEN _at < named_struct({at}) THEN {index} " for index, at in enumerate(positions))
-        next_index = F.expr(f"CASE {branches} WHEN true THEN {len(positions)} END")
-        indexed = rows.withColumn("_at", position).withColumn("_index", next_index if looks_ahead else next_index - 1)
-        found = [
-            f"get(CAST(array({', '.join(entry[name] for entry in self._head)}) AS ARRAY<{kind}>), _index) AS {name}"
-            for name, kind in self._types.items()
-        ]
-        return indexed.selectExpr("* EXCEPT (_at, _index)", *found)
+        # Each step works out one more bit of the number of entries up to `_at`.
+        steps, passed = {}, "0"
+        for bit in reversed(range(len(self._head).bit_length())):
+            further = f"{passed} + {1 << bit}"
+            entry = ", ".join(f"'{name}', {self._value(name, f'{further} - 1')}" for name in self._order)
+            is_passed = f"{further} <= {len(self._head)} AND named_struct({entry}) <= _at"
+            steps[f"_passed{bit}"], passed = f"if({is_passed}, {further}, {passed})", f"_passed{bit}"
+        found = {name: self._value(name, passed if looks_ahead else f"{passed} - 1") for name in self._types}
+        columns = [f"{value} AS {name}" for name, value in (steps | found).items()]
+        return rows.withColumn("_at", position).selectExpr("*", *columns).drop("_at", *steps)
+
+    def _value(self, name: str, index: str) -> str:
+        """SQL for a column of one entry. Spark folds the text into an array, which is far cheaper than parsing one."""
+        values = ",".join(entry[name] for entry in self._head)
+        return f"get(try_cast(split('{values}', ',') AS ARRAY<{self._types[name]}>), {index})"
 
     def _sort_in(self, rows: DataFrame, position: Column, looks_ahead: bool) -> DataFrame:
         others = [name for name in self._types if name not in self._order]

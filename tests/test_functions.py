@@ -49,8 +49,9 @@ def test_only_hot_groups_are_sliced_and_no_slice_is_large(spark, small_slices):
     assert max(size for _, size in tuples(groups.whole.groupBy("key").count())) <= 25
 
 
-@pytest.mark.parametrize("length", [0, 3, MAX_INLINE_ENTRIES, MAX_INLINE_ENTRIES + 1])
-def test_timeline_finds_the_latest_and_the_next_entry(spark, small_slices, length):
+@pytest.mark.parametrize("length, limit", [(0, 64), (3, 64), (64, 64), (65, 64), (MAX_INLINE_ENTRIES,) * 2])
+def test_timeline_finds_the_latest_and_the_next_entry(spark, small_slices, monkeypatch, length, limit):
+    monkeypatch.setattr("bidyard.functions.timeline.MAX_INLINE_ENTRIES", limit)
     entries = [(None if number == 1 else -number, 3 * number) for number in range(length)]
     timeline = Timeline(spark.createDataFrame(entries, "note int, since long"), ["since"])
     times, nothing = range(-2, 3 * length + 2), (None, None)
