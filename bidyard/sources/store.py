@@ -32,6 +32,10 @@ REMOVED = "_removed"
 # This many patches are merged into one, or into their table if they have outgrown it.
 MAX_PATCHES = 16
 
+# This many appended folders are merged into one, and so are this many merged ones, and so on. A table's
+# folders, and with them every manifest and every read, thus grow only with the logarithm of its appends.
+APPENDS_PER_MERGE = 64
+
 
 class Release(NamedTuple):
     """The first arguments of `TableStore.publish`, for code that prepares a release for another to publish."""
@@ -76,7 +80,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         schema = self.schema(name)
-        rows = self._scan(name, "releases", schema).select(schema.names)
+        rows = self._scan(name, self._folders_of(name, "releases"), schema).select(schema.names)
         return _patched(rows, self._patches(name)) if self._folders_of(name, "patches") else rows
 
     def get(self, name: str, fallback: DataFrame | None = None) -> DataFrame | None:
@@ -118,8 +122,7 @@ class TableStore:
             layout = partition_by.get(name) or tables.get(name, {}).get("layout")
             entry = {"schema": rows.schema.jsonValue(), "layout": layout, "releases": []}
             if name in append and name in self:
-                entry = tables[name]
-                _check_columns(name, StructType.fromJson(entry["schema"]), rows.schema)
+                changes[name], entry = self._plan_append(name, rows)
             tables[name] = {**entry, "releases": [*entry["releases"], release]}
         changes |= patches
 
@@ -139,6 +142,19 @@ class TableStore:
             raise ConcurrentWriteError(f"{self.root} changed meanwhile; run the job again.") from error
         self._manifest = manifest
 
+    def _plan_append(self, name: str, rows: DataFrame) -> tuple[DataFrame, dict]:
+        """The rows to write, which may take in the newest folders, and the table's entry without those folders."""
+        schema, entry = self.schema(name), self._manifest["tables"][name]
+        _check_columns(name, schema, rows.schema)
+        appends, merged = entry.get("appends", 0) + 1, 0
+        count = appends
+        while count % APPENDS_PER_MERGE == 0:
+            count, merged = count // APPENDS_PER_MERGE, merged + APPENDS_PER_MERGE - 1
+        kept = len(entry["releases"]) - merged
+        if merged:
+            rows = stack(self._scan(name, self._folders_of(name, "releases")[kept:], schema).select(schema.names), rows)
+        return rows, {**entry, "appends": appends, "releases": entry["releases"][:kept]}
+
     def _plan_update(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
         """The patch to write and the patches to keep beneath it, or None if the table is to be written anew."""
         columns = self.schema(name).names if name in self else rows.drop(REMOVED).columns
@@ -159,11 +175,11 @@ class TableStore:
         """The newest row of each key in a table's patches."""
         schema = self.schema(name).add(REMOVED, "boolean")
         newest = F.max_by(F.struct(schema.names), F.regexp_extract("release", "^v([0-9]+)", 1).cast("long"))
-        return self._scan(name, "patches", schema).groupBy(schema.names[0]).agg(newest.alias("row")).select("row.*")
+        rows = self._scan(name, self._folders_of(name, "patches"), schema)
+        return rows.groupBy(schema.names[0]).agg(newest.alias("row")).select("row.*")
 
-    def _scan(self, name: str, kind: str, schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*self._folders_of(name, kind))
+    def _scan(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*folders)
 
     def _folders_of(self, name: str, kind: str) -> list[str]:
         return [self._folder(name, release) for release in self._manifest["tables"][name].get(kind, [])]

@@ -87,3 +87,13 @@ def test_patches_are_laid_over_their_table_and_do_not_pile_up(spark, output_dir,
         assert_same_rows(store.read("table"), [row for row in rows.items() if row[1] is not None])
         folders.append(len(store.folders("table")))
     assert folders[:6] == [1, 2, 3, 2, 3, 1] and max(folders) == 3
+
+
+def test_appended_folders_do_not_pile_up(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("bidyard.sources.store.APPENDS_PER_MERGE", 3)
+    store, folders = TableStore(spark, output_dir), []
+    for number in range(11):
+        store.publish(append={"table": spark.range(number, number + 1)})
+        folders.append(len(store.folders("table")))
+    assert folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert_same_rows(store.read("table"), spark.range(11))
