@@ -100,9 +100,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and offending spans, by a tagger that has not seen the `held_out` labels."""
+    """Each document's toxicity and offending spans, by a tagger that has not seen the `held_out` labels.
+
+    A row without a `doc_id` can have no label and is not held out.
+    """
     documents = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
     tagger = toxicity.train_tagger(documents, read_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(documents, tagger).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
