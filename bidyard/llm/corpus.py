@@ -15,6 +15,10 @@ from bidyard.session import prepare
 ROW_KEY = ["doc_id", "text_hash"]
 ROW_KEY_SCHEMA = "doc_id long, text_hash long"
 
+# Spark keeps a finished shuffle until some later garbage collection. For a write that shuffles the
+# whole corpus, this frees the executors' disks at once.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")

@@ -12,7 +12,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidyard.llm.corpus import RELEASE_SHUFFLES
 from bidyard.scratch import materialize
+from bidyard.session import preferring
 
 LINE_END = "\r\n"
 BLANK_LINE = 2 * LINE_END
@@ -44,7 +46,8 @@ def page_records(
     rows = rows.join(materialize(originals.drop("copies")), "digest", "left")
 
     revisits = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http = _header("HTTP/1.1 200 OK", content)
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     fields = {
@@ -70,7 +73,8 @@ def write_archive(records: DataFrame, folder: str) -> None:
     """
     parts = _split(records.select("record"))
     payloads = parts.where("has_payload").select("address", "payload").dropDuplicates(["address"])
-    payloads.write.parquet(f"{folder}/payloads", compression="zstd")
+    with preferring(records.sparkSession, RELEASE_SHUFFLES):
+        payloads.write.parquet(f"{folder}/payloads", compression="zstd")
     parts.drop("payload").write.parquet(f"{folder}/headers", compression="zstd")
 
 
