@@ -30,11 +30,11 @@ MAX_SHARDS = 200_000
 # A task forgets the ids of the words it has seen when there are more than this.
 MAX_CACHED_WORDS = 500_000
 
-# Words per call of the tokenizer.
-WORDS_AT_ONCE = 500
+# The letters of ASCII, Latin-1 and Latin Extended-A that stay letters in lower case. None combines with another.
+LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
 
 # Letters, and then perhaps punctuation.
-PLAIN_WORD = r"^\pL+[.,;:!?]*$"
+PLAIN_WORD = f"^[{LATIN_LETTERS}]+[.,;:!?#$%&*]*$"
 
 # A tokenizer that encodes this text word by word just as it does in one go ignores case and white space.
 PROBE = " The QUICK fox, isn't it?!  Ünïcode é 3.14\n\nA.B.\tend; 日本語. (x)  "
@@ -73,48 +73,61 @@ class Document(NamedTuple):
 class Encoder:
     """Turns texts into the bytes of their ids, without the end id.
 
-    Most of a tokenizer's time goes into words it has seen before. If it ignores case and white
-    space, each distinct word is therefore encoded only once. Other tokenizers get the whole texts.
+    Most of a tokenizer's time goes into words it has seen before, and into normalising and splitting
+    them. If it ignores case and white space, each distinct word is therefore encoded only once, and
+    one of Latin letters goes straight to the tokenizer's model. Other tokenizers get the whole texts.
     """
 
     def __init__(self, encoding: Encoding, id_type: np.dtype):
         self._id_type = id_type
         self._cache: dict[str, bytes] = {}
         self._tokenizer = encoding.tokenizer()
-        expected = self._encode_whole(pa.array([PROBE]))
-        # No word holds a line feed, so as a token of its own it can separate the words of one call.
-        self._tokenizer.add_special_tokens(["\n"])
-        self.by_word = self._encode_by_word(pa.array([PROBE])) == expected
-        if not self.by_word:
-            self._tokenizer = encoding.tokenizer()
+        self._model = self._tokenizer.model
+        self._spellings = dict(self._spell(LATIN_LETTERS))
+        self._letters = frozenset(map(chr, self._spellings))
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([f"{PROBE} {''.join(sorted(self._letters))} {added} {added.swapcase()}"])
+        self.by_word = self._encode_by_word(probe) == self._encode_whole(probe)
 
     def encode(self, batch: pa.Array) -> pa.Array:
         return self._encode_by_word(batch) if self.by_word else self._encode_whole(batch)
 
     def _encode_whole(self, batch: pa.Array) -> pa.Array:
-        return pa.array([np.array(self._ids(text), self._id_type).tobytes() for text in batch.to_pylist()], pa.binary())
+        return pa.array(map(self._encode_text, batch.to_pylist()), pa.binary())
 
     def _encode_by_word(self, batch: pa.Array) -> pa.Array:
-        words = split_words(batch)
-        # "Word", "word" and "word," then share one entry of the cache.
-        folded = pc.replace_substring_regex(pc.ascii_lower(words.vocabulary), "[.,;:!?]+$", r" \0")
-        parts = split_words(pc.if_else(pc.match_substring_regex(words.vocabulary, PLAIN_WORD), folded, words.vocabulary))
-        return words.concatenate(parts.concatenate(self._look_up(parts.vocabulary.to_pylist())))
-
-    def _look_up(self, words: list[str]) -> pa.Array:
         if len(self._cache) > MAX_CACHED_WORDS:
             self._cache.clear()
-        unseen = [word for word in words if word not in self._cache]
-        for first in range(0, len(unseen), WORDS_AT_ONCE):
-            some = unseen[first : first + WORDS_AT_ONCE]
-            ids = np.array(self._ids("\n".join(some) + "\n"))
-            size, packed = self._id_type.itemsize, ids.astype(self._id_type).tobytes()
-            ends = (np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * size).tolist()
-            self._cache.update(zip(some, (packed[last + size : end] for last, end in zip([-size, *ends], ends))))
-        return pa.array([self._cache[word] for word in words], pa.binary())
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        words = split_words(batch)
+        # "Word", "word" and "word," then share one entry of the cache.
+        folded = pc.replace_substring_regex(pc.ascii_lower(words.vocabulary), "[.,;:!?#$%&*]+$", r" \0")
+        is_plain = pc.match_substring_regex(words.vocabulary, PLAIN_WORD)
+        parts = split_words(pc.if_else(is_plain, folded, words.vocabulary))
+        distinct = parts.vocabulary.to_numpy(zero_copy_only=False)
+        ids = pa.array([self._cache.get(part) or self._learn(part) for part in distinct], pa.binary())
+        return words.concatenate(parts.concatenate(ids))
+
+    def _learn(self, word: str) -> bytes:
+        if self._letters.issuperset(word):
+            ids = self._pack([token.id for token in self._model.tokenize(word.translate(self._spellings))])
+        else:
+            ids = self._encode_text(word)
+        self._cache[word] = ids
+        return ids
+
+    def _encode_text(self, text: str) -> bytes:
+        return self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, self._id_type).tobytes()
+
+    def _spell(self, letters: str) -> Iterator[tuple[int, str]]:
+        """The code point of each letter that reaches the model in one piece, and that piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        for letter in letters if splitter is not None else "":
+            pieces = splitter.pre_tokenize_str(letter if normalizer is None else normalizer.normalize_str(letter))
+            if len(pieces) == 1:
+                yield ord(letter), pieces[0][0]
 
 
 def token_shards(documents: DataFrame, encoding: Encoding, id_type: np.dtype, shard_bytes: int) -> DataFrame:
