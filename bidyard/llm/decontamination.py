@@ -30,7 +30,9 @@ from bidyard.scratch import materialize
 # The largest class of item lengths. Any window of a longer item leads to the whole of it.
 MAX_CLASS = 64
 
-# Words are counted in six bits, so the highest bit of a count of this many is their majority.
+SHORT_WORD_BYTES = 3
+
+# Hashes are counted in six bits, so the highest bit of a count of this many is their majority.
 COUNTER_BITS = 6
 VOTERS = 2**COUNTER_BITS - 1
 
@@ -50,8 +52,8 @@ class LeakSearch:
     index_rows: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if not 2 <= self.blocks <= 64:
-            raise ValueError("A fingerprint is cut into 2 to 64 blocks.")
+        if not 2 <= self.blocks <= 64 or self.shingle_words < 2:
+            raise ValueError("A fingerprint has 2 to 64 blocks, and a shingle at least 2 words.")
 
     def block_bits(self) -> list[tuple[int, int]]:
         """The lowest bit and the width of each block."""
@@ -174,20 +176,29 @@ def _numbered_shingles(words: Column, width: int) -> Column:
 
 
 def _with_hashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    """Add `hashes`, one for each of the `words` but the last.
+
+    A short word is hashed together with the next. Else "the" would outvote all other words, and
+    unrelated windows would get close fingerprints.
+    """
+    words = F.col("words")
+
+    def feature(word: Column, index: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, words[index + 1]))
+
+    return rows.withColumn("hashes", F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), feature))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
     """Every window of every item, with the `stride` at which documents have to be searched for it."""
-    length = F.size("words")
-    capped = F.least(length, F.lit(MAX_CLASS))
+    capped = F.least(F.size("hashes"), F.lit(MAX_CLASS))
     step = F.pow(2, F.greatest(F.length(F.bin(capped)) - 3, F.lit(0))).cast("int")
     rounded = capped - capped % step
     slack = F.shiftright(rounded, 3)
     sized = _with_hashes(items).select(
-        "item", "hashes", length.alias("length"), (rounded - slack).alias("size"), (slack + 1).alias("stride")
+        "item", "hashes", F.size("words").alias("length"), (rounded - slack).alias("size"), (slack + 1).alias("stride")
     )
-    windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("size"))))
+    windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("hashes") - F.col("size"))))
     return materialize(with_fingerprints(windows).withColumnRenamed("start", "offset"))
 
 
