@@ -46,16 +46,16 @@ class Timeline:
         return look_up(rows, position, looks_ahead)
 
     def _inline(self, rows: DataFrame, position: Column, looks_ahead: bool) -> DataFrame:
-        # Each step works out one more bit of the number of entries up to `_at`.
-        steps, passed = {}, "0"
-        for bit in reversed(range(len(self._head).bit_length())):
-            further = f"{passed} + {1 << bit}"
-            entry = ", ".join(f"'{name}', {self._value(name, f'{further} - 1')}" for name in self._order)
-            is_passed = f"{further} <= {len(self._head)} AND named_struct({entry}) <= _at"
-            steps[f"_passed{bit}"], passed = f"if({is_passed}, {further}, {passed})", f"_passed{bit}"
-        found = {name: self._value(name, passed if looks_ahead else f"{passed} - 1") for name in self._types}
-        columns = [f"{value} AS {name}" for name, value in (steps | found).items()]
-        return rows.withColumn("_at", position).selectExpr("*", *columns).drop("_at", *steps)
+        # Each step works out one more bit of the number of entries up to `_at`. The steps form a single
+        # expression, since a filter pushed through a chain of them would grow exponentially.
+        count = len(self._head)
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(max(count.bit_length(), 1))))
+        entry = ", ".join(f"'{name}', {self._value(name, '_known + _step - 1')}" for name in self._order)
+        is_passed = f"_known + _step <= {count} AND named_struct({entry}) <= _at"
+        passed = F.expr(f"aggregate(array({steps}), 0, (_known, _step) -> if({is_passed}, _known + _step, _known))")
+        found = [f"{self._value(name, '_passed' if looks_ahead else '_passed - 1')} AS {name}" for name in self._types]
+        placed = rows.withColumn("_at", position).withColumn("_passed", passed)
+        return placed.selectExpr("* EXCEPT (_at, _passed)", *found)
 
     def _value(self, name: str, index: str) -> str:
         """SQL for a column of one entry. Spark folds the text into an array, which is far cheaper than parsing one."""

@@ -60,6 +60,7 @@ def test_timeline_finds_the_latest_and_the_next_entry(spark, small_slices, monke
     following = [(time, *next((entry for entry in entries if entry[1] > time), nothing)) for time in times]
     assert_same_rows(timeline.attach_latest(rows, F.col("id")), latest)
     assert_same_rows(timeline.attach_next(rows, F.col("id")), following)
+    assert timeline.attach_next(rows, F.col("id")).where("since = 0").count() == min(2, 2 * length)
 
 
 def test_range_join_finds_each_point_in_each_range_once(spark, small_slices):
