@@ -88,24 +88,24 @@ def city_category_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def eligible_cities(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """List the candidates: cities without a top reseller whose individuals buy enough categories."""
-    return _analysis(spark, data_dir, criteria).eligible
+    return _analysis(spark, data_dir, criteria).keep("orders_anywhere").eligible
 
 
 def rank_cities(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Report the best candidate cities by individuals' revenue."""
-    return _analysis(spark, data_dir, criteria).ranking
+    return _analysis(spark, data_dir, criteria).keep("orders_anywhere").ranking
 
 
 def site_category_breakdown(
     spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """Report individuals' spending on bikes, clothing and accessories in the recommended cities."""
-    return _analysis(spark, data_dir, criteria).keep("picks").category_breakdown
+    return _analysis(spark, data_dir, criteria).keep("orders_anywhere").keep("picks").category_breakdown
 
 
 def site_yearly_trend(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = DEFAULT_CRITERIA) -> DataFrame:
     """Report orders and revenue in the recommended cities over the data's last calendar years."""
-    return _analysis(spark, data_dir, criteria).keep("picks").yearly_trend
+    return _analysis(spark, data_dir, criteria).keep("orders_anywhere").keep("picks").yearly_trend
 
 
 def pick_spaced_sites(spark: SparkSession, data_dir: Folders, criteria: SiteCriteria = ROLLOUT_CRITERIA) -> DataFrame:
