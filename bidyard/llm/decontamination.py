@@ -41,12 +41,14 @@ VOTERS = 2**COUNTER_BITS - 1
 class LeakSearch:
     """How close a passage has to be to an item, and how the index is built.
 
-    `index_rows` bounds what is broadcast, at about 50 bytes a row. A larger index is searched in
-    several parts, each with its own pass over the corpus.
+    A line of an item with at least `min_line_words` words, such as a question without its answers, gives
+    the item away too. `index_rows` bounds what is broadcast, at about 50 bytes a row. A larger index is
+    searched in several parts, each with its own pass over the corpus.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
+    min_line_words: int = 13
     radius: int = 7
     blocks: int = 4
     index_rows: int = 4_000_000
@@ -78,9 +80,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     length are searched whole. Null ids are reported as null, repeated rows on either side once, and
     equal items under each of their ids. Other columns are ignored, and an empty side gives no rows.
     """
-    named = benchmark.select("item_id", words_of(F.col("text").cast("string")).alias("words")).distinct()
-    named = named.where(F.size("words") >= search.shingle_words)
-    named = materialize(named.withColumn("item", F.xxhash64("words")))
+    named = materialize(_sought_texts(benchmark, search).withColumn("item", F.xxhash64("words")))
     items = named.select("item", "words").distinct()
     corpus = _with_hashes(texts(documents).select(*ROW_KEY, words_of(F.col("text")).alias("words")))
 
@@ -88,12 +88,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     passages = materialize(reduce(DataFrame.unionByName, found).distinct())
     similarity = weighted_jaccard(F.col("passage"), F.col("words"), search.shingle_words)
     scored = passages.join(items, "item").select(*ROW_KEY, "item", "first_word", similarity.alias("similarity"))
-    best = scored.groupBy(*ROW_KEY, "item").agg(
+    leaks = materialize(scored).where(F.col("similarity") >= search.min_similarity).join(named, "item")
+    return leaks.groupBy(*ROW_KEY, "item_id").agg(
         F.max_by("first_word", F.struct("similarity", -F.col("first_word"))).alias("first_word"),
         F.max("similarity").alias("similarity"),
     )
-    leaks = best.where(F.col("similarity") >= search.min_similarity).join(named.select("item", "item_id"), "item")
-    return leaks.select(*ROW_KEY, "item_id", "first_word", "similarity")
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -175,6 +174,14 @@ def _numbered_shingles(words: Column, width: int) -> Column:
     return let(F.sort_array(shingles), numbered)
 
 
+def _sought_texts(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """`item_id` and the `words` of each item and of each of its long lines, which are sought like items."""
+    text = F.col("text").cast("string")
+    lines = F.filter(F.transform(F.split(text, "\n"), words_of), lambda words: F.size(words) >= search.min_line_words)
+    sought = benchmark.select("item_id", F.explode(F.concat(F.array(words_of(text)), lines)).alias("words"))
+    return sought.where(F.size("words") >= search.shingle_words).distinct()
+
+
 def _with_hashes(rows: DataFrame) -> DataFrame:
     """Add `hashes`, one for each of the `words` but the last.
 

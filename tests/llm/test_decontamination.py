@@ -83,6 +83,13 @@ def test_edited_copies_are_verified_by_their_shingles(spark):
     assert_same_rows(found.select("doc_id", "similarity"), [(own, similarity(passages[own], item)) for own in (1, 2)])
 
 
+def test_a_long_line_gives_its_item_away(spark):
+    lines = [prose(21, 13), prose(22, 12), prose(23, 30)]
+    rows = [(number, f"{prose(24, 9)} {text}") for number, text in enumerate([*lines, " ".join(lines)])]
+    found = find_leaks(frame_of(spark, rows), items_of(spark, [(7, "\n".join(lines))]))
+    assert_same_rows(found.drop("text_hash"), [(doc_id, 7, 9, 1.0) for doc_id in (0, 2, 3)])
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 70).tolist()
     rows = [(hashes, start, size) for size in range(1, 64) for start in (0, 70 - size)]
