@@ -15,17 +15,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bidyard.llm.batches import bounded, split_words
 from bidyard.llm.corpus import texts
 from bidyard.llm.guessing import WORD_LENGTHS, cheapest_guess, rank_words
+from bidyard.scratch import materialize
 
-_FLAGS = re.IGNORECASE | re.ASCII
-
-ASSIGNMENT = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", _FLAGS)
+ASSIGNMENT = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""")
 MIN_ASSIGNED_LENGTH = 8
 KEY_PATTERNS = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
 
@@ -37,7 +36,7 @@ _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]*[^\s"',;.]))"""
 CONTEXTS = re.compile(
     rf"""(?:(?:{_NAME})["']? *+(?::=|=>|[:=])|pass(?:word|phrase) (?:is|was):? |--password |bearer ) *+{_VALUE}"""
     r"|://[^\s:/@]++:([^\s/@]++)@",
-    _FLAGS,
+    re.IGNORECASE | re.ASCII,
 )
 
 # A value that is filled in elsewhere: a variable, a template slot or a call.
@@ -55,7 +54,8 @@ class Span(NamedTuple):
     patterns: list[str] | None = None
 
 
-SPANS = pa.list_(pa.struct(zip(Span._fields, [pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.list_(pa.string())])))
+SPAN_TYPES = (pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.list_(pa.string()))
+SPANS = pa.list_(pa.struct(zip(Span._fields, SPAN_TYPES)))
 
 
 def scan_secrets(documents: DataFrame, words: Iterable[str] | None = None, min_bits: float = 16) -> DataFrame:
@@ -73,8 +73,14 @@ def scan_secrets(documents: DataFrame, words: Iterable[str] | None = None, min_b
 def frequent_words(documents: DataFrame, count: int = 30_000) -> list[str]:
     """The `count` commonest words of all documents, in lower case. Ties go by the alphabet."""
     counts = texts(documents).select("text").mapInArrow(_count_words, "word string, count long")
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    return [row.word for row in totals.orderBy(F.desc("count"), "word").limit(count).collect()]
+    totals = materialize(counts.groupBy("word").agg(F.sum("count").alias("uses")))
+    # A limit alone would fetch `count` words from every partition, so the least frequency that can make the
+    # list is found first. A corpus of n words has at most sqrt(2n) distinct frequencies.
+    frequencies = totals.groupBy("uses").count()
+    as_common = frequencies.withColumn("words", F.sum("count").over(Window.orderBy(F.desc("uses"))))
+    least = as_common.where(F.col("words") >= count).agg(F.max("uses")).first()[0] or 0
+    commonest = totals.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").limit(count)
+    return [row.word for row in commonest.collect()]
 
 
 def find_secrets(text: str, ranks: Mapping[str, int], min_bits: float) -> list[Span]:
