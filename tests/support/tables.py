@@ -47,8 +47,8 @@ def read_rows(folder: str, name: str) -> list[SimpleNamespace]:
 def query(folder: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB with the tables of `folder` as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
