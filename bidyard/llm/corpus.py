@@ -50,11 +50,10 @@ def drop_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_rows_once(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `documents`, with all its columns, for each that `chosen` names."""
     key = "_" * max(map(len, documents.columns)) + "key"
-    keyed = documents.withColumn(
-        key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash(documents).alias("text_hash"))
-    )
-    wanted = materialize(chosen.select(F.struct(ROW_KEY).alias(key)))
-    return keyed.dropDuplicates([key]).join(wanted, key).drop(key)
+    # A plain string lets the deduplication and the join share one shuffle, which a null-safe join would not.
+    keyed = documents.withColumn(key, F.concat_ws(":", "doc_id", _text_hash(documents)))
+    wanted = materialize(chosen.select(F.concat_ws(":", *ROW_KEY).alias(key)))
+    return keyed.dropDuplicates([key]).join(wanted, key, "left_semi").drop(key)
 
 
 def sorted_slices(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,8 +12,9 @@ from bidyard.functions.graph import connected_components
 from bidyard.llm import queries
 from bidyard.llm.near_dedup import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from bidyard.llm.vantage import build_tree, close_links, route
+from bidyard.scratch import materialize
 from tests.llm.support import ODD_DOCUMENTS, Document, ascii_lower, documents_in, frame_of, prose, whole_rows, words_in
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, plan_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -85,5 +88,11 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(drop_near_duplicates(frame_of(spark, ODD_DOCUMENTS)), whole_rows(expected))
 
 
+def test_the_texts_are_shuffled_only_once(spark, scattered):
+    documents = materialize(frame_of(spark, ODD_DOCUMENTS[:4]))
+    shuffles = re.findall(r"\) Exchange\n(Input .*)", plan_of(drop_near_duplicates(documents)))
+    assert sum(columns.count("#") > 1 for columns in shuffles) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(frame_of(spark, [])).collect() == []
