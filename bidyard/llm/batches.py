@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 # Bytes of text that a task works on at a time. Per-word arrays take about twenty times as much.
 BATCH_BYTES = 4 << 20
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Words(NamedTuple):
     """The words of several texts. Text `i` consists of `vocabulary[ids[offsets[i]:offsets[i + 1]]]`.
@@ -63,3 +66,15 @@ def bounded(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iter
         firsts = np.unique(parts, return_index=True)[1]
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+
+
+def releasing(task: Task) -> Task:
+    """`task`, followed by handing its memory back. Spark keeps Python workers, which would idle at their peak size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        gc.collect(1)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run

@@ -8,8 +8,9 @@ task, exactly and in linear time, at the price of one partly filled sequence per
 
 from __future__ import annotations
 
+from array import array
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidyard.llm.batches import running_total
+from bidyard.llm.batches import releasing, running_total
 from bidyard.llm.tokens import SHARD_BYTES, Document, Encoding, read_shards, token_shards
 
 # The text of a token that ends a sentence, with or without a mark for the end of a word.
@@ -67,7 +68,7 @@ def pack_documents(
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    return token_shards(documents, encoding, id_type, shard_bytes).mapInArrow(pack, PIECE_SCHEMA)
+    return token_shards(documents, encoding, id_type, shard_bytes).mapInArrow(releasing(pack), PIECE_SCHEMA)
 
 
 def sequences(pieces: DataFrame, length: int = Packing.length, pad_id: int = 0) -> DataFrame:
@@ -82,14 +83,14 @@ def sequences(pieces: DataFrame, length: int = Packing.length, pad_id: int = 0)
     return joined.withColumn("ids", F.concat("ids", padding))
 
 
-def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
+def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> list[int]:
     """Of the ascending `places`, those to cut at, from the first to the last, at most `length` apart.
 
     Reaching place j from i costs `length - (places[j] - places[i]) + penalties[j]`. The best i is thus
     the one within reach with the least `cost[i] + places[i]`, which a monotone queue keeps at its
     front. Of equally good cuts the later is taken.
     """
-    previous = [0] * len(places)
+    previous = array("q", [0]) * len(places)
     queue = deque([(0, places[0], 0)])
     for index in range(1, len(places)):
         place = places[index]
@@ -122,7 +123,7 @@ def _pack_run(run: list[Document], sentence_ends: list[int], packing: Packing, f
     ids = np.concatenate([document.ids for document in run], dtype="<u4")
     borders = running_total([len(document.ids) for document in run])
     places, penalties = _possible_cuts(np.isin(ids, sentence_ends), borders, packing)
-    cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), packing.length))
+    cuts = np.array(cheapest_cuts(places.data, penalties.data, packing.length))
 
     edges = np.union1d(cuts, borders)
     starts = edges[:-1]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidyard.llm.batches import Words, bounded, segment_sums, split_words
+from bidyard.llm.batches import Words, bounded, releasing, segment_sums, split_words
 from bidyard.llm.corpus import ROW_KEY_SCHEMA, drop_rows, texts
 from bidyard.llm.label_model import LabelModel, fit_label_model, log_odds, vote
 from bidyard.scratch import materialize
@@ -118,7 +118,7 @@ def measure(documents: DataFrame) -> DataFrame:
     counts words within a run of three that occurs more than once in the text.
     """
     schema = ", ".join([ROW_KEY_SCHEMA, *(f"{name} long" for name in MEASURES)])
-    return texts(documents).mapInArrow(_measure, schema)
+    return texts(documents).mapInArrow(releasing(_measure), schema)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidyard.filesystem import Location
-from bidyard.llm.batches import running_total
+from bidyard.llm.batches import releasing, running_total
 from bidyard.llm.tokens import SHARD_BYTES, Document, Encoding, read_shards, token_shards
 
 Planes = Literal["byte", "bit"]
@@ -94,7 +94,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             with open_token_file(f"{address}/{entry['file']}") as file:
                 yield from _document_batches(file, entry["before"])
 
-    return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return files.mapInArrow(releasing(read), "doc_id long, start long, n_tokens long, ids binary")
 
 
 def write_token_file(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bidyard.llm.batches import BATCH_BYTES, bounded, split_words
+from bidyard.llm.batches import bounded, releasing, split_words
 from bidyard.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, sorted_slices, texts
 
 SHARD_BYTES = 8 << 20
@@ -141,13 +141,13 @@ def token_shards(documents: DataFrame, encoding: Encoding, id_type: np.dtype, sh
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = None, np.array(encoding.end_id, id_type).tobytes()
-        for batch in bounded(batches, 2 * BATCH_BYTES):
+        for batch in bounded(batches):
             encoder = encoder or Encoder(encoding, id_type)
             ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
             shards = pa.array([bisect_right(firsts, key) - 1 for key in _sort_keys(batch)], pa.int32())
             yield batch.select(ROW_KEY).append_column("shard", shards).append_column("ids", ids)
 
-    encoded = rows.mapInArrow(encode, f"{ROW_KEY_SCHEMA}, shard int, ids binary")
+    encoded = rows.mapInArrow(releasing(encode), f"{ROW_KEY_SCHEMA}, shard int, ids binary")
     return encoded.repartitionById(max(len(firsts), 1), "shard").sortWithinPartitions("shard", *ROW_KEY)
 
 
