@@ -7,18 +7,19 @@
 3. The hit says where in the document the item would begin. The passage there, of exactly the item's
    length, is compared with the item by the weighted Jaccard similarity of their shingles.
 
-One window size per item length would cost dozens of fingerprints per word. So lengths are rounded
-down to four classes per doubling, and a class's windows are an eighth shorter still, which lets them
-advance by that eighth: the item is indexed at every offset, so each copy of it still covers a whole
+One window size per item length would cost dozens of look-ups per word. So lengths are rounded down
+to four classes per doubling, and a class's windows are up to an eighth shorter still, which lets them
+advance by that much: the item is indexed at every offset, so each copy of it still covers a whole
 window. The index is broadcast, and the corpus is never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,8 @@ MAX_CLASS = 64
 
 SHORT_WORD_BYTES = 3
 
-# Hashes are counted in six bits, so the highest bit of a count of this many is their majority.
-COUNTER_BITS = 6
-VOTERS = 2**COUNTER_BITS - 1
+# Counting a hash takes about 200 bytes of generated code, and the JVM compiles no method of over 8,000.
+HASHES_PER_METHOD = 12
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     items = named.select("item", "words").distinct()
     corpus = _with_hashes(texts(documents).select(*ROW_KEY, words_of(F.col("text")).alias("words")))
 
-    found = (_candidates(corpus, part, search) for part in _index_parts(_item_windows(items), search))
+    targets, strides = _item_windows(items)
+    probes = window_fingerprints(corpus, strides)
+    found = (_candidates(probes, part, search) for part in _index_parts(targets, search))
     passages = materialize(reduce(DataFrame.unionByName, found).distinct())
     similarity = weighted_jaccard(F.col("passage"), F.col("words"), search.shingle_words)
     scored = passages.join(items, "item").select(*ROW_KEY, "item", "first_word", similarity.alias("similarity"))
@@ -104,31 +106,32 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def with_fingerprints(windows: DataFrame) -> DataFrame:
-    """Replace `hashes` by `fingerprint`: the bits set in over half of the `size` hashes from index `start` on.
+def window_fingerprints(rows: DataFrame, strides: Mapping[int, int]) -> DataFrame:
+    """Replace `hashes` by a row per window: `start`, `size` and `fingerprint`, the bits set in over half its hashes.
 
-    All 64 bit positions are counted at once by a tree of carry-save adders, which Spark compiles to a few
-    hundred machine instructions. Each layer is a projection of its own, so that no term is worked out twice.
+    `strides` says for each size how far its windows advance. Windows with the same start are nested, so one
+    running count serves them all. It is bit-sliced: column `count{k}` holds bit k of the counts of all
+    64 positions. Each step is a projection of its own, which Spark compiles to a few machine instructions.
     """
-    kept = [name for name in windows.columns if name != "hashes"]
-    # Places beyond the window hold all zeros and all ones by turns, which leaves the majority as it is.
-    voters = [
-        F.coalesce(F.when(F.col("size") > place, F.get("hashes", F.col("start") + place)), F.lit(-(place % 2)))
-        for place in range(VOTERS)
-    ]
-    terms = [voters, *([] for _ in range(COUNTER_BITS - 1))]
-    while not terms[-1]:
-        sums = [[] for _ in terms]
-        for weight, own in enumerate(terms):
-            for a, b, c in zip(own[0::3], own[1::3], own[2::3]):
-                either = a.bitwiseXOR(b)
-                sums[weight].append(either.bitwiseXOR(c))
-                sums[weight + 1].append(a.bitwiseAND(b).bitwiseOR(either.bitwiseAND(c)))
-            sums[weight] += own[len(own) // 3 * 3 :]
-        layer = [{f"bit{weight}_{index}": term for index, term in enumerate(own)} for weight, own in enumerate(sums)]
-        windows = windows.select(*kept, *(term.alias(name) for own in layer for name, term in own.items()))
-        terms = [list(map(F.col, own)) for own in layer]
-    return windows.select(*kept, terms[-1][0].alias("fingerprint"))
+    kept, sizes = [name for name in rows.columns if name != "hashes"], sorted(strides)
+    last_start = F.greatest(F.size("hashes") - min(sizes, default=0), F.lit(0))
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(gcd(*strides.values()) or 1))))
+    counts, finished = [], []
+    for counted, size in pairwise([0, *sizes]):
+        for place in range(counted, size, 2):
+            end = min(place + 2, size)
+            sums = _added(counts, *(f"coalesce(get(hashes, start + {own}), 0)" for own in range(place, end)))
+            counts = [f"count{bit}" for bit in range(end.bit_length())]
+            rows = rows.selectExpr(*kept, "hashes", "start", *finished, *map("{} AS {}".format, sums, counts))
+            if end // HASHES_PER_METHOD > place // HASHES_PER_METHOD:
+                rows = _in_new_method(rows)
+        finished.append(f"window{size}")
+        is_window = f"start % {strides[size]} = 0 AND start + {size} <= size(hashes)"
+        rows = rows.withColumn(finished[-1], F.expr(f"if({is_window}, {_at_least(counts, size // 2 + 1)}, NULL)"))
+    fingerprints = F.array(*finished).cast("array<long>")
+    windows = rows.select(*kept, "start", F.posexplode(fingerprints).alias("number", "fingerprint"))
+    size = F.lit(sizes).cast("array<int>")[F.col("number")]
+    return windows.where(F.col("fingerprint").isNotNull()).select(*kept, "start", size.alias("size"), "fingerprint")
 
 
 def within_radius(probes: DataFrame, targets: DataFrame, search: LeakSearch) -> DataFrame:
@@ -160,6 +163,29 @@ def weighted_jaccard(left: Column, right: Column, shingle_words: int) -> Column:
     return let(F.array(_numbered_shingles(left, shingle_words), _numbered_shingles(right, shingle_words)), similarity)
 
 
+def _added(counts: list[str], one: str, other: str = "0") -> list[str]:
+    """SQL for the bits, lowest first, of the bit-sliced `counts` after adding two hashes."""
+    lowest, *higher = counts or ["0"]
+    sums, carry = [f"{one} ^ {other} ^ {lowest}"], f"(({one} & {other}) | (({one} ^ {other}) & {lowest}))"
+    for bit in higher:
+        sums.append(f"{carry} ^ {bit}")
+        carry = f"({carry} & {bit})"
+    return [*sums, carry]
+
+
+def _at_least(counts: list[str], bound: int) -> str:
+    """SQL for the positions at which the bit-sliced `counts` reach `bound`."""
+    reached = "-1"
+    for weight, bit in enumerate(counts):
+        reached = f"({reached} {'&' if bound >> weight & 1 else '|'} {bit})"
+    return reached
+
+
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark puts a chain of projections into one Java method, but starts another at a generator."""
+    return rows.withColumn("once", F.explode(F.lit([0]))).drop("once")
+
+
 def _numbered_shingles(words: Column, width: int) -> Column:
     """Each shingle with `#` and the number of its occurrence, so that set operations respect repeats."""
 
@@ -196,17 +222,19 @@ def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hashes", F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), feature))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """Every window of every item, with the `stride` at which documents have to be searched for it."""
-    capped = F.least(F.size("hashes"), F.lit(MAX_CLASS))
+def _item_windows(items: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Every window of every item, and for each size the stride at which documents have to be searched."""
+    capped = F.least(F.size("words") - 1, F.lit(MAX_CLASS))
     step = F.pow(2, F.greatest(F.length(F.bin(capped)) - 3, F.lit(0))).cast("int")
     rounded = capped - capped % step
-    slack = F.shiftright(rounded, 3)
-    sized = _with_hashes(items).select(
-        "item", "hashes", F.size("words").alias("length"), (rounded - slack).alias("size"), (slack + 1).alias("stride")
-    )
-    windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("hashes") - F.col("size"))))
-    return materialize(with_fingerprints(windows).withColumnRenamed("start", "offset"))
+    # Strides above one are even, so that windows of different sizes share their starts.
+    stride = F.greatest((F.shiftright(rounded, 3) + 1).bitwiseAND(-2), F.lit(1))
+    sized = items.withColumns({"length": F.size("words"), "own_size": rounded - stride + 1, "stride": stride})
+    # One row per class of lengths, of which there are twenty at most.
+    strides = dict(sized.groupBy("own_size").agg(F.min("stride")).collect())
+    hashed = _with_hashes(sized).select("item", "length", "own_size", "hashes")
+    windows = window_fingerprints(hashed, dict.fromkeys(strides, 1)).where(F.col("size") == F.col("own_size"))
+    return materialize(windows.drop("own_size").withColumnRenamed("start", "offset")), strides
 
 
 def _index_parts(windows: DataFrame, search: LeakSearch) -> Iterator[DataFrame]:
@@ -221,19 +249,12 @@ def _index_parts(windows: DataFrame, search: LeakSearch) -> Iterator[DataFrame]:
         parts = parts * largest // limit + 1
 
 
-def _candidates(corpus: DataFrame, targets: DataFrame, search: LeakSearch) -> DataFrame:
+def _candidates(probes: DataFrame, targets: DataFrame, search: LeakSearch) -> DataFrame:
     """The `passage` of a document that lines up with an item, for each pair of close windows."""
-    # One row per class of lengths, of which there are twenty.
-    shapes = [list(shape) for shape in sorted(targets.select("size", "stride").distinct().collect())]
-    shaped = corpus.withColumn("shape", F.explode(F.lit(shapes).cast("array<array<int>>")))
-    shaped = shaped.withColumn("size", F.col("shape")[0]).where(F.size("hashes") >= F.col("size"))
-    starts = F.sequence(F.lit(0), F.size("hashes") - F.col("size"), F.col("shape")[1])
-    probes = with_fingerprints(shaped.withColumn("start", F.explode(starts)).drop("shape"))
-
     aligned = F.col("start") - F.col("offset")
     first = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", first + 1, F.col("length") + aligned - first)
-    hits = within_radius(probes, targets.drop("stride"), search)
+    hits = within_radius(probes, targets, search)
     return hits.select(*ROW_KEY, "item", first.alias("first_word"), passage.alias("passage"))
 
 

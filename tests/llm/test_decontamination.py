@@ -15,7 +15,7 @@ from bidyard.llm.decontamination import (
     decontaminate,
     find_leaks,
     weighted_jaccard,
-    with_fingerprints,
+    window_fingerprints,
     within_radius,
 )
 from tests.llm.support import (
@@ -90,10 +90,13 @@ def test_a_long_line_gives_its_item_away(spark):
     assert_same_rows(found.drop("text_hash"), [(doc_id, 7, 9, 1.0) for doc_id in (0, 2, 3)])
 
 
-def test_fingerprints_are_the_majority_of_each_bit(spark):
+@pytest.mark.parametrize("strides", [dict.fromkeys(range(1, 64), 1), {11: 2, 21: 4, 35: 6, 57: 8}])
+def test_fingerprints_are_the_majority_of_each_bit(spark, strides):
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 70).tolist()
-    rows = [(hashes, start, size) for size in range(1, 64) for start in (0, 70 - size)]
-    for start, size, found in with_fingerprints(spark.createDataFrame(rows, ["hashes", "start", "size"])).collect():
+    windows = window_fingerprints(spark.createDataFrame([(hashes,), ([],)], "hashes array<long>"), strides).collect()
+    expected = [(start, size) for size, stride in strides.items() for start in range(0, 71 - size, stride)]
+    assert sorted(window[:2] for window in windows) == sorted(expected)
+    for start, size, found in windows:
         ones = [sum(value >> bit & 1 for value in hashes[start : start + size]) for bit in range(64)]
         assert found % 2**64 == sum(1 << bit for bit in range(64) if 2 * ones[bit] > size)
 
