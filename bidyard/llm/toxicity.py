@@ -1,8 +1,8 @@
 """Tagging toxic spans with a conditional random field, and scoring documents by them.
 
 The tagger is trained on a bounded sample of labelled documents and then applied to all in one pass
-without a shuffle. Where only whole documents are labelled, the tokens get their labels from the words
-that best explain why some documents are toxic and the others are not.
+without a shuffle. Its token labels come from the spans that annotators marked or, where only whole
+documents are labelled, from the words that best explain why some are toxic and the others are not.
 """
 
 from __future__ import annotations
@@ -89,6 +89,26 @@ def train_tagger(documents: DataFrame, labels: DataFrame, training: Training = T
     return fit_tagger(words, label_tokens(words, sample["toxic"].to_numpy()), training)
 
 
+def train_tagger_on_spans(documents: DataFrame, spans: DataFrame, training: Training = Training()) -> Tagger:
+    """Train on toxic `spans` (`doc_id`, `start` and exclusive `end` in code points). A token in one is toxic.
+
+    A row with a null or empty span says that its document was read and nothing was marked. Spans may
+    repeat, overlap, cover part of a token or reach beyond the text, and equal texts pool theirs. Null ids
+    are skipped, and the sample is that of `train_tagger`.
+    """
+    rows, is_marked = texts(documents), F.col("end") > F.col("start")
+    chosen = materialize(_choose(rows, spans.select("doc_id", is_marked.eqNullSafe(True).alias("toxic")), training))
+    sampled = rows.join(F.broadcast(chosen), "text_hash")
+    marked = spans.where(is_marked).select("doc_id", F.greatest("start", F.lit(0)).alias("start"), "end")
+    # One span per start, so a text has no more of them than characters.
+    within = sampled.drop("text").join(marked, "doc_id").where(is_marked & (F.col("start") < F.col("length")))
+    longest = within.groupBy("text_hash", "start").agg(F.max("end").alias("end"))
+    listed = longest.groupBy("text_hash").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    sample = sampled.select("text_hash", "text").distinct().join(listed, "text_hash", "left").toArrow().sort_by("text")
+    toxic = [tag for row in sample.to_pylist() for tag in _tokens_in(row["text"], row["spans"] or [])]
+    return fit_tagger(split_words(sample["text"].combine_chunks()), np.array(toxic, bool), training)
+
+
 def score_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Per row: `doc_id`, a `score` from 0 to 1 and the offending `spans`.
 
@@ -160,6 +180,12 @@ def _near_copies(words: Words, document: np.ndarray) -> np.ndarray:
 def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """`text` and `toxic` of the sample. It is chosen by hashes and lengths, so no text is shuffled."""
     rows = texts(documents)
+    sample = rows.join(F.broadcast(_choose(rows, labels, training)), "text_hash").select("text", "toxic").distinct()
+    return sample.toArrow().sort_by("text")
+
+
+def _choose(rows: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """`text_hash`, `length` and `toxic` of at most twice `training.max_documents` texts."""
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     sizes = rows.select("doc_id", "text_hash", F.length("text").alias("length"))
     labelled = sizes.join(verdicts, "doc_id").groupBy("text_hash", "length").agg(F.max("toxic").alias("toxic"))
@@ -170,9 +196,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, training: Training)
         for verdict in (False, True)
     )
     so_far = F.sum("length").over(Window.partitionBy("toxic").orderBy("text_hash"))
-    chosen = clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= training.max_characters)
-    sample = rows.join(F.broadcast(chosen), "text_hash").select("text", "toxic").distinct()
-    return sample.toArrow().sort_by("text")
+    return clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= training.max_characters)
+
+
+def _tokens_in(text: str, spans: list[list[int]]) -> list[bool]:
+    covered = np.zeros(len(text), bool)
+    for start, end in spans:
+        covered[start:end] = True
+    return [covered[token.start() : token.end()].any() for token in TOKEN.finditer(text)]
 
 
 def _bare(vocabulary: pa.Array) -> pa.Array:

@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 from bidyard.llm import queries
 from bidyard.llm.chain import forward_backward
 from bidyard.llm.corpus import read_table
-from bidyard.llm.toxicity import Training, labelled_sample, score_toxicity, train_tagger
-from tests.llm.support import ODD_DOCUMENTS, frame_of, prose, table_of
+from bidyard.llm.toxicity import Training, labelled_sample, score_toxicity, train_tagger, train_tagger_on_spans
+from tests.llm.support import ODD_DOCUMENTS, frame_of, prose, table_of, with_clashing_columns
 from tests.support.tables import assert_same_rows
 
 # Made-up insults.
@@ -34,6 +34,10 @@ def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
 
 
+def spans_of(spark, rows):
+    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, start int, end int"))
+
+
 @pytest.fixture(scope="module")
 def tagger(spark):
     rows, labels = labelled_corpus()
@@ -67,6 +71,25 @@ def test_spans_have_offsets_in_code_points(spark, tagger):
     assert min(found[0].score, found[1].score) > 0.9 and found[2].score < 0.1 and tagger.bond > 0
 
 
+def test_marked_spans_teach_a_word_that_is_toxic_only_in_context(spark):
+    rows, spans = [], [(None, 0, 5), (9001, 0, 5), (9002, -3, -1), (9004, 7, 9), (9008, 4, 4), (9009, None, 3)]
+    for number in range(200):
+        before, is_toxic = f"😀 {prose(number + 1000, 15)} ", number % 2
+        rows.append((number, f"{before}{'you turnip' if is_toxic else 'boiled turnip'} {prose(number + 2000, 15)}"))
+        marks = [(len(before), len(before) + 6), (len(before), len(before) + 2)] if is_toxic else [(None, None)]
+        spans += [(number, *mark) for mark in marks]
+    tagger = train_tagger_on_spans(frame_of(spark, rows + ODD_DOCUMENTS), spans_of(spark, spans))
+    texts = ["Go away you turnip at once", "Serve the boiled turnip at once"]
+    insult, recipe = sorted(score_toxicity(frame_of(spark, enumerate(texts)), tagger).collect())
+    assert [texts[0][span.start : span.end] for span in insult.spans] == ["you turnip"]
+    assert insult.score > 0.9 and recipe.score < 0.1 and not recipe.spans
+
+
+def test_without_spans_nothing_is_toxic(spark):
+    documents = frame_of(spark, [(1, "grobnitz")])
+    assert score_toxicity(documents, train_tagger_on_spans(documents, spans_of(spark, []))).first().score < 0.1
+
+
 def test_odd_rows_are_scored_each_on_its_own(spark, tagger, scattered):
     found = score_toxicity(frame_of(spark, ODD_DOCUMENTS), tagger).collect()
     assert len(found) == len(ODD_DOCUMENTS) and all(0 <= row.score < 0.1 and not row.spans for row in found)
