@@ -6,6 +6,8 @@ written as Parquet and read back for the next, so a failure never costs more tha
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from bidyard.llm.near_dedup import drop_near_duplicates
 from bidyard.llm.packing import pack_documents
 from bidyard.llm.quality import filter_quality
 from bidyard.llm.queries import training_encoding
+from bidyard.llm.stages import StageResults
 from bidyard.scratch import fresh_folder
+from bidyard.sources.tables import Tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +82,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the `STAGES` to `documents`. Each one's result is kept in a folder of its name in `output_dir`."""
-    folder = output_dir or fresh_folder(spark, "corpus")
+    """Apply the `STAGES` to `documents`. Each one's result is kept in a folder of its name in `output_dir`.
+
+    Run again with the same `output_dir`, it goes on after the last stage that finished. It fails if the input
+    files have changed meanwhile.
+    """
+    inputs = Tables(spark, sf_dir).fingerprint(["documents", "benchmark"])
+    results = StageResults(spark, output_dir or fresh_folder(spark, "corpus"), str(inputs))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = results.get(name, partial(stage, spark, docs, sf_dir))
     return docs
