@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bidyard.cli import main
+from bidyard.errors import JobError
 from bidyard.llm import queries
 from bidyard.sources.store import TableStore
 from tests.llm.support import ODD_DOCUMENTS, documents_in, frame_of, prose, table_of, words_in
@@ -56,6 +58,29 @@ def test_no_documents_give_no_pieces(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
+def test_a_rerun_goes_on_after_the_last_finished_stage_unless_the_input_changed(spark, folder, output_dir, monkeypatch):
+    calls = []
+
+    def drop_the_first(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            return docs.withColumn("text", F.raise_error("disk full").cast("string"))
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_the_first) for name in "abc"])
+    pq.write_table(table_of(enumerate("vwxyz")), f"{folder}/documents.parquet")
+    with pytest.raises(PySparkException, match="disk full"):
+        corpus_pipeline.run(spark, folder, output_dir)
+    for _ in range(2):
+        assert sorted(corpus_pipeline.run(spark, folder, output_dir).collect()) == [(3, "y"), (4, "z")]
+    assert calls == [5, 4, 4, 3]
+
+    pq.write_table(table_of([(2, FOOTER)], "item_id"), f"{folder}/benchmark.parquet")
+    for used in (output_dir, folder):
+        with pytest.raises(JobError, match="new output folder"):
+            corpus_pipeline.run(spark, folder, used)
+
+
 def test_a_single_operator_runs_from_the_command_line(spark, sample, output_dir, monkeypatch):
     monkeypatch.setattr("bidyard.cli.build_session", lambda master: spark)
     assert main(["quality_verdicts", "--data-dir", sample, "--output-dir", output_dir, "--show", "0"], [queries]) == 0
