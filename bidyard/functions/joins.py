@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidyard.functions.ordered import ordered_groups, sum_before
+from bidyard.functions.ordered import max_before, ordered_groups, sum_before
 from bidyard.scratch import materialize
 
 # `range_join` matches a range with blocks of 2 ** BLOCK_BITS consecutive points.
@@ -44,21 +44,26 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether `key` occurs in `table`, where it is unique (see `look_up`)."""
-    known = table.select(key, table.colRegex("`known_(from|until)`"), F.lit(True).alias(flag))
+    known = table.select(key, table.colRegex("`known_from`"), F.lit(True).alias(flag))
     return look_up(rows, known, key).withColumn(flag, F.col(flag).isNotNull())
 
 
 def look_up(calls: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join `calls` to the row of `table` with their `key`.
 
-    A table that changes has several rows per key, each with the span from `known_from` until before
-    `known_until` in which it holds. A call then gets the row of its `called_at`.
+    A table that changes has several rows per key, each of which holds from its `known_from` until the next.
+    A call then gets the row of its `called_at` or, of several from one moment, the greatest. The rows are
+    sorted in among the calls, so a key with many of both costs their sum and not their product.
     """
     if "known_from" not in table.columns:
         return calls.join(table, key, "left")
-    holds = (F.col("known_from") <= F.col("called_at")) & (F.col("called_at") < F.col("known_until"))
-    joined = calls.join(table.withColumnRenamed(key, "_key"), (F.col(key) == F.col("_key")) & holds, "left")
-    return joined.drop("_key", "known_from", "known_until")
+    version = F.struct("known_from", F.struct(table.drop(key, "known_from").columns).alias("row"))
+    versions = table.select(key, F.col("known_from").alias("called_at"), version.alias("_version"))
+    has_key = F.col(key).isNotNull()
+    # A version has no `call_id`, so it comes before the calls of its own moment.
+    line = ordered_groups(stack(calls, versions).where(has_key), [key], ["called_at", "call_id"])
+    found = line.running(_held=max_before(F.col("_version"))).rows.where(F.col("_version").isNull())
+    return stack(found.select(*calls.columns, "_held.row.*"), calls.where(~has_key))
 
 
 def near(batch: DataFrame, key: str) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from bidyard.functions.clock import moment
 from bidyard.functions.joins import stack, upsert
-from bidyard.functions.ordered import min_after, ordered_groups
 from bidyard.sources.schemas import AUCTION_CALLS
 from bidyard.sources.store import Release, TableStore
 from bidyard.sources.tables import Tables
@@ -56,10 +55,6 @@ class ChangingAuctions(LiveAuctions):
 
 
 def _versions(first: DataFrame, changes: DataFrame, kind: str) -> DataFrame:
-    """Every state of every row with the span in which it holds, as `look_up` takes them."""
-    key, *values = first.columns
+    """Every state of every row with the moment from which it holds, as `look_up` takes them."""
     changed = changes.dropna(subset=kind).select(f"{kind}.*", F.col("logged_at").alias("known_from"))
-    states = stack(first.withColumn("known_from", moment(datetime.min)), changed)
-    # Of several states for one moment, all but one get an empty span.
-    spans = ordered_groups(states, [key], ["known_from", *values]).running(known_until=min_after(F.col("known_from")))
-    return spans.rows.withColumn("known_until", F.coalesce("known_until", moment(datetime.max)))
+    return stack(first.withColumn("known_from", moment(datetime.min)), changed)

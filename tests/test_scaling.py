@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bidyard
-from bidyard.functions.joins import join_summary, near, range_join
+from bidyard.functions.joins import join_summary, look_up, near, range_join
 from bidyard.functions.ordered import ordered_groups
 from bidyard.operators.auctions import history, sequencing
 from bidyard.operators.auctions.replay import replay
@@ -111,6 +111,24 @@ def test_history_pairs_no_request_with_later_bids_or_closed_auctions(
     assert call_log.bid_history_at_call_time(spark, folder).isEmpty() and joined[0].isEmpty()
 
 
+def test_calls_are_not_paired_with_every_version_of_their_product(spark, small_slices):
+    calls = [(number, number // 2, 1) for number in range(100)]
+    calls += [(100, 5, 2), (101, 6, 2), (102, 9, 3), (103, 9, None)]
+    versions = [(1, at, price) for at in range(3, 60, 2) for price in (-at, None)] + [(2, 6, 70), (4, 0, 80)]
+    found = look_up(
+        spark.createDataFrame(calls, "call_id long, called_at long, product_id long"),
+        spark.createDataFrame(versions, "product_id long, known_from long, price long"),
+        "product_id",
+    )
+
+    def price(at: int, product_id: int | None) -> int | None:
+        held = [row[2] for row in versions if row[0] == product_id and row[1] <= at and row[2] is not None]
+        return held[-1] if held else None
+
+    assert_same_rows(found, [(*call, price(*call[1:])) for call in calls])
+    assert not re.search("Join.*known_from", plan_of(found))
+
+
 def test_a_batch_describes_its_keys_by_a_filter_that_reaches_the_files(spark, sample):
     batch = spark.createDataFrame([(3,), (10**9,)], "order_id long")
     assert tuples(spark.range(10).toDF("order_id").where(near(batch, "order_id"))) == [(3,)]
