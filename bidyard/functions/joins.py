@@ -66,6 +66,13 @@ def look_up(calls: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return stack(found.select(*calls.columns, "_held.row.*"), calls.where(~has_key))
 
 
+def unknown_keys(calls: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The keys for which `look_up` leaves some call without a row. The calls themselves are not shuffled."""
+    if "known_from" not in table.columns:
+        return without(calls.select(key).distinct(), table, key)
+    return calls.select(key).distinct()
+
+
 def near(batch: DataFrame, key: str) -> Column:
     """A filter that every `key` of `batch` passes, and by which a scan of files sorted by that key skips the rest."""
     parts = batch.select(key).repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())

@@ -103,12 +103,13 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None, copies: bool = True
 ) -> OrderedGroups:
     """Group `rows` by `keys` and slice the hot groups. Without keys, all rows are one group.
 
     The groups are measured first. If `rows` is costly to compute, pass as `sized_by` a cheaper
-    frame with the same keys and about as many rows per key.
+    frame with the same keys and about as many rows per key. Without `copies`, equal rows of a hot
+    group are merged first, since no cut can fall among them.
     """
     measured = rows if sized_by is None else sized_by
     row_count = measured.count()
@@ -129,7 +130,8 @@ def ordered_groups(
         whole = rows.join(hot_keys, list(keys), "left_anti")
         hot = rows.join(hot_keys, list(keys), "left_semi")
     sliced = (
-        hot.repartitionByRange(ceil(hot_row_count / slice_rows), *keys, *order)
+        (hot if copies else hot.distinct())
+        .repartitionByRange(ceil(hot_row_count / slice_rows), *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn(SLICE, F.spark_partition_id())
     )

@@ -12,21 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.clock import moment
-from bidyard.functions.joins import join_summary, stack, without
-from bidyard.functions.merge import changed_rows
+from bidyard.functions.joins import flag_known, stack, unknown_keys
+from bidyard.functions.sieve import Sieve
 from bidyard.operators.auctions import terms
-from bidyard.operators.auctions.replay import replay
+from bidyard.operators.auctions.replay import Replay, replay, with_final_status
 from bidyard.operators.auctions.rules import is_active
-from bidyard.operators.auctions.settlement import has_timed_out, status_when_outbid
+from bidyard.operators.auctions.settlement import has_timed_out
 from bidyard.operators.auctions.sweeps import LoggedSweeps
-from bidyard.scratch import materialize, materialize_all
+from bidyard.scratch import materialize
 from bidyard.sources.schemas import AUCTIONS
-from bidyard.sources.store import REMOVED
+from bidyard.sources.store import REMOVED, TableStore
 from bidyard.sources.tables import Tables
 
 # An auction counts as changed if any of these differs.
 TRACKED_COLUMNS = ("auction_status", "last_bid_price", "bid_count")
 
+# The columns of a placed bid that depend on other calls than its own.
+BID_STATE = ("auction_id", "bid_value", "bid_status")
+
 
 class MergedTables(NamedTuple):
     """The two tables between batches, with what it takes to wind them back.
@@ -51,31 +54,21 @@ class MergedTables(NamedTuple):
 
 
 def correct(
-    before: MergedTables, exports: Tables, earlier: DataFrame | None, batch: DataFrame, batch_id: int
+    store: TableStore, exports: Tables, earlier: DataFrame | None, batch: DataFrame, batch_id: int
 ) -> MergedTables:
-    """The rows that `batch` adds to, changes in or has `REMOVED` from the tables after the `earlier` calls."""
-    since = moment(batch.agg(F.min("called_at")).first()[0])
-    reached = materialize(_reached_products(before.auctions, batch))
-    outdated, start = _wind_back(before, reached, since)
-
-    recent = stack(earlier, batch).where(F.col("called_at") >= since)
-    tables = exports.replace(auction_calls=recent.join(reached, "product_id", "left_semi"), auctions=start.auctions)
-    judged = replay(tables, LoggedSweeps(recent)).materialized().keep_histories()
+    """The rows that `batch` adds to, changes in or has `REMOVED` from the tables stored after the `earlier` calls."""
+    since, stored = moment(batch.agg(F.min("called_at")).first()[0]), store.sift("auctions")
+    reached = materialize(_reached_products(stored, batch))
+    unsettled = stored.where(_is_unsettled(since)).join(reached, "product_id", "left_semi")
+    auctions = materialize(unsettled.select(stored.columns))
+    # The sieve also catches some bids of other auctions, which the joins below leave as they are.
+    outdated = MergedTables(auctions, materialize(store.sift("bids", Sieve(auctions, "auction_id").catch)))
 
-    history = {
-        "bid_count": F.coalesce("bid_count", F.lit(0)) + F.coalesce("new_bids", F.lit(0)),
-        "listed_at": F.coalesce("listed_at", "listing.called_at"),
-        "closed_at": F.col("closing.called_at"),
-        "settled_at": F.col("settling.called_at"),
-    }
-    previous = outdated.auctions.select("auction_id", "changed_in_batch", F.struct(*TRACKED_COLUMNS).alias("previous"))
-    changed_in = F.when(F.col("previous") == F.struct(*TRACKED_COLUMNS), F.col("changed_in_batch")).otherwise(batch_id)
-    auctions = judged.auction_histories.withColumns(history).join(previous, "auction_id", "left")
-    auctions = auctions.withColumn("changed_in_batch", changed_in)
-    bids = judged.bid_histories(start.bids).fillna({"original_status": terms.ACTIVE})
-    bids = bids.withColumn("placed_at", F.coalesce("placed_at", "placing.called_at"))
-    after = materialize_all(auctions.select(before.auctions.columns), bids.select(before.bids.columns))
-    return MergedTables(*map(_difference, outdated, after))
+    recent = None if earlier is None else earlier.where(F.col("called_at") >= since)
+    calls = stack(batch.dropna(subset="product_id"), None if recent is None else _calls_for(reached, recent))
+    tables = exports.replace(auction_calls=calls, auctions=_wind_back(outdated, since))
+    judged = replay(tables, LoggedSweeps(stack(recent, batch))).without_refusals().materialized().keep_histories()
+    return MergedTables(_changed_auctions(auctions, judged, batch_id), _changed_bids(outdated, judged, since))
 
 
 def _reached_products(auctions: DataFrame, batch: DataFrame) -> DataFrame:
@@ -93,27 +86,73 @@ def _is_unsettled(since: Column) -> Column:
     return F.coalesce(F.col("settled_at") >= since, is_active() | has_timed_out())
 
 
-def _wind_back(merged: MergedTables, reached: DataFrame, since: Column) -> tuple[MergedTables, MergedTables]:
-    """The rows that calls from `since` on can affect: as they are, and as they were before those calls."""
-    auctions = materialize(merged.auctions.where(_is_unsettled(since)).join(reached, "product_id", "left_semi"))
-    bids = materialize(merged.bids.join(auctions, "auction_id", "left_semi"))
+def _calls_for(products: DataFrame, calls: DataFrame) -> DataFrame:
+    """The calls that name one of the products. Only those that may not are joined with them."""
+    doubtful, sure = Sieve(unknown_keys(calls, products, "product_id"), "product_id").split(calls)
+    return stack(sure, materialize(doubtful.join(products, "product_id", "left_semi")))
+
 
-    existed = bids.where(F.col("placed_at").isNull() | (F.col("placed_at") < since))
-    top = F.max(F.when(F.col("placed_at").isNotNull(), F.col("bid_value")))
-    bidding = existed.groupBy("auction_id").agg(top.alias("top"), F.count("*").alias("bid_count"))
+def _existed(made_at: str, since: Column) -> Column:
+    return F.col(made_at).isNull() | (F.col(made_at) < since)
+
+
+def _wind_back(outdated: MergedTables, since: Column) -> DataFrame:
+    """The auctions as they were before `since`, with `earlier_top`, the highest bid placed until then."""
+    top = F.max(F.when(F.col("placed_at").isNotNull(), F.col("bid_value"))).alias("earlier_top")
+    existed = outdated.bids.where(_existed("placed_at", since))
+    bidding = existed.groupBy("auction_id").agg(top, F.count("*").alias("bid_count"))
     then = {
         "auction_status": F.when(F.col("closed_at").isNotNull(), terms.ACTIVE).otherwise(F.col("auction_status")),
-        "last_bid_price": F.coalesce("top", "exported_price"),
+        "last_bid_price": F.coalesce("earlier_top", "exported_price"),
     }
-    listed = auctions.where(F.col("listed_at").isNull() | (F.col("listed_at") < since)).drop("bid_count")
+    listed = outdated.auctions.where(_existed("listed_at", since)).drop("bid_count")
     listed = listed.join(bidding, "auction_id", "left").withColumns(then)
-    placed = join_summary(existed, bidding, "auction_id").withColumn("bid_status", F.col("original_status"))
-    return MergedTables(auctions, bids), MergedTables(
-        materialize(listed.select(*AUCTIONS.names, "bid_count", "exported_price", "listed_at")),
-        placed.withColumn("bid_status", status_when_outbid(F.col("top"))).select(merged.bids.columns),
-    )
+    return materialize(listed.select(*AUCTIONS.names, "bid_count", "exported_price", "listed_at", "earlier_top"))
 
 
-def _difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    gone = without(before.select(after.columns), after, after.columns[0])
-    return stack(changed_rows(after, before), gone.withColumn(REMOVED, F.lit(True)))
+def _changed_auctions(outdated: DataFrame, judged: Replay, batch_id: int) -> DataFrame:
+    history = {
+        "bid_count": F.coalesce("bid_count", F.lit(0)) + F.coalesce("new_bids", F.lit(0)),
+        "listed_at": F.coalesce("listed_at", "listing.called_at"),
+        "closed_at": F.col("closing.called_at"),
+        "settled_at": F.col("settling.called_at"),
+    }
+    state = F.struct(outdated.drop("auction_id").columns)
+    previous = outdated.select("auction_id", state.alias("previous"))
+    compared = judged.auction_histories.withColumns(history).join(previous, "auction_id", "full")
+    is_same = F.struct([F.col("previous")[name].alias(name) for name in TRACKED_COLUMNS]) == F.struct(*TRACKED_COLUMNS)
+    changed_in = F.when(is_same, F.col("previous.changed_in_batch")).otherwise(batch_id)
+    changed = compared.withColumn("changed_in_batch", changed_in).where(~state.eqNullSafe(F.col("previous")))
+    return changed.select(*outdated.columns, F.col("bid_count").isNull().alias(REMOVED))
+
+
+def _changed_bids(outdated: MergedTables, judged: Replay, since: Column) -> DataFrame:
+    """Only the bids of the stretch that is replayed a second time are matched with their stored rows.
+
+    An earlier bid can change only in its status, which it takes along, and a later one is new.
+    """
+    columns, state = outdated.bids.columns, F.struct(*BID_STATE)
+    existed = outdated.bids.where(_existed("placed_at", since))
+    existed = existed.withColumns({"stored_status": F.col("bid_status"), "bid_status": F.col("original_status")})
+    placed = judged.placed_bids
+    auctions = judged.decided_auctions(existed).withColumn("top_bid", F.greatest("top_bid", "earlier_top"))
+    last_placed = moment(outdated.bids.agg(F.max("placed_at")).first()[0])
+    is_later = F.coalesce(F.col("bid_date") > last_placed, F.lit(True))
+
+    def settled(bids: DataFrame) -> DataFrame:
+        origin = {"placed_at": F.when(F.col("placed"), F.col("bid_date")), "original_status": F.col("first_status")}
+        return with_final_status(bids, auctions, "inner").withColumns(origin)
+
+    outside = settled(stack(existed.withColumn("placed", F.col("placed_at").isNotNull()), placed.where(is_later)))
+    undone = outdated.bids.where(F.col("placed_at") >= since).select("bid_id", state.alias("previous"))
+    redone = (
+        settled(placed.where(~is_later))
+        .join(undone, "bid_id", "full")
+        .where(~state.eqNullSafe(F.col("previous")))
+        .withColumns({REMOVED: F.col("placed").isNull(), "auction_id": F.coalesce("auction_id", "previous.auction_id")})
+    )
+    redone = flag_known(redone, outdated.auctions, "auction_id", "outdated").where(~F.col(REMOVED) | F.col("outdated"))
+    return stack(
+        outside.where(~F.col("bid_status").eqNullSafe(F.col("stored_status"))).select(columns),
+        redone.select(*columns, REMOVED),
+    )

@@ -12,8 +12,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidyard.functions.joins import join_summary, look_up, stack
+from bidyard.functions.joins import join_summary, look_up, stack, unknown_keys
 from bidyard.functions.money import MONEY
+from bidyard.functions.sieve import Sieve
 from bidyard.operators.auctions import terms
 from bidyard.operators.auctions.bidding import check_bidders
 from bidyard.operators.auctions.fold import STORED
@@ -40,12 +41,10 @@ def replay(tables: Tables, sweeps: Sweeps | None = None) -> Replay:
     calls = tables.auction_calls.where(F.col("op").isin(*terms.WRITING_OPS))
     sweeps = sweeps or LoggedSweeps(calls)
     requests, auctions = _with_rules(calls, tables.auction_config), tables.auctions
-    queue = stack(
-        _stored_rows(auctions, sweeps),
-        _listing_rows(requests, tables.products, sweeps),
-        _bid_rows(requests, tables.customer_accounts),
-        _closing_rows(requests),
-    )
+    checked, plain = _bid_rows(calls, requests, tables.customer_accounts)
+    # The queue is read several times, so the rows that take a join are computed beforehand.
+    looked_up = materialize(stack(_listing_rows(requests, tables.products, sweeps), checked))
+    queue = stack(_stored_rows(auctions, sweeps), looked_up, plain, _closing_rows(requests))
     return Replay(_ledger(queue, calls), auctions, sweeps)
 
 
@@ -53,7 +52,7 @@ def place_bids(tables: Tables) -> Replay:
     """Judge only the bid calls, in order: each accepted one sets the price that the next must beat."""
     calls = tables.auction_calls.where(F.col("op") == terms.BID)
     requests = _with_rules(calls, tables.auction_config)
-    queue = stack(_stored_rows(tables.auctions, NO_SWEEPS), _bid_rows(requests, tables.customer_accounts))
+    queue = stack(_stored_rows(tables.auctions, NO_SWEEPS), *_bid_rows(calls, requests, tables.customer_accounts))
     return Replay(_ledger(queue, calls), tables.auctions, NO_SWEEPS)
 
 
@@ -73,6 +72,10 @@ class Replay:
         """The same replay, judged once. Use it before reading anything but `outcomes`."""
         return replace(self, ledger=materialize(self.ledger))
 
+    def without_refusals(self) -> Replay:
+        """The replay of the accepted calls, which gives the same auctions and bids."""
+        return replace(self, ledger=self.ledger.where(is_accepted()))
+
     def keep_histories(self) -> Replay:
         """Compute `auction_histories` now. Use it where both the auctions and the bids will be read."""
         vars(self)["auction_histories"] = materialize(self.auction_histories)
@@ -144,25 +147,32 @@ class Replay:
         """The auctions table after the last call."""
         return self.auction_histories.select(AUCTIONS.names)
 
-    def bid_histories(self, stored_bids: DataFrame) -> DataFrame:
-        """Stored and accepted bids with their final status and their auction's history.
-
-        `first_status` is the status in which a bid was stored or placed, and `placing` is the
-        position of its call.
-        """
-        placed = self.accepted(terms.BID).select(
+    @property
+    def placed_bids(self) -> DataFrame:
+        """The accepted bids as they were placed. The true column `placed` tells them from stored ones."""
+        return self.accepted(terms.BID).select(
             F.col("call_id").alias("bid_id"),
             "auction_id",
             "customer_id",
             F.col("price").alias("bid_value"),
             F.lit(terms.ACTIVE).alias("bid_status"),
             F.col("called_at").alias("bid_date"),
-            position(*terms.CALL_ORDER).alias("placing"),
+            F.lit(True).alias("placed"),
         )
-        bids = stack(stored_bids, placed)
-        auctions = with_deciding_date(self.auction_histories, bids)
-        outbid = {"first_status": F.col("bid_status"), "bid_status": status_when_outbid(F.col("top_bid"))}
-        return join_summary(bids, auctions, "auction_id").withColumns(outbid).withColumn("bid_status", _settled())
+
+    def decided_auctions(self, stored_bids: DataFrame) -> DataFrame:
+        """`auction_histories` with their `deciding_date`. Of the accepted bids, only the last is at the last price."""
+        date = F.greatest("deciding_date", F.when(has_timed_out(), F.col("last_bid_at")))
+        return with_deciding_date(self.auction_histories, stored_bids).withColumn("deciding_date", date)
+
+    def bid_histories(self, stored_bids: DataFrame) -> DataFrame:
+        """Stored and accepted bids with their final status and their auction's history.
+
+        `first_status` is the status in which a bid was stored or placed, and `placing` is the
+        position of its call.
+        """
+        bids = with_final_status(stack(stored_bids, self.placed_bids), self.decided_auctions(stored_bids))
+        return bids.withColumn("placing", F.when(F.col("placed"), position(*terms.BID_ORDER))).drop("placed")
 
     def bids(self, stored_bids: DataFrame) -> DataFrame:
         """The bids table after the last call."""
@@ -186,6 +196,12 @@ class Replay:
         )
 
 
+def with_final_status(bids: DataFrame, auctions: DataFrame, how: str = "left") -> DataFrame:
+    """Join bids to their `Replay.decided_auctions` and settle them. Their status before is `first_status`."""
+    outbid = {"first_status": F.col("bid_status"), "bid_status": status_when_outbid(F.col("top_bid"))}
+    return join_summary(bids, auctions, "auction_id", how).withColumns(outbid).withColumn("bid_status", _settled())
+
+
 def _settled() -> Column:
     return (
         F.when(F.col("settling").isNull(), F.col("bid_status"))
@@ -200,7 +216,7 @@ def _ledger(queue: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def _with_rules(calls: DataFrame, config: DataFrame) -> DataFrame:
-    requests = attach_rules(calls.select(*CALL_COLUMNS, "amount", "expire_date").distinct(), config)
+    requests = attach_rules(calls.select(*CALL_COLUMNS, "amount", "expire_date"), config)
     return requests.withColumns(
         {name: F.coalesce(name, F.raise_error(f"A version of the settings lacks {name}.")) for name in DEFAULT_SETTINGS}
     )
@@ -231,9 +247,13 @@ def _listing_rows(requests: DataFrame, products: DataFrame, sweeps: Sweeps) -> D
     return sweeps.attach_next(rows, overdue_after(position(*terms.CALL_ORDER)))
 
 
-def _bid_rows(requests: DataFrame, customers: DataFrame) -> DataFrame:
-    bids = check_bidders(requests.where(F.col("op") == terms.BID), customers)
-    return bids.select(*CALL_COLUMNS, "error_code", "amount", "min_bid_increment")
+def _bid_rows(calls: DataFrame, requests: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bids whose ids had to be checked one by one, and the rest, whose customers are surely known."""
+    is_bid, columns = F.col("op") == terms.BID, (*CALL_COLUMNS, "amount", "min_bid_increment")
+    strangers = Sieve(unknown_keys(calls.where(is_bid), customers, "customer_id"), "customer_id")
+    doubtful, plain = strangers.split(requests.where(is_bid).select(*columns), also=F.col("product_id").isNull())
+    # With a constant `op`, Spark does not read the plain bids where it looks for sweeps and refusals.
+    return check_bidders(doubtful, customers), plain.withColumn("op", F.lit(terms.BID))
 
 
 def _closing_rows(requests: DataFrame) -> DataFrame:

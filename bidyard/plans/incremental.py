@@ -13,6 +13,7 @@ from bidyard.operators.auctions import corrections, terms
 from bidyard.operators.sales import HOME_COUNTRY, consumer_orders
 from bidyard.operators.sites import running_demand
 from bidyard.scratch import materialize, scratch_scope
+from bidyard.session import COMPACT_FILES, preferring
 from bidyard.sources.schemas import AUCTION_CALLS, ORDER_HEADERS
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Folders, Tables
@@ -41,11 +42,10 @@ def apply_call_batch(store: TableStore, exports: Tables, batch: DataFrame, batch
     if batch_id in applied:
         return
     batch = batch.where(F.col("op").isin(*terms.WRITING_OPS))
-    with scratch_scope():
+    with scratch_scope(), preferring(store.spark, COMPACT_FILES):
         if not applied:
             store.publish(replace=corrections.MergedTables.of_exports(exports)._asdict())
-        before = corrections.MergedTables(store.read("auctions"), store.read("bids"))
-        changes = corrections.correct(before, exports, store.get("received_calls"), batch, batch_id)
+        changes = corrections.correct(store, exports, store.get("received_calls"), batch, batch_id)
         store.publish(
             update=changes._asdict(),
             append={"received_calls": batch},

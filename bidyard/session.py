@@ -30,6 +30,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For jobs that write their rows several times over.
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. `settings` override the defaults above."""

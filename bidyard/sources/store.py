@@ -12,7 +12,7 @@ A release that changes a few rows of a large table writes just those, as a patch
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -83,6 +83,26 @@ class TableStore:
         rows = self._scan(name, self._folders_of(name, "releases"), schema).select(schema.names)
         return _patched(rows, self._patches(name)) if self._folders_of(name, "patches") else rows
 
+    def sift(self, name: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows that the filter `keep` lets through, of a table in which no update has named a key twice.
+
+        It shuffles less than `read`: the patches' keys, and the kept rows that are older than the last patch.
+        """
+        schema, patches = self.schema(name), self._folders_of(name, "patches")
+        releases, columns, key = self._folders_of(name, "releases"), schema.fieldNames(), schema.names[0]
+        schema.add(REMOVED, "boolean")
+
+        def kept(folders: list[str]) -> DataFrame:
+            rows = self._scan(name, folders, schema).where(~F.col(REMOVED).eqNullSafe(True))
+            return keep(rows.select(*columns, _version().alias("_version")))
+
+        if not patches:
+            return kept(releases).select(columns)
+        patched = self._scan(name, patches, schema).select(F.col(key).alias("_key"), _version().alias("_patch"))
+        is_replaced = (F.col(key) == F.col("_key")) & (F.col("_version") < F.col("_patch"))
+        older = kept([*releases, *patches[:-1]]).join(patched, is_replaced, "left_anti")
+        return stack(older, kept(patches[-1:])).select(columns)
+
     def get(self, name: str, fallback: DataFrame | None = None) -> DataFrame | None:
         """The stored table, or `fallback` until its first release."""
         return self.read(name) if name in self else fallback
@@ -174,7 +194,7 @@ class TableStore:
     def _patches(self, name: str) -> DataFrame:
         """The newest row of each key in a table's patches."""
         schema = self.schema(name).add(REMOVED, "boolean")
-        newest = F.max_by(F.struct(schema.names), F.regexp_extract("release", "^v([0-9]+)", 1).cast("long"))
+        newest = F.max_by(F.struct(schema.names), _version())
         rows = self._scan(name, self._folders_of(name, "patches"), schema)
         return rows.groupBy(schema.names[0]).agg(newest.alias("row")).select("row.*")
 
@@ -188,6 +208,11 @@ class TableStore:
         return f"{self.root}/{name}/release={release}"
 
 
+def _version() -> Column:
+    """The version of the manifest that added a scanned row's folder."""
+    return F.substring_index("release", "-", 1).substr(2, 19).cast("long")
+
+
 def _patched(rows: DataFrame | None, patch: DataFrame) -> DataFrame:
     untouched = None if rows is None else without(rows, patch, patch.columns[0])
     return stack(untouched, patch.where(~F.col(REMOVED)).drop(REMOVED))

@@ -14,6 +14,7 @@ from bidyard.functions.graph import connected_components
 from bidyard.functions.joins import range_join
 from bidyard.functions.money import average
 from bidyard.functions.ordered import SLICE, max_before, min_after, ordered_groups, sum_after, sum_before
+from bidyard.functions.sieve import Sieve
 from bidyard.functions.timeline import MAX_INLINE_ENTRIES, Timeline
 from tests.support.tables import assert_same_rows, settings, tuples
 
@@ -115,3 +116,11 @@ def test_clock_arithmetic_ignores_the_session_zone(spark, time):
         seconds_between(moment(time - timedelta(days=1, microseconds=999999)), moment(time)).alias("day"),
     )
     assert tuples(row) == [(time.replace(minute=0, second=0, microsecond=0), time.replace(microsecond=0), 86_400)]
+
+
+def test_a_sieve_catches_all_of_its_keys_and_few_others(spark):
+    keys = [(None,), (-(2**63),), *((key,) for key in range(0, 5000, 7))]
+    rows = spark.createDataFrame([*keys[:2], *((key,) for key in range(5000))], "key long")
+    caught, others = Sieve(spark.createDataFrame(keys, "key long"), "key").split(rows)
+    assert set(keys) <= set(tuples(caught)) and caught.count() < len(keys) + 5
+    assert_same_rows(caught.union(others), rows)

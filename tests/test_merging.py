@@ -6,16 +6,18 @@ from datetime import datetime
 from decimal import Decimal
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from bidyard.errors import MergeConflictError
 from bidyard.operators.auctions import corrections
 from bidyard.operators.auctions.replay import replay
+from bidyard.operators.auctions.sequencing import without_copies
 from bidyard.plans import call_log, incremental, procedures
 from bidyard.sources.store import REMOVED, TableStore
 from bidyard.sources.tables import Tables
 from tests.support import expected
-from tests.support.tables import assert_same_rows, tuples, write_tables
+from tests.support.tables import assert_same_rows, plan_of, settings, tuples, write_tables
 
 
 def day(number: int) -> datetime:
@@ -97,3 +99,34 @@ def test_appended_folders_do_not_pile_up(spark, output_dir, monkeypatch):
         folders.append(len(store.folders("table")))
     assert folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
     assert_same_rows(store.read("table"), spark.range(11))
+
+
+def test_a_batch_reaches_the_fold_without_a_shuffled_join(spark, tmp_path, output_dir, monkeypatch):
+    folder = write_tables(tmp_path, auction_calls=[call(10, 3, "bid", 1), call(11, 3, "list", 2)] * 2, **EXPORTS)
+    tables, judged = Tables(spark, folder), []
+    monkeypatch.setattr(corrections, "replay", lambda *given: judged.append(replay(*given)) or judged[-1])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        incremental.apply_call_batch(TableStore(spark, output_dir), tables, tables.auction_calls, 1)
+        assert "SortMergeJoin" not in plan_of(judged[0].ledger)
+    assert_same_rows(Tables(spark, output_dir).bids, expected.replay_bids(folder))
+
+
+def test_a_late_call_leaves_alone_the_bids_that_a_full_sieve_catches(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr("bidyard.functions.sieve.MAX_WORDS", 1)
+    keys, steps = range(1, 81), [(1000, 2, "list"), (2000, 3, "bid"), (3000, 5, "bid")]
+    calls = [call(first + key, number, op, key) for key in keys for first, number, op in steps]
+    calls += [call(4000 + key, 4, "cancel", key) for key in keys[::2]]
+    products = [(key, None, Decimal(10)) for key in keys]
+    folder = write_tables(tmp_path, auction_calls=calls, products=products, customer_accounts=[(7,)])
+    store, tables = TableStore(spark, output_dir), Tables(spark, folder)
+    for number, condition in enumerate(["op != 'cancel'", "op = 'cancel'"], 1):
+        incremental.apply_call_batch(store, tables, tables.auction_calls.where(condition), number)
+    assert_same_rows(Tables(spark, output_dir).bids, expected.replay_bids(folder))
+    assert_same_rows(store.sift("bids"), store.read("bids"))
+
+
+@pytest.mark.parametrize("size", [1, 2, 7])
+def test_copies_are_dropped_across_the_ends_of_batches(size):
+    calls = pa.table({"product_id": [1] * 7, "called_at": [None, 5, 5, 5, 5, 6, 6], "call_id": [2, 2, 2, 2, 3, 4, 4]})
+    firsts = pa.Table.from_batches(without_copies(calls.to_batches(size)))
+    assert tuples(firsts) == [(1, None, 2), (1, 5, 2), (1, 5, 3), (1, 6, 4)]
