@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidyard.functions.clock import moment
 from bidyard.functions.joins import flag_known, range_join, stack
 from bidyard.functions.ordered import min_after, ordered_groups, sum_after, sum_before
+from bidyard.functions.sieve import Sieve
 from bidyard.operators.auctions import terms
-from bidyard.operators.auctions.replay import Replay
+from bidyard.operators.auctions.replay import Replay, with_final_status
 from bidyard.operators.auctions.rules import distinct_calls, is_accepted, is_active
 from bidyard.operators.auctions.sweeps import position
-from bidyard.scratch import materialize
+from bidyard.scratch import materialize, materialize_all
 
 SHOWN_COLUMNS = ("bid_id", "auction_id", "product_id", "bid_value", "bid_status", "bid_date", "auction_status")
 
 # The list that holds all of a customer's bids, for requests that are not limited to active auctions.
 ALL_BIDS = -1
 
+# A customer's requests are compared with all of their bids if that takes no more than so many
+# comparisons for each of these rows, and so many in all. The bids of busier customers are searched.
+PAIRS_PER_ROW = 128
+PAIRS_PER_CUSTOMER = 1_000_000
+
 
 def check_history_requests(calls: DataFrame, customers: DataFrame) -> DataFrame:
     """The history calls with their `error_code`. A missing `active_only` flag means true."""
@@ -60,27 +66,12 @@ def bid_history_at_call_time(
     A bid's status changes at most twice, when it is outbid and when its auction is settled. One
     replay finds those moments, and each request then compares them with its own.
     """
-    requests = check_history_requests(calls, customers)
-    histories = materialize(
-        judged.bid_histories(stored_bids)
-        .where(F.col("auction_status").isNotNull())
-        .select("customer_id", *SHOWN_COLUMNS, "first_status", "placing", "closing", "settling")
-    )
-    matches = visible_bids(requests.where(is_accepted()), _with_outbidding(histories))
-
-    def happened(event: str) -> Column:
-        return F.col(event) < position(*terms.CALL_ORDER)
-
-    statuses_then = {
-        "auction_status": F.when(~happened("closing"), terms.ACTIVE).otherwise(F.col("auction_status")),
-        "bid_status": F.when(happened("settling"), F.col("bid_status"))
-        .when(happened("outbidding") & (F.col("first_status") == terms.ACTIVE), terms.INACTIVE)
-        .otherwise(F.col("first_status")),
-    }
-    visible = matches.select("range.*", "point.*").withColumns(statuses_then)
-    visible = materialize(visible.select("call_id", *SHOWN_COLUMNS))
-    numbered = ordered_groups(visible, ["call_id"], terms.BID_ORDER).running(newer=sum_after(F.lit(1))).rows
-    return _with_refusals(numbered.withColumn("row_no", F.col("newer") + 1), requests)
+    requests, histories = materialize_all(check_history_requests(calls, customers), _histories(judged, stored_bids))
+    accepted = requests.where(is_accepted())
+    busy = Sieve(_busy_customers(accepted, histories), "customer_id")
+    (busy_requests, other_requests), (busy_bids, other_bids) = busy.split(accepted), busy.split(histories)
+    searched = None if busy.is_empty() else _answers_by_search(busy_requests, busy_bids)
+    return _with_refusals(stack(_answers_by_comparison(other_requests, other_bids), searched), requests)
 
 
 def visible_bids(requests: DataFrame, histories: DataFrame) -> DataFrame:
@@ -114,11 +105,51 @@ def visible_bids(requests: DataFrame, histories: DataFrame) -> DataFrame:
     points = (
         listed.where(F.col("bid").isNotNull())
         .select("customer_id", "list", "bid.*")
-        .withColumns({"placed": F.col("placing").isNotNull(), "at": position(*terms.BID_ORDER)})
+        .withColumn("at", position(*terms.BID_ORDER))
     )
     return range_join(ranges, points, ["customer_id", "list", "placed"], ("first", "last"), ("at", "bid_id"))
 
 
+def _busy_customers(requests: DataFrame, bids: DataFrame) -> DataFrame:
+    rows = stack(requests.select("customer_id", F.lit(True).alias("asks")), bids.select("customer_id"))
+    counts = rows.groupBy("customer_id").agg(F.count("*").alias("rows"), F.count("asks").alias("requests"))
+    pairs = F.col("requests").cast("double") * (F.col("rows") - F.col("requests"))
+    return counts.where(pairs > F.least(F.col("rows") * PAIRS_PER_ROW, F.lit(PAIRS_PER_CUSTOMER)))
+
+
+def _answers_by_comparison(requests: DataFrame, histories: DataFrame) -> DataFrame:
+    """One shuffle by customer serves both the join and the numbering."""
+    asked = position(*terms.CALL_ORDER)
+    is_shown = (
+        F.col("bid_date").between(F.col("start_time"), F.col("end_time"))
+        & (~F.col("placed") | (position(*terms.BID_ORDER) <= asked))
+        & (~F.col("active_only") | F.coalesce(F.col("closing") > asked, is_active()))
+    )
+    newest_first = Window.partitionBy("customer_id", "call_id").orderBy(*map(F.desc, terms.BID_ORDER))
+    visible = _with_statuses_then(histories.join(requests, "customer_id").where(is_shown))
+    return visible.select("call_id", *SHOWN_COLUMNS, F.row_number().over(newest_first).alias("row_no"))
+
+
+def _answers_by_search(requests: DataFrame, histories: DataFrame) -> DataFrame:
+    visible = _with_statuses_then(visible_bids(requests, histories).select("range.*", "point.*"))
+    visible = materialize(visible.select("call_id", *SHOWN_COLUMNS))
+    numbered = ordered_groups(visible, ["call_id"], terms.BID_ORDER).running(newer=sum_after(F.lit(1))).rows
+    return numbered.withColumn("row_no", F.col("newer") + 1)
+
+
+def _with_statuses_then(pairs: DataFrame) -> DataFrame:
+    def happened(event: str) -> Column:
+        return F.col(event) < position(*terms.CALL_ORDER)
+
+    statuses = {
+        "auction_status": F.when(~happened("closing"), terms.ACTIVE).otherwise(F.col("auction_status")),
+        "bid_status": F.when(happened("settling"), F.col("bid_status"))
+        .when(happened("outbidding") & (F.col("first_status") == terms.ACTIVE), terms.INACTIVE)
+        .otherwise(F.col("first_status")),
+    }
+    return pairs.withColumns(statuses)
+
+
 def _with_lists(rows: DataFrame) -> DataFrame:
     """Give requests and bids `lists`, of which they share one if the request's filter lets the bid through.
 
@@ -144,12 +175,17 @@ def _customer_rows(calls: DataFrame, bids: DataFrame) -> DataFrame:
     return stack(calls.where(F.col("op") == terms.HISTORY).select("customer_id"), bids.select("customer_id")).dropna()
 
 
-def _with_outbidding(histories: DataFrame) -> DataFrame:
-    """Add `outbidding`: the position of the first call that placed a higher bid in the same auction."""
+def _histories(judged: Replay, stored_bids: DataFrame) -> DataFrame:
+    """The bids of known auctions. `outbidding` is the position of the first call that placed a higher one."""
     # A stored bid sorts after a placed one of the same value, which therefore does not outbid it.
-    flagged = histories.withColumn("stored", F.col("placing").isNull())
-    by_value = ordered_groups(flagged, ["auction_id"], ["bid_value", "stored", "bid_id"])
-    return by_value.running(outbidding=min_after(F.col("placing"))).rows.drop("stored")
+    bids = stack(stored_bids, judged.placed_bids).withColumn("stored", F.col("placed").isNull()).drop("placed")
+    by_value = ordered_groups(bids, ["auction_id"], ["bid_value", "stored", "bid_id"])
+    outbid = by_value.running(outbidding=min_after(F.when(~F.col("stored"), position(*terms.BID_ORDER))))
+    # Joined on their own, the whole groups stay in the partitions in which they were sorted.
+    auctions = judged.decided_auctions(stored_bids)
+    parts = [with_final_status(part, auctions) for part in (outbid.whole, outbid.sliced) if part is not None]
+    known = stack(*parts).where(F.col("auction_status").isNotNull()).withColumn("placed", ~F.col("stored"))
+    return known.select("customer_id", *SHOWN_COLUMNS, "first_status", "placed", "outbidding", "closing", "settling")
 
 
 def _with_refusals(answers: DataFrame, requests: DataFrame) -> DataFrame:

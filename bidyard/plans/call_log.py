@@ -13,6 +13,7 @@ from bidyard.operators.auctions.replay import replay
 from bidyard.operators.auctions.rules import rejections
 from bidyard.plans.calendar import CAMPAIGN_LAST_DAY, CAMPAIGN_START
 from bidyard.scratch import materialize_all
+from bidyard.session import COMPACT_FILES, preferring
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Folders, Tables
 
@@ -78,8 +79,9 @@ def rejected_calls(spark: SparkSession, data_dir: Folders, output_dir: str | Non
 def bid_history_at_call_time(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give each history call the answer it would have got at the moment it was made."""
     tables = Tables(spark, data_dir)
-    judged = replay(tables).materialized()
-    return history.bid_history_at_call_time(tables.auction_calls, judged, tables.bids, tables.customer_accounts)
+    with preferring(spark, COMPACT_FILES):
+        judged = replay(tables).without_refusals().materialized().keep_histories()
+        return history.bid_history_at_call_time(tables.auction_calls, judged, tables.bids, tables.customer_accounts)
 
 
 def auction_daily_snapshots(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -150,3 +150,13 @@ print(call_log.replay_call_outcomes(spark, {awkward!r}, "output").count())
         [sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600
     )
     assert run.stdout.split()[-1:] == [str(len(expected.replay_call_outcomes(awkward)))], run.stderr[-3000:]
+
+
+def test_history_searches_no_bids_of_ordinary_customers(spark, awkward, monkeypatch):
+    monkeypatch.setattr(history, "range_join", lambda *given: pytest.fail("No customer is busy."))
+    assert_same_rows(call_log.bid_history_at_call_time(spark, awkward), expected.bid_history_at_call_time(awkward))
+
+
+def test_history_gives_busy_customers_the_same_answers(spark, awkward, small_slices, monkeypatch):
+    monkeypatch.setattr(history, "PAIRS_PER_ROW", 1)
+    assert_same_rows(call_log.bid_history_at_call_time(spark, awkward), expected.bid_history_at_call_time(awkward))
