@@ -18,6 +18,7 @@ from bidyard.operators.auctions.settlement import has_timed_out
 from bidyard.operators.auctions.sweeps import SweepSchedule
 from bidyard.operators.sites.criteria import DEFAULT_CRITERIA, SiteCriteria
 from bidyard.plans.calendar import CAMPAIGN_END, CAMPAIGN_START
+from bidyard.session import COMPACT_FILES, preferring
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Folders, Tables
 from bidyard.streaming.bid_ledger import BidLedger
@@ -79,8 +80,9 @@ def stream_bid_ledger(
     With the output folder as its first input, `customer_bid_history` answers from these live tables.
     """
     store, tables = TableStore(spark, output_dir), Tables(spark, data_dir)
-    _run(BidLedger(store, tables), tables, feed)
-    return store.read("bids").join(store.read("auctions"), "auction_id", "left").select(LEDGER_COLUMNS)
+    with preferring(spark, COMPACT_FILES):
+        _run(BidLedger(store, tables), tables, feed)
+    return store.sift("bids").join(store.sift("auctions"), "auction_id", "left").select(LEDGER_COLUMNS)
 
 
 def stream_with_changing_lookups(

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidyard.functions.joins import stack, upsert
+from bidyard.functions.sieve import Sieve
 from bidyard.operators.auctions import terms
 from bidyard.operators.auctions.replay import Replay
 from bidyard.operators.auctions.settlement import settle_bids
+from bidyard.scratch import materialize
 from bidyard.sources.schemas import AUCTIONS, BIDS
 from bidyard.sources.store import Release
 from bidyard.streaming.live_auctions import LiveAuctions
@@ -22,7 +24,6 @@ class BidLedger(LiveAuctions):
     """Each batch writes the auctions and bids that it has added or changed."""
 
     def extend(self, release: Release, judged: Replay) -> Release:
-        judged.keep_histories()
         is_changed = F.coalesce("listing", "closing").isNotNull() | (F.col("new_bids") > 0)
         auctions = judged.auction_histories.where(is_changed)
         bids, marks = self._changed_bids(judged, auctions), release.marks
@@ -35,15 +36,17 @@ class BidLedger(LiveAuctions):
         auctions, bids = auctions.select(AUCTIONS.names), bids.select(BIDS.names)
         if "bids" not in self.store:
             auctions = upsert(self.tables.auctions, auctions, "auction_id")
-            bids = upsert(self.tables.bids, bids, "bid_id")
+            bids = upsert(self.tables.bids, materialize(bids), "bid_id")
         return release._replace(marks=marks, update={**release.update, "auctions": auctions, "bids": bids})
 
     def _changed_bids(self, judged: Replay, auctions: DataFrame) -> DataFrame:
         """While an auction stays open, only its active bids can change."""
-        stored = self.store.read("bids") if "bids" in self.store else self.tables.bids
-        at_stake = stored.join(auctions.select("auction_id", "closing"), "auction_id").where(
-            F.col("closing").isNotNull() | (F.col("bid_status") == terms.ACTIVE)
-        )
-        histories = judged.bid_histories(at_stake.select(BIDS.names))
+        touched, closed = Sieve(auctions, "auction_id"), Sieve(auctions.dropna(subset="closing"), "auction_id")
+
+        def at_stake(bids: DataFrame) -> DataFrame:
+            return touched.catch(closed.catch(bids, also=F.col("bid_status").eqNullSafe(terms.ACTIVE)))
+
+        stored = self.store.sift("bids", at_stake) if "bids" in self.store else at_stake(self.tables.bids)
+        histories = judged.bid_histories(materialize(stored.select(BIDS.names)))
         changed = histories.where(F.col("placing").isNotNull() | (F.col("bid_status") != F.col("first_status")))
         return changed.select(BIDS.names)

@@ -251,3 +251,14 @@ def test_a_call_is_judged_by_the_lookups_of_its_own_moment(spark, tmp_path, deli
     outcomes = live.stream_with_changing_lookups(spark, folder, feed=Feed(last=True, deliveries=deliveries))
     verdicts = [(None, 5), (50011, None), (None, Decimal("5.05")), (None, Decimal("7.05")), (None, None), (50003, None)]
     assert tuples(outcomes.orderBy("call_id").select("error_code", "price")) == verdicts
+
+
+def test_the_ledger_settles_only_the_stored_bids_that_can_change(spark, tmp_path, inbox, output_dir, plans):
+    auctions = [(key, key, Decimal(1), Decimal(2), at(0), at(9), "Active", Decimal(9)) for key in (1, 2)]
+    bids = [(key, key, 7, Decimal(2), "Active", at(0)) for key in (1, 2)]
+    folder = write_tables(tmp_path, auctions=auctions, bids=bids, customer_accounts=[(7,)])
+    feed = deliver(inbox, [(10, at(1), at(1), "bid", 1, 7), (11, at(3), at(3), "history")])
+    ledger = live.stream_bid_ledger(spark, folder, output_dir, feed)
+    settling = [plan for plan in plans if "deciding_date" in plan]
+    assert settling and not any("bids.parquet" in plan for plan in settling)
+    assert_same_rows(ledger.select("bid_id", "bid_status"), [(1, "Inactive"), (2, "Active"), (10, "Active")])
