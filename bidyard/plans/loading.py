@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from bidyard.errors import JobError
 from bidyard.functions.joins import stack, without
+from bidyard.functions.sieve import Sieve
 from bidyard.operators.auctions.terms import KNOWN_OPS
 from bidyard.operators.order_checks import check_orders
 from bidyard.scratch import materialize
-from bidyard.session import prepare, run_together
+from bidyard.session import COMPACT_FILES, preferring, prepare, run_together
 from bidyard.sources import call_files
 from bidyard.sources.extracts import read_extract
 from bidyard.sources.schemas import AUCTION_CALLS, SCHEMAS
@@ -30,17 +31,8 @@ def ingest_call_files(spark: SparkSession, data_dir: str, output_dir: str | None
     arrived = materialize(_new_files(store, data_dir))
     files = [row.source_file for row in arrived.collect()]
     if files or "auction_calls" not in store:
-        lines = materialize(call_files.sort_out_lines(call_files.read_lines(spark, files), KNOWN_OPS))
-        good = lines.where(F.col("reason").isNull())
-        store.publish(
-            append={
-                "auction_calls": _not_yet_stored(store, good),
-                "deliveries": good.select("call_id", "copies"),
-                "quarantine": lines.select("source_file", "raw_text", "reason", "copies").dropna(subset="reason"),
-                "loaded_files": arrived,
-            },
-            partition_by={"auction_calls": "call_date"},
-        )
+        with preferring(spark, COMPACT_FILES):
+            _store_lines(store, call_files.read_lines(spark, files), arrived)
     return _received_calls(store)
 
 
@@ -82,6 +74,20 @@ def _new_files(store: TableStore, folder: str) -> DataFrame:
     return unseen
 
 
+def _store_lines(store: TableStore, raw: DataFrame, files: DataFrame) -> None:
+    lines = materialize(call_files.sort_out_lines(raw, KNOWN_OPS))
+    good = lines.where(F.col("reason").isNull())
+    store.publish(
+        append={
+            "auction_calls": _not_yet_stored(store, good),
+            "deliveries": good.select("call_id", "copies"),
+            "quarantine": lines.select("source_file", "raw_text", "reason", "copies").dropna(subset="reason"),
+            "loaded_files": files,
+        },
+        partition_by={"auction_calls": "call_date"},
+    )
+
+
 def _not_yet_stored(store: TableStore, lines: DataFrame) -> DataFrame:
     """A call's copies share its date, so only the stored folders of the new lines' dates are searched."""
     calls = lines.select(*AUCTION_CALLS.names, F.col("called_at").cast("date").alias("call_date"))
@@ -94,7 +100,10 @@ def _not_yet_stored(store: TableStore, lines: DataFrame) -> DataFrame:
 def _received_calls(store: TableStore) -> DataFrame:
     """Every readable call once, with its number of `copies` and whether it was stored or quarantined."""
     copies = F.sum("copies").alias("copies")
-    stored = store.read("auction_calls").join(store.read("deliveries").groupBy("call_id").agg(copies), "call_id")
+    repeats = materialize(store.read("deliveries").groupBy("call_id").agg(copies).where(F.col("copies") > 1))
+    # Only the calls that may have come more than once are shuffled to meet their count.
+    repeated, single = Sieve(repeats, "call_id").split(store.read("auction_calls"))
+    stored = stack(repeated.join(repeats, "call_id", "left"), single).fillna({"copies": 1})
     set_aside = (
         store.read("quarantine")
         .where(F.col("reason") == call_files.UNKNOWN_OP)
