@@ -70,7 +70,10 @@ def unknown_keys(calls: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The keys for which `look_up` leaves some call without a row. The calls themselves are not shuffled."""
     if "known_from" not in table.columns:
         return without(calls.select(key).distinct(), table, key)
-    return calls.select(key).distinct()
+    # A key that is known stays known, so its first call and its first version decide.
+    first_calls = calls.groupBy(key).agg(F.min("called_at").alias("called_at"))
+    firsts = first_calls.join(table.groupBy(key).agg(F.min("known_from").alias("known_from")), key, "left")
+    return firsts.where(~F.coalesce(F.col("known_from") <= F.col("called_at"), F.lit(False))).select(key)
 
 
 def near(batch: DataFrame, key: str) -> Column:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidyard.errors import JobError
+from bidyard.functions.joins import unknown_keys
 from bidyard.operators.auctions.replay import replay
 from bidyard.plans import live, live_sql, procedures
 from bidyard.plans.live import Feed
@@ -262,3 +263,9 @@ def test_the_ledger_settles_only_the_stored_bids_that_can_change(spark, tmp_path
     settling = [plan for plan in plans if "deciding_date" in plan]
     assert settling and not any("bids.parquet" in plan for plan in settling)
     assert_same_rows(ledger.select("bid_id", "bid_status"), [(1, "Inactive"), (2, "Active"), (10, "Active")])
+
+
+def test_only_customers_who_bid_before_they_are_known_need_their_versions(spark):
+    calls = spark.createDataFrame([(1, 5), (1, 9), (2, 4), (2, 9), (3, 9), (None, 9)], "key long, called_at long")
+    versions = spark.createDataFrame([(1, 5), (1, 7), (2, 5), (4, 0)], "key long, known_from long")
+    assert_same_rows(unknown_keys(calls, versions, "key"), [(2,), (3,), (None,)])
