@@ -101,10 +101,11 @@ class LiveAuctions(StreamJob):
         sweeps = self.schedule.between(stored_horizon(self.store), horizon) if self.schedule else LoggedSweeps(due)
         board = self.store.read("board") if "board" in self.store else _first_board(self.tables.auctions)
         reached = materialize(_reached(board, due, sweeps))
-        tables = self.lookups().replace(auction_calls=due, auctions=reached.select(AUCTIONS.names))
-        judged = replay(tables, sweeps).materialized()
+        auctions = reached.select(*AUCTIONS.names, F.struct(*BIDDING_COLUMNS).alias("earlier"))
+        tables = self.lookups().replace(auction_calls=due, auctions=auctions)
+        judged = replay(tables, sweeps).materialized().keep_histories()
 
-        lives = _with_earlier_bidding(judged, reached)
+        lives = _with_earlier_bidding(judged)
         changed = lives.drop("closed_at").withColumn(REMOVED, ~is_active())
         if "board" not in self.store:
             changed = stack(changed, without(board, reached, "auction_id"))
@@ -134,13 +135,12 @@ def _reached(board: DataFrame, calls: DataFrame, sweeps: Sweeps) -> DataFrame:
     return placed.where(F.col("named") | F.col("swept_at").isNotNull()).select(board.columns)
 
 
-def _with_earlier_bidding(judged: Replay, before: DataFrame) -> DataFrame:
+def _with_earlier_bidding(judged: Replay) -> DataFrame:
     """The auctions of this batch, with their bidding counted from the start of the stream."""
-    lives = judged.lives.select(*AUCTIONS.names, *BIDDING_COLUMNS, F.col("closing.called_at").alias("closed_at"))
-    earlier = before.select("auction_id", F.struct(*BIDDING_COLUMNS).alias("earlier"))
     carried = {
         "new_bids": F.col("new_bids") + F.coalesce(F.col("earlier.new_bids"), F.lit(0)),
         "leader_id": F.coalesce("leader_id", "earlier.leader_id"),
         "last_bid_call_id": F.coalesce("last_bid_call_id", "earlier.last_bid_call_id"),
     }
-    return lives.join(earlier, "auction_id", "left").withColumns(carried).drop("earlier")
+    lives = judged.auction_histories.withColumns(carried)
+    return lives.select(*AUCTIONS.names, *BIDDING_COLUMNS, F.col("closing.called_at").alias("closed_at"))

@@ -269,3 +269,12 @@ def test_only_customers_who_bid_before_they_are_known_need_their_versions(spark)
     calls = spark.createDataFrame([(1, 5), (1, 9), (2, 4), (2, 9), (3, 9), (None, 9)], "key long, called_at long")
     versions = spark.createDataFrame([(1, 5), (1, 7), (2, 5), (4, 0)], "key long, known_from long")
     assert_same_rows(unknown_keys(calls, versions, "key"), [(2,), (3,), (None,)])
+
+
+def test_a_batch_sums_up_its_bids_once_for_the_board_and_the_closings(spark, tmp_path, inbox, output_dir, plans):
+    auctions = [(1, 1, Decimal(1), None, at(0), at(9), "Active", Decimal(9))]
+    folder = write_tables(tmp_path, auctions=auctions, customer_accounts=[(7,)])
+    feed = deliver(inbox, [(10, at(1), at(1), "bid", 1, 7), (11, at(3), at(3), "history")])
+    board = live.stream_auction_board(spark, folder, output_dir, feed)
+    assert sum("max_by(customer_id" in plan for plan in plans) == 1
+    assert tuples(board.select("new_bids", "leader_id")) == [(1, 7)]
