@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark takes these as wildcards in a path unless they are escaped.
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def literal_path(uri: str) -> str:
+    """The path by which Spark's readers open just the file with this URI."""
+    return GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
+
 
 class Location:
     """A file or folder, local or remote, accessed through Hadoop's file system API."""

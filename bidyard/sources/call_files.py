@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from bidyard.filesystem import literal_path
 from bidyard.sources.schemas import AUCTION_CALLS, required_columns
 
 UNREADABLE = "unreadable"
@@ -18,9 +17,6 @@ UNKNOWN_OP = "unknown_op"
 
 CORRUPT = "_corrupt"
 
-# Spark takes these as wildcards in a path unless they are escaped.
-GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The URI `source_file`, the `size` and the time `changed_at` of each file below `folder` that is not empty."""
@@ -33,8 +29,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Every line of the files, given as URIs, as `raw_text` with its `source_file`."""
-    paths = [GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in files]
-    return spark.read.text(paths).select(
+    return spark.read.text(list(map(literal_path, files))).select(
         F.col("value").alias("raw_text"), F.col("_metadata.file_path").alias("source_file")
     )
 

@@ -8,10 +8,11 @@ from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidyard.errors import JobError
-from bidyard.filesystem import Location
+from bidyard.filesystem import Location, literal_path
 from bidyard.scratch import materialize, scratch_scope
 from bidyard.session import is_local, preferring
 from bidyard.sources.schemas import SCHEMAS
@@ -31,6 +32,9 @@ STREAM_SETTINGS = {
 
 PROGRESS_CHECK_SECONDS = 60
 
+# The only column of a micro-batch that stands for the rows of whole files.
+SOURCE_FILE = "_source_file"
+
 log = logging.getLogger(__name__)
 
 
@@ -83,7 +87,12 @@ class StreamJob(ABC):
 
     def run(self, inbox: str, every: str | None = None) -> None:
         """Process the files in `inbox` as `start` does, and wait. Rows that a watermark drops are logged."""
-        query, reported, ended = self.start(self.read(inbox), every), -1, False
+        stream = self.read(inbox)
+        if self.transform(stream) is stream:
+            # Such a batch consists of whole files, which can be read where they lie rather than copied.
+            first_rows = stream.where(F.col("_metadata.row_index") == 0)
+            stream = first_rows.select(F.col("_metadata.file_path").alias(SOURCE_FILE))
+        query, reported, ended = self.start(stream, every), -1, False
         while not ended:
             ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
             for progress in query.recentProgress:
@@ -95,7 +104,7 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             # Even a repeated batch has to be computed, because that is what updates Spark's state.
-            landed = materialize(batch, self.store.spark)
+            landed = self._land(batch)
             if batch_id > self.last_batch and (batch_id == 0 or not landed.isEmpty()):
                 release = self.release(landed)
                 progress = {"stream_job": type(self).__name__, "stream_batch": batch_id}
@@ -115,6 +124,13 @@ class StreamJob(ABC):
         for _ in backfill.deliver(deliveries, delivery_rows):
             self.run(backfill.inbox.path)
 
+    def _land(self, batch: DataFrame) -> DataFrame:
+        """The rows of a micro-batch in files, from which each later use reads only what it needs."""
+        if batch.columns != [SOURCE_FILE]:
+            return materialize(batch, self.store.spark)
+        paths = [literal_path(uri) for (uri,) in batch.collect()]
+        return self.store.spark.read.schema(SCHEMAS[self.source]).parquet(*paths, recursiveFileLookup=True)
+
 
 def _settings_for(spark: SparkSession) -> dict[str, str]:
     """A stream opens a state store per shuffle partition, and Spark's 200 are too many for one machine."""

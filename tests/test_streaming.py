@@ -18,7 +18,7 @@ from bidyard.plans import live, live_sql, procedures
 from bidyard.plans.live import Feed
 from bidyard.plans.site_selection_sql import RANK_CITIES_SQL
 from bidyard.sources.schemas import AUCTION_CONFIG
-from bidyard.sources.store import TableStore
+from bidyard.sources.store import Release, TableStore
 from bidyard.sources.tables import Tables
 from bidyard.streaming import live_auctions
 from bidyard.streaming.job import StreamJob
@@ -278,3 +278,15 @@ def test_a_batch_sums_up_its_bids_once_for_the_board_and_the_closings(spark, tmp
     board = live.stream_auction_board(spark, folder, output_dir, feed)
     assert sum("max_by(customer_id" in plan for plan in plans) == 1
     assert tuples(board.select("new_bids", "leader_id")) == [(1, 7)]
+
+
+def test_a_batch_of_whole_files_is_read_where_it_lies(spark, inbox, output_dir):
+    class Recorder(StreamJob):
+        def release(self, batch):
+            seen.extend(tuples(batch.select("call_id", "_metadata.file_size")))
+            return Release({})
+
+    seen, path = [], inbox / "calls [1] 50%.parquet"
+    pq.write_table(arrow_table("auction_calls", [(key, at(0), at(0), "bid") for key in (1, 2)]), path, row_group_size=1)
+    Recorder(TableStore(spark, output_dir)).run(str(inbox))
+    assert sorted(seen) == [(key, path.stat().st_size) for key in (1, 2)]
