@@ -1,23 +1,29 @@
-"""Windowed counts over the call stream. Spark keeps the counts; the store gets the rows that change."""
+"""Windowed counts over the call stream."""
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidyard.functions.clock import from_event_time
+from bidyard.errors import JobError
+from bidyard.functions.clock import EPOCH, from_event_time, moment, seconds_between
 from bidyard.functions.joins import stack, upsert
 from bidyard.operators.auctions import terms
-from bidyard.sources.store import Release
-from bidyard.streaming.arrival import is_late, punctual_calls
+from bidyard.sources.store import Release, TableStore
+from bidyard.streaming.arrival import advance, is_late
 from bidyard.streaming.job import StreamJob
 
 LOAD_WINDOW = "5 minutes"
 
-HOT_WINDOW = "1 hour"
-HOT_WINDOW_STEP = "15 minutes"
+HOT_WINDOW = timedelta(hours=1)
+HOT_WINDOW_STEP = timedelta(minutes=15)
 HOT_PRODUCT_COUNT = 10
 
+log = logging.getLogger(__name__)
+
 
 class CallLoad(StreamJob):
     """Keeps `call_load`: distinct, late and repeated calls per five-minute window and operation.
@@ -46,25 +52,58 @@ class CallLoad(StreamJob):
 
 
 class HotProducts(StreamJob):
-    """Keeps `hot_products`: the ten products with the most punctual bid calls in each sliding hour."""
+    """Keeps `hot_products`: the ten products with the most punctual bid calls in each sliding hour.
 
-    output_mode = "update"
+    Spark's keyed state would take an entry per call and up to four more for its windows. Instead the table
+    `recent_bids` holds the calls of the windows that are still open, and these are counted again with each batch.
+    As with Spark's watermark, a call is dropped if it was behind the horizon even before the previous batch.
+    """
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        bids = punctual_calls(stream.where((F.col("op") == terms.BID) & F.col("product_id").isNotNull()))
-        counts = bids.groupBy(F.window("event_time", HOT_WINDOW, HOT_WINDOW_STEP), "product_id").agg(
-            F.count("*").alias("bid_calls"), F.max("amount").alias("top_amount")
-        )
-        return counts.withColumn("window_start", from_event_time(F.col("window.start"))).drop("window")
+    def __init__(self, store: TableStore):
+        super().__init__(store)
+        if "hot_products" in store and "recent_bids" not in store:
+            raise JobError(f"{store.root} lacks the calls of its open windows. Start again with a new output folder.")
 
     def release(self, batch: DataFrame) -> Release:
-        # Counts only grow, so a window's new best are among its old best and the best that changed.
+        horizon, next_horizon = map(datetime.fromisoformat, self.store.mark("horizons", [str(datetime.min)] * 2))
+        punctual = batch.where((F.col("op") == terms.BID) & F.col("product_id").isNotNull() & ~is_late())
+        time = F.col("called_at")
+        is_behind = time < moment(horizon)
+        # A caller's clock may run ahead of the log's. Such a call counts, but it must not move the horizon.
+        extremes = punctual.agg(F.min(time), F.max(F.when(time <= F.col("logged_at"), time)), F.count_if(is_behind))
+        first, last, dropped = extremes.first()
+        if dropped:
+            log.warning("%d rows came behind the watermark and were dropped", dropped)
+
+        arrived = punctual.where(~is_behind).select("call_id", "called_at", "product_id", "amount")
+        bids = stack(self.store.get("recent_bids"), arrived)
+        best = _best_per_window(_window_counts(bids.where(time > moment(first) - HOT_WINDOW)))
+        best = best.withColumn("window_start", from_event_time(F.timestamp_seconds("window_start")))
+        # Counts only grow, so a window's new best are among its old best and the best that were counted now.
         contenders = (
-            stack(self.store.get("hot_products"), _best_per_window(batch))
+            stack(self.store.get("hot_products"), best)
             .groupBy("window_start", "product_id")
             .agg(F.max("bid_calls").alias("bid_calls"), F.max("top_amount").alias("top_amount"))
         )
-        return Release({"hot_products": _best_per_window(contenders)})
+        recent = bids.where(time > moment(next_horizon) - HOT_WINDOW)
+        return Release(
+            replace={"hot_products": _best_per_window(contenders), "recent_bids": recent},
+            marks={"horizons": [str(next_horizon), str(advance(next_horizon, last))]},
+        )
+
+
+def _window_counts(bids: DataFrame) -> DataFrame:
+    """Distinct calls per product and window, whose start is in seconds since the epoch.
+
+    Calls are counted per step first, and a step is copied to its windows only after the last shuffle.
+    """
+    step, length = int(HOT_WINDOW_STEP.total_seconds()), int(HOT_WINDOW.total_seconds())
+    seconds, keys = seconds_between(moment(EPOCH), F.col("called_at")), ("product_id", "step_start")
+    calls = bids.withColumn("step_start", seconds - F.pmod(seconds, step)).drop("called_at").repartition(*keys)
+    steps = calls.distinct().groupBy(*keys).agg(F.count("*").alias("calls"), F.max("amount").alias("amount"))
+    starts = F.explode(F.array([F.col("step_start") - lag for lag in range(0, length, step)]))
+    windows = steps.repartition("product_id").withColumn("window_start", starts).groupBy("window_start", "product_id")
+    return windows.agg(F.sum("calls").alias("bid_calls"), F.max("amount").alias("top_amount"))
 
 
 def _best_per_window(counts: DataFrame) -> DataFrame:

@@ -290,3 +290,15 @@ def test_a_batch_of_whole_files_is_read_where_it_lies(spark, inbox, output_dir):
     pq.write_table(arrow_table("auction_calls", [(key, at(0), at(0), "bid") for key in (1, 2)]), path, row_group_size=1)
     Recorder(TableStore(spark, output_dir)).run(str(inbox))
     assert sorted(seen) == [(key, path.stat().st_size) for key in (1, 2)]
+
+
+def test_hot_products_keep_only_the_calls_of_open_windows(spark, empty, inbox, output_dir, caplog):
+    def bid(call_id: int, called: float, logged: float) -> tuple:
+        return call_id, at(called), at(logged), "bid", 1, 7
+
+    for calls in ([bid(1, 0, 0), bid(2, 5, 5)], [bid(2, 5, 5), bid(3, 4.9, 5.5)], [bid(4, 0, 0)]):
+        hot = live.stream_hot_products(spark, empty, output_dir, deliver(inbox, calls))
+    counts = {-0.75: 1, -0.5: 1, -0.25: 1, 0: 1, 4: 1, 4.25: 2, 4.5: 2, 4.75: 2, 5: 1}
+    assert_same_rows(hot.select("window_start", "bid_calls"), [(at(start), count) for start, count in counts.items()])
+    assert set(tuples(TableStore(spark, output_dir).read("recent_bids").select("call_id"))) == {(2,), (3,)}
+    assert "1 rows came behind the watermark" in caplog.text and not Path(output_dir, "_stream/state").exists()
