@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from bidyard.errors import JobError
 from bidyard.filesystem import Location
 from bidyard.functions.clock import moment
+from bidyard.session import preferring
 
 NOTE = "_position.json"
 
+# A task writes to this many parts side by side before it falls back on sorting its rows by part.
+OPEN_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class Position(NamedTuple):
     """How much has been delivered: all rows that arrived up to `until`, with their number and checksum."""
@@ -41,9 +45,10 @@ class Backfill:
         self._position = Position(*json.loads((self.inbox / delivered[-1] / NOTE).read_text()) if delivered else ())
 
         is_old = self._arrival <= moment(self._position.until)
-        sums = archive.agg(F.count_if(is_old), self._checksum(is_old), F.count_if(~is_old), F.max(self._arrival))
-        rows, checksum, self._pending, self.last_arrival = sums.first()
-        if (rows, checksum or 0) != self._position[1:]:
+        counts = archive.agg(F.count_if(is_old), F.count_if(~is_old), F.max(self._arrival))
+        rows, self._pending, self.last_arrival = counts.first()
+        checksum = archive.where(is_old).agg(self._checksum()).first()[0] if rows else 0
+        if (rows, checksum) != self._position[1:]:
             raise JobError(
                 f"The archive has changed in rows that arrived by {self._position.until} and have been streamed."
                 " Start again with a new output folder."
@@ -64,8 +69,9 @@ class Backfill:
         numbered = pending.withColumn("part", self._part(sorted(set(ends[:-1]))))
 
         staged = self._folder / uuid4().hex
-        numbered.write.parquet(staged.path, partitionBy="part")
-        sums = numbered.groupBy("part").agg(F.max(self._arrival), F.count("*"), self._checksum(F.lit(True)))
+        with preferring(numbered.sparkSession, OPEN_PARTS):
+            numbered.write.parquet(staged.path, partitionBy="part")
+        sums = numbered.groupBy("part").agg(F.max(self._arrival), F.count("*"), self._checksum())
         parts = sorted(sums.collect())
         if not parts:
             pending.write.parquet((staged / "part=0").path)
@@ -79,8 +85,8 @@ class Backfill:
             yield
         staged.remove()
 
-    def _checksum(self, counts: Column) -> Column:
-        return F.sum(F.when(counts, F.xxhash64(*self._archive.columns)).cast("decimal(20,0)"))
+    def _checksum(self) -> Column:
+        return F.sum(F.xxhash64(*self._archive.columns).cast("decimal(20,0)"))
 
     def _part(self, ends: list[datetime], first: int = 0) -> Column:
         """The number of the part that a row falls in, by binary search among the parts' last moments."""

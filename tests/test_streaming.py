@@ -10,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from bidyard.errors import JobError
+from bidyard.filesystem import Location
 from bidyard.functions.joins import unknown_keys
 from bidyard.operators.auctions.replay import replay
 from bidyard.plans import live, live_sql, procedures
@@ -21,6 +23,7 @@ from bidyard.sources.schemas import AUCTION_CONFIG
 from bidyard.sources.store import Release, TableStore
 from bidyard.sources.tables import Tables
 from bidyard.streaming import live_auctions
+from bidyard.streaming.backfill import Backfill
 from bidyard.streaming.job import StreamJob
 from tests.support import expected
 from tests.support.model import Record, calls_in_order, is_late
@@ -302,3 +305,17 @@ def test_hot_products_keep_only_the_calls_of_open_windows(spark, empty, inbox, o
     assert_same_rows(hot.select("window_start", "bid_calls"), [(at(start), count) for start, count in counts.items()])
     assert set(tuples(TableStore(spark, output_dir).read("recent_bids").select("call_id"))) == {(2,), (3,)}
     assert "1 rows came behind the watermark" in caplog.text and not Path(output_dir, "_stream/state").exists()
+
+
+def test_a_backfill_cuts_its_archive_without_sorting_it(spark, awkward, output_dir, monkeypatch):
+    def recorded(*given, **options):
+        writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*given, **options)
+
+    writers, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    archive = Tables(spark, awkward).auction_calls
+    backfill = Backfill(Location(spark, output_dir), archive, "logged_at")
+    parts = len(list(backfill.deliver(3, 10**9)))
+    assert parts == 3 and min(writers) >= parts
+    assert_same_rows(spark.read.parquet(backfill.inbox.path, recursiveFileLookup=True), archive)
