merge_call_batches: scan a batch's source and the call history once

Symptom: Every step of a merge went back to the batch's source and to all calls received so far, even to find a few sweeps or one timestamp.
Evidence: On ten times sf0.1 the call log was scanned 38 times (107.9M rows) and the call history 22 times (33.1M), out of 177.3M rows read.
Fix: Store the batch first, in a folder per op, and work from those files; pick the earlier calls to replay once; take time bounds from the writes. The batch still joins the store only with its release.
Effect: at 1 GB of input CPU 3404 -> 3029 s, shuffle 5.30 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 26.92 -> 9.77 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 14255 -> 12148 s, shuffle 40.19 -> 40.25 GB, spill 0.00 -> 0.00 GB, read 168.91 -> 60.11 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 561 -> 561 MB; with hot keys, at 1 GB of input CPU 3350 -> 3101 s, shuffle 4.93 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 26.94 -> 9.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,9 +6,10 @@ new calls can reach are wound back to the moment of the earliest, and only the c
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bidyard.functions.clock import moment
@@ -53,32 +54,51 @@ class MergedTables(NamedTuple):
         )
 
 
-def correct(
-    store: TableStore, exports: Tables, earlier: DataFrame | None, batch: DataFrame, batch_id: int
-) -> MergedTables:
+class Batch(NamedTuple):
+    """Further calls, with the times that bound what they can change. A time is None if there is no such call."""
+
+    calls: DataFrame
+    first_call: datetime | None
+    first_sweep: datetime | None
+    last_sweep: datetime | None
+
+    @staticmethod
+    def times() -> list[Column]:
+        """The aggregates over the calls that give those times."""
+        swept_at = F.when(F.col("op") == terms.SWEEP, F.col("called_at"))
+        return [
+            F.min("called_at").alias("first_call"),
+            F.min(swept_at).alias("first_sweep"),
+            F.max(swept_at).alias("last_sweep"),
+        ]
+
+
+def correct(store: TableStore, exports: Tables, earlier: DataFrame | None, batch: Batch, batch_id: int) -> MergedTables:
     """The rows that `batch` adds to, changes in or has `REMOVED` from the tables stored after the `earlier` calls."""
-    since, stored = moment(batch.agg(F.min("called_at")).first()[0]), store.sift("auctions")
+    since, stored = moment(batch.first_call), store.sift("auctions")
     reached = materialize(_reached_products(stored, batch))
     unsettled = stored.where(_is_unsettled(since)).join(reached, "product_id", "left_semi")
     auctions = materialize(unsettled.select(stored.columns))
     # The sieve also catches some bids of other auctions, which the joins below leave as they are.
-    outdated = MergedTables(auctions, materialize(store.sift("bids", Sieve(auctions, "auction_id").catch)))
+    bids, placing = store.sift("bids", Sieve(auctions, "auction_id").catch), Observation()
+    outdated = MergedTables(auctions, materialize(bids.observe(placing, F.max("placed_at").alias("last"))))
 
-    recent = None if earlier is None else earlier.where(F.col("called_at") >= since)
-    calls = stack(batch.dropna(subset="product_id"), None if recent is None else _calls_for(reached, recent))
+    # A filter on a time without a zone skips no Parquet file, so the earlier calls are searched only once.
+    recent = None if earlier is None else materialize(earlier.where(F.col("called_at") >= since), partition_by="op")
+    calls = stack(batch.calls.dropna(subset="product_id"), None if recent is None else _calls_for(reached, recent))
     tables = exports.replace(auction_calls=calls, auctions=_wind_back(outdated, since))
-    judged = replay(tables, LoggedSweeps(stack(recent, batch))).without_refusals().materialized().keep_histories()
-    return MergedTables(_changed_auctions(auctions, judged, batch_id), _changed_bids(outdated, judged, since))
+    sweeps = LoggedSweeps(stack(recent, batch.calls))
+    judged = replay(tables, sweeps).without_refusals().materialized().keep_histories()
+    changed_bids = _changed_bids(outdated, judged, since, moment(placing.get["last"]))
+    return MergedTables(_changed_auctions(auctions, judged, batch_id), changed_bids)
 
 
-def _reached_products(auctions: DataFrame, batch: DataFrame) -> DataFrame:
+def _reached_products(auctions: DataFrame, batch: Batch) -> DataFrame:
     """The products that the batch names or that one of its sweeps may close or settle."""
-    first_sweep, last_sweep = (
-        batch.where(F.col("op") == terms.SWEEP).agg(F.min("called_at"), F.max("called_at")).first()
-    )
+    first_sweep, last_sweep = batch.first_sweep, batch.last_sweep
     due = has_timed_out() | (F.col("expire_date") < moment(last_sweep))
     swept = auctions.where(_is_unsettled(moment(first_sweep)) & due).select("product_id") if first_sweep else None
-    return stack(batch.select("product_id").dropna(), swept).distinct()
+    return stack(batch.calls.select("product_id").dropna(), swept).distinct()
 
 
 def _is_unsettled(since: Column) -> Column:
@@ -126,17 +146,16 @@ def _changed_auctions(outdated: DataFrame, judged: Replay, batch_id: int) -> Dat
     return changed.select(*outdated.columns, F.col("bid_count").isNull().alias(REMOVED))
 
 
-def _changed_bids(outdated: MergedTables, judged: Replay, since: Column) -> DataFrame:
+def _changed_bids(outdated: MergedTables, judged: Replay, since: Column, last_placed: Column) -> DataFrame:
     """Only the bids of the stretch that is replayed a second time are matched with their stored rows.
 
-    An earlier bid can change only in its status, which it takes along, and a later one is new.
+    An earlier bid can change only in its status, which it takes along, and one after `last_placed` is new.
     """
     columns, state = outdated.bids.columns, F.struct(*BID_STATE)
     existed = outdated.bids.where(_existed("placed_at", since))
     existed = existed.withColumns({"stored_status": F.col("bid_status"), "bid_status": F.col("original_status")})
     placed = judged.placed_bids
     auctions = judged.decided_auctions(existed).withColumn("top_bid", F.greatest("top_bid", "earlier_top"))
-    last_placed = moment(outdated.bids.agg(F.max("placed_at")).first()[0])
     is_later = F.coalesce(F.col("bid_date") > last_placed, F.lit(True))
 
     def settled(bids: DataFrame) -> DataFrame:

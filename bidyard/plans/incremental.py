@@ -6,7 +6,7 @@ skipped, and a job that stops between batches resumes with the first one that is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidyard.operators.auctions import corrections, terms
@@ -17,6 +17,7 @@ from bidyard.session import COMPACT_FILES, preferring
 from bidyard.sources.schemas import AUCTION_CALLS, ORDER_HEADERS
 from bidyard.sources.store import TableStore
 from bidyard.sources.tables import Folders, Tables
+from bidyard.streaming.backfill import OPEN_PARTS
 
 
 def merge_call_batch(
@@ -41,16 +42,15 @@ def apply_call_batch(store: TableStore, exports: Tables, batch: DataFrame, batch
     applied = store.mark("call_batches", [])
     if batch_id in applied:
         return
-    batch = batch.where(F.col("op").isin(*terms.WRITING_OPS))
-    with scratch_scope(), preferring(store.spark, COMPACT_FILES):
+    earlier, times = store.get("received_calls"), Observation()
+    batch = batch.where(F.col("op").isin(*terms.WRITING_OPS)).observe(times, *corrections.Batch.times())
+    with scratch_scope(), preferring(store.spark, COMPACT_FILES | OPEN_PARTS):
         if not applied:
             store.publish(replace=corrections.MergedTables.of_exports(exports)._asdict())
-        changes = corrections.correct(store, exports, store.get("received_calls"), batch, batch_id)
-        store.publish(
-            update=changes._asdict(),
-            append={"received_calls": batch},
-            marks={"call_batches": [*applied, batch_id]},
-        )
+        # The batch's source is read only here. Each later step reads the stored folders of the ops that it needs.
+        with store.appending("received_calls", batch, partition_by="op") as calls:
+            changes = corrections.correct(store, exports, earlier, corrections.Batch(calls, **times.get), batch_id)
+            store.publish(update=changes._asdict(), marks={"call_batches": [*applied, batch_id]})
 
 
 def merged_auctions(store: TableStore) -> DataFrame:

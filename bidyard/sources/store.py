@@ -12,7 +12,8 @@ A release that changes a few rows of a large table writes just those, as a patch
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -162,6 +163,35 @@ class TableStore:
             raise ConcurrentWriteError(f"{self.root} changed meanwhile; run the job again.") from error
         self._manifest = manifest
 
+    @contextmanager
+    def appending(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+        """Write `rows` now and yield them from their files, for a job that works on the rows that it appends.
+
+        They join the table with the release that the block publishes, or not at all if it publishes none.
+        `partition_by` is the layout for a table that does not exist yet.
+        """
+        before = self._manifest
+        entry = before["tables"].get(name, {"schema": rows.schema.jsonValue(), "layout": partition_by, "releases": []})
+
+        def write(added: DataFrame) -> str:
+            release = f"v{before['version'] + 1}-{uuid4().hex[:12]}"
+            added.write.parquet(self._folder(name, release), partitionBy=entry["layout"])
+            return release
+
+        release = write(rows)
+        written = self._scan(name, [self._folder(name, release)], rows.schema).select(rows.columns)
+        if name in self:
+            merged, entry = self._plan_append(name, written)
+            if merged is not written:
+                release = write(merged)
+        entry = {**entry, "releases": [*entry["releases"], release]}
+        self._manifest = {**before, "tables": {**before["tables"], name: entry}}
+        try:
+            yield written
+        finally:
+            if self._manifest["version"] == before["version"]:
+                self._manifest = before
+
     def _plan_append(self, name: str, rows: DataFrame) -> tuple[DataFrame, dict]:
         """The rows to write, which may take in the newest folders, and the table's entry without those folders."""
         schema, entry = self.schema(name), self._manifest["tables"][name]

@@ -130,3 +130,42 @@ def test_copies_are_dropped_across_the_ends_of_batches(size):
     calls = pa.table({"product_id": [1] * 7, "called_at": [None, 5, 5, 5, 5, 6, 6], "call_id": [2, 2, 2, 2, 3, 4, 4]})
     firsts = pa.Table.from_batches(without_copies(calls.to_batches(size)))
     assert tuples(firsts) == [(1, None, 2), (1, 5, 2), (1, 5, 3), (1, 6, 4)]
+
+
+def test_a_batch_and_the_calls_before_it_are_each_scanned_once(spark, tmp_path, output_dir, plans):
+    calls = [call(10, 3, "list", 2), call(11, 5, "bid", 2), call(12, 4, "bid", 2), call(13, 9, "sweep", None)]
+    folder = write_tables(tmp_path, auction_calls=calls, **EXPORTS)
+    store, tables = TableStore(spark, output_dir), Tables(spark, folder)
+    incremental.apply_call_batch(store, tables, tables.auction_calls.where("call_id < 12"), 1)
+    (earlier,) = store.folders("received_calls")
+    plans.clear()
+    incremental.apply_call_batch(store, tables, tables.auction_calls.where("call_id >= 12"), 2)
+    assert ["".join(plans).count(path) for path in ("auction_calls.parquet", earlier)] == [1, 1]
+    assert_same_rows(Tables(spark, output_dir).bids, expected.replay_bids(folder))
+
+
+def test_empty_batches_repeated_calls_and_missing_ids_merge_as_they_replay(spark, tmp_path, output_dir):
+    nameless = [(10 + number, day(3), day(3), op) for number, op in enumerate(["list", "bid", "cancel", None, ""])]
+    calls = [*nameless, call(20, 4, "BID", 1), call(21, 4, "bid", 1), call(22, 5, "list", 2)] * 2
+    folder = write_tables(tmp_path, auction_calls=calls, **EXPORTS)
+    store, tables = TableStore(spark, output_dir), Tables(spark, folder)
+    for number, condition in enumerate(["false", "true"], 1):
+        incremental.apply_call_batch(store, tables, tables.auction_calls.where(condition), number)
+    assert_same_rows(Tables(spark, output_dir).auctions, expected.replay_auctions(folder))
+    assert_same_rows(Tables(spark, output_dir).bids, expected.replay_bids(folder))
+    assert_same_rows(store.read("received_calls"), tables.auction_calls.where("op IN ('list', 'bid', 'cancel')"))
+
+
+def test_rows_written_ahead_count_only_once_published_and_keep_their_tables_layout(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("bidyard.sources.store.APPENDS_PER_MERGE", 3)
+    store, rows = TableStore(spark, output_dir), spark.range(4, numPartitions=1).selectExpr("id", "id % 2 AS part")
+    store.publish(append={"table": rows.where("id = 0")})
+    with pytest.raises(RuntimeError, match="made-up crash"), store.appending("table", rows, "part"):
+        raise RuntimeError("made-up crash")
+    for number in (1, 2, 3):
+        with store.appending("table", rows.where(f"id = {number}"), "part") as written:
+            assert tuples(written) == [(number, number % 2)]
+            assert TableStore(spark, output_dir).read("table").count() == number
+            store.publish()
+    assert len(store.folders("table")) == 2
+    assert_same_rows(TableStore(spark, output_dir).read("table"), rows)
