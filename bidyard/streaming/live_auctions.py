@@ -54,20 +54,31 @@ class LiveAuctions(StreamJob):
         missed = is_late() | (F.col("called_at") < moment(horizon))
         # Copies share their `logged_at`, so a call logged after all earlier batches is no repeat.
         may_repeat = missed & (F.col("logged_at") <= moment(horizon) + MAX_DELAY)
-        extremes = batch.agg(F.max("logged_at"), F.min(F.when(may_repeat, F.col("called_at"))))
-        last_logged, oldest_repeat = extremes.first()
-
         ops = [op for op in terms.WRITING_OPS if op != terms.SWEEP or self.schedule is None]
+        last_logged, oldest_repeat, last_punctual = batch.agg(
+            F.max("logged_at"),
+            F.min(F.when(may_repeat, F.col("called_at"))),
+            F.max(F.when(F.col("op").isin(*ops) & ~missed, F.col("called_at"))),
+        ).first()
+
         calls = batch.where(F.col("op").isin(*ops))
-        late = calls.where(missed).distinct()
-        if oldest_repeat:
-            reported = self.store.read("outcomes").where(F.col("called_at") >= moment(oldest_repeat))
-            late = without(late, reported, "call_id")
-        waiting = stack(self.store.get("waiting_calls"), calls.where(~missed))
+        held = self.store.get("waiting_calls", calls.limit(0))
         horizon = advance(horizon, last_logged)
         if last_logged is not None and last_logged == self.last_arrival:
-            horizon = self._past_all(waiting, horizon)
-        return self._judge(waiting, late, horizon)
+            horizon = self._past_all(held, horizon, last_punctual)
+
+        # A large batch is mostly bids that are due at once, so one scan sets the other calls aside. With a
+        # constant `op`, Spark does not read those bids where it looks for listings, cancellations and sweeps.
+        is_due = F.col("called_at") < moment(horizon)
+        is_due_bid = (F.col("op") == terms.BID) & ~missed & is_due
+        due_bids = calls.where(is_due_bid).withColumn("op", F.lit(terms.BID))
+        others = materialize(stack(held.where(is_due), calls.where(~is_due_bid)))
+
+        late, punctual = others.where(missed).distinct(), others.where(~missed)
+        if oldest_repeat:
+            reported = self.store.read("outcomes").where(F.col("called_at") >= moment(oldest_repeat))
+            late = materialize(without(late, reported, "call_id"))
+        return self._judge(stack(punctual.where(is_due), due_bids), stack(held, punctual).where(~is_due), late, horizon)
 
     def finish(self) -> None:
         """Judge the calls that still wait, and run what is left of the schedule.
@@ -79,7 +90,7 @@ class LiveAuctions(StreamJob):
         waiting, before = self.store.read("waiting_calls"), stored_horizon(self.store)
         if (horizon := self._past_all(waiting, before)) > before:
             with scratch_scope():
-                self.store.publish(*self._judge(waiting, waiting.limit(0), horizon))
+                self.store.publish(*self._judge(waiting, waiting.limit(0), waiting.limit(0), horizon))
 
     def lookups(self) -> Tables:
         """The customers, products and settings by which to judge the next calls."""
@@ -89,15 +100,13 @@ class LiveAuctions(StreamJob):
         """The place for a job to add tables of its own to a release."""
         return release
 
-    def _past_all(self, waiting: DataFrame, horizon: datetime) -> datetime:
-        """The earliest horizon, from `horizon` on, that leaves no call waiting and no sweep to come."""
-        last_call = waiting.agg(F.max("called_at")).first()[0]
+    def _past_all(self, waiting: DataFrame, horizon: datetime, last_new_call: datetime | None = None) -> datetime:
+        """The earliest horizon, from `horizon` on, that leaves no call waiting, old or new, and no sweep to come."""
+        last_call = max(filter(None, [waiting.agg(F.max("called_at")).first()[0], last_new_call]), default=None)
         ends = [horizon, last_call and last_call + timedelta.resolution, self.schedule and self.schedule.end]
         return max(filter(None, ends))
 
-    def _judge(self, waiting: DataFrame, late: DataFrame, horizon: datetime) -> Release:
-        is_due = F.col("called_at") < moment(horizon)
-        due = waiting.where(is_due)
+    def _judge(self, due: DataFrame, waiting: DataFrame, late: DataFrame, horizon: datetime) -> Release:
         sweeps = self.schedule.between(stored_horizon(self.store), horizon) if self.schedule else LoggedSweeps(due)
         board = self.store.read("board") if "board" in self.store else _first_board(self.tables.auctions)
         reached = materialize(_reached(board, due, sweeps))
@@ -114,7 +123,7 @@ class LiveAuctions(StreamJob):
             late.select(*CALL_COLUMNS, F.lit("late").alias("outcome")),
         )
         release = Release(
-            replace={"waiting_calls": waiting.where(~is_due)},
+            replace={"waiting_calls": waiting},
             append={"outcomes": outcomes, "late_calls": late, "closings": lives.where(~is_active())},
             marks={"horizon": str(horizon)},
             update={"board": changed},

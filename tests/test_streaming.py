@@ -283,6 +283,29 @@ def test_a_batch_sums_up_its_bids_once_for_the_board_and_the_closings(spark, tmp
     assert tuples(board.select("new_bids", "leader_id")) == [(1, 7)]
 
 
+def test_one_scan_sets_aside_all_but_the_due_bids_however_odd_the_calls(spark, tmp_path, inbox, output_dir, plans):
+    auctions = [(1, 1, Decimal(1), None, at(0), at(9), "Active", Decimal(9))]
+    folder = write_tables(tmp_path, auctions=auctions, products=[(2, None, Decimal(9))], customer_accounts=[(7,)])
+    due = [(10, at(1), at(1), "bid", 1, 7), (11, at(1), at(1), "list", 2), (12, at(1), at(1), "bid")]
+    late, waiting = (13, at(0), at(3), "bid", 1, 7), (14, at(3), at(3), "bid", 2, 7)
+    void = [(15, None, at(1), "bid", 1, 7), (16, at(1), None, "bid", 1, 7), (17, at(1), None, "cancel", 1), (18, at(1))]
+    live.stream_auction_board(spark, folder, output_dir, deliver(inbox, [*due, late, waiting, *void] * 2))
+    batch_scans = "".join(plans).count(f"{inbox}/0.parquet")
+    store = TableStore(spark, output_dir)
+    assert tuples(store.read("waiting_calls").select("call_id")) == [(14,), (14,)]
+
+    plans.clear()
+    feed = deliver(inbox, [due[0], late, (19, at(5), at(5), "history")])
+    board = live.stream_auction_board(spark, folder, output_dir, feed)
+    stored_scans = ["".join(plans).count(store.folders(name)[0]) for name in ("waiting_calls", "outcomes")]
+    store = TableStore(spark, output_dir)
+    outcomes = [(10, "accepted"), (11, "accepted"), (12, "refused"), (13, "late"), (14, "accepted")]
+    assert_same_rows(store.read("outcomes").select("call_id", "outcome"), outcomes)
+    assert_same_rows(store.read("late_calls"), arrow_table("auction_calls", [late]))
+    assert_same_rows(board.select("auction_id", "new_bids"), [(1, 1), (11, 1)])
+    assert (batch_scans, stored_scans) == (5, [2, 1])
+
+
 def test_a_batch_of_whole_files_is_read_where_it_lies(spark, inbox, output_dir):
     class Recorder(StreamJob):
         def release(self, batch):
