@@ -29,7 +29,9 @@ class BidLedger(LiveAuctions):
         bids, marks = self._changed_bids(judged, auctions), release.marks
         if not self.store.mark("swept") and not judged.accepted(terms.SWEEP).isEmpty():
             # The first sweep also settles the auctions that had timed out before the stream began.
-            settled = settle_bids(self.tables.auctions, self.tables.bids)
+            # Only bids in the running can change, and naming them lets the scan leave out all others.
+            in_running = F.col("previous_status").isin(terms.ACTIVE, terms.INACTIVE)
+            settled = settle_bids(self.tables.auctions, self.tables.bids).where(in_running)
             bids = stack(bids, settled.where(F.col("bid_status") != F.col("previous_status")))
             marks = {**marks, "swept": True}
 

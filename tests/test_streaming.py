@@ -268,6 +268,25 @@ def test_the_ledger_settles_only_the_stored_bids_that_can_change(spark, tmp_path
     assert_same_rows(ledger.select("bid_id", "bid_status"), [(1, "Inactive"), (2, "Active"), (10, "Active")])
 
 
+def test_the_first_sweep_settles_only_the_exported_bids_in_the_running(spark, tmp_path, inbox, output_dir, plans):
+    one, two = Decimal(1), Decimal(2)
+    auctions = [(key, key, one, two, at(-9), at(-1), "FINISHED by TIME", Decimal(9)) for key in (1, 2)]
+    settled_as = [
+        ((1, 1, 7, two, "Active", at(-3)), "Winner"),
+        *[((2, 1, 7, one, "Inactive", at(-4)), "Lost")] * 2,
+        ((3, 1, 7, one, None, at(-4)), None),
+        ((4, None, 7, two, "Active", at(-4)), "Active"),
+        # A later bid at the last price decides the auction, even though it is out of the running itself.
+        ((5, 2, 7, two, "Active", at(-3)), "Lost"),
+        ((6, 2, 7, two, "Cancelled", at(-2)), "Cancelled"),
+    ]
+    folder = write_tables(tmp_path, auctions=auctions, bids=[bid for bid, _ in settled_as])
+    feed = deliver(inbox, [(10, at(1), at(1), "sweep"), (11, at(3), at(3), "history")])
+    ledger = live.stream_bid_ledger(spark, folder, output_dir, feed)
+    assert_same_rows(ledger.select("bid_id", "bid_status"), [(bid[0], status) for bid, status in settled_as])
+    assert "In(bid_status, [Active,Inactive])" in "".join(plans)
+
+
 def test_only_customers_who_bid_before_they_are_known_need_their_versions(spark):
     calls = spark.createDataFrame([(1, 5), (1, 9), (2, 4), (2, 9), (3, 9), (None, 9)], "key long, called_at long")
     versions = spark.createDataFrame([(1, 5), (1, 7), (2, 5), (4, 0)], "key long, known_from long")
